@@ -6,10 +6,6 @@ own ``corr`` offers none of that: it fails on a constant column and misses a cov
 where the similarity jumps to its fallback.
 """
 
-import operator
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,10 +17,8 @@ _ZERO_COVARIANCE = 1e-13
 
 
 def moment_terms(x: Column, y: Column) -> dict[str, Column]:
-    """What one common rater adds to each moment; all null if either rating is null."""
-    both = x.isNotNull() & y.isNotNull()
-    terms = (F.lit(1), x, y, x * x, y * y, x * y)
-    return {name: F.when(both, term) for name, term in zip(MOMENTS, terms)}
+    """What one common rater adds to each moment."""
+    return dict(zip(MOMENTS, (F.lit(1), x, y, x * x, y * y, x * y)))
 
 
 def moment_sums(x: Column, y: Column) -> list[Column]:
@@ -32,17 +26,14 @@ def moment_sums(x: Column, y: Column) -> list[Column]:
     return [F.sum(term).alias(name) for name, term in moment_terms(x, y).items()]
 
 
-def pearson(min_co_raters: int | Column, moments: Mapping[str, Column] | None = None) -> Column:
-    """The correlation, or null with too few common raters or zero covariance.
-
-    The moments are read from the columns of their names unless ``moments`` gives expressions for them.
-    """
-    n, x, y, xx, yy, xy = (moments[name] if moments else F.col(name) for name in MOMENTS)
+def pearson(min_co_raters: int) -> Column:
+    """The correlation of a row of moments, or null with too few common raters or zero covariance."""
+    n, x, y, xx, yy, xy = map(F.col, MOMENTS)
     covariance = n * xy - x * y
     variances = (n * xx - x * x) * (n * yy - y * y)
     covaries = F.abs(covariance) > _ZERO_COVARIANCE * n * F.sqrt(xx * yy)
-    varies = (variances > 0) & (variances < float("inf"))
-    return F.when((n >= min_co_raters) & covaries & varies, covariance / F.sqrt(variances))
+    correlation = F.nanvl(F.try_divide(covariance, F.sqrt(variances)), F.lit(None))
+    return F.when((n >= min_co_raters) & covaries, correlation)
 
 
 def similarity_fallback(correlation: Column, default: float) -> Column:
@@ -50,8 +41,6 @@ def similarity_fallback(correlation: Column, default: float) -> Column:
     return F.coalesce(correlation, F.lit(float(default)))
 
 
-def amplify(similarity: Column, rho: float) -> Column:
+def amplify(similarity: Column, rho: float | Column) -> Column:
     """Case amplification: raise the similarity to ``rho`` and keep its sign, to favour strong ones."""
-    if rho in (1, 2, 3):
-        return reduce(operator.mul, [F.abs(similarity)] * (int(rho) - 1), similarity)
-    return F.signum(similarity) * F.pow(F.abs(similarity), float(rho))
+    return F.signum(similarity) * F.pow(F.abs(similarity), rho)

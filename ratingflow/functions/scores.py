@@ -16,12 +16,14 @@ def blend(model_score: Column, cf_score: Column, alpha: float = MODEL_SHARE) ->
     return alpha * model_score + (1 - alpha) * cf_score
 
 
-def greatest_first(column: str, decimals: int) -> Column:
-    """A descending sort order in which values that agree to ``decimals`` places tie.
+def rounded_for_ranking(value: Column, decimals: int) -> Column:
+    """A whole number that orders like ``round(value, decimals)``, without building a decimal for each row."""
+    return F.rint(value * 10.0**decimals)
+
 
-    ``rint`` stands in for ``round``, which builds a decimal object for every row.
-    """
-    return F.rint(F.col(column) * 10.0**decimals).desc()
+def greatest_first(column: str, decimals: int) -> Column:
+    """A descending sort order in which values that agree to ``decimals`` places tie."""
+    return rounded_for_ranking(F.col(column), decimals).desc()
 
 
 def rmse(error: Column) -> Column:

@@ -5,12 +5,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.jobs.predict import FileOptions
 from ratingflow.operators.profiles import resolve_profiles
 from ratingflow.operators.ratings import PAIR, invalid_ratings, resolve_with_conflicts
 from ratingflow.session import concurrently
 from ratingflow.sides import BUSINESS, SIDES, USER
-from ratingflow.sources.delivery import CheckedFile, Delivery, index_requests
+from ratingflow.sources.delivery import CheckedFile, FileOptions, index_requests, read_delivery
 from ratingflow.sources.folders import child
 from ratingflow.sources.outputs import Quarantine, replace_table, require_safe_output
 
@@ -24,23 +23,23 @@ def load_dataset(
 
     Returns one row per input that accounts for all its lines.
     """
-    paths = options.names.locate(spark, folder, request_file)
+    paths = [request_file, *options.names.locate(spark, folder)]
     for name in _TABLES:
         require_safe_output(spark, child(output, name), inputs=paths)
-    delivery = Delivery.read(spark, paths, options.quarantine(output), options.header)
+    training, request_lines = read_delivery(spark, folder, request_file, options, options.quarantine(output))
     contents = (
-        delivery.ratings.good_rows(),
-        index_requests(delivery.requests.good_rows()),
-        resolve_profiles(delivery.users.good_rows(), USER),
-        resolve_profiles(delivery.businesses.good_rows(), BUSINESS),
+        training.ratings.good_rows(),
+        index_requests(request_lines.good_rows()),
+        resolve_profiles(training.users.good_rows(), USER),
+        resolve_profiles(training.businesses.good_rows(), BUSINESS),
     )
     writes = [partial(replace_table, rows, child(output, name)) for name, rows in zip(_TABLES, contents)]
     ratings, requests, users, businesses = concurrently(spark, *writes)
     accounts = [
-        _account(delivery.ratings, _pair_keys(ratings, users, businesses)),
-        _account(delivery.requests, _pair_keys(requests, users, businesses)),
-        _account(delivery.users, users.select(F.lit(0).alias("without_profile"))),
-        _account(delivery.businesses, businesses.select(F.lit(0).alias("without_profile"))),
+        _account(training.ratings, _pair_keys(ratings, users, businesses)),
+        _account(request_lines, _pair_keys(requests, users, businesses)),
+        _account(training.users, users.select(F.lit(0).alias("without_profile"))),
+        _account(training.businesses, businesses.select(F.lit(0).alias("without_profile"))),
     ]
     return reduce(DataFrame.union, accounts)
 

@@ -5,43 +5,23 @@ ratings lack a profile, go to ``<output>.quarantine`` unless the job is strict.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingflow.operators.baselines import predict_user_mean
-from ratingflow.operators.boosting import BoostedTrees
+from ratingflow.operators.boosting import BoostedTrees, fit_with_learning_curve
+from ratingflow.operators.features import FEATURES, FeatureLookup
 from ratingflow.operators.hybrid import predict_hybrid
 from ratingflow.operators.item_cf import predict_item_cf
-from ratingflow.operators.profile_model import ProfileModel
+from ratingflow.operators.profile_model import ProfileModel, training_rows
 from ratingflow.session import concurrently
 from ratingflow.settings import MODEL_SHARE, Boosting, Neighbourhood
-from ratingflow.sources.delivery import Delivery, FileNames, check_ratings, check_requests
-from ratingflow.sources.outputs import Quarantine, require_safe_output, write_predictions
+from ratingflow.sources.delivery import FileOptions, TrainingFiles, check_ratings, check_requests, read_delivery
+from ratingflow.sources.folders import exists
+from ratingflow.sources.outputs import require_safe_output, write_predictions
 from ratingflow.sources.scratch import materialize
 
 
-@dataclass(frozen=True)
-class FileOptions:
-    """How a job treats its files.
-
-    Attributes:
-        strict: Stop at a bad line or a missing profile instead of setting it aside.
-        header: Whether the first line of each CSV file is a header.
-        single_file: Write one part file, from one task.
-        names: The file names within a data folder.
-    """
-
-    strict: bool = False
-    header: bool = True
-    single_file: bool = False
-    names: FileNames = FileNames()
-
-    def quarantine(self, output: str) -> Quarantine:
-        """The quarantine that lies beside an output."""
-        return Quarantine(f"{output.rstrip('/')}.quarantine", self.strict)
-
-
 def item_cf_job(
     spark: SparkSession,
     rating_file: str,
@@ -75,9 +55,11 @@ def rating_model_job(
     options: FileOptions = FileOptions(),
 ) -> DataFrame:
     """Predict every request with boosted trees on the profile features, fitted now or passed in."""
-    training, requests = _read_delivery(spark, folder, request_file, output, options)
-    model = ProfileModel.of(*training, trees, options.quarantine(output))
-    return _publish(model.predict(requests), output, options)
+    require_safe_output(spark, output, inputs=[request_file, *options.names.locate(spark, folder)])
+    quarantine = options.quarantine(output)
+    training, requests = read_delivery(spark, folder, request_file, options, quarantine)
+    model = ProfileModel.of(*training.good_rows(), trees, quarantine)
+    return _publish(model.predict(requests.good_rows()), output, options)
 
 
 def hybrid_job(
@@ -91,11 +73,27 @@ def hybrid_job(
     options: FileOptions = FileOptions(),
 ) -> DataFrame:
     """Predict every request with the blend of the tree model and collaborative filtering."""
-    training, requests = _read_delivery(spark, folder, request_file, output, options)
-    predictions = predict_hybrid(*training, requests, trees, settings, alpha, options.quarantine(output))
+    require_safe_output(spark, output, inputs=[request_file, *options.names.locate(spark, folder)])
+    quarantine = options.quarantine(output)
+    training, requests = read_delivery(spark, folder, request_file, options, quarantine)
+    predictions = predict_hybrid(*training.good_rows(), requests.good_rows(), trees, settings, alpha, quarantine)
     return _publish(predictions, output, options)
 
 
+def fit_model_job(
+    spark: SparkSession, folder: str, output: str, settings: Boosting = Boosting(), options: FileOptions = FileOptions()
+) -> DataFrame:
+    """Fit the trees on a data folder and save them to the new path ``output``; return the learning curve."""
+    if exists(spark, output):
+        raise FileExistsError(f"{output} exists already, and a saved model is never replaced")
+    quarantine = options.quarantine(output)
+    ratings, users, businesses = TrainingFiles.read(spark, folder, options, quarantine).good_rows()
+    training = training_rows(FeatureLookup.of(ratings, users, businesses), ratings, quarantine)
+    trees, curve = fit_with_learning_curve(training, FEATURES, settings)
+    trees.save(output)
+    return curve
+
+
 def _from_two_files(
     predict: Callable[[DataFrame, DataFrame, Neighbourhood], DataFrame],
     spark: SparkSession,
@@ -115,17 +113,6 @@ def _from_two_files(
     return _publish(predict(ratings, requests, settings), output, options)
 
 
-def _read_delivery(
-    spark: SparkSession, folder: str, request_file: str, output: str, options: FileOptions
-) -> tuple[list[DataFrame], DataFrame]:
-    """The ratings, users and businesses to train on, and the requests."""
-    paths = options.names.locate(spark, folder, request_file)
-    require_safe_output(spark, output, inputs=paths)
-    delivery = Delivery.read(spark, paths, options.quarantine(output), options.header)
-    training = [file.good_rows() for file in (delivery.ratings, delivery.users, delivery.businesses)]
-    return training, delivery.requests.good_rows()
-
-
 def _publish(predictions: DataFrame, output: str, options: FileOptions) -> DataFrame:
     """Finish all scoring before the earlier output is touched, then write."""
     finished = materialize(predictions)

@@ -14,9 +14,10 @@ from ratingflow.functions.times import utc_week
 from ratingflow.operators.events import event_version, latest_events, reviews
 from ratingflow.operators.item_cf import ItemCF
 from ratingflow.operators.joins import fan_out
-from ratingflow.operators.matrix import RatingMatrix
+from ratingflow.operators.matrix import CODE_COLUMNS, RatingMatrix, distinct_items
+from ratingflow.operators.pairs import co_ratings, supported_pairs
 from ratingflow.operators.ratings import PAIR, resolve_ratings
-from ratingflow.operators.similarity import both_ways, co_ratings, correlated, supported_pairs
+from ratingflow.operators.similarity import both_ways, correlated
 from ratingflow.settings import Neighbourhood
 from ratingflow.sources.scratch import materialize
 
@@ -62,12 +63,17 @@ def _rating_spans(ratings: DataFrame, weekly_events: DataFrame) -> DataFrame:
 
 def _model_as_of(matrix: RatingMatrix, coded_requests: DataFrame, settings: Neighbourhood) -> ItemCF:
     """The histories and similarities that the requests need, each as of the request's week."""
-    ever_rated = materialize(matrix.cells.dropDuplicates(["user", "item"]))
-    pairs = supported_pairs(matrix.with_cells(ever_rated), settings.min_co_raters, touching=coded_requests)
-    begins, ends = F.greatest("since_a", "since_b"), F.least("until_a", "until_b")
-    terms = moment_terms(F.col("stars_a"), F.col("stars_b"))
+    # A rating has at most one span per week, which bounds these lists.
+    spans = F.collect_list(F.struct("stars", "since", "until")).alias("spans")
+    by_pair = matrix.cells.groupBy(*CODE_COLUMNS).agg(F.max("stars").alias("stars"), spans)
+    ever_rated = matrix.with_cells(materialize(by_pair))
+    pairs = supported_pairs(ever_rated, settings.min_co_raters, distinct_items(coded_requests))
+    begins, ends = F.greatest("x.since", "y.since"), F.least("x.until", "y.until")
+    terms = moment_terms(F.col("x.stars"), F.col("y.stars"))
     steps = (
-        co_ratings(matrix, pairs.select("a", "b"), ("stars", "since", "until"))
+        co_ratings(ever_rated, pairs.select("a", "b"), "spans")
+        .withColumn("x", F.explode("spans_a"))
+        .withColumn("y", F.explode("spans_b"))
         .where(begins < ends)
         .select("*", F.stack(F.lit(2), begins, F.lit(1), ends, F.lit(-1)).alias("step", "sign"))
         .where(F.col("step") < _FOREVER)
@@ -81,7 +87,7 @@ def _model_as_of(matrix: RatingMatrix, coded_requests: DataFrame, settings: Neig
         .groupBy("as_of", "item", "neighbour")
         .agg(*[F.sum(name).alias(name) for name in MOMENTS])
     )
-    partners = correlated(moments, settings.min_co_raters).select("as_of", "item", "neighbour", "similarity")
+    links = correlated(moments, settings.min_co_raters).drop(*MOMENTS)
     histories = fan_out(coded_requests.select("as_of", "user").distinct(), matrix.cells, ["user"])
     current = histories.where((F.col("since") <= F.col("as_of")) & (F.col("as_of") < F.col("until")))
-    return ItemCF(matrix.with_cells(materialize(current)), materialize(partners), settings, scope=("as_of",))
+    return ItemCF.from_links(matrix.with_cells(current), links, settings, scope=["as_of"])

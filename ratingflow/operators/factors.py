@@ -15,6 +15,9 @@ from ratingflow.sources.folders import child
 from ratingflow.sources.outputs import replace_table
 from ratingflow.sources.scratch import materialize
 
+_USERS = "user_id string, user_bias double, user_factors array<float>"
+_BUSINESSES = "business_id string, level double, business_factors array<float>"
+
 
 def dot(first: str, second: str, size: int) -> Column:
     """The dot product of two array columns, written out so that it compiles with the rest of a stage."""
@@ -41,7 +44,7 @@ class FactorModel:
         spark = ratings.sparkSession
         matrix = RatingMatrix.of(ratings)
         if not matrix.users.most_rows:
-            raise ValueError("there are no valid ratings to learn factors from")
+            return cls(spark.createDataFrame([], _USERS), spark.createDataFrame([], _BUSINESSES), settings.rank)
         biases = Biases.fit(matrix, settings.bias_sweeps, settings.bias_damping)
         users, items = concurrently(
             spark, lambda: _indexed(biases.users, "user"), lambda: _indexed(biases.businesses, "item")
@@ -78,9 +81,10 @@ class FactorModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FactorModel":
         """Read the tables that ``save`` wrote."""
-        users = spark.read.parquet(child(folder, "user_factors"))
-        businesses = spark.read.parquet(child(folder, "business_factors"))
-        return cls(users, businesses, len(users.first().user_factors))
+        users = spark.read.schema(_USERS).parquet(child(folder, "user_factors"))
+        businesses = spark.read.schema(_BUSINESSES).parquet(child(folder, "business_factors"))
+        any_user = users.first()
+        return cls(users, businesses, len(any_user.user_factors) if any_user else 0)
 
     def score(self) -> Column:
         """The score of a row that has the columns of both tables."""

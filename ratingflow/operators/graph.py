@@ -5,10 +5,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.operators.item_cf import ItemCF
+from ratingflow.functions.correlation import amplify
 from ratingflow.operators.joins import salted_lookup
 from ratingflow.operators.matrix import RatingMatrix
-from ratingflow.settings import WEIGHT_DECIMALS
+from ratingflow.operators.similarity import positive_links
+from ratingflow.settings import WEIGHT_DECIMALS, Neighbourhood
 from ratingflow.sources.scratch import materialize, materialize_measuring
 
 _ITERATIONS_PER_TABLE = 4
@@ -63,11 +64,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def similarity_clusters(model: ItemCF, min_similarity: float = 0.8) -> DataFrame:
+def similarity_clusters(
+    matrix: RatingMatrix, settings: Neighbourhood = Neighbourhood(), min_similarity: float = 0.8
+) -> DataFrame:
     """Businesses grouped by chains of strong similarity; a cluster is named after its lowest id."""
     strong = F.round("similarity", WEIGHT_DECIMALS) >= min_similarity
-    links = model.partners.where(strong & (F.col("item") != F.col("neighbour"))).select("item", "neighbour")
-    businesses = model.matrix.businesses
+    links = materialize(positive_links(matrix, settings.min_co_raters).where(strong).select("item", "neighbour"))
+    businesses = matrix.businesses
     labelled = businesses.table.select(F.col("code").alias("item")).join(connected_components(links), "item", "left")
     members = materialize(labelled.withColumn("component", F.coalesce("component", "item")))
     clusters = members.groupBy("component").agg(F.min("item").alias("lowest"), F.count("*").alias("cluster_size"))
@@ -75,10 +78,12 @@ def similarity_clusters(model: ItemCF, min_similarity: float = 0.8) -> DataFrame
     return businesses.decode(described, item="business_id", lowest="cluster_id")
 
 
-def centrality(model: ItemCF, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def centrality(
+    matrix: RatingMatrix, settings: Neighbourhood = Neighbourhood(), iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """Weighted PageRank of the businesses that a positive similarity links, with their number of links."""
-    positive = model.partners.where((F.col("item") != F.col("neighbour")) & (F.col("similarity") > 0))
-    weighted = model.neighbour_weights(positive)
+    weight = amplify(F.col("similarity"), settings.rho).alias("weight")
+    weighted = materialize(positive_links(matrix, settings.min_co_raters).select("item", "neighbour", weight))
     totals = weighted.groupBy("item").agg(F.count("*").alias("item_rows"), F.sum("weight").alias("total"))
     nodes, measured = materialize_measuring(totals, nodes=F.count("*"))
     share = (F.col("weight") / F.col("total")).alias("share")
@@ -92,4 +97,4 @@ def centrality(model: ItemCF, iterations: int = 20, damping: float = 0.85) -> Da
         ranks = arriving.agg(F.count("*").alias("item_rows"), inflow.alias("centrality"))
         if iteration % _ITERATIONS_PER_TABLE == 0:
             ranks = materialize(ranks)
-    return model.matrix.businesses.decode(ranks.withColumnRenamed("item_rows", "links"), item="business_id")
+    return matrix.businesses.decode(ranks.withColumnRenamed("item_rows", "links"), item="business_id")

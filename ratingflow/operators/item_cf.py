@@ -4,51 +4,47 @@ A user's rating of a business is predicted from their ratings of other businesse
 alike the two are rated by everyone else.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.functions.correlation import amplify, similarity_fallback
+from ratingflow.functions.correlation import amplify
 from ratingflow.functions.scores import weighted_mean
-from ratingflow.operators.joins import attach_predictions, fan_out
-from ratingflow.operators.matrix import CODE_COLUMNS, RatingMatrix
-from ratingflow.operators.neighbours import (
-    contenders,
-    nearest,
-    neighbour_candidates,
-    top_neighbours,
-    weighted_rating,
-)
+from ratingflow.operators.joins import attach_predictions, fan_out, spread
+from ratingflow.operators.matrix import CODE_COLUMNS, RatingMatrix, assign_codes, distinct_items
+from ratingflow.operators.neighbours import Histories, Partners, find_neighbours, neighbour_candidates, weighted_rating
+from ratingflow.operators.pairs import supported_pairs
 from ratingflow.operators.ratings import project_pairs
 from ratingflow.operators.similarity import (
     both_ways,
     correlated,
     pair_moments,
-    supported_pairs,
     with_pair_codes,
     with_pair_ids,
     with_weights,
 )
+from ratingflow.session import concurrently
 from ratingflow.settings import DEFAULT_STARS, Neighbourhood
 from ratingflow.sources.scratch import materialize
 
 LOWEST_STARS, HIGHEST_STARS = 1.0, 5.0
 
 
+def fallback_weight(settings: Neighbourhood) -> Column:
+    """The weight of two businesses without a measured similarity."""
+    return amplify(F.lit(settings.fallback_similarity), settings.rho)
+
+
 @dataclass(frozen=True)
 class ItemCF:
-    """A rating matrix and its measured similarities: fit once, score any number of batches.
-
-    Attributes:
-        partners: ``item``, ``neighbour``, ``co_raters`` and ``similarity``, in both directions.
-        scope: Further key columns of the cells, the partners and the requests, such as a fold.
-    """
+    """A rating matrix and its similarities: fit once, score any number of batches."""
 
     matrix: RatingMatrix
-    partners: DataFrame
-    settings: Neighbourhood = Neighbourhood()
-    scope: tuple[str, ...] = ()
+    histories: Histories
+    partners: Partners
+    settings: Neighbourhood
 
     @classmethod
     def fit(cls, ratings: DataFrame, settings: Neighbourhood = Neighbourhood()) -> "ItemCF":
@@ -56,14 +52,6 @@ class ItemCF:
         matrix = RatingMatrix.of(ratings)
         return cls.from_moments(matrix, supported_pairs(matrix, settings.min_co_raters), settings)
 
-    @classmethod
-    def from_moments(
-        cls, matrix: RatingMatrix, moments: DataFrame, settings: Neighbourhood, scope: tuple[str, ...] = ()
-    ) -> "ItemCF":
-        """Use the similarities that these pair moments give."""
-        partners = both_ways(correlated(moments, settings.min_co_raters), *scope, "co_raters", "similarity")
-        return cls(matrix, materialize(partners), settings, scope)
-
     @classmethod
     def from_similarities(
         cls, ratings: DataFrame, similarities: DataFrame, settings: Neighbourhood = Neighbourhood()
@@ -71,31 +59,45 @@ class ItemCF:
         """Use a stored similarity table instead of measuring again."""
         matrix = RatingMatrix.of(ratings)
         supported = similarities.where(F.col("co_raters") >= settings.min_co_raters)
-        partners = both_ways(with_pair_codes(matrix, supported), "co_raters", "similarity")
-        return cls(matrix, materialize(partners), settings)
+        return cls.from_links(matrix, both_ways(with_pair_codes(matrix, supported), "similarity"), settings)
+
+    @classmethod
+    def from_moments(
+        cls, matrix: RatingMatrix, moments: DataFrame, settings: Neighbourhood, scope: Sequence[str] = ()
+    ) -> "ItemCF":
+        """Use the similarities that these pair moments give."""
+        links = both_ways(correlated(moments, settings.min_co_raters), *scope, "similarity")
+        return cls.from_links(matrix, links, settings, scope)
+
+    @classmethod
+    def from_links(
+        cls, matrix: RatingMatrix, links: DataFrame, settings: Neighbourhood, scope: Sequence[str] = ()
+    ) -> "ItemCF":
+        """Use rows of ``item``, ``neighbour`` and ``similarity``.
+
+        ``scope`` names further key columns of the cells, the links and the requests, such as a fold, that
+        keep several matrices apart within one pass.
+        """
+        weights = links.withColumn("weight", amplify(F.col("similarity"), settings.rho))
+        histories, partners = concurrently(
+            links.sparkSession,
+            lambda: Histories.of(matrix, scope),
+            lambda: Partners.of(weights, fallback_weight(settings), scope),
+        )
+        return cls(matrix, histories, partners, settings)
 
     @property
     def pair_key(self) -> list[str]:
         """The columns that identify one scored pair."""
-        return ["user", "item", *self.scope]
+        return [*self.histories.keys, "item"]
 
     def distinct_pairs(self, coded_requests: DataFrame) -> DataFrame:
         """Each requested pair once, however often it is asked for."""
-        return coded_requests.select(*self.pair_key, "user_rows").distinct()
+        return spread(coded_requests.select(*self.pair_key, "user_rows").distinct(), *self.pair_key)
 
-    def neighbour_weights(self, candidates: DataFrame) -> DataFrame:
-        """Add ``weight`` to candidates whose ``similarity`` is null where none was measured."""
-        similarity = similarity_fallback(F.col("similarity"), self.settings.fallback_similarity)
-        return candidates.withColumn("weight", amplify(similarity, self.settings.rho))
-
-    def contenders(self, pairs: DataFrame) -> DataFrame:
-        """The weighted candidates that the neighbours of distinct coded pairs are picked from."""
-        found = contenders(pairs, self.matrix, self.partners, self.settings.k, self.scope)
-        return self.neighbour_weights(found)
-
-    def neighbours(self, pairs: DataFrame) -> DataFrame:
-        """The neighbours of distinct coded pairs, with their ``stars``, ``similarity`` and ``weight``."""
-        return nearest(self.contenders(pairs), self.pair_key, self.settings.k)
+    def neighbours(self, pairs: DataFrame, ranked: bool = False) -> DataFrame:
+        """The neighbours of distinct coded pairs, with their ``stars`` and ``weight``."""
+        return find_neighbours(pairs, self.histories, self.partners, self.settings.k, ranked)
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """The ``score`` of each distinct coded pair that has a neighbour."""
@@ -112,13 +114,27 @@ class ItemCF:
         return self.predict_coded(materialize(self.matrix.encode(requests)), name)
 
 
+def measure_for_requests(
+    ratings: DataFrame, requests: DataFrame, min_co_raters: int
+) -> tuple[RatingMatrix, DataFrame, DataFrame]:
+    """The matrix, the moments of just the pairs with a requested business, and the coded requests."""
+    codes = assign_codes(ratings)
+
+    def coded_requests() -> tuple[DataFrame, DataFrame]:
+        coded = materialize(codes.encode(requests))
+        return coded, distinct_items(coded)
+
+    matrix, (coded, wanted) = concurrently(
+        ratings.sparkSession, lambda: RatingMatrix.of(ratings, codes=codes), coded_requests
+    )
+    return matrix, supported_pairs(matrix, min_co_raters, touching=wanted), coded
+
+
 def fit_for_requests(
     ratings: DataFrame, requests: DataFrame, settings: Neighbourhood = Neighbourhood()
 ) -> tuple[ItemCF, DataFrame]:
     """Measure only the similarities of the requested businesses; return the model and the coded requests."""
-    matrix = RatingMatrix.of(ratings)
-    coded = materialize(matrix.encode(requests))
-    moments = supported_pairs(matrix, settings.min_co_raters, touching=coded)
+    matrix, moments, coded = measure_for_requests(ratings, requests, settings.min_co_raters)
     return ItemCF.from_moments(matrix, moments, settings), coded
 
 
@@ -138,7 +154,7 @@ def explain_item_cf(
 ) -> DataFrame:
     """The ranked neighbours, stars and weights behind the prediction of each ``request_id``."""
     model, coded = fit_for_requests(ratings, requests, settings)
-    ranked = top_neighbours(model.contenders(model.distinct_pairs(coded)), model.pair_key, settings.k)
+    ranked = model.neighbours(model.distinct_pairs(coded), ranked=True)
     details = "neighbour_rank", "neighbour", "stars", "weight"
     per_pair = materialize(ranked.select(*model.pair_key, *details))
     per_request = fan_out(per_pair, coded.select("request_id", *model.pair_key), model.pair_key)
@@ -190,7 +206,7 @@ def predict_sampled_cf(
         & (F.col("user_draw") * F.col("item_rows") <= rater_sample)
     )
     coded = materialize(matrix.encode(requests))
-    moments = supported_pairs(matrix.with_cells(sample), settings.min_co_raters, touching=coded)
+    moments = supported_pairs(matrix.with_cells(sample), settings.min_co_raters, distinct_items(coded))
     return ItemCF.from_moments(matrix, moments, settings).predict_coded(coded)
 
 

@@ -6,11 +6,12 @@ codes too. Throughout the package ``user`` and ``item`` are codes, ``user_id`` a
 """
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.operators.ratings import valid_ratings
+from ratingflow.operators.ratings import PAIR, valid_ratings
 from ratingflow.session import concurrently
 from ratingflow.sources.scratch import materialize, materialize_measuring
 
@@ -64,32 +65,11 @@ class IdCodes:
 
 
 @dataclass(frozen=True)
-class RatingMatrix:
-    """One rating per user and business, the highest, keyed by codes.
-
-    Attributes:
-        users: Codes of the users.
-        businesses: Codes of the businesses.
-        cells: ``user``, ``item`` and ``stars``, with ``user_rows`` and ``item_rows``. Those two count
-            repeated ratings too, so they bound the length of a history or rater list from above.
-    """
+class Codebook:
+    """The codes of all users and businesses that have a valid rating."""
 
     users: IdCodes
     businesses: IdCodes
-    cells: DataFrame
-
-    @classmethod
-    def of(cls, ratings: DataFrame, *further: str) -> "RatingMatrix":
-        """Build the matrix of the valid ratings. Any ``further`` columns become part of a cell's key."""
-        valid = valid_ratings(ratings, *further)
-        users, businesses = concurrently(
-            ratings.sparkSession,
-            lambda: IdCodes.of(valid, "user_id"),
-            lambda: IdCodes.of(valid, "business_id"),
-        )
-        coded = businesses.encode(users.encode(valid, "user_id", "user"), "business_id", "item")
-        cells = coded.groupBy(*CODE_COLUMNS, *further).agg(F.max("stars").alias("stars"))
-        return cls(users, businesses, materialize(cells))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the codes and row counts of ``user_id`` and ``business_id``, keeping every row."""
@@ -101,6 +81,33 @@ class RatingMatrix:
         """Replace ``user`` and ``item`` by ``user_id`` and ``business_id``."""
         return self.businesses.decode(self.users.decode(rows, user="user_id"), item="business_id")
 
+
+def assign_codes(ratings: DataFrame) -> Codebook:
+    """Code the ids of the valid ratings."""
+    valid = valid_ratings(ratings)
+    return Codebook(*concurrently(ratings.sparkSession, *[partial(IdCodes.of, valid, key) for key in PAIR]))
+
+
+@dataclass(frozen=True)
+class RatingMatrix(Codebook):
+    """One rating per user and business, the highest, keyed by codes.
+
+    Attributes:
+        cells: ``user``, ``item`` and ``stars``, with ``user_rows`` and ``item_rows``. Those two count
+            repeated ratings too, so they bound the length of a history or rater list from above.
+    """
+
+    cells: DataFrame
+
+    @classmethod
+    def of(cls, ratings: DataFrame, *further: str, codes: Codebook | None = None) -> "RatingMatrix":
+        """Build the matrix of the valid ratings. Any ``further`` columns become part of a cell's key."""
+        codes = codes or assign_codes(ratings)
+        with_user = codes.users.encode(valid_ratings(ratings, *further), "user_id", "user")
+        coded = codes.businesses.encode(with_user, "business_id", "item")
+        cells = coded.groupBy(*CODE_COLUMNS, *further).agg(F.max("stars").alias("stars"))
+        return cls(codes.users, codes.businesses, materialize(cells))
+
     def with_cells(self, cells: DataFrame) -> "RatingMatrix":
         """The same codes over other cells, such as a sample or a training split."""
         return replace(self, cells=cells)
@@ -114,3 +121,8 @@ class RatingMatrix:
         """The exact ``degree`` (number of ratings) and ``mean_stars`` of every ``user`` or ``item``."""
         figures = F.count("*").alias("degree"), F.avg("stars").alias("mean_stars")
         return materialize(self.cells.groupBy(side).agg(*figures))
+
+
+def distinct_items(coded: DataFrame) -> DataFrame:
+    """A scratch table of the distinct ``item`` codes of these rows."""
+    return materialize(coded.select("item").distinct())

@@ -1,93 +1,188 @@
 """Finding a request's neighbours: the businesses its user rated that weigh most for the requested one.
 
-These steps work on distinct coded pairs (``user``, ``item``, ``user_rows``). ``partners`` holds what was
-measured between an ``item`` and a ``neighbour``; every other business gets the fallback weight. ``scope``
-names further key columns, such as a fold, that keep several matrices apart within one pass.
+A business's partners are the others that it has a measured weight to; all the rest share a fallback
+weight, so every business in the user's history is a candidate and a top-k list per business would not do.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.functions.scores import greatest_first, weighted_mean
+from ratingflow.functions.scores import greatest_first, rounded_for_ranking, weighted_mean
 from ratingflow.operators.joins import fan_out
 from ratingflow.operators.matrix import RatingMatrix
 from ratingflow.operators.ordering import running_totals, top_per_group
+from ratingflow.operators.packing import look_up, pack, packed_limit
 from ratingflow.settings import WEIGHT_DECIMALS
-from ratingflow.sources.scratch import materialize
+from ratingflow.sources.scratch import materialize, materialize_measuring
 
-LONG_HISTORY_SETTING = "spark.ratingflow.longHistory"
-_DEFAULT_LONG_HISTORY = 1_000
 _HISTORY_PAGE = 64
 
 
-def neighbour_candidates(pairs: DataFrame, matrix: RatingMatrix, scope: Sequence[str] = ()) -> DataFrame:
-    """One row per pair and business its user rated, with that ``neighbour`` and the user's ``stars``."""
-    return fan_out(pairs, _histories(matrix.cells, scope), [*scope, "user"])
+def _history_rows(cells: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    return cells.select(*scope, "user", F.col("item").alias("neighbour"), "stars")
 
 
-def _histories(cells: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return cells.select(*scope, "user", F.col("item").alias("neighbour"), "stars")
+def neighbour_candidates(coded_requests: DataFrame, matrix: RatingMatrix) -> DataFrame:
+    """One row per request and business its user rated, with that ``neighbour`` and the user's ``stars``."""
+    return fan_out(coded_requests, _history_rows(matrix.cells), ["user"])
 
 
-def contenders(
-    pairs: DataFrame, matrix: RatingMatrix, partners: DataFrame, k: int, scope: Sequence[str] = ()
-) -> DataFrame:
-    """The candidates that can be among a pair's first ``k``, with their partner columns or nulls.
+def top_neighbours(weighted: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """Each pair's ``k`` greatest signed weights, with ``neighbour_rank``; lower ids win ties."""
+    order = [greatest_first("weight", WEIGHT_DECIMALS), "neighbour"]
+    return top_per_group(weighted, keys, order, k, rank="neighbour_rank")
 
-    Ordinary histories are taken whole. One longer than ``spark.ratingflow.longHistory`` is narrowed
-    first, without changing any result, so that a request costs no more for a hot user.
+
+def weighted_rating(neighbours: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each pair's ``score``: the weighted mean of its neighbours' stars, unclamped."""
+    return neighbours.groupBy(*keys).agg(weighted_mean(F.col("stars"), F.col("weight")).alias("score"))
+
+
+@dataclass(frozen=True)
+class Histories:
+    """What each user rated, laid out for the search.
+
+    Attributes:
+        keys: ``user``, and any further columns, such as a fold, that a history depends on.
+        packed: Per short history, the map ``history`` from business to stars.
+        long: The other histories as rows with their ``position`` by id, or None if there are none.
+    """
+
+    keys: list[str]
+    packed: DataFrame
+    long: DataFrame | None
+
+    @classmethod
+    def of(cls, matrix: RatingMatrix, scope: Sequence[str] = ()) -> "Histories":
+        """Lay out the cells of a matrix, kept apart by the ``scope`` columns."""
+        keys, limit = [*scope, "user"], packed_limit(matrix.cells.sparkSession)
+        is_short = F.col("user_rows") <= limit
+        packed = materialize(pack(matrix.cells.where(is_short), keys, "item", "stars", "history"))
+        if matrix.users.most_rows <= limit:
+            return cls(keys, packed, None)
+        rows = _history_rows(matrix.cells.where(~is_short), scope)
+        return cls(keys, packed, materialize(running_totals(rows, keys, ["neighbour"], position=F.lit(1))))
+
+
+@dataclass(frozen=True)
+class Partners:
+    """The measured weights of each business, laid out for the search.
+
+    Attributes:
+        keys: ``item``, and any further columns, such as a fold, that the weights depend on.
+        fallback: The weight of every business that is not a partner; it may depend on the keys.
+        rows: The keys, ``neighbour`` and ``weight``, and whatever else they were given with.
+        crowded: The keys with too many partners to pack, or None if there are none.
+        packed: For the other keys, the map ``weights`` and the partners that are ``stronger`` and ``weaker``
+            than the fallback, each in the order in which they become neighbours.
     """
-    long_history = int(pairs.sparkSession.conf.get(LONG_HISTORY_SETTING, str(_DEFAULT_LONG_HISTORY)))
-    is_long = F.col("user_rows") > long_history
-    whole = neighbour_candidates(pairs.where(~is_long), matrix, scope)
-    whole = whole.join(partners, [*scope, "item", "neighbour"], "left")
-    if matrix.users.most_rows <= long_history:
-        return whole
-    histories = _histories(matrix.cells.where(is_long), scope)
-    return whole.unionByName(_narrow_long_histories(pairs.where(is_long), histories, partners, k, scope))
-
-
-def _narrow_long_histories(
-    pairs: DataFrame, histories: DataFrame, partners: DataFrame, k: int, scope: Sequence[str]
+
+    keys: list[str]
+    fallback: Column
+    rows: DataFrame
+    crowded: DataFrame | None
+    packed: DataFrame
+
+    @classmethod
+    def of(cls, weights: DataFrame, fallback: Column, scope: Sequence[str] = ()) -> "Partners":
+        """Compute and lay out rows of ``item``, ``neighbour`` and ``weight``, kept apart by ``scope``."""
+        keys, rows = [*scope, "item"], materialize(weights)
+        too_many = rows.groupBy(*keys).count().where(F.col("count") > packed_limit(rows.sparkSession))
+        crowded, measured = materialize_measuring(too_many.drop("count"), size=F.count("*"))
+
+        own, others = (rounded_for_ranking(weight, WEIGHT_DECIMALS) for weight in (F.col("weight"), fallback))
+        in_order = F.sort_array(F.collect_list(F.struct((others - own).alias("gap"), "neighbour", "weight")))
+        lists = rows.join(crowded, keys, "left_anti").groupBy(*keys).agg(in_order.alias("list"))
+        packed = lists.select(
+            *keys,
+            F.map_from_arrays("list.neighbour", "list.weight").alias("weights"),
+            F.filter("list", lambda partner: partner["gap"] < 0)["neighbour"].alias("stronger"),
+            F.filter("list", lambda partner: partner["gap"] > 0)["neighbour"].alias("weaker"),
+        )
+        return cls(keys, fallback, rows, crowded if measured["size"] else None, materialize(packed))
+
+    def weigh(self, candidates: DataFrame) -> DataFrame:
+        """Add ``weight``, and whether it was ``measured``, to rows with the keys and a ``neighbour``."""
+        link = [*self.keys, "neighbour"]
+        return self.with_fallback(candidates.join(self.rows.select(*link, "weight"), link, "left"))
+
+    def with_fallback(self, candidates: DataFrame) -> DataFrame:
+        """Note in ``measured`` which rows have a ``weight``, and give the others the fallback."""
+        weight = F.col("weight")
+        return candidates.withColumns({"weight": F.coalesce(weight, self.fallback), "measured": weight.isNotNull()})
+
+
+def find_neighbours(
+    pairs: DataFrame, histories: Histories, partners: Partners, k: int, ranked: bool = False, own: bool = True
 ) -> DataFrame:
-    """The measured partners in each history, and as much of its start as the fallback can use.
+    """The up to ``k`` neighbours of distinct coded pairs (``user``, ``item``, ``user_rows``).
+
+    Adds ``neighbour``, ``stars``, ``weight`` and ``measured`` to the pairs' columns; a user without ratings
+    gives no row. A pair whose history and partners are both packed is settled within its row. Only pairs with
+    a hot user or a crowded business are expanded into candidate rows and ranked by a window.
+
+    Args:
+        ranked: Also add ``neighbour_rank``, which takes ordering even the histories that fit whole.
+        own: Whether the requested business may be its own neighbour. A pair that is left without any
+            candidate keeps one row with a null ``neighbour`` and null ``stars``.
+    """
+    rated = F.map_keys("history")
+    candidates = rated if own else F.array_remove(rated, F.col("item"))
+    columns = [*pairs.columns, *(["neighbour_rank"] if ranked else []), "neighbour", "stars", "weight", "measured"]
+    ordinary, expansions = pairs, []
+
+    if partners.crowded is not None:
+        ordinary = pairs.join(partners.crowded, partners.keys, "left_anti")
+        crowded = pairs.join(partners.crowded, partners.keys, "left_semi").join(histories.packed, histories.keys)
+        rows = crowded.withColumn("neighbour", F.explode_outer(candidates))
+        rows = look_up(rows, "neighbour", stars="history").drop("history")
+        of_crowded = partners.rows.join(partners.crowded, partners.keys, "left_semi")
+        expansions.append(replace(partners, rows=of_crowded).weigh(rows))
+    if histories.long is not None:
+        rows = _narrow_long_histories(pairs, histories, partners, k + 1)
+        expansions.append(rows if own else rows.where("neighbour != item"))
+
+    order = _neighbour_order(candidates)
+    chosen = F.coalesce(order if ranked else F.when(F.size("history") > k, order), candidates)
+    in_row = (
+        ordinary.join(histories.packed, histories.keys)
+        .join(partners.packed, partners.keys, "left")
+        .select("*", F.posexplode_outer(F.slice(chosen, 1, k)).alias("position", "neighbour"))
+        .withColumn("neighbour_rank", F.col("position") + 1)
+    )
+    found = partners.with_fallback(look_up(in_row, "neighbour", stars="history", weight="weights")).select(*columns)
+    for rows in expansions:
+        found = found.union(top_neighbours(rows, pairs.columns, k).select(*columns))
+    return found
+
+
+def _neighbour_order(candidates: Column) -> Column:
+    """Partners that beat the fallback, then all that tie with it by id, then the weaker partners."""
+    stronger, weaker = (F.array_intersect(partners, candidates) for partners in ("stronger", "weaker"))
+    return F.concat(stronger, F.array_except(candidates, F.concat(stronger, weaker)), weaker)
+
+
+def _narrow_long_histories(pairs: DataFrame, histories: Histories, partners: Partners, k: int) -> DataFrame:
+    """The partners in each long history, and as much of its start as the fallback can use.
 
     Unmeasured businesses tie, so the lowest ids among them win. If the requested business has ``p``
     partners, the first ``k + p`` businesses of a history include its ``k`` lowest unmeasured ones. Beyond
     that reach only partners matter, and they are looked up from the business's side.
     """
-    user, item = [*scope, "user"], [*scope, "item"]
-    ranked = materialize(running_totals(histories, user, ["neighbour"], position=F.lit(1)))
-    reach = F.least(F.coalesce("count", F.lit(0)) + k, F.col("user_rows"))
-    counted = pairs.join(materialize(partners.groupBy(*item).count()), item, "left")
-    reaching = materialize(counted.withColumn("reach", reach).drop("count"))
+    long_pairs = pairs.where(F.col("user_rows") > packed_limit(pairs.sparkSession))
+    counts = materialize(partners.rows.groupBy(*partners.keys).count())
+    reach = F.least(F.zeroifnull("count") + k, F.col("user_rows")).alias("reach")
+    reaching = materialize(long_pairs.join(counts, partners.keys, "left").select(*pairs.columns, reach))
     within_reach = F.col("position") <= F.col("reach")
 
     pages = F.explode(F.sequence(F.lit(1), F.ceil(F.col("reach") / _HISTORY_PAGE)))
-    paged = ranked.withColumn("page", F.ceil(F.col("position") / _HISTORY_PAGE))
-    start = fan_out(reaching.withColumn("page", pages), paged, [*user, "page"]).where(within_reach)
-    start = start.drop("page").join(partners, [*item, "neighbour"], "left")
-
-    rest = fan_out(reaching.where(F.col("reach") < F.col("user_rows")), partners, item)
-    rest = rest.join(ranked, [*user, "neighbour"]).where(~within_reach)
-    return start.unionByName(rest).drop("reach", "position")
-
-
-def top_neighbours(weighted: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """Each pair's ``k`` greatest signed weights, with ``neighbour_rank``; lower ids win ties."""
-    order = [greatest_first("weight", WEIGHT_DECIMALS), "neighbour"]
-    return top_per_group(weighted, keys, order, k, rank="neighbour_rank")
-
-
-def nearest(weighted: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """The rows of ``top_neighbours`` without ranks, which spares sorting histories of at most ``k``."""
-    fits = F.col("user_rows") <= k
-    ranked = top_neighbours(weighted.where(~fits), keys, k)
-    return weighted.where(fits).unionByName(ranked.drop("neighbour_rank"))
+    paged = histories.long.withColumn("page", F.ceil(F.col("position") / _HISTORY_PAGE))
+    start = fan_out(reaching.withColumn("page", pages), paged, [*histories.keys, "page"]).where(within_reach)
 
-
-def weighted_rating(neighbours: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each pair's ``score``: the weighted mean of its neighbours' stars, unclamped."""
-    return neighbours.groupBy(*keys).agg(weighted_mean(F.col("stars"), F.col("weight")).alias("score"))
+    weights = partners.rows.select(*partners.keys, "neighbour", "weight")
+    rest = fan_out(reaching.where(F.col("reach") < F.col("user_rows")), weights, partners.keys)
+    rest = rest.join(histories.long, [*histories.keys, "neighbour"]).where(~within_reach)
+    return partners.weigh(start.drop("page")).unionByName(partners.with_fallback(rest))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ratingflow.operators.joins import fan_out
 from ratingflow.operators.matrix import RatingMatrix
 from ratingflow.operators.ordering import running_totals
-from ratingflow.operators.similarity import co_ratings, with_pair_ids
+from ratingflow.operators.pairs import co_ratings
+from ratingflow.operators.similarity import with_pair_ids
 from ratingflow.sources.scratch import materialize
 
 
@@ -39,7 +40,7 @@ def overlapping_businesses(matrix: RatingMatrix, min_jaccard: float = 0.5, min_r
         .count()
         .where(F.col("count") >= witnesses)
     )
-    shared = co_ratings(matrix, proposed.drop("count"), values=())
+    shared = co_ratings(matrix, proposed.drop("count"))
     counted = shared.groupBy("a", "b", "both_lists").agg(F.count("*").alias("co_raters"))
     jaccard = F.col("co_raters") / (F.col("both_lists") - F.col("co_raters"))
     pairs = counted.where(jaccard >= min_jaccard).select("a", "b", "co_raters", jaccard.alias("jaccard"))

@@ -1,157 +1,30 @@
 """How alike two businesses are rated, judged by the users who rated both.
 
-A pair of business codes is called ``a`` and ``b``, with ``a <= b``; as ids they are ``item_a`` and
-``item_b``. There are two ways to a pair's common raters, and neither pairs up all of a hot user's ratings:
-``supported_pairs`` finds every pair that has enough of them, and ``co_ratings`` looks up given pairs.
+As codes a pair of businesses is ``a`` and ``b``, with ``a <= b``; as ids it is ``item_a`` and ``item_b``.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.functions.correlation import (
-    MOMENTS,
-    amplify,
-    moment_sums,
-    moment_terms,
-    pearson,
-    similarity_fallback,
-)
-from ratingflow.operators.joins import fan_out
+from ratingflow.functions.correlation import amplify, moment_sums, pearson, similarity_fallback
 from ratingflow.operators.matrix import RatingMatrix
-from ratingflow.operators.ordering import cut_into_pieces, top_per_group
+from ratingflow.operators.ordering import cut_into_pieces
+from ratingflow.operators.pairs import co_ratings, supported_pairs
 from ratingflow.operators.ratings import PIECE_SIZE
 from ratingflow.settings import Neighbourhood
 from ratingflow.sources.scratch import materialize
 
 
-def supported_pairs(matrix: RatingMatrix, min_co_raters: int, touching: DataFrame | None = None) -> DataFrame:
-    """The exact moments of every pair ``a <= b`` with at least ``min_co_raters`` common raters.
-
-    This is an overlap join with a prefix filter (Chaudhuri et al., ICDE 2006). Each business sets its few
-    busiest raters aside, fewer than ``min_co_raters``. A supported pair must still share the remainder
-    among its other raters, so only those are paired up; the raters set aside are then looked up for just
-    the pairs that can still qualify. A user who rated everything is set aside everywhere.
-
-    Args:
-        touching: If given, only pairs with one of these ``item`` codes are computed.
-    """
-    aside = 2 * min_co_raters // 3
-    cells = matrix.cells.where(F.col("item_rows") >= min_co_raters)
-    businesses = materialize(_mark_wanted(_busiest_raters(cells, aside), touching))
-    marked = cells.join(businesses.drop("busiest"), "item")
-    promising = _pair_up(marked.where(_activity() < F.col("least_busy"))).where(
-        F.col("co_raters") + aside >= min_co_raters
-    )
-    with_itself = (
-        marked.where("wanted")
-        .groupBy(F.col("item").alias("a"), F.col("item").alias("b"))
-        .agg(*moment_sums(F.col("stars"), F.col("stars")))
-    )
-    pairs = _add_busiest_raters(promising, businesses, cells).unionByName(with_itself)
-    return pairs.where(F.col("co_raters") >= min_co_raters)
-
-
-def _activity() -> Column:
-    """One order of all users, from quiet to busy."""
-    return F.struct("user_rows", "user")
-
-
-def _either(condition: Column, if_true: str, if_false: str) -> Column:
-    return F.when(condition, F.col(if_true)).otherwise(F.col(if_false))
-
-
-def _as_other(cells: DataFrame, *values: str) -> DataFrame:
-    """The cells renamed for the far side of a join on ``user``."""
-    renamed = [F.col(value).alias(f"other_{value}") for value in values]
-    return cells.select("user", F.col("item").alias("other"), *renamed)
-
-
-def _busiest_raters(cells: DataFrame, count: int) -> DataFrame:
-    busiest = top_per_group(cells, ["item"], [F.desc("user_rows"), F.desc("user")], count)
-    return busiest.groupBy("item").agg(
-        F.collect_list(F.struct("user", "stars")).alias("busiest"), F.min(_activity()).alias("least_busy")
-    )
-
-
-def _mark_wanted(businesses: DataFrame, touching: DataFrame | None) -> DataFrame:
-    if touching is None:
-        return businesses.withColumn("wanted", F.lit(True))
-    wanted = touching.select("item").distinct().withColumn("wanted", F.lit(True))
-    return businesses.join(wanted, "item", "left").fillna({"wanted": False})
-
-
-def _pair_up(cells: DataFrame) -> DataFrame:
-    """Moments over these cells alone, for each pair of different businesses of which one is wanted."""
-    near = cells.where("wanted").select("user", "item", "stars")
-    in_order = F.col("item") < F.col("other")
-    return (
-        fan_out(near, _as_other(cells, "stars", "wanted"), ["user"])
-        .where(in_order | ~F.col("other_wanted"))
-        .groupBy(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"))
-        .agg(*moment_sums(*_sides(in_order, "stars")))
-    )
-
-
-def _sides(item_is_a: Column, value: str) -> tuple[Column, Column]:
-    """A value of the near and the far cell, sorted into the order of ``a`` and ``b``."""
-    other = f"other_{value}"
-    return _either(item_is_a, value, other), _either(item_is_a, other, value)
-
-
-def _add_busiest_raters(pairs: DataFrame, businesses: DataFrame, cells: DataFrame) -> DataFrame:
-    """Complete the moments with the common raters that either business set aside.
-
-    One list covers both: that of the business whose list reaches further down the order of users.
-    """
-    for side in "ab":
-        lists = businesses.select("item", "busiest", "least_busy")
-        pairs = pairs.join(lists.toDF(side, f"busiest_{side}", f"least_busy_{side}"), side)
-    from_a = F.col("least_busy_a") <= F.col("least_busy_b")
-    probes = pairs.select(
-        "a",
-        "b",
-        *MOMENTS,
-        _either(from_a, "b", "a").alias("other"),
-        F.inline(_either(from_a, "busiest_a", "busiest_b")),
-    )
-    terms = moment_terms(*_sides(F.col("other") == F.col("b"), "stars"))
-    totals = [(F.max(name) + F.coalesce(F.sum(term), F.lit(0))).alias(name) for name, term in terms.items()]
-    return probes.join(_as_other(cells, "stars"), ["user", "other"], "left").groupBy("a", "b").agg(*totals)
-
-
-def co_ratings(matrix: RatingMatrix, pairs: DataFrame, values: Sequence[str] = ("stars",)) -> DataFrame:
-    """One row per given pair and common rater: the pair's columns, ``user`` and ``<value>_a``, ``_b``.
-
-    The raters of the less rated business are walked and looked up at the other one, so a pair with a hot
-    business costs no more than its partner's rater list.
-    """
-    walk_a = F.col("a_rows") <= F.col("b_rows")
-    routed = matrix.businesses.with_sizes(pairs, "a", "b").select(
-        *pairs.columns, _either(walk_a, "a", "b").alias("item"), _either(walk_a, "b", "a").alias("other")
-    )
-    walked = fan_out(materialize(routed), matrix.cells.select("item", "user", *values), ["item"])
-    lined_up = [
-        column.alias(f"{value}_{side}")
-        for value in values
-        for side, column in zip("ab", _sides(F.col("item") == F.col("a"), value))
-    ]
-    found = walked.join(_as_other(matrix.cells, *values), ["user", "other"])
-    return found.select(*pairs.columns, "user", *lined_up)
-
-
 def pair_moments(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     """The moments of the given distinct pairs; ``co_raters`` is 0 for one without common raters."""
     pairs = materialize(pairs.select("a", "b"))
-    rows = co_ratings(matrix, pairs).unionByName(pairs, allowMissingColumns=True)
-    moments = rows.groupBy("a", "b").agg(*moment_sums(F.col("stars_a"), F.col("stars_b")))
-    return moments.fillna({"co_raters": 0})
+    moments = co_ratings(matrix, pairs).groupBy("a", "b").agg(*moment_sums(F.col("stars_a"), F.col("stars_b")))
+    return pairs.join(moments, ["a", "b"], "left").fillna({"co_raters": 0})
 
 
 def common_raters(matrix: RatingMatrix, pairs: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
     """The sorted ids of each given pair's common raters, in numbered pieces."""
-    shared = co_ratings(matrix, pairs.select("a", "b"), values=())
+    shared = co_ratings(matrix, pairs.select("a", "b"))
     pieces = matrix.users.decode(cut_into_pieces(shared, ["a", "b"], ["user"], piece_size), user="user_id")
     return pieces.groupBy("a", "b", "piece").agg(F.sort_array(F.collect_list("user_id")).alias("raters"))
 
@@ -183,15 +56,17 @@ def correlated(moments: DataFrame, min_co_raters: int) -> DataFrame:
     return moments.withColumn("similarity", pearson(min_co_raters)).where(F.isnotnull("similarity"))
 
 
-def positively_correlated(moments: DataFrame, min_co_raters: int) -> DataFrame:
-    """The pairs of two different businesses with a measured ``similarity`` above zero."""
-    return correlated(moments, min_co_raters).where((F.col("a") != F.col("b")) & (F.col("similarity") > 0))
-
-
 def both_ways(pairs: DataFrame, *values: Column | str) -> DataFrame:
     """Each pair as seen from either business: ``item``, ``neighbour`` and ``values``."""
     ends = pairs.withColumn("item", F.explode(F.array_distinct(F.array("a", "b"))))
-    return ends.select("item", _either(F.col("item") == F.col("a"), "b", "a").alias("neighbour"), *values)
+    neighbour = F.when(F.col("item") == F.col("a"), F.col("b")).otherwise(F.col("a"))
+    return ends.select("item", neighbour.alias("neighbour"), *values)
+
+
+def positive_links(matrix: RatingMatrix, min_co_raters: int, touching: DataFrame | None = None) -> DataFrame:
+    """Both ways, the pairs of different businesses that correlate positively: ``co_raters``, ``similarity``."""
+    pairs = correlated(supported_pairs(matrix, min_co_raters, touching), min_co_raters)
+    return both_ways(pairs.where("a != b AND similarity > 0"), "co_raters", "similarity")
 
 
 def with_pair_ids(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:

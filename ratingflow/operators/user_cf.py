@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from ratingflow.functions.correlation import amplify
 from ratingflow.functions.scores import weighted_mean
 from ratingflow.operators.joins import fan_out
-from ratingflow.operators.matrix import RatingMatrix
+from ratingflow.operators.matrix import RatingMatrix, distinct_items
 from ratingflow.operators.neighbours import top_neighbours
-from ratingflow.operators.similarity import both_ways, positively_correlated, supported_pairs
+from ratingflow.operators.similarity import positive_links
 from ratingflow.settings import Neighbourhood
 from ratingflow.sources.scratch import materialize
 
@@ -39,11 +39,10 @@ def predict_user_cf(
 
 def _peers_who_rated(matrix: RatingMatrix, coded_requests: DataFrame, settings: Neighbourhood) -> DataFrame:
     """Intersect each user's peers with the requested business's raters, walking the shorter list."""
-    requesters = coded_requests.select(F.col("user").alias("item"))
-    moments = supported_pairs(matrix.transposed(), settings.min_co_raters, touching=requesters)
+    requesters = distinct_items(coded_requests.select(F.col("user").alias("item")))
+    links = positive_links(matrix.transposed(), settings.min_co_raters, touching=requesters)
     weight = amplify(F.col("similarity"), settings.rho).alias("weight")
-    links = both_ways(positively_correlated(moments, settings.min_co_raters), weight)
-    peers = materialize(links.withColumnRenamed("item", "user"))
+    peers = materialize(links.select(F.col("item").alias("user"), "neighbour", weight))
     raters = matrix.cells.select("item", F.col("user").alias("neighbour"), "stars")
 
     pairs = coded_requests.select(*_PAIR, "item_rows").distinct()

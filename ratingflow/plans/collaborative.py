@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratingflow.operators import baselines, graph, item_cf, similarity, user_cf
 from ratingflow.operators.factors import FactorModel
 from ratingflow.operators.matrix import RatingMatrix
+from ratingflow.operators.pairs import supported_pairs
 from ratingflow.settings import Neighbourhood
 from ratingflow.sources.outputs import replace_table
 from ratingflow.sources.scratch import scratch_folder
@@ -14,7 +15,7 @@ from ratingflow.sources.tables import ratings_and_requests, read_table
 def co_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lined-up and centred ratings behind every pair of businesses with enough common raters."""
     matrix = RatingMatrix.of(read_table(spark, data_dir, "ratings"))
-    pairs = similarity.supported_pairs(matrix, Neighbourhood().min_co_raters).where("a < b")
+    pairs = supported_pairs(matrix, Neighbourhood().min_co_raters).where("a < b")
     rows = similarity.centre_ratings(matrix, pairs)
     return matrix.users.decode(similarity.with_pair_ids(matrix, rows), user="user_id")
 
@@ -27,12 +28,12 @@ def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similarity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses grouped by chains of similarities of 0.8 or more."""
-    return graph.similarity_clusters(item_cf.ItemCF.fit(read_table(spark, data_dir, "ratings")))
+    return graph.similarity_clusters(RatingMatrix.of(read_table(spark, data_dir, "ratings")))
 
 
 def business_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank in the similarity graph: which businesses a new user should be asked to rate first."""
-    return graph.centrality(item_cf.ItemCF.fit(read_table(spark, data_dir, "ratings")))
+    return graph.centrality(RatingMatrix.of(read_table(spark, data_dir, "ratings")))
 
 
 def requested_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.functions import parsing
 from ratingflow.operators import features, hybrid, neighbours, profiles, ratings, similarity
+from ratingflow.operators import pairs as pairing
 from ratingflow.operators.baselines import predict_business_mean, predict_user_mean
 from ratingflow.operators.boosting import BoostedTrees
 from ratingflow.operators.item_cf import fit_for_requests, predict_item_cf
@@ -128,7 +129,7 @@ def score_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _supported(spark: SparkSession, data_dir: str) -> tuple[RatingMatrix, DataFrame]:
     matrix = RatingMatrix.of(read_table(spark, data_dir, "ratings"))
-    return matrix, similarity.supported_pairs(matrix, Neighbourhood().min_co_raters)
+    return matrix, pairing.supported_pairs(matrix, Neighbourhood().min_co_raters)
 
 
 def supported_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +190,7 @@ def neighbour_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every request, the weight of each business that its user rated, before the best are picked."""
     model, coded = fit_for_requests(*ratings_and_requests(spark, data_dir))
     candidates = neighbours.neighbour_candidates(coded, model.matrix)
-    weighted = model.neighbour_weights(candidates.join(model.partners, ["item", "neighbour"], "left"))
+    weighted = model.partners.weigh(candidates)
     rows = weighted.select("request_id", "neighbour", "weight")
     return model.matrix.businesses.decode(rows, neighbour="neighbour_id")
 

@@ -9,6 +9,9 @@ DEFAULT_STARS = 2.5
 # The tree model's share of a hybrid score; collaborative filtering gets the rest.
 MODEL_SHARE = 0.9
 
+# Entries in a list of recommendations.
+LIST_LENGTH = 10
+
 # Values that agree to this many decimals tie in a ranking, so rounding noise never decides an order.
 WEIGHT_DECIMALS = 12
 SCORE_DECIMALS = 9

@@ -1,7 +1,6 @@
 """Reading the delivered files: ratings and requests as CSV, profiles as JSON lines."""
 
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,53 +156,82 @@ def read_businesses(spark: SparkSession, path: str, quarantine: Quarantine = Qua
     return resolve_profiles(check_profiles(spark, path, BUSINESS, quarantine).good_rows(), BUSINESS)
 
 
-class DeliveryPaths(NamedTuple):
-    """Where the four files of a delivery lie."""
-
-    ratings: str
-    requests: str
-    users: str
-    businesses: str
-
-
 @dataclass(frozen=True)
 class FileNames:
-    """The names of a data folder's files. Each may be a glob pattern that matches exactly one entry."""
+    """The names of a data folder's files.
 
-    ratings: str = "*train.csv"
-    users: str = "user.json"
-    businesses: str = "business.json"
+    Each may be a glob pattern that matches exactly one entry.
+    """
 
-    def locate(self, spark: SparkSession, folder: str, request_file: str) -> DeliveryPaths:
-        """Find all four files, so that a missing one is reported before any work starts."""
+    rating_file: str = "*train.csv"
+    user_file: str = "user.json"
+    business_file: str = "business.json"
 
-        def find(pattern: str) -> str:
+    def locate(self, spark: SparkSession, folder: str) -> list[str]:
+        """The paths of the ratings, the users and the businesses."""
+        paths = []
+        for pattern in astuple(self):
             found = matching(spark, folder, pattern)
             if len(found) != 1:
                 raise FileNotFoundError(f"expected one {pattern} in {folder}, found {len(found)}")
-            return found[0]
+            paths += found
+        return paths
+
+
+@dataclass(frozen=True)
+class FileOptions:
+    """How a job treats its files.
+
+    Attributes:
+        strict: Stop at a bad line or a missing profile instead of setting it aside.
+        header: Whether the first line of each CSV file is a header.
+        single_file: Write one part file, from one task.
+        names: The file names within a data folder.
+    """
+
+    strict: bool = False
+    header: bool = True
+    single_file: bool = False
+    names: FileNames = FileNames()
 
-        _require_file(spark, request_file)
-        return DeliveryPaths(find(self.ratings), request_file, find(self.users), find(self.businesses))
+    def quarantine(self, output: str) -> Quarantine:
+        """The quarantine that lies beside an output."""
+        return Quarantine(f"{output.rstrip('/')}.quarantine", self.strict)
 
 
 @dataclass(frozen=True)
-class Delivery:
-    """The four judged inputs of the jobs that use profiles."""
+class TrainingFiles:
+    """The three judged files of a data folder."""
 
     ratings: CheckedFile
-    requests: CheckedFile
     users: CheckedFile
     businesses: CheckedFile
 
     @classmethod
-    def read(cls, spark: SparkSession, paths: DeliveryPaths, quarantine: Quarantine, header: bool) -> "Delivery":
-        """Read and judge the four files side by side."""
+    def read(cls, spark: SparkSession, folder: str, options: FileOptions, quarantine: Quarantine) -> "TrainingFiles":
+        """Find, read and judge the files, side by side."""
+        ratings, users, businesses = options.names.locate(spark, folder)
         files = concurrently(
             spark,
-            lambda: check_ratings(spark, paths.ratings, quarantine, header),
-            lambda: check_requests(spark, paths.requests, quarantine, header),
-            lambda: check_profiles(spark, paths.users, USER, quarantine),
-            lambda: check_profiles(spark, paths.businesses, BUSINESS, quarantine),
+            lambda: check_ratings(spark, ratings, quarantine, options.header),
+            lambda: check_profiles(spark, users, USER, quarantine),
+            lambda: check_profiles(spark, businesses, BUSINESS, quarantine),
         )
         return cls(*files)
+
+    def good_rows(self) -> list[DataFrame]:
+        """The valid ratings, user profiles and business profiles."""
+        return [file.good_rows() for file in (self.ratings, self.users, self.businesses)]
+
+
+def read_delivery(
+    spark: SparkSession, folder: str, request_file: str, options: FileOptions, quarantine: Quarantine
+) -> tuple[TrainingFiles, CheckedFile]:
+    """Read and judge a data folder and a request file."""
+    _require_file(spark, request_file)
+    training, requests = concurrently(
+        spark,
+        lambda: TrainingFiles.read(spark, folder, options, quarantine),
+        lambda: check_requests(spark, request_file, quarantine, options.header),
+    )
+    return training, requests

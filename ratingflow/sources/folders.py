@@ -10,7 +10,7 @@ _GLOB_CHARACTERS = re.compile(r"([\\*?\[\]{}])")
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Return the Hadoop file system that holds ``path``, and the path as a Hadoop object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

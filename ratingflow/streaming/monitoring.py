@@ -20,7 +20,7 @@ class ErrorMonitor(StreamJob):
     remembered; a copy that comes later still falls behind the watermark and is dropped there.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, model: ItemCF, disorder: str = "60 days") -> None:
+    def __init__(self, spark: SparkSession, folder: str, model: ItemCF, disorder: str = "7 days") -> None:
         super().__init__(spark, folder)
         self.model, self.disorder = model, disorder
         schema = "rated_day date, scored bigint, rmse double, bias double"
