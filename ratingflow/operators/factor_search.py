@@ -22,6 +22,7 @@ from ratingflow.operators.ratings import PAIR, valid_ratings
 from ratingflow.settings import LIST_LENGTH, SCORE_DECIMALS
 from ratingflow.sources.scratch import materialize
 
+_LISTS = "user_id string, list_rank int, business_id string, score double"
 _MOST_CLUSTERS = 128
 _FAVOURITES_PER_SLOT = 3
 
@@ -32,6 +33,8 @@ _ROUNDING_SLACK = 1e-6
 
 def recommend_by_factors(model: FactorModel, ratings: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
     """``user_id``, ``list_rank``, ``business_id`` and ``score``; lower ids win ties."""
+    if model.users.isEmpty():
+        return ratings.sparkSession.createDataFrame([], _LISTS)
     users, centres = _cluster_users(model)
     offers = spread(model.businesses, "business_id").select("*", F.posexplode(centres).alias("cluster", "centre"))
     offers = offers.withColumns(

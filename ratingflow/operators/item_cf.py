@@ -193,18 +193,17 @@ def predict_sampled_cf(
 ) -> DataFrame:
     """Approximate ``predict_item_cf`` by measuring similarities on a sample of the longest lists.
 
-    Histories are thinned to about ``history_sample`` ratings and rater lists to about ``rater_sample``
-    (the interaction cut of Schelter et al., RecSys 2012). All businesses thin their raters in one shared
-    order, so two popular ones keep the same users. Predictions still use the user's whole history, and
-    the sample depends on the ids alone.
+    Histories are thinned to about ``history_sample`` ratings, and what is then left of each rater list to
+    about ``rater_sample`` (the interaction cut of Schelter et al., RecSys 2012). All businesses thin their
+    raters in one shared order, so two popular ones keep the same users. Predictions still use the user's
+    whole history, and the sample depends on the ids alone.
     """
     draws = {"pair_draw": F.xxhash64("user_id", "business_id"), "user_draw": F.xxhash64("user_id")}
     uniform = {name: draw / 2.0**64 + 0.5 for name, draw in draws.items()}
     matrix = RatingMatrix.of(ratings.withColumns(uniform), *uniform)
-    sample = matrix.cells.where(
-        (F.col("pair_draw") * F.col("user_rows") <= history_sample)
-        & (F.col("user_draw") * F.col("item_rows") <= rater_sample)
-    )
+    thinned = matrix.with_cells(matrix.cells.where(F.col("pair_draw") * F.col("user_rows") <= history_sample))
+    raters_left = thinned.cells.join(thinned.degrees("item"), "item")
+    sample = raters_left.where(F.col("user_draw") * F.col("degree") <= rater_sample)
     coded = materialize(matrix.encode(requests))
     moments = supported_pairs(matrix.with_cells(sample), settings.min_co_raters, distinct_items(coded))
     return ItemCF.from_moments(matrix, moments, settings).predict_coded(coded)
