@@ -1 +1,41 @@
 """Rating prediction and recommendation jobs for Apache Spark."""
+
+from ratingflow.jobs.load import load_dataset
+from ratingflow.jobs.predict import fit_model_job, hybrid_job, item_cf_job, rating_model_job, user_mean_job
+from ratingflow.jobs.rating_store import RatingStore
+from ratingflow.operators.baselines import predict_user_mean
+from ratingflow.operators.boosting import BoostedTrees
+from ratingflow.operators.hybrid import predict_hybrid
+from ratingflow.operators.item_cf import ItemCF, predict_item_cf
+from ratingflow.operators.profile_model import ProfileModel
+from ratingflow.operators.recommend import Recommender
+from ratingflow.session import build_session
+from ratingflow.settings import Boosting, Neighbourhood
+from ratingflow.sources.delivery import FileNames, FileOptions
+from ratingflow.sources.outputs import BadInputError, Quarantine
+from ratingflow.sources.scratch import scratch_scope
+
+__all__ = [
+    "BadInputError",
+    "BoostedTrees",
+    "Boosting",
+    "FileNames",
+    "FileOptions",
+    "ItemCF",
+    "Neighbourhood",
+    "ProfileModel",
+    "Quarantine",
+    "RatingStore",
+    "Recommender",
+    "build_session",
+    "fit_model_job",
+    "hybrid_job",
+    "item_cf_job",
+    "load_dataset",
+    "predict_hybrid",
+    "predict_item_cf",
+    "predict_user_mean",
+    "rating_model_job",
+    "scratch_scope",
+    "user_mean_job",
+]

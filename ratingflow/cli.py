@@ -68,7 +68,8 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     if store.predictions.version() is None:
         store.load_ratings(read_table(spark, args.data_dir, "ratings"))
         store.load_requests(read_table(spark, args.data_dir, "requests"))
-    store.merge_events(read_table(spark, args.data_dir, "rating_events"), Quarantine(child(args.store, "quarantine")))
+    quarantine = Quarantine(child(args.store, "quarantine", f"after_version={store.matrix.version()}"))
+    store.merge_events(read_table(spark, args.data_dir, "rating_events"), quarantine)
     store.refresh_predictions()
 
 

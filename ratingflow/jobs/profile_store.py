@@ -8,7 +8,7 @@ from ratingflow.sides import Side
 from ratingflow.sources.delivery import check_profiles
 from ratingflow.sources.folders import child
 from ratingflow.sources.outputs import Quarantine
-from ratingflow.sources.scratch import materialize_measuring
+from ratingflow.sources.scratch import materialize
 from ratingflow.sources.stored import KeyedTable
 
 
@@ -35,9 +35,9 @@ class ProfileStore:
         stored = self.profiles.lookup(delivered).select(side.key, figures.alias("stored"))
         outcome = F.when(F.isnull("stored"), "inserted").when(figures == F.col("stored"), "unchanged")
         compared = delivered.join(stored, side.key, "left").withColumn("outcome", outcome.otherwise("updated"))
-        differs = F.col("outcome") != "unchanged"
-        outcomes, measured = materialize_measuring(compared, changes=F.count(F.when(differs, 1)))
-        if measured["changes"]:
-            self.profiles.commit(outcomes.where(differs), (self.profiles.version() or 0) + 1)
+        outcomes = materialize(compared)
+        changes = outcomes.where(F.col("outcome") != "unchanged")
+        if not changes.isEmpty():
+            self.profiles.commit(changes, (self.profiles.version() or 0) + 1)
         report = self.profiles.read().join(outcomes.select(side.key, "outcome"), side.key, "left")
         return as_entities(report.fillna({"outcome": "kept"}), side)

@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.operators.baselines import Biases
+from ratingflow.operators.joins import for_every_salt, salted
 from ratingflow.operators.matrix import RatingMatrix
 from ratingflow.operators.ordering import number_rows
 from ratingflow.session import concurrently, shuffle_width
 from ratingflow.settings import DEFAULT_STARS, Factorisation
 from ratingflow.sources.folders import child
-from ratingflow.sources.outputs import replace_table
 from ratingflow.sources.scratch import materialize
 
 _USERS = "user_id string, user_bias double, user_factors array<float>"
@@ -47,10 +47,11 @@ class FactorModel:
             return cls(spark.createDataFrame([], _USERS), spark.createDataFrame([], _BUSINESSES), settings.rank)
         biases = Biases.fit(matrix, settings.bias_sweeps, settings.bias_damping)
         users, items = concurrently(
-            spark, lambda: _indexed(biases.users, "user"), lambda: _indexed(biases.businesses, "item")
+            spark, lambda: _shards(biases.users, "user"), lambda: _shards(biases.businesses, "item")
         )
         residual = F.col("stars") - biases.mean - F.col("user_bias") - F.col("item_bias")
-        cells = matrix.cells.join(users, "user").join(items, "item")
+        cells = salted(matrix.cells, "user", salt_by="item").join(users, ["user", "salt"])
+        cells = salted(cells, "item", salt_by="user").join(items, ["item", "salt"])
         fitted = ALS(
             userCol="user_index",
             itemCol="item_index",
@@ -63,20 +64,21 @@ class FactorModel:
             numItemBlocks=shuffle_width(spark),
         ).fit(materialize(cells.select("user_index", "item_index", residual.alias("residual"))))
 
-        users = users.join(fitted.userFactors.toDF("user_index", "user_factors"), "user_index")
-        items = items.join(fitted.itemFactors.toDF("item_index", "business_factors"), "item_index")
-        items = items.select("item", (biases.mean + F.col("item_bias")).alias("level"), "business_factors")
+        by_user = _merged(users, fitted.userFactors, "user", settings.rank)
+        by_item = _merged(items, fitted.itemFactors, "item", settings.rank).select(
+            "item", (biases.mean + F.col("item_bias")).alias("level"), F.col("item_factors").alias("business_factors")
+        )
         tables = concurrently(
             spark,
-            lambda: materialize(matrix.users.decode(users.drop("user_index"), user="user_id")),
-            lambda: materialize(matrix.businesses.decode(items, item="business_id")),
+            lambda: materialize(matrix.users.decode(by_user, user="user_id")),
+            lambda: materialize(matrix.businesses.decode(by_item, item="business_id")),
         )
         return cls(*tables, settings.rank)
 
     def save(self, folder: str) -> None:
-        """Write the tables ``user_factors`` and ``business_factors``, replacing earlier ones."""
-        replace_table(self.users, child(folder, "user_factors"))
-        replace_table(self.businesses, child(folder, "business_factors"))
+        """Write the tables ``user_factors`` and ``business_factors``, which must not exist yet."""
+        self.users.write.parquet(child(folder, "user_factors"))
+        self.businesses.write.parquet(child(folder, "business_factors"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FactorModel":
@@ -98,5 +100,13 @@ class FactorModel:
         return joined.select(*requests.columns, score.isNull().alias("is_cold"), prediction.alias("prediction"))
 
 
-def _indexed(biases: DataFrame, side: str) -> DataFrame:
-    return number_rows(biases.drop(f"{side}_rows"), [side], f"{side}_index", start=-(2**31))
+def _shards(biases: DataFrame, side: str) -> DataFrame:
+    """Number the ids for Spark ML. It solves each in one task, so a hot id is fitted as several shards."""
+    return number_rows(for_every_salt(biases, side), [side, "salt"], f"{side}_index", start=-(2**31))
+
+
+def _merged(shards: DataFrame, factors: DataFrame, side: str, rank: int) -> DataFrame:
+    """Each id with its bias and the mean factors of its shards."""
+    mean = F.array(*[F.avg(F.col("features")[position]) for position in range(rank)]).cast("array<float>")
+    fitted = shards.join(factors.withColumnRenamed("id", f"{side}_index"), f"{side}_index")
+    return fitted.groupBy(side, f"{side}_bias").agg(mean.alias(f"{side}_factors"))

@@ -10,7 +10,7 @@ from ratingflow.operators.joins import salted_lookup
 from ratingflow.operators.matrix import RatingMatrix
 from ratingflow.operators.similarity import positive_links
 from ratingflow.settings import WEIGHT_DECIMALS, Neighbourhood
-from ratingflow.sources.scratch import materialize, materialize_measuring
+from ratingflow.sources.scratch import materialize
 
 _ITERATIONS_PER_TABLE = 4
 
@@ -26,7 +26,8 @@ def dense_core(matrix: RatingMatrix, min_degree: int = 10) -> DataFrame:
         for side, other in (("user", "item"), ("item", "user")):
             sparse = cells.groupBy(side, f"{side}_rows").count().where(F.col("count") < min_degree)
             cells = salted_lookup(cells, sparse, side, salt_by=other, how="left_anti")
-        cells, after = materialize_measuring(cells, size=F.count("*"))
+        cells = materialize(cells)
+        after = cells.count()
         if after == before:
             break
         before = after
@@ -52,9 +53,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         merge = materialize(lowest.select("item", target.alias("component")))
         merges.append(merge)
         relabelled = links.join(merge.toDF("item", "near"), "item").join(merge.toDF("neighbour", "far"), "neighbour")
-        contracted = relabelled.where("near != far").select("near", "far").distinct().toDF("item", "neighbour")
-        links, left = materialize_measuring(contracted, links=F.count("*"))
-        if not left["links"]:
+        links = materialize(relabelled.where("near != far").select("near", "far").distinct().toDF("item", "neighbour"))
+        if links.isEmpty():
             break
 
     labels = merges.pop()
@@ -84,12 +84,11 @@ def centrality(
     """Weighted PageRank of the businesses that a positive similarity links, with their number of links."""
     weight = amplify(F.col("similarity"), settings.rho).alias("weight")
     weighted = materialize(positive_links(matrix, settings.min_co_raters).select("item", "neighbour", weight))
-    totals = weighted.groupBy("item").agg(F.count("*").alias("item_rows"), F.sum("weight").alias("total"))
-    nodes, measured = materialize_measuring(totals, nodes=F.count("*"))
+    nodes = materialize(weighted.groupBy("item").agg(F.count("*").alias("item_rows"), F.sum("weight").alias("total")))
     share = (F.col("weight") / F.col("total")).alias("share")
     links = materialize(weighted.join(nodes, "item").select("item", "item_rows", "neighbour", share))
 
-    even = 1 / max(measured["nodes"], 1)
+    even = 1 / max(nodes.count(), 1)
     ranks = nodes.select("item", "item_rows", F.lit(even).alias("centrality"))
     inflow = (1 - damping) * even + damping * F.sum(F.col("centrality") * F.col("share"))
     for iteration in range(1, iterations + 1):

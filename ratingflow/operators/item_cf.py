@@ -5,18 +5,18 @@ alike the two are rated by everyone else.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions.correlation import amplify
 from ratingflow.functions.scores import weighted_mean
-from ratingflow.operators.joins import attach_predictions, fan_out, spread
+from ratingflow.operators.joins import attach_predictions, fan_out, involving, only_keys_of, spread
 from ratingflow.operators.matrix import CODE_COLUMNS, RatingMatrix, assign_codes, distinct_items
 from ratingflow.operators.neighbours import Histories, Partners, find_neighbours, neighbour_candidates, weighted_rating
 from ratingflow.operators.pairs import supported_pairs
-from ratingflow.operators.ratings import project_pairs
+from ratingflow.operators.ratings import project_pairs, valid_ratings
 from ratingflow.operators.similarity import (
     both_ways,
     correlated,
@@ -31,6 +31,9 @@ from ratingflow.sources.scratch import materialize
 
 LOWEST_STARS, HIGHEST_STARS = 1.0, 5.0
 
+# A batch is small if the model has this many users for each of its requests.
+_SMALL_BATCH_RATIO = 50
+
 
 def fallback_weight(settings: Neighbourhood) -> Column:
     """The weight of two businesses without a measured similarity."""
@@ -54,10 +57,9 @@ class ItemCF:
 
     @classmethod
     def from_similarities(
-        cls, ratings: DataFrame, similarities: DataFrame, settings: Neighbourhood = Neighbourhood()
+        cls, matrix: RatingMatrix, similarities: DataFrame, settings: Neighbourhood = Neighbourhood()
     ) -> "ItemCF":
         """Use a stored similarity table instead of measuring again."""
-        matrix = RatingMatrix.of(ratings)
         supported = similarities.where(F.col("co_raters") >= settings.min_co_raters)
         return cls.from_links(matrix, both_ways(with_pair_codes(matrix, supported), "similarity"), settings)
 
@@ -111,7 +113,20 @@ class ItemCF:
 
     def predict(self, requests: DataFrame, name: str = "prediction") -> DataFrame:
         """Add a prediction to every row that has the columns ``user_id`` and ``business_id``."""
-        return self.predict_coded(materialize(self.matrix.encode(requests)), name)
+        is_small = requests.count() * _SMALL_BATCH_RATIO <= self.matrix.users.size
+        model = self._narrowed_to(requests) if is_small else self
+        return model.predict_coded(materialize(model.matrix.encode(requests)), name)
+
+    def _narrowed_to(self, requests: DataFrame) -> "ItemCF":
+        """The part of the model that a small batch needs, so that its outer joins do not shuffle the rest."""
+        users = self.matrix.users.narrowed_to(requests, "user_id")
+        businesses = self.matrix.businesses.narrowed_to(requests, "business_id")
+        return ItemCF(
+            replace(self.matrix, users=users, businesses=businesses),
+            self.histories.narrowed_to(users.table.select(F.col("code").alias("user"))),
+            self.partners.narrowed_to(businesses.table.select(F.col("code").alias("item"))),
+            self.settings,
+        )
 
 
 def measure_for_requests(
@@ -149,6 +164,22 @@ def predict_item_cf(
     return model.predict_coded(coded, name)
 
 
+def predict_from_similarities(
+    ratings: DataFrame,
+    similarities: DataFrame,
+    requests: DataFrame,
+    settings: Neighbourhood = Neighbourhood(),
+    name: str = "prediction",
+) -> DataFrame:
+    """Like ``predict_item_cf``, from a stored similarity table and the requesting users' ratings alone."""
+    histories = materialize(only_keys_of(valid_ratings(ratings), requests, "user_id"))
+    # A requested business needs a code even if none of these users rated it.
+    codes = assign_codes(histories.union(project_pairs(requests).withColumn("stars", F.lit(DEFAULT_STARS))))
+    requested = materialize(requests.select("business_id").distinct())
+    needed = involving(similarities, item_a=requested, item_b=requested)
+    return ItemCF.from_similarities(RatingMatrix.of(histories, codes=codes), needed, settings).predict(requests, name)
+
+
 def explain_item_cf(
     ratings: DataFrame, requests: DataFrame, settings: Neighbourhood = Neighbourhood()
 ) -> DataFrame:

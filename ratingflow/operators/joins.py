@@ -7,7 +7,7 @@ that multiplies rows: a key with ten thousand rows on each side is a small input
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.session import shuffle_width
@@ -72,17 +72,27 @@ def _copy_to_tiles(rows: DataFrame, heavy: DataFrame, keys: list[str], own: str,
     )
 
 
+def salted(rows: DataFrame, key: str, salt_by: str) -> DataFrame:
+    """Add ``salt``, which cuts a hot key into blocks by ``salt_by``. The key's size is read from ``<key>_rows``."""
+    return rows.withColumn("salt", F.pmod(F.xxhash64(key, salt_by), _salts(rows, key)))
+
+
+def for_every_salt(table: DataFrame, key: str) -> DataFrame:
+    """Repeat each key's row for every ``salt`` that ``salted`` can give it, in place of ``<key>_rows``."""
+    return table.withColumn("salt", F.explode(F.sequence(F.lit(0), _salts(table, key) - 1))).drop(f"{key}_rows")
+
+
+def _salts(rows: DataFrame, key: str) -> Column:
+    return F.least(F.ceil(F.col(f"{key}_rows") / _tile_rows(rows)), F.lit(_MOST_BLOCKS))
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a table with one row per ``key``, cutting hot keys into blocks by ``salt_by``.
+    """Join ``rows`` to a table with one row per ``key``, with hot keys salted on both sides.
 
-    Both sides carry the key's size as ``<key>_rows``. This is for iterative jobs, whose table is a fresh
-    aggregate at every step: it needs no scratch table, and Spark reuses the shuffle of ``rows``.
+    This is for iterative jobs, whose table is a fresh aggregate at every step: it needs no scratch table, and
+    Spark reuses the shuffle of ``rows``.
     """
-    size = f"{key}_rows"
-    blocks = F.least(F.ceil(F.col(size) / _tile_rows(rows)), F.lit(_MOST_BLOCKS))
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(salt_by), blocks))
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), blocks - 1))).drop(size)
-    return salted.join(copies, [key, "salt"], how).drop("salt")
+    return salted(rows, key, salt_by).join(for_every_salt(table, key), [key, "salt"], how).drop("salt")
 
 
 def attach_predictions(
@@ -91,3 +101,16 @@ def attach_predictions(
     """Give every request the ``score`` of its keys, or ``default`` if they have none."""
     scored = requests.join(materialize(scores.select(*keys, "score")), list(keys), "left")
     return scored.select(*requests.columns, F.coalesce("score", F.lit(float(default))).alias(name))
+
+
+def only_keys_of(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys occur in ``wanted``. If those are few, ``rows`` is scanned but not shuffled."""
+    return rows.join(materialize(wanted.select(*keys).distinct()), list(keys), "left_semi").select(*rows.columns)
+
+
+def involving(rows: DataFrame, **ids_by_column: DataFrame) -> DataFrame:
+    """The rows in which at least one named column holds an id from its one-column table of distinct ids."""
+    marked = rows
+    for column, ids in ids_by_column.items():
+        marked = marked.join(ids.toDF(column).withColumn(f"{column}_found", F.lit(True)), column, "left")
+    return marked.where(F.coalesce(*[f"{column}_found" for column in ids_by_column])).select(*rows.columns)

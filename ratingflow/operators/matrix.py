@@ -11,9 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingflow.operators.joins import only_keys_of
 from ratingflow.operators.ratings import PAIR, valid_ratings
 from ratingflow.session import concurrently
-from ratingflow.sources.scratch import materialize, materialize_measuring
+from ratingflow.sources.scratch import materialize
 
 # The code of every id that is null or has no rating.
 UNKNOWN = -1
@@ -27,19 +28,24 @@ class IdCodes:
 
     Attributes:
         table: ``id``, its ``code`` and the number of input ``rows`` it was in.
-        most_rows: The greatest of those numbers.
+        size: At most how many ids there are.
+        most_rows: At most how many rows one id was in.
     """
 
     table: DataFrame
+    size: int
     most_rows: int
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> "IdCodes":
         """Assign codes to the values of ``key``."""
         counted = rows.groupBy(F.col(key).alias("id")).agg(F.count("*").alias("rows"))
-        coded = counted.orderBy("id").withColumn("code", F.monotonically_increasing_id())
-        table, measured = materialize_measuring(coded, most_rows=F.max("rows"))
-        return cls(table, measured["most_rows"] or 0)
+        table = materialize(counted.orderBy("id").withColumn("code", F.monotonically_increasing_id()))
+        return cls(table, *table.agg(F.count("*"), F.zeroifnull(F.max("rows"))).first())
+
+    def narrowed_to(self, rows: DataFrame, key: str) -> "IdCodes":
+        """Just the codes of the ids in column ``key``."""
+        return replace(self, table=materialize(only_keys_of(self.table, rows.select(F.col(key).alias("id")), "id")))
 
     def encode(self, rows: DataFrame, key: str, code: str, keep_unknown: bool = False) -> DataFrame:
         """Add the ``code`` of column ``key`` and its row count ``<code>_rows``."""

@@ -16,7 +16,7 @@ from ratingflow.operators.matrix import RatingMatrix
 from ratingflow.operators.ordering import running_totals, top_per_group
 from ratingflow.operators.packing import look_up, pack, packed_limit
 from ratingflow.settings import WEIGHT_DECIMALS
-from ratingflow.sources.scratch import materialize, materialize_measuring
+from ratingflow.sources.scratch import materialize
 
 _HISTORY_PAGE = 64
 
@@ -66,6 +66,11 @@ class Histories:
         rows = _history_rows(matrix.cells.where(~is_short), scope)
         return cls(keys, packed, materialize(running_totals(rows, keys, ["neighbour"], position=F.lit(1))))
 
+    def narrowed_to(self, users: DataFrame) -> "Histories":
+        """Just the histories of these ``user`` codes."""
+        long = None if self.long is None else self.long.join(users, "user", "left_semi")
+        return replace(self, packed=self.packed.join(users, "user", "left_semi"), long=long)
+
 
 @dataclass(frozen=True)
 class Partners:
@@ -91,7 +96,7 @@ class Partners:
         """Compute and lay out rows of ``item``, ``neighbour`` and ``weight``, kept apart by ``scope``."""
         keys, rows = [*scope, "item"], materialize(weights)
         too_many = rows.groupBy(*keys).count().where(F.col("count") > packed_limit(rows.sparkSession))
-        crowded, measured = materialize_measuring(too_many.drop("count"), size=F.count("*"))
+        crowded = materialize(too_many.drop("count"))
 
         own, others = (rounded_for_ranking(weight, WEIGHT_DECIMALS) for weight in (F.col("weight"), fallback))
         in_order = F.sort_array(F.collect_list(F.struct((others - own).alias("gap"), "neighbour", "weight")))
@@ -102,7 +107,12 @@ class Partners:
             F.filter("list", lambda partner: partner["gap"] < 0)["neighbour"].alias("stronger"),
             F.filter("list", lambda partner: partner["gap"] > 0)["neighbour"].alias("weaker"),
         )
-        return cls(keys, fallback, rows, crowded if measured["size"] else None, materialize(packed))
+        return cls(keys, fallback, rows, None if crowded.isEmpty() else crowded, materialize(packed))
+
+    def narrowed_to(self, items: DataFrame) -> "Partners":
+        """Just the partners of these ``item`` codes."""
+        rows, packed = (table.join(items, "item", "left_semi") for table in (self.rows, self.packed))
+        return replace(self, rows=rows, packed=packed)
 
     def weigh(self, candidates: DataFrame) -> DataFrame:
         """Add ``weight``, and whether it was ``measured``, to rows with the keys and a ``neighbour``."""

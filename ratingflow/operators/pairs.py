@@ -14,7 +14,7 @@ from ratingflow.operators.matrix import RatingMatrix
 from ratingflow.operators.ordering import cut_into_pieces, top_per_group
 from ratingflow.operators.packing import look_up, pack, packed_limit
 from ratingflow.session import concurrently
-from ratingflow.sources.scratch import materialize, materialize_measuring
+from ratingflow.sources.scratch import materialize
 
 
 def supported_pairs(matrix: RatingMatrix, min_co_raters: int, touching: DataFrame | None = None) -> DataFrame:
@@ -34,11 +34,11 @@ def supported_pairs(matrix: RatingMatrix, min_co_raters: int, touching: DataFram
         return _sum_tiles(_tile_per_user(cells), min_co_raters)
 
     long_cells = cells.where(F.col("user_rows") > limit)
-    busiest = _busiest_raters(long_cells, 2 * min_co_raters // 3)
-    aside, measured = materialize_measuring(busiest, most=F.max(F.size("busiest")))
+    aside = materialize(_busiest_raters(long_cells, 2 * min_co_raters // 3))
+    most_aside = aside.agg(F.max(F.size("busiest"))).first()[0] or 0
     kept = long_cells.join(aside.drop("busiest"), "item").where(_activity() < F.col("least_busy"))
     tiles = _tile_per_user(cells.where(F.col("user_rows") <= limit)).union(_tiles_of_pieces(kept, limit))
-    close = _sum_tiles(tiles, min_co_raters - (measured["most"] or 0))
+    close = _sum_tiles(tiles, min_co_raters - most_aside)
     return _add_busiest_raters(close, aside, long_cells).where(F.col("co_raters") >= min_co_raters)
 
 
@@ -95,7 +95,7 @@ def _sum_tiles(tiles: DataFrame, at_least: int) -> DataFrame:
         .select("*", F.posexplode("others").alias("position", "other"))
         .withColumn("other_stars", F.get("their_stars", "position"))
         .groupBy("item", "salt", "other")
-        .agg(*moment_sums(*_as_a_and_b(F.col("item") < F.col("other"), "stars")))
+        .agg(*moment_sums(*as_a_and_b(F.col("item") < F.col("other"), "stars")))
         .where(enough | (F.col("salt") > 0))
         .groupBy(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"))
         .agg(*[F.sum(name).alias(name) for name in MOMENTS])
@@ -125,10 +125,10 @@ def _add_busiest_raters(pairs: DataFrame, aside: DataFrame, cells: DataFrame) ->
     for side in "ab":
         pairs = pairs.join(aside.toDF(side, f"busiest_{side}", f"least_busy_{side}"), side, "left")
     from_a = F.isnull("least_busy_a") | (F.col("least_busy_a") <= F.col("least_busy_b"))
-    listed = F.inline_outer(_either(from_a, "busiest_a", "busiest_b"))
-    probes = pairs.select("a", "b", *MOMENTS, _either(from_a, "b", "a").alias("other"), listed)
+    listed = F.inline_outer(either(from_a, "busiest_a", "busiest_b"))
+    probes = pairs.select("a", "b", *MOMENTS, either(from_a, "b", "a").alias("other"), listed)
     found = probes.join(_as_other(cells, "stars"), ["user", "other"], "left")
-    terms = moment_terms(*_as_a_and_b(F.col("other") == F.col("b"), "stars"))
+    terms = moment_terms(*as_a_and_b(F.col("other") == F.col("b"), "stars"))
     totals = [
         (F.max(name) + F.sum(F.when(F.isnotnull("other_stars"), term).otherwise(0))).alias(name)
         for name, term in terms.items()
@@ -147,8 +147,8 @@ def co_ratings(matrix: RatingMatrix, pairs: DataFrame, value: str = "stars") ->
     a_is_shorter = F.col("a_rows") <= F.col("b_rows")
     oriented = matrix.businesses.with_sizes(pairs, "a", "b").select(
         *pairs.columns,
-        _either(a_is_shorter, "a", "b").alias("item"),
-        _either(a_is_shorter, "b", "a").alias("other"),
+        either(a_is_shorter, "a", "b").alias("item"),
+        either(a_is_shorter, "b", "a").alias("other"),
         (F.greatest("a_rows", "b_rows") <= limit).alias("packed"),
     )
     is_packed = F.col("item_rows") <= limit
@@ -167,11 +167,12 @@ def co_ratings(matrix: RatingMatrix, pairs: DataFrame, value: str = "stars") ->
     if matrix.businesses.most_rows > limit:
         walked = fan_out(routed.where("NOT packed"), matrix.cells.select("item", "user", value), ["item"])
         found = found.unionByName(walked.join(_as_other(matrix.cells.where(~is_packed), value), ["user", "other"]))
-    first, second = _as_a_and_b(F.col("item") == F.col("a"), value)
+    first, second = as_a_and_b(F.col("item") == F.col("a"), value)
     return found.select(*pairs.columns, "user", first.alias(f"{value}_a"), second.alias(f"{value}_b"))
 
 
-def _either(condition: Column, if_true: str, if_false: str) -> Column:
+def either(condition: Column, if_true: str, if_false: str) -> Column:
+    """One of two named columns."""
     return F.when(condition, F.col(if_true)).otherwise(F.col(if_false))
 
 
@@ -180,7 +181,7 @@ def _as_other(cells: DataFrame, value: str) -> DataFrame:
     return cells.select("user", F.col("item").alias("other"), F.col(value).alias(f"other_{value}"))
 
 
-def _as_a_and_b(item_is_a: Column, value: str) -> tuple[Column, Column]:
-    """A value of the near and of the far cell, in the order of ``a`` and ``b``."""
+def as_a_and_b(item_is_a: Column, value: str) -> tuple[Column, Column]:
+    """The columns ``<value>`` and ``other_<value>``, in the order of ``a`` and ``b``."""
     other = f"other_{value}"
-    return _either(item_is_a, value, other), _either(item_is_a, other, value)
+    return either(item_is_a, value, other), either(item_is_a, other, value)

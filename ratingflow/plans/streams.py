@@ -56,7 +56,7 @@ def stream_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     job = LiveSimilarities(spark, scratch_folder(spark))
     job.store.load_ratings(read_table(spark, data_dir, "ratings"))
     _replay(job, data_dir, "rating_events")
-    return job.store.similarities.read()
+    return job.store.similarities()
 
 
 def stream_score_cf(spark: SparkSession, data_dir: str) -> DataFrame:

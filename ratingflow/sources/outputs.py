@@ -44,9 +44,10 @@ def write_predictions(predictions: DataFrame, path: str, order: str, single_file
     require_safe_output(spark, path)
     line = format_prediction(F.col("user_id"), F.col("business_id"), F.col("prediction"))
     lines = predictions.select(order, line.alias("line"))
-    header = spark.range(0, 1, 1, 1).select(F.lit(None), F.lit(PREDICTION_HEADER))
-    ordered = lines.union(header).orderBy(F.asc_nulls_first(order)).select("line")
-    (ordered.coalesce(1) if single_file else ordered).write.mode("overwrite").text(path)
+    lines = lines.union(spark.range(1, numPartitions=1).select(F.lit(None), F.lit(PREDICTION_HEADER)))
+    header_first = F.asc_nulls_first(order)
+    ordered = lines.repartition(1).sortWithinPartitions(header_first) if single_file else lines.orderBy(header_first)
+    ordered.select("line").write.mode("overwrite").text(path)
 
 
 @dataclass(frozen=True)

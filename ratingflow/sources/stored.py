@@ -1,16 +1,18 @@
 """Parquet tables that jobs keep between runs, and that a stop never leaves half changed.
 
-Every write goes to a numbered folder of its own and counts only once Spark has marked it finished. Earlier
-folders are never touched, so readers are not disturbed. A table has one writer at a time.
+Every write goes to a new folder and counts only once Spark has marked it finished. No folder is ever changed
+or removed, so readers are not disturbed, and what a stop left half written is simply never read. A table has
+one writer at a time.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratingflow.sources.folders import child, exists, matching
+from ratingflow.sources.folders import child, matching
 
 _MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -22,13 +24,15 @@ class BatchTable:
         self.spark, self.path, self.schema = spark, path, schema
         self.columns = StructType.fromDDL(schema).names
 
-    def _folder(self, batch: int) -> str:
-        return child(self.path, f"batch={batch}")
+    def _finished(self, batch: int | str = "*") -> dict[int, str]:
+        """The folder of the finished attempt at each batch."""
+        markers = matching(self.spark, self.path, f"batch={batch}/attempt=*/_SUCCESS")
+        folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
+        return {int(folder.split("/")[-2].removeprefix("batch=")): folder for folder in folders}
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        markers = matching(self.spark, self.path, "batch=*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
+        return sorted(self._finished())
 
     def next_batch(self) -> int:
         """The number that follows the last finished batch."""
@@ -36,20 +40,21 @@ class BatchTable:
 
     def has(self, batch: int) -> bool:
         """Whether this batch is finished."""
-        return exists(self.spark, child(self._folder(batch), "_SUCCESS"))
+        return bool(self._finished(batch))
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        """Write a batch unless it is finished already; a half-written attempt is replaced."""
+        """Write a batch unless it is finished already."""
         if not self.has(batch):
-            writer = rows.select(*self.columns).write.options(**_MARK_FINISHED)
-            writer.parquet(self._folder(batch), mode="overwrite")
+            folder = child(self.path, f"batch={batch}", f"attempt={uuid.uuid4().hex}")
+            rows.select(*self.columns).write.options(**_MARK_FINISHED).parquet(folder)
 
     def read(self, batches: Sequence[int] | None = None, numbered: bool = False) -> DataFrame:
         """The rows of the given batches, or of all finished ones; ``numbered`` adds their ``batch``."""
-        folders = [self._folder(batch) for batch in (self.batches() if batches is None else batches)]
-        reader = self.spark.read.schema(f"{self.schema}, batch bigint")
+        finished = self._finished()
+        folders = [finished[batch] for batch in (finished if batches is None else batches)]
+        reader = self.spark.read.schema(f"{self.schema}, batch bigint, attempt string")
         rows = reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet()
-        return rows if numbered else rows.drop("batch")
+        return rows.select(*self.columns, *(["batch"] if numbered else []))
 
 
 class KeyedTable:
@@ -105,9 +110,9 @@ class KeyedTable:
         changed = self._net_changes(pending).where(~F.col("removed"))
         return untouched.select(*self.columns).union(changed.select(*self.columns))
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``wanted``. Few keys need a scan of the table but no shuffle."""
-        return self.read().join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
+    def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows of the keys in ``wanted``. Few keys need a scan of the table but no shuffle."""
+        return self.read(version).join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
 
     def changes_since(self, version: int) -> DataFrame:
         """The last change, with ``removed``, of every key that was changed after ``version``."""

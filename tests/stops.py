@@ -17,7 +17,8 @@ def stopped_while_writing(table: str, batch: int) -> Iterator[None]:
     def write_and_stop(self, rows, number):
         write(self, rows, number)
         if self.path.endswith(table) and number == batch:
-            Path(self.path, f"batch={batch}", "_SUCCESS").unlink()
+            [marker] = Path(self.path, f"batch={batch}").glob("*/_SUCCESS")
+            marker.unlink()
             raise RuntimeError("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):

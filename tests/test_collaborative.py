@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 
 from ratingflow.functions.correlation import moment_sums, pearson
 from ratingflow.operators.baselines import predict_user_mean
-from ratingflow.operators.item_cf import ItemCF, explain_item_cf, predict_item_cf, predict_sampled_cf
-from ratingflow.operators.matrix import RatingMatrix
+from ratingflow.operators.item_cf import (
+    ItemCF,
+    explain_item_cf,
+    predict_from_similarities,
+    predict_item_cf,
+    predict_sampled_cf,
+)
+from ratingflow.operators.matrix import IdCodes, RatingMatrix
 from ratingflow.operators.similarity import item_similarity
 from ratingflow.settings import Neighbourhood
 from tests.brute_force import BruteForce
@@ -50,8 +56,19 @@ def test_similarities_by_hand_and_their_reuse(spark, grid):
     found = dict(rows_of(table.where("item_a = 'A'"), "item_b", "weight"))
     # D is constant and E has no covariance with A, so both fall back; F is one rater short.
     assert found == pytest.approx({"A": 1, "B": 1, "C": -1, "D": 0.125, "E": 0.125, "G": 0.512})
-    stored = ItemCF.from_similarities(grid, table)
-    assert in_request_order(stored.predict(requests_for(spark, PAIRS))) == pytest.approx(PREDICTIONS)
+    # None of these users rated A.
+    reused = predict_from_similarities(grid, table, requests_for(spark, PAIRS[:4]))
+    assert in_request_order(reused) == pytest.approx(PREDICTIONS[:4])
+
+
+def test_codes_rise_with_the_ids_across_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    codes = IdCodes.of(session.range(900).select(F.md5((F.col("id") % 300).cast("string")).alias("key")), "key")
+    in_id_order = [code for _, code in rows_of(codes.table, "id", "code")]
+    assert len(codes.table.inputFiles()) > 1
+    assert in_id_order == sorted(set(in_id_order))
+    assert (codes.size, codes.most_rows) == (300, 3)
 
 
 def test_predictions_by_hand_keep_repeated_requests(spark, grid):
@@ -106,6 +123,13 @@ def test_hot_key_routes_match_brute_force(cramped, neighbourhood):
     assert predictions == pytest.approx([truth.predict(*pair) for pair in pairs])
 
 
+def test_a_small_batch_against_a_large_model_matches_brute_force(cramped):
+    rows = random_ratings(1) + [(f"extra{number}", "b00", 1.0 + number % 5) for number in range(300)]
+    pairs = [("u00", "b00"), ("u30", "b03"), ("u02", "unrated"), ("stranger", "b03"), (None, None)]
+    predictions = ItemCF.fit(frame(cramped, rows, "ratings")).predict(requests_for(cramped, pairs))
+    assert in_request_order(predictions) == pytest.approx([BruteForce(rows).predict(*pair) for pair in pairs])
+
+
 def test_a_user_who_rated_everything_is_not_paired_up(spark):
     """Pairing this user's 60,000 ratings, or expanding them for each request, would make billions of rows."""
     size = 60_000

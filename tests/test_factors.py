@@ -11,11 +11,14 @@ from ratingflow.operators.factors import FactorModel
 from tests.support import frame, in_request_order, requests_for, rows_of
 
 
-def test_factors_learn_tastes_that_biases_cannot(spark, tmp_path):
+@pytest.mark.parametrize("session", ["spark", "cramped"], ids=["whole ids", "sharded businesses"])
+def test_factors_learn_tastes_that_biases_cannot(request, session, tmp_path):
+    spark = request.getfixturevalue(session)
+
     def stars(user, business):
         return 5.0 if user % 2 == business % 2 else 1.0
 
-    cells = [(user, business) for user in range(40) for business in range(30)]
+    cells = [(user, business) for user in range(120) for business in range(30)]
     held_out = random.Random(2).sample(cells, 150)
     rows = [(f"u{u}", f"b{b}", stars(u, b)) for u, b in cells if (u, b) not in held_out]
     ratings = frame(spark, [*rows, *rows[:9], (None, "b1", 1.0), ("unusable", "b1", math.inf)], "ratings")

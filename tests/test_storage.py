@@ -8,6 +8,7 @@ import pytest
 from ratingflow.session import concurrently
 from ratingflow.sources.scratch import materialize, scratch_folder, scratch_scope
 from ratingflow.sources.stored import BatchTable, KeyedTable
+from tests.stops import stopped_while_writing
 from tests.support import frame, rows_of
 
 SCHEMA = "key string, value int"
@@ -39,8 +40,8 @@ def test_a_batch_is_written_once_and_counts_only_when_finished(spark, tmp_path):
     assert rows_of(table.read()) == []
     table.write(frame(spark, [("a", 1)], SCHEMA), 0)
     table.write(frame(spark, [("again", 1)], SCHEMA), 0)
-    table.write(frame(spark, [("half", 2)], SCHEMA), 1)
-    (tmp_path / "batch=1" / "_SUCCESS").unlink()
+    with stopped_while_writing(tmp_path.name, 1):
+        table.write(frame(spark, [("half", 2)], SCHEMA), 1)
     assert (table.next_batch(), rows_of(table.read())) == (1, [("a", 1)])
     table.write(frame(spark, [("b", 2)], SCHEMA), 1)
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
@@ -56,7 +57,7 @@ def test_a_keyed_table_keeps_every_version_through_compaction(spark, tmp_path):
         table.commit(frame(spark, changes, CHANGES), version)
         state = states[-1] | {key: value for key, value, _ in changes}
         states.append({key: state[key] for key in state.keys() - {key for key, _, removed in changes if removed}})
-    assert (tmp_path / "snapshots" / "batch=3" / "_SUCCESS").exists()
+    assert (tmp_path / "snapshots" / "batch=3").is_dir()
     assert [dict(rows_of(table.read(version))) for version in range(table.version() + 1)] == states
     assert rows_of(table.changes_since(1)) == [("a", 4, False), ("c", None, False)]
     assert rows_of(table.lookup(frame(spark, [("b",), ("b",), ("z",)], "key string"))) == [("b", 0)]

@@ -92,12 +92,12 @@ def test_similarities_catch_up_after_a_stop_between_the_two_tables(spark, feed,
     job.store.load_ratings(frame(spark, [*RATINGS, ("u", "b", 1.0)], "ratings"))
     feed.deliver(rate(1, "v", "b", 5.0, at=1))
     catch_up(job, feed)
-    assert ("a", "b", 2, -1.0, -1.0) in rows_of(job.store.similarities.read())
+    assert ("a", "b", 2, -1.0, -1.0) in rows_of(job.store.similarities())
     feed.deliver(rate(2, "u", "b", None, at=2))
     with stopped_while_writing("similarities/changes", 2):
         catch_up(job, feed)
     catch_up(job, feed)
-    assert rows_of(job.store.similarities.read()) == [("a", "a", 2, 1.0, 1.0)]
+    assert rows_of(job.store.similarities()) == [("a", "a", 2, 1.0, 1.0)]
 
 
 def test_profile_figures_count_a_redelivered_review_once(spark, feed, folder):

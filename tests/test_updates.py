@@ -1,14 +1,21 @@
 """The updating jobs can be repeated, and finish after a stop. The damaged line is made up for the tests."""
 
+import random
+
 import pytest
 
 from ratingflow.jobs.backfill import Backfill
 from ratingflow.jobs.load import write_matrix
 from ratingflow.jobs.profile_store import ProfileStore
 from ratingflow.jobs.rating_store import RatingStore
+from ratingflow.operators import refresh
+from ratingflow.operators.matrix import RatingMatrix
+from ratingflow.operators.pairs import supported_pairs
+from ratingflow.operators.similarity import with_pair_ids
 from ratingflow.settings import Neighbourhood
 from ratingflow.sides import USER
 from ratingflow.sources.outputs import Quarantine
+from ratingflow.sources.scratch import materialize
 from tests.brute_force import BruteForce
 from tests.stops import stopped_while_writing
 from tests.support import USERS, frame, hour, in_request_order, requests_for, rows_of, write_lines
@@ -60,22 +67,50 @@ def test_refreshing_after_stops_equals_a_recomputation(spark, tmp_path):
     store.load_requests(requests_for(spark, pairs))
     store.merge_events(events(spark, (1, "u0", "a", 5.0, 1), (2, "u1", "c", None, 1)))
     store.merge_events(events(spark, (3, "u2", "d", 2.0, 2)))
-    before = rows_of(store.similarities.read())
+    before = rows_of(store.similarities())
     with stopped_while_writing("similarities/changes", 2):
         store.refresh_predictions()
-    assert rows_of(store.similarities.read()) == before
+    assert rows_of(store.similarities()) == before
     store.refresh_predictions()
     store.refresh_predictions()
 
     truth = BruteForce(new, settings)
     supported = [(a, b) for a in stars for b in stars if a <= b and len(truth.common(a, b)) >= 3]
     expected = [(a, b, pytest.approx(truth.similarity(a, b))) for a, b in supported]
-    assert rows_of(store.similarities.read(), "item_a", "item_b", "similarity") == expected
-    assert ("x", "y") not in rows_of(store.similarities.changes_since(0), "item_a", "item_b")
+    assert rows_of(store.similarities(), "item_a", "item_b", "similarity") == expected
+    assert ("x", "y") not in rows_of(store.pairs.changes_since(0), "item_a", "item_b")
     assert in_request_order(store.predictions.read()) == pytest.approx([truth.predict(*pair) for pair in pairs])
     assert rows_of(store.prediction_moves(since=0), "request_id") == [(0,), (2,), (3,)]
 
 
+@pytest.mark.parametrize(("count", "unused_way"), [(40, "_recompute"), (400, "_apply_differences")])
+def test_few_and_many_changes_give_the_same_moments_as_starting_over(cramped, monkeypatch, count, unused_way):
+    dice = random.Random(count)
+    cells = [(f"u{user:02}", f"b{business:02}") for user in range(80) for business in range(24)]
+    old = {cell: dice.choice([1.0, 2.5, 4.0, 5.0]) for cell in cells if dice.random() < 0.35}
+    edits = {cell: dice.choice([None, 2.0, 3.0]) for cell in dice.sample(cells[: 8 * count], count)}
+    new = {cell: stars for cell, stars in (old | edits).items() if stars is not None}
+
+    def table(ratings):
+        return frame(cramped, [(*cell, stars) for cell, stars in ratings.items()], "ratings")
+
+    def moments(ratings):
+        matrix = RatingMatrix.of(table(ratings))
+        return materialize(with_pair_ids(matrix, supported_pairs(matrix, 10)))
+
+    changes = [(*cell, old.get(cell), stars) for cell, stars in edits.items() if old.get(cell) != stars]
+    changes = frame(cramped, changes, "user_id string, business_id string, old_stars double, new_stars double")
+    monkeypatch.delattr(refresh, unused_way)
+    stored = moments(old)
+    result = rows_of(refresh.changed_moments(stored, table(new), changes, 10))
+
+    before, after = set(rows_of(stored)), set(rows_of(moments(new)))
+    assert {row[:-1] for row in result if not row[-1]} == after - before
+    lost, gained = ({row[:2] for row in a} - {row[:2] for row in b} for a, b in ((before, after), (after, before)))
+    assert {row[:2] for row in result if row[-1]} == lost
+    assert lost and gained
+
+
 def test_upserting_the_same_delivery_again_changes_nothing(spark, tmp_path):
     store = ProfileStore(spark, str(tmp_path), USER)
     store.load(frame(spark, [(1, "old", 1, 1.0), (2, "same", 2, 2.0), (3, "other", 3, 3.0)], USERS))
