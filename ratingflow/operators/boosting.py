@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.session import concurrently, shuffle_width
 from ratingflow.settings import Boosting
-from ratingflow.sources.scratch import materialize
+from ratingflow.sources.scratch import checkpointed, materialize
 
 _CELLS_PER_TASK = 20_000
 
@@ -92,7 +92,7 @@ class LabelledCells:
         bins = self.binner.getOutputCols()
         tasks = min(shuffle_width(self.cells.sparkSession), 1 + self.size // _CELLS_PER_TASK)
         ordered = self.cells.repartition(tasks, *bins).sortWithinPartitions(*bins)
-        return _assembler(self.binner).transform(ordered)
+        return _assembler(self.binner).transform(ordered).select("bins", "label", "rows")
 
 
 @dataclass(frozen=True)
@@ -114,8 +114,10 @@ class BoostedTrees:
             stepSize=settings.step,
             maxBins=settings.bins,
             seed=settings.seed,
+            checkpointInterval=5,
         )
-        ensemble = regressor.fit(training.vectors())
+        # Every one of the fit's many tasks carries the lineage of its input, so that is kept short.
+        ensemble = regressor.fit(checkpointed(training.vectors()))
         return cls(PipelineModel([training.binner, _assembler(training.binner), ensemble]))
 
     @classmethod

@@ -48,12 +48,13 @@ def _tile_rows(rows: DataFrame) -> int:
 def _heavy_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that need more than one tile, with the number of blocks for each side."""
     tile_rows = _tile_rows(left)
-    is_left = F.col("is_left")
+    # Counting at least one row per side also tiles a hot key that the other side lacks.
+    is_left, one = F.col("is_left"), F.lit(1)
     sizes = (
         left.select(*keys, F.lit(True).alias("is_left"))
         .union(right.select(*keys, F.lit(False)))
         .groupBy(*keys)
-        .agg(F.count_if(is_left).alias("left"), F.count_if(~is_left).alias("right"))
+        .agg(F.greatest(F.count_if(is_left), one).alias("left"), F.greatest(F.count_if(~is_left), one).alias("right"))
     )
     blocks = [
         F.least(F.ceil(F.col(side) / math.sqrt(tile_rows)), F.lit(_MOST_BLOCKS)).alias(f"{side}_blocks")

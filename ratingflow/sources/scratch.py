@@ -64,3 +64,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     table = child(scratch_folder(spark), "rows")
     rows.write.parquet(table)
     return spark.read.schema(rows.schema).parquet(table)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Cut the lineage with a reliable checkpoint, which unlike a table keeps partitions and their order."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_folder(rows.sparkSession))
+    return rows.checkpoint()

@@ -9,6 +9,7 @@ from ratingflow.operators.item_cf import ItemCF
 from ratingflow.operators.joins import fan_out
 from ratingflow.operators.ratings import PAIR
 from ratingflow.sources.folders import child
+from ratingflow.sources.scratch import materialize
 from ratingflow.sources.stored import BatchTable, KeyedTable
 from ratingflow.streaming.job import REVIEW_SCHEMA, ReviewLedger, StreamJob, within_span_of
 
@@ -86,7 +87,7 @@ class RequestFeedback(StreamJob):
         matches = self._match(new_requests, self.reviews.read().where(answers_new)).union(
             self._match(old_requests.where(answered_now), new_reviews)
         )
-        self.feedback.write(self.model.predict(matches), batch)
+        self.feedback.write(self.model.predict(materialize(matches)), batch)
 
     def _match(self, requests: DataFrame, answers: DataFrame) -> DataFrame:
         """A range join as an equi-join: an answer lies in its request's window-long period or the next."""
