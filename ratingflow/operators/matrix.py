@@ -130,5 +130,5 @@ class RatingMatrix(Codebook):
 
 
 def distinct_items(coded: DataFrame) -> DataFrame:
-    """A scratch table of the distinct ``item`` codes of these rows."""
-    return materialize(coded.select("item").distinct())
+    """A scratch table of the rated businesses among coded rows: ``item`` and ``item_rows``."""
+    return materialize(coded.where(F.col("item") != UNKNOWN).select("item", "item_rows").distinct())

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions.correlation import MOMENTS, moment_sums, moment_terms
-from ratingflow.operators.joins import fan_out, spread
+from ratingflow.operators.joins import fan_out, salted_lookup, spread
 from ratingflow.operators.matrix import RatingMatrix
 from ratingflow.operators.ordering import cut_into_pieces, top_per_group
 from ratingflow.operators.packing import look_up, pack, packed_limit
@@ -26,18 +26,19 @@ def supported_pairs(matrix: RatingMatrix, min_co_raters: int, touching: DataFram
     without them. A user who rated everything is set aside everywhere, and adds no pairs.
 
     Args:
-        touching: A table of distinct ``item`` codes. If given, only pairs with one of them are computed.
+        touching: A table of ``distinct_items``. If given, only pairs with one of them are computed.
     """
-    cells = _mark_unwanted(matrix.cells.where(F.col("item_rows") >= min_co_raters), touching)
+    cells = matrix.cells.where(F.col("item_rows") >= min_co_raters)
     limit = packed_limit(cells.sparkSession)
+    tiles = _tile_per_user(_mark_unwanted(cells.where(F.col("user_rows") <= limit), touching))
     if matrix.users.most_rows <= limit:
-        return _sum_tiles(_tile_per_user(cells), min_co_raters)
+        return _sum_tiles(tiles, min_co_raters)
 
     long_cells = cells.where(F.col("user_rows") > limit)
     aside = materialize(_busiest_raters(long_cells, 2 * min_co_raters // 3))
     most_aside = aside.agg(F.max(F.size("busiest"))).first()[0] or 0
     kept = long_cells.join(aside.drop("busiest"), "item").where(_activity() < F.col("least_busy"))
-    tiles = _tile_per_user(cells.where(F.col("user_rows") <= limit)).union(_tiles_of_pieces(kept, limit))
+    tiles = tiles.union(_tiles_of_pieces(_mark_unwanted(kept, touching), limit))
     close = _sum_tiles(tiles, min_co_raters - most_aside)
     return _add_busiest_raters(close, aside, long_cells).where(F.col("co_raters") >= min_co_raters)
 
@@ -45,8 +46,8 @@ def supported_pairs(matrix: RatingMatrix, min_co_raters: int, touching: DataFram
 def _mark_unwanted(cells: DataFrame, touching: DataFrame | None) -> DataFrame:
     if touching is None:
         return cells.withColumn("unwanted", F.lit(False))
-    wanted = touching.select("item", F.lit(False).alias("unwanted"))
-    return cells.join(wanted, "item", "left").fillna({"unwanted": True})
+    wanted = touching.select("item", "item_rows", F.lit(False).alias("unwanted"))
+    return salted_lookup(cells, wanted, "item", salt_by="user", how="left").fillna({"unwanted": True})
 
 
 def _entries() -> Column:

@@ -39,7 +39,7 @@ def predict_user_cf(
 
 def _peers_who_rated(matrix: RatingMatrix, coded_requests: DataFrame, settings: Neighbourhood) -> DataFrame:
     """Intersect each user's peers with the requested business's raters, walking the shorter list."""
-    requesters = distinct_items(coded_requests.select(F.col("user").alias("item")))
+    requesters = distinct_items(coded_requests.select("user", "user_rows").toDF("item", "item_rows"))
     links = positive_links(matrix.transposed(), settings.min_co_raters, touching=requesters)
     weight = amplify(F.col("similarity"), settings.rho).alias("weight")
     peers = materialize(links.select(F.col("item").alias("user"), "neighbour", weight))

@@ -41,7 +41,7 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that each start Spark jobs at the same time, and return their results in order."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(copy_context().run, inherit(step)) for step in steps]
+        # Each thread needs its own copy of the caller's job properties, because Spark changes them per query.
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

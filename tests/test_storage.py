@@ -1,6 +1,7 @@
 """Scratch space and stored tables."""
 
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -29,6 +30,18 @@ def test_scratch_lives_in_the_checkpoint_folder_and_a_scope_removes_only_its_own
     assert outside.count() == 3
 
 
+def test_concurrent_steps_inherit_job_properties_without_sharing_them(spark):
+    context, both_have_set = spark.sparkContext, Barrier(2)
+
+    def step(name):
+        context.setLocalProperty("label", f"{context.getLocalProperty('label')}/{name}")
+        both_have_set.wait(timeout=60)
+        return context.getLocalProperty("label")
+
+    context.setLocalProperty("label", "caller")
+    assert concurrently(spark, lambda: step("a"), lambda: step("b")) == ["caller/a", "caller/b"]
+
+
 def test_a_cluster_needs_a_shared_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
