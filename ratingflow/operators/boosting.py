@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from ratingflow.session import concurrently, shuffle_width
 from ratingflow.settings import Boosting
 from ratingflow.sources.scratch import checkpointed, materialize
+from ratingflow.sources.tables import small_table
 
 _CELLS_PER_TASK = 20_000
 
@@ -167,12 +167,9 @@ def fit_with_learning_curve(
         lambda: BoostedTrees.fit(cells, settings),
         lambda: training.agg(F.stddev_pop("label")).first()[0],
     )
-    curve = [
-        {"trees": trees, "training_rows": cells.rows, "label_sd": label_sd, "train_rmse": error}
-        for trees, error in enumerate(model.rmse_by_trees(cells), start=1)
-    ]
+    curve = [(trees, cells.rows, label_sd, error) for trees, error in enumerate(model.rmse_by_trees(cells), start=1)]
     schema = "trees int, training_rows bigint, label_sd double, train_rmse double"
-    return model, training.sparkSession.createDataFrame(pa.Table.from_pylist(curve), schema)
+    return model, small_table(training.sparkSession, curve, schema)
 
 
 def tune_trees(
@@ -196,24 +193,19 @@ def tune_trees(
         return BoostedTrees.fit(train, replace(settings, depth=depth, trees=trees))
 
     models = dict(zip(depths, concurrently(spark, *[lambda depth=depth: fit(depth) for depth in depths])))
-    curves = {depth: (model.rmse_by_trees(train), model.rmse_by_trees(test)) for depth, model in models.items()}
-    grid = [(depth, trees) for depth in sorted(depths) for trees in sorted(tree_counts)]
-    best_depth, best_trees = min(grid, key=lambda point: curves[point[0]][1][point[1] - 1] or 0.0)
+    train_rmse, held_out_rmse = {}, {}
+    for depth, model in sorted(models.items()):
+        for errors, cells in ((train_rmse, train), (held_out_rmse, test)):
+            curve = model.rmse_by_trees(cells)
+            errors.update({(depth, trees): curve[trees - 1] for trees in sorted(tree_counts)})
+
+    best = best_depth, best_trees = min(held_out_rmse, key=lambda point: (held_out_rmse[point] or 0.0, point))
     report = [
-        {
-            "max_depth": depth,
-            "trees": trees,
-            "training_rows": train.rows,
-            "held_out_rows": test.rows,
-            "train_rmse": curves[depth][0][trees - 1],
-            "held_out_rmse": curves[depth][1][trees - 1],
-            "is_best": (depth, trees) == (best_depth, best_trees),
-        }
-        for depth, trees in grid
+        (*point, train.rows, test.rows, train_rmse[point], held_out_rmse[point], point == best) for point in train_rmse
     ]
     schema = (
         "max_depth int, trees int, training_rows bigint, held_out_rows bigint, "
         "train_rmse double, held_out_rmse double, is_best boolean"
     )
-    best = models[best_depth] if best_trees == max(tree_counts) else fit(best_depth, best_trees)
-    return best, spark.createDataFrame(pa.Table.from_pylist(report), schema)
+    model = models[best_depth] if best_trees == max(tree_counts) else fit(best_depth, best_trees)
+    return model, small_table(spark, report, schema)

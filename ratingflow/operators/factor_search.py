@@ -19,8 +19,10 @@ from ratingflow.operators.factors import FactorModel, dot
 from ratingflow.operators.joins import fan_out, spread
 from ratingflow.operators.ordering import top_per_group
 from ratingflow.operators.ratings import PAIR, valid_ratings
+from ratingflow.session import concurrently
 from ratingflow.settings import LIST_LENGTH, SCORE_DECIMALS
 from ratingflow.sources.scratch import materialize
+from ratingflow.sources.tables import small_table
 
 _LISTS = "user_id string, list_rank int, business_id string, score double"
 _MOST_CLUSTERS = 128
@@ -28,22 +30,24 @@ _FAVOURITES_PER_SLOT = 3
 
 # Users share a search if their distances and scores to beat agree to this step, in stars.
 _STEP = 0.05
+_SEARCH = ["cluster", "distance", "least_appeal"]
 _ROUNDING_SLACK = 1e-6
 
 
 def recommend_by_factors(model: FactorModel, ratings: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
     """``user_id``, ``list_rank``, ``business_id`` and ``score``; lower ids win ties."""
+    spark = ratings.sparkSession
     if model.users.isEmpty():
-        return ratings.sparkSession.createDataFrame([], _LISTS)
-    users, centres = _cluster_users(model)
-    offers = spread(model.businesses, "business_id").select("*", F.posexplode(centres).alias("cluster", "centre"))
-    offers = offers.withColumns(
-        {
-            "appeal": F.col("level") + dot("centre", "business_factors", model.rank),
-            "length": F.sqrt(dot("business_factors", "business_factors", model.rank)),
-        }
+        return small_table(spark, [], _LISTS)
+    (users, centres), rated = concurrently(
+        spark, lambda: _cluster_users(model), lambda: materialize(valid_ratings(ratings).select(*PAIR).distinct())
+    )
+    offers = (
+        spread(model.businesses, "business_id")
+        .withColumn("length", F.sqrt(dot("business_factors", "business_factors", model.rank)))
+        .select("*", F.posexplode(centres).alias("cluster", "centre"))
+        .withColumn("appeal", F.col("level") + dot("centre", "business_factors", model.rank))
     )
-    rated = materialize(valid_ratings(ratings).select(*PAIR).distinct())
 
     def best_unrated(candidates: DataFrame) -> DataFrame:
         unrated = candidates.select(*PAIR, model.score().alias("score")).join(rated, PAIR, "left_anti")
@@ -51,28 +55,32 @@ def recommend_by_factors(model: FactorModel, ratings: DataFrame, count: int = LI
         return top_per_group(unrated, ["user_id"], order, count, "list_rank")
 
     favourites = top_per_group(offers, ["cluster"], [F.desc("appeal"), "business_id"], _FAVOURITES_PER_SLOT * count)
-    tried = fan_out(users, materialize(favourites.select("cluster", *model.businesses.columns)), ["cluster"])
+    lists = favourites.groupBy("cluster").agg(F.collect_list(F.struct(*model.businesses.columns)).alias("list"))
+    tried = spread(users, "user_id").join(materialize(lists), "cluster").select(*users.columns, F.inline("list"))
     last_place = best_unrated(tried).where(F.col("list_rank") == count).select("user_id", "score")
     to_beat = F.coalesce("score", F.lit(-math.inf)) - _ROUNDING_SLACK
+    least_appeal = F.rint((to_beat - F.col("user_bias")) / _STEP - 0.5) * _STEP
     searching = materialize(
-        users.join(last_place, "user_id", "left").select(
-            *users.columns,
-            to_beat.alias("to_beat"),
-            (F.rint((to_beat - F.col("user_bias")) / _STEP - 0.5) * _STEP).alias("least_appeal"),
-        )
+        users.join(last_place, "user_id", "left").withColumns({"to_beat": to_beat, "least_appeal": least_appeal})
     )
 
-    search = ["cluster", "distance", "least_appeal"]
-    searches = searching.select(*search).distinct().groupBy("cluster")
-    per_cluster = materialize(searches.agg(F.collect_list(F.struct("distance", "least_appeal")).alias("searches")))
-    in_reach = (
-        offers.join(per_cluster, "cluster")
-        .select("*", F.inline("searches"))
-        .where(F.col("appeal") + F.col("distance") * F.col("length") >= F.col("least_appeal"))
+    in_reach = materialize(_in_reach(offers, searching).select(*_SEARCH, *model.businesses.columns))
+    candidates = fan_out(searching, in_reach, _SEARCH).where(model.score() >= F.col("to_beat"))
+    return best_unrated(candidates).select("user_id", "list_rank", "business_id", "score")
+
+
+def _in_reach(offers: DataFrame, searching: DataFrame) -> DataFrame:
+    """Each offer once per search whose bar it may clear; most fail the lowest bar of a distance already."""
+    bars = searching.groupBy("cluster", "distance").agg(F.sort_array(F.collect_set("least_appeal")).alias("bars"))
+    per_cluster = bars.groupBy("cluster").agg(F.collect_list(F.struct("distance", "bars")).alias("distances"))
+    bound = F.col("appeal") + F.col("distance") * F.col("length")
+    return (
+        offers.join(materialize(per_cluster), "cluster")
+        .select("*", F.inline("distances"))
+        .where(bound >= F.col("bars")[0])
+        .withColumn("least_appeal", F.explode("bars"))
+        .where(bound >= F.col("least_appeal"))
     )
-    candidates = fan_out(searching, materialize(in_reach.select(*search, *model.businesses.columns)), search)
-    lists = best_unrated(candidates.where(model.score() >= F.col("to_beat")))
-    return lists.select("user_id", "list_rank", "business_id", "score")
 
 
 def _cluster_users(model: FactorModel) -> tuple[DataFrame, Column]:

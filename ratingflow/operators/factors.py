@@ -14,6 +14,7 @@ from ratingflow.session import concurrently, shuffle_width
 from ratingflow.settings import DEFAULT_STARS, Factorisation
 from ratingflow.sources.folders import child
 from ratingflow.sources.scratch import materialize
+from ratingflow.sources.tables import small_table
 
 _USERS = "user_id string, user_bias double, user_factors array<float>"
 _BUSINESSES = "business_id string, level double, business_factors array<float>"
@@ -44,7 +45,7 @@ class FactorModel:
         spark = ratings.sparkSession
         matrix = RatingMatrix.of(ratings)
         if not matrix.users.most_rows:
-            return cls(spark.createDataFrame([], _USERS), spark.createDataFrame([], _BUSINESSES), settings.rank)
+            return cls(small_table(spark, [], _USERS), small_table(spark, [], _BUSINESSES), settings.rank)
         biases = Biases.fit(matrix, settings.bias_sweeps, settings.bias_damping)
         users, items = concurrently(
             spark, lambda: _shards(biases.users, "user"), lambda: _shards(biases.businesses, "item")

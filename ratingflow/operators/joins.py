@@ -90,8 +90,8 @@ def _salts(rows: DataFrame, key: str) -> Column:
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with one row per ``key``, with hot keys salted on both sides.
 
-    This is for iterative jobs, whose table is a fresh aggregate at every step: it needs no scratch table, and
-    Spark reuses the shuffle of ``rows``.
+    Unlike adaptive splitting this also works when the table is a fresh aggregate, as at every step of an
+    iterative job, and it lets Spark reuse the shuffle of ``rows`` from step to step.
     """
     return salted(rows, key, salt_by).join(for_every_salt(table, key), [key, "salt"], how).drop("salt")
 
@@ -100,8 +100,8 @@ def attach_predictions(
     requests: DataFrame, scores: DataFrame, keys: Sequence[str], default: float, name: str = "prediction"
 ) -> DataFrame:
     """Give every request the ``score`` of its keys, or ``default`` if they have none."""
-    scored = requests.join(materialize(scores.select(*keys, "score")), list(keys), "left")
-    return scored.select(*requests.columns, F.coalesce("score", F.lit(float(default))).alias(name))
+    scored = requests.join(materialize(scores.select(*keys, F.col("score").alias(name))), list(keys), "left")
+    return scored.select(*requests.columns, F.coalesce(name, F.lit(float(default))).alias(name))
 
 
 def only_keys_of(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:

@@ -4,12 +4,12 @@ from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingflow.session import shuffle_width
 from ratingflow.sources.scratch import materialize
+from ratingflow.sources.tables import small_table
 
 
 def top_per_group(
@@ -80,10 +80,7 @@ def number_runs(
     counts = stamped.groupBy("run").agg(F.min("stamp").alias("first_stamp"), F.count("*").alias("size"))
     runs = sorted(counts.collect(), key=lambda row: run_order(row.run))
     first_numbers = accumulate((row.size for row in runs), initial=start)
-    shifts = {row.run: number - row.first_stamp for row, number in zip(runs, first_numbers)}
-    shift_table = rows.sparkSession.createDataFrame(
-        pa.table({"run": list(shifts), "shift": list(shifts.values())}),
-        f"run {stamped.schema['run'].dataType.simpleString()}, shift bigint",
-    )
+    shifts = [(row.run, number - row.first_stamp) for row, number in zip(runs, first_numbers)]
+    shift_table = small_table(rows.sparkSession, shifts, f"run {dict(rows.dtypes)['run']}, shift bigint")
     numbered = stamped.join(F.broadcast(shift_table), "run").withColumn(name, F.col("stamp") + F.col("shift"))
     return numbered.drop("run", "stamp", "shift")

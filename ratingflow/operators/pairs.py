@@ -37,8 +37,9 @@ def supported_pairs(matrix: RatingMatrix, min_co_raters: int, touching: DataFram
     long_cells = cells.where(F.col("user_rows") > limit)
     aside = materialize(_busiest_raters(long_cells, 2 * min_co_raters // 3))
     most_aside = aside.agg(F.max(F.size("busiest"))).first()[0] or 0
-    kept = long_cells.join(aside.drop("busiest"), "item").where(_activity() < F.col("least_busy"))
-    tiles = tiles.union(_tiles_of_pieces(_mark_unwanted(kept, touching), limit))
+    kept = materialize(long_cells.join(aside.drop("busiest"), "item").where(_activity() < F.col("least_busy")))
+    if not kept.isEmpty():
+        tiles = tiles.union(_tiles_of_pieces(_mark_unwanted(kept, touching), limit))
     close = _sum_tiles(tiles, min_co_raters - most_aside)
     return _add_busiest_raters(close, aside, long_cells).where(F.col("co_raters") >= min_co_raters)
 
@@ -63,10 +64,11 @@ def _tile_per_user(cells: DataFrame) -> DataFrame:
 
 def _tiles_of_pieces(cells: DataFrame, size: int) -> DataFrame:
     """Cut long histories into pieces, and make a tile of each piece with itself and with each later one."""
-    cut = cut_into_pieces(cells, ["user"], ["unwanted", "item_rows", "item"], size)
-    pieces = cut.groupBy("user", "user_rows", "piece").agg(_entries())
+    last_pieces = materialize(cells.groupBy("user").agg(F.floor((F.count("*") - 1) / size).alias("last")))
+    cut = cut_into_pieces(cells.join(last_pieces, "user"), ["user"], ["unwanted", "item_rows", "item"], size)
+    pieces = cut.groupBy("user", "last", "piece").agg(_entries())
     piece, tile = F.col("piece"), ["user", "first", "second"]
-    later = F.explode(F.sequence(piece, F.floor(F.col("user_rows") / size)))
+    later = F.explode(F.sequence(piece, "last"))
     anchors = pieces.select("user", piece, later, "entries").toDF(*tile, "anchors")
     others = pieces.select("user", F.explode(F.sequence(F.lit(0), piece)), piece, "entries").toDF(*tile, "others")
     joined = spread(anchors, *tile).join(others, tile)

@@ -51,6 +51,12 @@ def predict_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_cf.predict_item_cf(*ratings_and_requests(spark, data_dir))
 
 
+def predict_from_stored_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request scored from the written similarity table, as a later run would."""
+    ratings, requests = ratings_and_requests(spark, data_dir)
+    return item_cf.predict_from_similarities(ratings, item_similarity(spark, data_dir), requests)
+
+
 def predict_user_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request scored by collaborative filtering with all weights equal."""
     return baselines.predict_user_mean(*ratings_and_requests(spark, data_dir))

@@ -1,6 +1,10 @@
 """The Parquet tables of a data folder."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ratingflow.sources.folders import child
 
@@ -56,3 +60,10 @@ def ratings_and_requests(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def training_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The ratings, the user profiles and the business profiles."""
     return read_tables(spark, data_dir, "ratings", "user_profiles", "business_profiles")
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. They go through Arrow, so reading them starts no Python workers."""
+    names = StructType.fromDDL(schema).names
+    columns = {name: [row[position] for row in rows] for position, name in enumerate(names)}
+    return spark.createDataFrame(pa.table(columns), schema)

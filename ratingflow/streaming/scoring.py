@@ -1,6 +1,7 @@
 """Scoring requests as they arrive, with models that stay fixed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ratingflow.operators.boosting import BoostedTrees
 from ratingflow.operators.features import FeatureLookup
@@ -52,7 +53,12 @@ class HybridScoring(CollaborativeScoring):
         alpha: float = MODEL_SHARE,
     ) -> None:
         super().__init__(spark, folder, model)
-        self.profile_model, self.alpha = ProfileModel(lookup, BoostedTrees.load(trees_path)), alpha
+        self.lookup, self.trees_path, self.alpha = lookup, trees_path, alpha
+        self.profile_model: ProfileModel | None = None
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        self.profile_model = ProfileModel(self.lookup, BoostedTrees.load(self.trees_path))
+        return super().start(*streams, every=every)
 
     def score(self, requests: DataFrame) -> DataFrame:
         return add_model_and_blend(self.model.predict(requests, "cf_score"), self.profile_model, self.alpha)
