@@ -6,6 +6,7 @@ weight, so every business in the user's history is a candidate and a top-k list
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -141,38 +142,44 @@ def find_neighbours(
     """
     rated = F.map_keys("history")
     candidates = rated if own else F.array_remove(rated, F.col("item"))
-    columns = [*pairs.columns, *(["neighbour_rank"] if ranked else []), "neighbour", "stars", "weight", "measured"]
-    ordinary, expansions = pairs, []
-
+    ordinary, routes = pairs, []
     if partners.crowded is not None:
         ordinary = pairs.join(partners.crowded, partners.keys, "left_anti")
-        crowded = pairs.join(partners.crowded, partners.keys, "left_semi").join(histories.packed, histories.keys)
-        rows = crowded.withColumn("neighbour", F.explode_outer(candidates))
-        rows = look_up(rows, "neighbour", stars="history").drop("history")
-        of_crowded = partners.rows.join(partners.crowded, partners.keys, "left_semi")
-        expansions.append(replace(partners, rows=of_crowded).weigh(rows))
+        routes.append(top_neighbours(_expand_crowded(pairs, histories, partners, candidates), pairs.columns, k))
     if histories.long is not None:
         rows = _narrow_long_histories(pairs, histories, partners, k + 1)
-        expansions.append(rows if own else rows.where("neighbour != item"))
+        # A sort is fastest when its first key varies, which here the user hardly does.
+        item_first = sorted(pairs.columns, key=lambda name: name != "item")
+        routes.append(top_neighbours(rows if own else rows.where("neighbour != item"), item_first, k))
+    routes.append(_choose_in_row(ordinary, histories, partners, candidates, k, ranked))
+
+    columns = [*pairs.columns, *(["neighbour_rank"] if ranked else []), "neighbour", "stars", "weight", "measured"]
+    return reduce(DataFrame.union, [route.select(*columns) for route in routes])
 
-    order = _neighbour_order(candidates)
-    chosen = F.coalesce(order if ranked else F.when(F.size("history") > k, order), candidates)
-    in_row = (
-        ordinary.join(histories.packed, histories.keys)
+
+def _choose_in_row(
+    pairs: DataFrame, histories: Histories, partners: Partners, candidates: Column, k: int, ranked: bool
+) -> DataFrame:
+    """Take the partners that beat the fallback, then all that tie with it by id, then the weaker partners."""
+    stronger, weaker = (F.array_intersect(name, candidates) for name in ("stronger", "weaker"))
+    in_order = F.concat(stronger, F.array_except(candidates, F.concat(stronger, weaker)), weaker)
+    chosen = F.coalesce(in_order if ranked else F.when(F.size("history") > k, in_order), candidates)
+    rows = (
+        pairs.join(histories.packed, histories.keys)
         .join(partners.packed, partners.keys, "left")
         .select("*", F.posexplode_outer(F.slice(chosen, 1, k)).alias("position", "neighbour"))
         .withColumn("neighbour_rank", F.col("position") + 1)
     )
-    found = partners.with_fallback(look_up(in_row, "neighbour", stars="history", weight="weights")).select(*columns)
-    for rows in expansions:
-        found = found.union(top_neighbours(rows, pairs.columns, k).select(*columns))
-    return found
+    return partners.with_fallback(look_up(rows, "neighbour", stars="history", weight="weights"))
 
 
-def _neighbour_order(candidates: Column) -> Column:
-    """Partners that beat the fallback, then all that tie with it by id, then the weaker partners."""
-    stronger, weaker = (F.array_intersect(partners, candidates) for partners in ("stronger", "weaker"))
-    return F.concat(stronger, F.array_except(candidates, F.concat(stronger, weaker)), weaker)
+def _expand_crowded(pairs: DataFrame, histories: Histories, partners: Partners, candidates: Column) -> DataFrame:
+    """All weighted candidates of the pairs of a short history and a crowded business."""
+    crowded_pairs, weights = (
+        table.join(partners.crowded, partners.keys, "left_semi") for table in (pairs, partners.rows)
+    )
+    rows = crowded_pairs.join(histories.packed, histories.keys).withColumn("neighbour", F.explode_outer(candidates))
+    return replace(partners, rows=weights).weigh(look_up(rows, "neighbour", stars="history").drop("history"))
 
 
 def _narrow_long_histories(pairs: DataFrame, histories: Histories, partners: Partners, k: int) -> DataFrame:
