@@ -23,6 +23,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
+def spread_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner equi-join at full width. Both sides are spread, since Spark may choose to broadcast either."""
+    return spread(left, *keys).join(spread(right, *keys), keys)
+
+
 def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner equi-join in which no task produces a large share of one key's rows.
 
@@ -33,12 +38,12 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
     keys = list(keys)
     heavy = _heavy_keys(left, right, keys)
     if heavy.isEmpty():
-        return spread(left, *keys).join(right, keys)
+        return spread_join(left, right, keys)
     heavy = materialize(heavy)
     tile = [*keys, "left_block", "right_block"]
     left_tiles = _copy_to_tiles(left, heavy, keys, own="left", other="right")
     right_tiles = _copy_to_tiles(right, heavy, keys, own="right", other="left")
-    return spread(left_tiles, *tile).join(right_tiles, tile).drop("left_block", "right_block")
+    return spread_join(left_tiles, right_tiles, tile).drop("left_block", "right_block")
 
 
 def _tile_rows(rows: DataFrame) -> int:

@@ -48,11 +48,13 @@ class Histories:
 
     Attributes:
         keys: ``user``, and any further columns, such as a fold, that a history depends on.
+        limit: The most ``user_rows`` of a short history.
         packed: Per short history, the map ``history`` from business to stars.
         long: The other histories as rows with their ``position`` by id, or None if there are none.
     """
 
     keys: list[str]
+    limit: int
     packed: DataFrame
     long: DataFrame | None
 
@@ -63,9 +65,17 @@ class Histories:
         is_short = F.col("user_rows") <= limit
         packed = materialize(pack(matrix.cells.where(is_short), keys, "item", "stars", "history"))
         if matrix.users.most_rows <= limit:
-            return cls(keys, packed, None)
+            return cls(keys, limit, packed, None)
         rows = _history_rows(matrix.cells.where(~is_short), scope)
-        return cls(keys, packed, materialize(running_totals(rows, keys, ["neighbour"], position=F.lit(1))))
+        return cls(keys, limit, packed, materialize(running_totals(rows, keys, ["neighbour"], position=F.lit(1))))
+
+    def attach(self, pairs: DataFrame) -> DataFrame:
+        """The pairs of users with a short history, each with that ``history``.
+
+        As an outer join this can only broadcast the stored table, never the pairs that carry the work.
+        """
+        is_short = F.col("user_rows").between(1, self.limit)
+        return pairs.where(is_short).join(self.packed, self.keys, "left")
 
     def narrowed_to(self, users: DataFrame) -> "Histories":
         """Just the histories of these ``user`` codes."""
@@ -131,14 +141,15 @@ def find_neighbours(
 ) -> DataFrame:
     """The up to ``k`` neighbours of distinct coded pairs (``user``, ``item``, ``user_rows``).
 
-    Adds ``neighbour``, ``stars``, ``weight`` and ``measured`` to the pairs' columns; a user without ratings
-    gives no row. A pair whose history and partners are both packed is settled within its row. Only pairs with
-    a hot user or a crowded business are expanded into candidate rows and ranked by a window.
+    Adds ``neighbour``, ``stars``, ``weight`` and ``measured`` to the pairs' columns. An unknown user gives
+    no row; a known one who is left without candidates gives one row with a null ``neighbour`` and null ``stars``.
+
+    A pair whose history and partners are both packed is settled within its row. Only pairs with a hot user or
+    a crowded business are expanded into candidate rows and ranked by a window.
 
     Args:
         ranked: Also add ``neighbour_rank``, which takes ordering even the histories that fit whole.
-        own: Whether the requested business may be its own neighbour. A pair that is left without any
-            candidate keeps one row with a null ``neighbour`` and null ``stars``.
+        own: Whether the requested business may be its own neighbour.
     """
     rated = F.map_keys("history")
     candidates = rated if own else F.array_remove(rated, F.col("item"))
@@ -165,7 +176,7 @@ def _choose_in_row(
     in_order = F.concat(stronger, F.array_except(candidates, F.concat(stronger, weaker)), weaker)
     chosen = F.coalesce(in_order if ranked else F.when(F.size("history") > k, in_order), candidates)
     rows = (
-        pairs.join(histories.packed, histories.keys)
+        histories.attach(pairs)
         .join(partners.packed, partners.keys, "left")
         .select("*", F.posexplode_outer(F.slice(chosen, 1, k)).alias("position", "neighbour"))
         .withColumn("neighbour_rank", F.col("position") + 1)
@@ -178,7 +189,7 @@ def _expand_crowded(pairs: DataFrame, histories: Histories, partners: Partners,
     crowded_pairs, weights = (
         table.join(partners.crowded, partners.keys, "left_semi") for table in (pairs, partners.rows)
     )
-    rows = crowded_pairs.join(histories.packed, histories.keys).withColumn("neighbour", F.explode_outer(candidates))
+    rows = histories.attach(crowded_pairs).withColumn("neighbour", F.explode_outer(candidates))
     return replace(partners, rows=weights).weigh(look_up(rows, "neighbour", stars="history").drop("history"))
 
 
@@ -189,7 +200,7 @@ def _narrow_long_histories(pairs: DataFrame, histories: Histories, partners: Par
     partners, the first ``k + p`` businesses of a history include its ``k`` lowest unmeasured ones. Beyond
     that reach only partners matter, and they are looked up from the business's side.
     """
-    long_pairs = pairs.where(F.col("user_rows") > packed_limit(pairs.sparkSession))
+    long_pairs = pairs.where(F.col("user_rows") > histories.limit)
     counts = materialize(partners.rows.groupBy(*partners.keys).count())
     reach = F.least(F.zeroifnull("count") + k, F.col("user_rows")).alias("reach")
     reaching = materialize(long_pairs.join(counts, partners.keys, "left").select(*pairs.columns, reach))

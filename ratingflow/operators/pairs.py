@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions.correlation import MOMENTS, moment_sums, moment_terms
-from ratingflow.operators.joins import fan_out, salted_lookup, spread
+from ratingflow.operators.joins import fan_out, salted_lookup, spread, spread_join
 from ratingflow.operators.matrix import RatingMatrix
 from ratingflow.operators.ordering import cut_into_pieces, top_per_group
 from ratingflow.operators.packing import look_up, pack, packed_limit
@@ -71,7 +71,7 @@ def _tiles_of_pieces(cells: DataFrame, size: int) -> DataFrame:
     later = F.explode(F.sequence(piece, "last"))
     anchors = pieces.select("user", piece, later, "entries").toDF(*tile, "anchors")
     others = pieces.select("user", F.explode(F.sequence(F.lit(0), piece)), piece, "entries").toDF(*tile, "others")
-    joined = spread(anchors, *tile).join(others, tile)
+    joined = spread_join(anchors, others, tile)
     return joined.select("user", "anchors", "others", F.col("first") == F.col("second"))
 
 
@@ -162,8 +162,8 @@ def co_ratings(matrix: RatingMatrix, pairs: DataFrame, value: str = "stars") ->
     )
     shared = (
         spread(routed.where("packed"), "item", "other")
-        .join(lists, "item")
-        .join(lists.toDF("other", "theirs"), "other")
+        .join(lists, "item", "left")
+        .join(lists.toDF("other", "theirs"), "other", "left")
         .withColumn("user", F.explode(F.array_intersect(F.map_keys("theirs"), F.map_keys("raters"))))
     )
     found = look_up(shared, "user", **{value: "raters", f"other_{value}": "theirs"}).drop("raters", "theirs")
