@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratingflow.functions.correlation import amplify
 from ratingflow.functions.scores import weighted_mean
 from ratingflow.operators.joins import attach_predictions, fan_out, involving, only_keys_of, spread
-from ratingflow.operators.matrix import CODE_COLUMNS, RatingMatrix, assign_codes, distinct_items
+from ratingflow.operators.matrix import CODE_COLUMNS, Codebook, RatingMatrix, assign_codes, distinct_items
 from ratingflow.operators.neighbours import Histories, Partners, find_neighbours, neighbour_candidates, weighted_rating
 from ratingflow.operators.pairs import supported_pairs
 from ratingflow.operators.ratings import project_pairs, valid_ratings
@@ -129,18 +129,19 @@ class ItemCF:
         )
 
 
+def _encode_requests(codes: Codebook, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The coded requests, and the businesses that they ask for."""
+    coded = materialize(codes.encode(requests))
+    return coded, distinct_items(coded)
+
+
 def measure_for_requests(
     ratings: DataFrame, requests: DataFrame, min_co_raters: int
 ) -> tuple[RatingMatrix, DataFrame, DataFrame]:
     """The matrix, the moments of just the pairs with a requested business, and the coded requests."""
     codes = assign_codes(ratings)
-
-    def coded_requests() -> tuple[DataFrame, DataFrame]:
-        coded = materialize(codes.encode(requests))
-        return coded, distinct_items(coded)
-
     matrix, (coded, wanted) = concurrently(
-        ratings.sparkSession, lambda: RatingMatrix.of(ratings, codes=codes), coded_requests
+        ratings.sparkSession, lambda: RatingMatrix.of(ratings, codes=codes), lambda: _encode_requests(codes, requests)
     )
     return matrix, supported_pairs(matrix, min_co_raters, touching=wanted), coded
 
@@ -229,14 +230,20 @@ def predict_sampled_cf(
     raters in one shared order, so two popular ones keep the same users. Predictions still use the user's
     whole history, and the sample depends on the ids alone.
     """
+    codes = assign_codes(ratings)
     draws = {"pair_draw": F.xxhash64("user_id", "business_id"), "user_draw": F.xxhash64("user_id")}
-    uniform = {name: draw / 2.0**64 + 0.5 for name, draw in draws.items()}
-    matrix = RatingMatrix.of(ratings.withColumns(uniform), *uniform)
-    thinned = matrix.with_cells(matrix.cells.where(F.col("pair_draw") * F.col("user_rows") <= history_sample))
-    raters_left = thinned.cells.join(thinned.degrees("item"), "item")
-    sample = raters_left.where(F.col("user_draw") * F.col("degree") <= rater_sample)
-    coded = materialize(matrix.encode(requests))
-    moments = supported_pairs(matrix.with_cells(sample), settings.min_co_raters, distinct_items(coded))
+    uniform = {name: (draw / 2.0**64 + 0.5).cast("float") for name, draw in draws.items()}
+
+    def whole_and_sample() -> tuple[RatingMatrix, RatingMatrix]:
+        whole = RatingMatrix.of(ratings.withColumns(uniform), *uniform, codes=codes)
+        thinned = whole.with_cells(whole.cells.where(F.col("pair_draw") * F.col("user_rows") <= history_sample))
+        raters_left = thinned.cells.join(thinned.degrees("item"), "item")
+        return whole, whole.with_cells(raters_left.where(F.col("user_draw") * F.col("degree") <= rater_sample))
+
+    (matrix, sample), (coded, wanted) = concurrently(
+        ratings.sparkSession, whole_and_sample, lambda: _encode_requests(codes, requests)
+    )
+    moments = supported_pairs(sample, settings.min_co_raters, touching=wanted)
     return ItemCF.from_moments(matrix, moments, settings).predict_coded(coded)
 
 

@@ -1,5 +1,6 @@
 """Writing results and rejected rows."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from ratingflow.sources.folders import child, entry_names, qualified
 
 PREDICTION_HEADER = "user_id,business_id,prediction"
 
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-[0-9]{5,}(-.*)?|_SUCCESS|_temporary)(\.crc)?")
+
 
 class BadInputError(ValueError):
     """A strict job met a row that it would otherwise have set aside."""
@@ -22,7 +25,7 @@ def require_safe_output(spark: SparkSession, path: str, inputs: Sequence[str] =
     for source in (qualified(spark, name) + "/" for name in inputs):
         if source.startswith(target) or target.startswith(source):
             raise ValueError(f"the output {path} overlaps the input {source}")
-    foreign = [name for name in entry_names(spark, path) if not name.startswith(("part-", "_", ".part-", "._"))]
+    foreign = [name for name in entry_names(spark, path) if not _WRITTEN_BY_SPARK.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{path} is not an earlier output and will not be replaced: found {foreign[0]}")
 

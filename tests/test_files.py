@@ -93,12 +93,13 @@ def test_a_rerun_replaces_finished_and_half_written_output(spark, tmp_path):
         assert written_lines(tmp_path / "out")[1:] == [f"{user},b,2.5"]
 
 
-def test_output_never_replaces_foreign_files_or_inputs(spark, tmp_path):
-    notes = write_lines(tmp_path / "work" / "notes.txt", ["keep me"])
+@pytest.mark.parametrize("name", ["notes.txt", "__init__.py", "part-list.txt"])
+def test_output_never_replaces_foreign_files_or_inputs(spark, tmp_path, name):
+    notes = write_lines(tmp_path / "work" / name, ["keep me"])
     for path in (notes, str(tmp_path / "work")):
         with pytest.raises(FileExistsError):
             replace_table(spark.range(1), path)
-    assert (tmp_path / "work" / "notes.txt").read_text() == "keep me\n"
+    assert (tmp_path / "work" / name).read_text() == "keep me\n"
 
     part = write_lines(tmp_path / "input" / "part-00000", ["u,b,4"])
     with pytest.raises(ValueError, match="overlaps"):

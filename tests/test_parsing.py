@@ -55,7 +55,7 @@ def test_profile_lines(spark):
         line(count=str(2**63 - 1), mean="1e0"): ("u", 2**63 - 1, 1.0),
         good.replace("user_id", "User_Id"): "missing user_id",
         **dict.fromkeys(not_objects + not_standard, "not one JSON object"),
-        **{line(user=text): "missing user_id" for text in ('""', "null", "12", "true", '["u"]', '{"a":1}')},
+        **{line(user=text): "missing user_id" for text in ('""', "null", "12", "true", '["u"]', '{"a":1,"a":2}')},
         **{line(count=text): "review_count is not an integer" for text in ('"3"', "3.0", "3e0", "null", str(2**63))},
         **{line(mean=text): "average_stars is not a finite number" for text in not_means},
     }

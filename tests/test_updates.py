@@ -81,6 +81,8 @@ def test_refreshing_after_stops_equals_a_recomputation(spark, tmp_path):
     assert ("x", "y") not in rows_of(store.pairs.changes_since(0), "item_a", "item_b")
     assert in_request_order(store.predictions.read()) == pytest.approx([truth.predict(*pair) for pair in pairs])
     assert rows_of(store.prediction_moves(since=0), "request_id") == [(0,), (2,), (3,)]
+    with pytest.raises(ValueError, match="other settings"):
+        RatingStore(spark, str(tmp_path)).refresh_similarities()
 
 
 @pytest.mark.parametrize(("count", "unused_way"), [(40, "_recompute"), (400, "_apply_differences")])
