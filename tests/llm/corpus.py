@@ -34,7 +34,7 @@ def with_odd_rows(texts: Iterable[str]) -> list[tuple]:
     """``(doc_id, text)`` rows: the texts, the odd ones, a very long one, and repeated, shared and null ids."""
     texts = list(texts)
     rows = list(enumerate([*texts, *ODD_TEXTS, *ODD_TEXTS[:2], prose(random.Random(99), 70_000)], start=-3))
-    return [*rows, rows[0], (rows[1][0], texts[2]), (None, texts[0]), (None, "no id, and a text of its own"), (None, None)]
+    return [*rows, rows[0], (rows[1][0], texts[2]), (None, texts[0]), (None, "a text without an id"), (None, None)]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id bigint, text string") -> DataFrame:

@@ -65,7 +65,10 @@ def rows(table):
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.nearest_embeddings, queries_sql.NEAREST_EMBEDDINGS), (queries.archived_pages, queries_sql.ARCHIVED_PAGES)],
+    [
+        (queries.nearest_embeddings, queries_sql.NEAREST_EMBEDDINGS),
+        (queries.archived_pages, queries_sql.ARCHIVED_PAGES),
+    ],
     ids=["embeddings", "pages"],
 )
 def test_query_matches_its_sql(result, folder, query, sql):
@@ -154,7 +157,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark):
     rng = random.Random(18)
     clean, passage = [prose(rng, 600) for _ in range(8)], prose(rng, 60)
     texts = dict(enumerate(f"{text}\nRead {number} more stories" for number, text in enumerate(clean)))
-    texts |= {10: "404 ...", 11: clean[1] + " extra", 12: f"first {passage}.", 13: f"second {passage}!", 14: passage[9:150]}
+    texts |= {10: "404 ...", 11: clean[1] + " extra"}
+    texts |= {12: f"first {passage}.", 13: f"second {passage}!", 14: passage[9:150]}
     docs = documents(spark, [(doc_id, text, "en", "web", len(text)) for doc_id, text in texts.items()], DOCUMENTS)
     changes = [{10: None}, dict(enumerate(clean[1:], start=1)), {11: None}, {13: "second!", 14: None}]
     for (_, stage), change in zip(corpus_pipeline.STAGES, changes):
@@ -169,10 +173,12 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark):
 def test_each_stage_takes_odd_rows_directly(spark):
     rng = random.Random(19)
     odd = with_odd_rows(prose(rng, 80) for _ in range(5))
-    docs = documents(spark, [(doc_id, text, doc_id and "en" or None, None, None) for doc_id, text in odd], DOCUMENTS)
+    docs = documents(spark, [(doc_id, text, "en" if doc_id else None, None, None) for doc_id, text in odd], DOCUMENTS)
     with ThreadPoolExecutor(5) as pool:
         *filtered, placed = pool.map(lambda named: materialize(named[1](spark, docs, "")), corpus_pipeline.STAGES)
+    # The third text comes again under a smaller id.
+    originals = {*odd[:2], *odd[3:5], (odd[1][0], odd[2][1])}
     for kept in filtered:
         assert kept.dtypes == docs.dtypes
-        assert set(odd[:5]) <= {row[:2] for row in kept.collect()}
+        assert originals <= {row[:2] for row in kept.collect()}
     assert placed.where("piece = 0").count() == len(odd)
