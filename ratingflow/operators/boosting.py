@@ -14,11 +14,11 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.session import concurrently, shuffle_width
-from ratingflow.settings import Boosting
+from ratingflow.settings import DEFAULT_STARS, Boosting
 from ratingflow.sources.scratch import checkpointed, materialize
 from ratingflow.sources.tables import small_table
 
@@ -41,9 +41,7 @@ def _fit_bins(rows: DataFrame, features: Sequence[str], bins: int) -> Bucketizer
     splits = []
     for feature in range(len(features)):
         steps = sorted((step.lowest, step.rows) for step in grid if step.feature == feature)
-        if not steps:
-            raise ValueError("there are no training rows: no rating has both a user and a business profile")
-        edges, counts = np.array(steps).T
+        edges, counts = np.array(steps or [(0.0, 0)]).T
         if len(edges) > bins:
             bin_of_step = (np.cumsum(counts) - counts / 2) * bins // counts.sum()
             edges = edges[np.unique(bin_of_step, return_index=True)[1]]
@@ -51,6 +49,11 @@ def _fit_bins(rows: DataFrame, features: Sequence[str], bins: int) -> Bucketizer
     return Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=[f"{f}_bin" for f in features])
 
 
+def _bin_columns(binner: Bucketizer) -> list[Column]:
+    # The cast drops the column metadata that would make the trees treat bins as unordered categories.
+    return [F.col(name).cast("int").alias(name) for name in binner.getOutputCols()]
+
+
 def _assembler(binner: Bucketizer) -> VectorAssembler:
     return VectorAssembler(inputCols=binner.getOutputCols(), outputCol="bins")
 
@@ -64,6 +67,7 @@ class LabelledCells:
         size: The number of cells.
         rows: The number of rows behind them.
         spread: The mean squared distance of a label from its cell's mean, which no tree can remove.
+        is_folded: False if every row is a cell of its own.
     """
 
     binner: Bucketizer
@@ -71,6 +75,7 @@ class LabelledCells:
     size: int
     rows: int
     spread: float | None
+    is_folded: bool = True
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str], bins: int) -> "LabelledCells":
@@ -80,19 +85,28 @@ class LabelledCells:
     @classmethod
     def with_bins(cls, rows: DataFrame, binner: Bucketizer) -> "LabelledCells":
         """Fold rows into bins chosen elsewhere."""
-        # The cast drops the column metadata that would make the trees treat bins as unordered categories.
-        bins = [F.col(name).cast("int").alias(name) for name in binner.getOutputCols()]
         figures = F.avg("label").alias("label"), F.count("*").alias("rows"), F.var_pop("label").alias("spread")
-        cells = materialize(binner.transform(rows).groupBy(*bins).agg(*figures))
+        cells = materialize(binner.transform(rows).groupBy(*_bin_columns(binner)).agg(*figures))
         spread = F.sum(F.col("spread") * F.col("rows")) / F.sum("rows")
         return cls(binner, cells, *cells.agg(F.count("*"), F.zeroifnull(F.sum("rows")), spread).first())
 
+    @classmethod
+    def unfolded(cls, rows: DataFrame, features: Sequence[str], bins: int) -> "LabelledCells":
+        """Choose bins but leave the rows where they are, for so many features that few rows would share a cell."""
+        binner, count = _fit_bins(rows, features, bins), rows.count()
+        cells = binner.transform(rows).select(*_bin_columns(binner), "label", F.lit(1).alias("rows"))
+        return cls(binner, cells, count, count, 0.0, is_folded=False)
+
     def vectors(self) -> DataFrame:
-        """The cells as Spark ML input, in a fixed order so that a fit can be repeated."""
-        bins = self.binner.getOutputCols()
-        tasks = min(shuffle_width(self.cells.sparkSession), 1 + self.size // _CELLS_PER_TASK)
-        ordered = self.cells.repartition(tasks, *bins).sortWithinPartitions(*bins)
-        return _assembler(self.binner).transform(ordered).select("bins", "label", "rows")
+        """The cells as Spark ML input. Folded ones come in a fixed order, so that a fit can be repeated."""
+        bins, cells, spark = self.binner.getOutputCols(), self.cells, self.cells.sparkSession
+        if not self.rows:
+            default = {**dict.fromkeys(bins, F.lit(0)), "label": F.lit(DEFAULT_STARS), "rows": F.lit(1)}
+            cells = spark.range(1, numPartitions=1).withColumns(default)
+        elif self.is_folded:
+            tasks = min(shuffle_width(spark), 1 + self.size // _CELLS_PER_TASK)
+            cells = cells.repartition(tasks, *bins).sortWithinPartitions(*bins)
+        return _assembler(self.binner).transform(cells).select("bins", "label", "rows")
 
 
 @dataclass(frozen=True)
@@ -103,7 +117,7 @@ class BoostedTrees:
 
     @classmethod
     def fit(cls, training: LabelledCells, settings: Boosting = Boosting()) -> "BoostedTrees":
-        """Fit the ensemble to folded training rows."""
+        """Fit the ensemble to the training rows. Without any, it predicts the default stars."""
         regressor = GBTRegressor(
             featuresCol="bins",
             weightCol="rows",
@@ -117,7 +131,8 @@ class BoostedTrees:
             checkpointInterval=5,
         )
         # Every one of the fit's many tasks carries the lineage of its input, so that is kept short.
-        ensemble = regressor.fit(checkpointed(training.vectors()))
+        with checkpointed(training.vectors()) as vectors:
+            ensemble = regressor.fit(vectors)
         return cls(PipelineModel([training.binner, _assembler(training.binner), ensemble]))
 
     @classmethod

@@ -10,7 +10,7 @@ from ratingflow.operators.joins import salted_lookup
 from ratingflow.operators.matrix import RatingMatrix
 from ratingflow.operators.similarity import positive_links
 from ratingflow.settings import WEIGHT_DECIMALS, Neighbourhood
-from ratingflow.sources.scratch import materialize
+from ratingflow.sources.scratch import LoopState, materialize
 
 _ITERATIONS_PER_TABLE = 4
 
@@ -18,15 +18,16 @@ _ITERATIONS_PER_TABLE = 4
 def dense_core(matrix: RatingMatrix, min_degree: int = 10) -> DataFrame:
     """The largest set of ratings in which every user and business has ``min_degree``, with those degrees.
 
-    Ids with too few ratings are removed until none is left, however many sweeps that takes.
+    Ids with too few ratings are removed until none is left, however many sweeps that takes. Each sweep
+    replaces the table of the one before.
     """
     cells = matrix.cells.where(F.least("user_rows", "item_rows") >= min_degree)
-    before = None
+    before, survivors = None, LoopState()
     while True:
         for side, other in (("user", "item"), ("item", "user")):
             sparse = cells.groupBy(side, f"{side}_rows").count().where(F.col("count") < min_degree)
             cells = salted_lookup(cells, sparse, side, salt_by=other, how="left_anti")
-        cells = materialize(cells)
+        cells = survivors.advance(cells)
         after = cells.count()
         if after == before:
             break

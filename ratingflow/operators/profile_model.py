@@ -10,7 +10,7 @@ from ratingflow.operators.boosting import BoostedTrees, LabelledCells
 from ratingflow.operators.features import FEATURE_DEFAULTS, FEATURES, FeatureLookup, feature_vector
 from ratingflow.operators.joins import spread
 from ratingflow.settings import Boosting
-from ratingflow.sources.outputs import Quarantine
+from ratingflow.sources.outputs import BadInputError, Quarantine
 from ratingflow.sources.scratch import materialize
 
 # A coalition is a set of features, written as one bit per feature.
@@ -19,7 +19,10 @@ _COALITIONS = range(2 ** len(FEATURES))
 
 def training_rows(lookup: FeatureLookup, ratings: DataFrame, quarantine: Quarantine = Quarantine()) -> DataFrame:
     """Features and labels, joined once for the passes that choose bins and fold rows."""
-    return materialize(lookup.training_features(ratings, quarantine).select(*FEATURES, "label"))
+    rows = materialize(lookup.training_features(ratings, quarantine).select(*FEATURES, "label"))
+    if quarantine.strict and rows.isEmpty():
+        raise BadInputError("there are no training rows: no rating has both a user and a business profile")
+    return rows
 
 
 @dataclass(frozen=True)

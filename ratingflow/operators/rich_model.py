@@ -32,7 +32,7 @@ def predict_rich_model(
     users: DataFrame,
     businesses: DataFrame,
     requests: DataFrame,
-    settings: Boosting = Boosting(trees=30),
+    settings: Boosting = Boosting(),
 ) -> DataFrame:
     """Fit on all ratings with both profiles, and add a prediction to every request."""
     by_user, by_business = concurrently(
@@ -43,7 +43,7 @@ def predict_rich_model(
     features = [F.coalesce(name, F.lit(default)).alias(name) for name, default in RICH_DEFAULTS.items()]
     labelled = valid_ratings(ratings).join(by_user, "user_id").join(by_business, "business_id")
     training = materialize(labelled.select(*features, F.col("stars").alias("label")))
-    model = BoostedTrees.fit(LabelledCells.of(training, list(RICH_DEFAULTS), settings.bins), settings)
+    model = BoostedTrees.fit(LabelledCells.unfolded(training, list(RICH_DEFAULTS), settings.bins), settings)
     scoring = requests.join(by_user, "user_id", "left").join(by_business, "business_id", "left")
     return model.score(scoring.select(*requests.columns, *features)).drop(*RICH_DEFAULTS)
 

@@ -53,22 +53,51 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folder.reset(token)
-        system, location = hadoop_path(spark, own_folder)
-        system.cancelDeleteOnExit(location)
-        system.delete(location, True)
+        _remove_own(spark, own_folder)
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    system, location = hadoop_path(spark, folder)
+    system.cancelDeleteOnExit(location)
+    system.delete(location, True)
+
+
+def _write_and_read(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    table = child(folder, "rows")
+    rows.write.parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table, read by ``spark`` if given."""
     spark = spark or rows.sparkSession
-    table = child(scratch_folder(spark), "rows")
-    rows.write.parquet(table)
-    return spark.read.schema(rows.schema).parquet(table)
+    return _write_and_read(rows, spark, scratch_folder(spark))
+
+
+class LoopState:
+    """The scratch table of an iteration. However long that runs, no more than two versions of it exist."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
 
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, but the table that the last call returned is removed once this one is written."""
+        spark, previous = rows.sparkSession, self._folder
+        self._folder = scratch_folder(spark)
+        table = _write_and_read(rows, spark, self._folder)
+        if previous is not None:
+            _remove_own(spark, previous)
+        return table
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Cut the lineage with a reliable checkpoint, which unlike a table keeps partitions and their order."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+
+@contextmanager
+def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
+    """For the block, a reliable checkpoint of ``rows``, which unlike a table keeps partitions and their order."""
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_shared_folder(spark))
+    checkpoint = rows.checkpoint()
+    try:
+        yield checkpoint
+    finally:
+        _remove_own(spark, checkpoint._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())

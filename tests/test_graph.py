@@ -3,12 +3,14 @@
 import random
 from collections import defaultdict
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import pytest
 
 from ratingflow.operators.graph import connected_components, dense_core
 from ratingflow.operators.matrix import RatingMatrix
 from ratingflow.operators.overlap import overlapping_businesses
+from ratingflow.sources.scratch import scratch_folder, scratch_scope
 from tests.support import frame, rows_of
 
 
@@ -22,11 +24,14 @@ def test_components_of_a_long_chain_a_hub_and_a_couple(spark):
     assert sorted(members.values()) == [list(range(400)), list(range(1_000, 1_200)), [2_000, 2_001]]
 
 
-def test_the_core_is_peeled_until_nothing_is_left_to_remove(spark):
+def test_the_core_is_peeled_for_thirty_sweeps_without_keeping_their_tables(spark):
     square = [(user, business, 4.0) for user in ("u0", "v") for business in ("a", "b0")]
-    tail = [(f"u{step}", f"b{step - back}", 1.0) for step in range(1, 8) for back in (0, 1)]
-    core = dense_core(RatingMatrix.of(frame(spark, square + tail + tail, "ratings")), min_degree=2)
-    assert rows_of(core) == sorted((*cell, 2, 2) for cell in square)
+    tail = [(f"u{step}", f"b{step - back}", 1.0) for step in range(1, 30) for back in (0, 1)]
+    matrix = RatingMatrix.of(frame(spark, square + tail + tail, "ratings"))
+    with scratch_scope(spark):
+        assert rows_of(dense_core(matrix, min_degree=2)) == sorted((*cell, 2, 2) for cell in square)
+        # The last sweep, and the degrees of both sides.
+        assert len(list(Path(scratch_folder(spark).removeprefix("file:")).parent.glob("*/rows"))) == 3
 
 
 @pytest.mark.parametrize("min_jaccard", [0.3, 0.5])

@@ -101,9 +101,12 @@ def test_cells_do_not_grow_with_the_rows_or_depend_on_partitioning(fitted):
     assert thrice.rows == 3 * once.rows
 
 
-def test_fitting_without_rows_fails_clearly(fitted):
-    with pytest.raises(ValueError, match="no training rows"):
-        LabelledCells.of(fitted[1].limit(0), FEATURES, bins=8)
+def test_without_training_rows_every_request_gets_the_default_unless_strict(spark):
+    tables = frame(spark, [], "ratings"), frame(spark, [(1, "u", 3, 4.0)], USERS), frame(spark, [], BUSINESSES)
+    model = ProfileModel.of(*tables, Boosting(trees=3))
+    assert in_request_order(model.predict(requests_for(spark, [("u", "b"), (None, None)]))) == [2.5, 2.5]
+    with pytest.raises(BadInputError, match="no training rows"):
+        ProfileModel.of(*tables, quarantine=Quarantine(strict=True))
 
 
 def test_contributions_are_the_mean_gain_over_all_feature_orders(spark, medium, fitted):
