@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.llm.frames import lookup
-from ratingflow.sources.scratch import materialize
+from ratingflow.sources.scratch import LoopState
 
 LINKS = "node long, parent long"
 
@@ -34,20 +34,20 @@ def component_roots(links: DataFrame, task_links: int = 1_000_000) -> DataFrame:
     A step first contracts groups of about ``task_links`` links into stars, then moves every link up to its parent's
     smallest parent. Links are grouped by their larger end, so a hub is never gathered.
     """
-    links = materialize(links)
+    link_state, star_state, node_state = LoopState(), LoopState(), LoopState()
+    links = link_state.advance(links)
     while True:
         groups = max(1, -(-links.count() // task_links))
         grouped = links.withColumn("group", F.pmod(F.xxhash64("node"), F.lit(groups))).groupBy("group")
-        stars = materialize(grouped.applyInArrow(_contract, LINKS))
+        stars = star_state.advance(grouped.applyInArrow(_contract, LINKS))
         ends = stars.union(stars.select("parent", F.lit(None)))
         children = F.count_if(F.col("parent").isNull()).alias("children")
         nodes = ends.groupBy("node").agg(F.min("parent").alias("up"), F.count("parent").alias("parents"), children)
-        unsettled = materialize(nodes.where("parents > 1 or (parents = 1 and children > 0)"))
-        if unsettled.isEmpty():
+        junctions = node_state.advance(nodes.where("parents > 1 or children > 0"))
+        if junctions.where("parents > 0").count() == 0:
             return stars
-        hubs = materialize(nodes.where("children > 0").withColumnRenamed("node", "parent"))
-        raised = lookup(stars, hubs, "parent", "children")
-        links = materialize(raised.select("node", F.coalesce("up", "parent").alias("parent")))
+        raised = lookup(stars, junctions.withColumnRenamed("node", "parent"), "parent", "children")
+        links = link_state.advance(raised.select("node", F.coalesce("up", "parent").alias("parent")))
 
 
 def _contract(links: pa.Table) -> pa.Table:

@@ -69,7 +69,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each component of ``near_duplicates``: that with the smallest id, ties by text hash."""
     firsts = _fingerprint_components(_fingerprints(docs, shingle_words), max_distance, tile_rows).where("is_first")
-    kept = packed(docs, key=row_key()).join(firsts.select("first.key"), "key", "left_semi")
+    kept = packed(docs, key=row_key()).join(firsts.select("first.key").hint("merge"), "key", "left_semi")
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return unpacked(kept.withColumn("copy", copy).where("copy = 1"))
 
