@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ratingflow.llm import language, line_templates, repeats, simhash
 from ratingflow.llm.frames import unpacked
 from ratingflow.llm.queries import read_corpus_table, sequence_plan
-from ratingflow.sources.scratch import materialize
+from ratingflow.sources.folders import child
+from ratingflow.sources.scratch import scratch_folder, scratch_scope
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +54,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to the checkpoint folder and read again."""
-    rows = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir))
+    rows, folder = read_corpus_table(spark, sf_dir), scratch_folder(spark)
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            stage(spark, rows, sf_dir).write.parquet(child(folder, name))
+        rows = spark.read.parquet(child(folder, name))
     return rows
 
 
