@@ -8,6 +8,7 @@ reaches that score are looked at. The clusters decide how much is pruned, never
 
 import json
 import math
+from functools import reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -27,6 +28,7 @@ from ratingflow.sources.tables import small_table
 _LISTS = "user_id string, list_rank int, business_id string, score double"
 _MOST_CLUSTERS = 128
 _FAVOURITES_PER_SLOT = 3
+_WIDENING = 16
 
 # Users share a search if their distances and scores to beat agree to this step, in stars.
 _STEP = 0.05
@@ -42,22 +44,14 @@ def recommend_by_factors(model: FactorModel, ratings: DataFrame, count: int = LI
     (users, centres), rated = concurrently(
         spark, lambda: _cluster_users(model), lambda: materialize(valid_ratings(ratings).select(*PAIR).distinct())
     )
-    offers = (
+    offers = materialize(
         spread(model.businesses, "business_id")
         .withColumn("length", F.sqrt(dot("business_factors", "business_factors", model.rank)))
         .select("*", F.posexplode(centres).alias("cluster", "centre"))
         .withColumn("appeal", F.col("level") + dot("centre", "business_factors", model.rank))
+        .drop("centre")
     )
-
-    def best_unrated(candidates: DataFrame) -> DataFrame:
-        unrated = candidates.select(*PAIR, model.score().alias("score")).join(rated, PAIR, "left_anti")
-        order = [greatest_first("score", SCORE_DECIMALS), "business_id"]
-        return top_per_group(unrated, ["user_id"], order, count, "list_rank")
-
-    favourites = top_per_group(offers, ["cluster"], [F.desc("appeal"), "business_id"], _FAVOURITES_PER_SLOT * count)
-    lists = favourites.groupBy("cluster").agg(F.collect_list(F.struct(*model.businesses.columns)).alias("list"))
-    tried = spread(users, "user_id").join(materialize(lists), "cluster").select(*users.columns, F.inline("list"))
-    last_place = best_unrated(tried).where(F.col("list_rank") == count).select("user_id", "score")
+    last_place = _scores_to_beat(model, users, offers, rated, count)
     to_beat = F.coalesce("score", F.lit(-math.inf)) - _ROUNDING_SLACK
     least_appeal = F.rint((to_beat - F.col("user_bias")) / _STEP - 0.5) * _STEP
     searching = materialize(
@@ -66,7 +60,31 @@ def recommend_by_factors(model: FactorModel, ratings: DataFrame, count: int = LI
 
     in_reach = materialize(_in_reach(offers, searching).select(*_SEARCH, *model.businesses.columns))
     candidates = fan_out(searching, in_reach, _SEARCH).where(model.score() >= F.col("to_beat"))
-    return best_unrated(candidates).select("user_id", "list_rank", "business_id", "score")
+    return _best_unrated(model, candidates, rated, count).select("user_id", "list_rank", "business_id", "score")
+
+
+def _best_unrated(model: FactorModel, candidates: DataFrame, rated: DataFrame, count: int) -> DataFrame:
+    unrated = candidates.select(*PAIR, model.score().alias("score")).join(rated, PAIR, "left_anti")
+    order = [greatest_first("score", SCORE_DECIMALS), "business_id"]
+    return top_per_group(unrated, ["user_id"], order, count, "list_rank")
+
+
+def _scores_to_beat(model: FactorModel, users: DataFrame, offers: DataFrame, rated: DataFrame, count: int) -> DataFrame:
+    """Each user's ``score`` at the last place of a list made from their cluster's favourites.
+
+    A user who has rated too many of those tries more of them. Only one with fewer than ``count`` unrated businesses
+    in the whole catalogue is left without a score.
+    """
+    found, width, catalogue = [], _FAVOURITES_PER_SLOT * count, model.businesses.count()
+    while True:
+        favourites = top_per_group(offers, ["cluster"], [F.desc("appeal"), "business_id"], width)
+        tried = fan_out(users, materialize(favourites.select("cluster", *model.businesses.columns)), ["cluster"])
+        last_place = _best_unrated(model, tried, rated, count).where(F.col("list_rank") == count)
+        found.append(materialize(last_place.select("user_id", "score")))
+        users = materialize(users.join(found[-1], "user_id", "left_anti"))
+        if width >= catalogue or users.isEmpty():
+            return reduce(lambda earlier, later: earlier.union(later), found)
+        width *= _WIDENING
 
 
 def _in_reach(offers: DataFrame, searching: DataFrame) -> DataFrame:

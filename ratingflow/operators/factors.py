@@ -1,19 +1,24 @@
-"""Latent factors: biases first, then Spark ML's alternating least squares on what they leave over."""
+"""Latent factors: biases first, then alternating least squares (Zhou et al., 2008) on what they leave over.
 
+An id's normal equations are sums over its ratings, so an ordinary aggregation builds them, however many tasks a hot
+id's ratings are spread over. Spark ML's own solver would gather each id's ratings in one task.
+"""
+
+import math
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.operators.baselines import Biases
-from ratingflow.operators.joins import for_every_salt, salted
-from ratingflow.operators.matrix import RatingMatrix
-from ratingflow.operators.ordering import number_rows
-from ratingflow.session import concurrently, shuffle_width
+from ratingflow.operators.joins import salted_lookup
+from ratingflow.operators.matrix import CODE_COLUMNS, IdCodes, RatingMatrix
+from ratingflow.session import concurrently
 from ratingflow.settings import DEFAULT_STARS, Factorisation
 from ratingflow.sources.folders import child
-from ratingflow.sources.scratch import materialize
+from ratingflow.sources.scratch import LoopState, materialize
 from ratingflow.sources.tables import small_table
 
 _USERS = "user_id string, user_bias double, user_factors array<float>"
@@ -41,33 +46,27 @@ class FactorModel:
 
     @classmethod
     def fit(cls, ratings: DataFrame, settings: Factorisation = Factorisation()) -> "FactorModel":
-        """Fit to the resolved ratings. Spark ML numbers ids in 32 bits, so a side can have 2**32 of them."""
+        """Fit to the resolved ratings. Up to rounding, the model depends on those and the settings alone."""
         spark = ratings.sparkSession
         matrix = RatingMatrix.of(ratings)
         if not matrix.users.most_rows:
             return cls(small_table(spark, [], _USERS), small_table(spark, [], _BUSINESSES), settings.rank)
         biases = Biases.fit(matrix, settings.bias_sweeps, settings.bias_damping)
-        users, items = concurrently(
-            spark, lambda: _shards(biases.users, "user"), lambda: _shards(biases.businesses, "item")
-        )
+        cells = salted_lookup(matrix.cells, biases.users, "user", salt_by="item")
+        cells = salted_lookup(cells, biases.businesses, "item", salt_by="user")
         residual = F.col("stars") - biases.mean - F.col("user_bias") - F.col("item_bias")
-        cells = salted(matrix.cells, "user", salt_by="item").join(users, ["user", "salt"])
-        cells = salted(cells, "item", salt_by="user").join(items, ["item", "salt"])
-        fitted = ALS(
-            userCol="user_index",
-            itemCol="item_index",
-            ratingCol="residual",
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.penalty,
-            seed=settings.seed,
-            numUserBlocks=shuffle_width(spark),
-            numItemBlocks=shuffle_width(spark),
-        ).fit(materialize(cells.select("user_index", "item_index", residual.alias("residual"))))
-
-        by_user = _merged(users, fitted.userFactors, "user", settings.rank)
-        by_item = _merged(items, fitted.itemFactors, "item", settings.rank).select(
-            "item", (biases.mean + F.col("item_bias")).alias("level"), F.col("item_factors").alias("business_factors")
+        residuals = materialize(cells.select(*CODE_COLUMNS, residual.alias("residual")))
+
+        user_state, item_state = LoopState(), LoopState()
+        users = _starting_factors(matrix.users, settings)
+        for _ in range(settings.iterations):
+            items = item_state.advance(_least_squares(residuals, users, "item", "user", settings))
+            users = user_state.advance(_least_squares(residuals, items, "user", "item", settings))
+
+        factors = F.col("factors").cast("array<float>")
+        by_user = biases.users.join(users, "user").select("user", "user_bias", factors.alias("user_factors"))
+        by_item = biases.businesses.join(items, "item").select(
+            "item", (biases.mean + F.col("item_bias")).alias("level"), factors.alias("business_factors")
         )
         tables = concurrently(
             spark,
@@ -101,13 +100,30 @@ class FactorModel:
         return joined.select(*requests.columns, score.isNull().alias("is_cold"), prediction.alias("prediction"))
 
 
-def _shards(biases: DataFrame, side: str) -> DataFrame:
-    """Number the ids for Spark ML. It solves each in one task, so a hot id is fitted as several shards."""
-    return number_rows(for_every_salt(biases, side), [side, "salt"], f"{side}_index", start=-(2**31))
-
-
-def _merged(shards: DataFrame, factors: DataFrame, side: str, rank: int) -> DataFrame:
-    """Each id with its bias and the mean factors of its shards."""
-    mean = F.array(*[F.avg(F.col("features")[position]) for position in range(rank)]).cast("array<float>")
-    fitted = shards.join(factors.withColumnRenamed("id", f"{side}_index"), f"{side}_index")
-    return fitted.groupBy(side, f"{side}_bias").agg(mean.alias(f"{side}_factors"))
+def _starting_factors(users: IdCodes, settings: Factorisation) -> DataFrame:
+    """Factors of about unit length, drawn from the ids: codes would vary with the partitioning."""
+    scale = math.sqrt(3 / settings.rank) / 2.0**63
+    draws = [F.xxhash64("id", F.lit(settings.seed), F.lit(position)) * scale for position in range(settings.rank)]
+    return users.table.select("code", "rows", F.array(*draws)).toDF("user", "user_rows", "factors")
+
+
+def _least_squares(residuals: DataFrame, fixed: DataFrame, side: str, other: str, settings: Factorisation) -> DataFrame:
+    """The best ``factors`` of every id of one side, given the ``fixed`` factors of the other."""
+    rank, penalty = settings.rank, settings.penalty
+    rows, columns = np.triu_indices(rank)
+
+    @F.arrow_udf("array<double>")
+    def solve(sums: pa.Array, degrees: pa.Array) -> pa.Array:
+        sums = sums.flatten().to_numpy().reshape(len(degrees), len(rows) + rank)
+        systems = np.empty((len(sums), rank, rank))
+        systems[:, rows, columns] = systems[:, columns, rows] = sums[:, : len(rows)]
+        systems += penalty * degrees.to_numpy()[:, None, None] * np.eye(rank)
+        solutions = np.linalg.solve(systems, sums[:, len(rows) :, None]).ravel()
+        return pa.ListArray.from_arrays(np.arange(0, len(solutions) + 1, rank, dtype=np.int32), solutions)
+
+    products = [f"factors[{row}] * factors[{column}]" for row, column in zip(rows, columns)]
+    products += [f"factors[{row}] * residual" for row in range(rank)]
+    totals = F.expr(f"array({', '.join(f'sum({product})' for product in products)})").alias("sums")
+    by_id = salted_lookup(residuals, fixed, other, salt_by=side).groupBy(side, f"{side}_rows")
+    equations = by_id.agg(totals, F.count("*").alias("degree"))
+    return equations.select(side, f"{side}_rows", solve("sums", "degree").alias("factors"))

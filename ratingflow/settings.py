@@ -86,3 +86,7 @@ class Factorisation:
     bias_sweeps: int = 2
     bias_damping: float = 4
     seed: int = 42
+
+    def __post_init__(self) -> None:
+        if self.rank < 1 or self.iterations < 1 or self.penalty <= 0:
+            raise ValueError("rank, iterations and penalty must be positive")

@@ -8,13 +8,11 @@ import pytest
 
 from ratingflow.operators.factor_search import recommend_by_factors
 from ratingflow.operators.factors import FactorModel
+from ratingflow.settings import Factorisation
 from tests.support import frame, in_request_order, requests_for, rows_of
 
 
-@pytest.mark.parametrize("session", ["spark", "cramped"], ids=["whole ids", "sharded businesses"])
-def test_factors_learn_tastes_that_biases_cannot(request, session, tmp_path):
-    spark = request.getfixturevalue(session)
-
+def test_factors_learn_tastes_that_biases_cannot_however_hot_ids_are_split(spark, cramped, tmp_path):
     def stars(user, business):
         return 5.0 if user % 2 == business % 2 else 1.0
 
@@ -34,6 +32,18 @@ def test_factors_learn_tastes_that_biases_cannot(request, session, tmp_path):
     model.save(str(tmp_path))
     assert in_request_order(FactorModel.load(spark, str(tmp_path)).predict(requests)) == scores
 
+    salted = FactorModel.fit(frame(cramped, rows * 3, "ratings").repartition(7))
+    again = salted.predict(requests_for(cramped, [(f"u{u}", f"b{b}") for u, b in held_out]))
+    assert in_request_order(again) == pytest.approx(scores[3:], abs=1e-6, rel=0)
+
+    businesses = {row.business_id: row for row in model.businesses.collect()}
+    for user in model.users.take(5):
+        rated = [(businesses[business], given) for name, business, given in rows if name == user.user_id]
+        styles = np.array([business.business_factors for business, _ in rated])
+        left_over = [given - business.level - user.user_bias for business, given in rated]
+        system = styles.T @ styles + Factorisation().penalty * len(rated) * np.eye(model.rank)
+        assert user.user_factors == pytest.approx(np.linalg.solve(system, styles.T @ left_over), abs=1e-5)
+
 
 def test_without_ratings_every_request_is_cold(spark):
     ratings = frame(spark, [], "ratings")
