@@ -17,21 +17,22 @@ from ratingflow.streaming.job import REVIEW_SCHEMA, ReviewLedger, StreamJob, wit
 class ErrorMonitor(StreamJob):
     """Keeps the error per day of rating in ``daily``; reviews received over a day late go to ``late``.
 
-    The feed must come in order of receipt, give or take ``disorder``. That is how long an event id is
-    remembered; a copy that comes later still falls behind the watermark and is dropped there.
+    Every review counts once, in whatever order and however often it is delivered.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, model: ItemCF, disorder: str = "7 days") -> None:
+    def __init__(self, spark: SparkSession, folder: str, model: ItemCF) -> None:
         super().__init__(spark, folder)
-        self.model, self.disorder = model, disorder
+        self.model = model
+        self.reviews = ReviewLedger(spark, child(folder, "reviews"))
         schema = "rated_day date, scored bigint, rmse double, bias double"
         self.daily = KeyedTable(spark, child(folder, "daily"), schema, ["rated_day"])
         self.late = BatchTable(spark, child(folder, "late"), REVIEW_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return reviews(stream).withWatermark("received_at", self.disorder).dropDuplicates(["event_id", "received_at"])
+        return reviews(stream)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        rows = self.reviews.admit(rows, batch)
         if rows.isEmpty():
             return
         self.late.write(rows.where(is_late()), batch)

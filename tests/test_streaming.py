@@ -139,12 +139,16 @@ def test_the_error_monitor_adds_to_earlier_days_and_sets_late_reviews_aside(spar
     catch_up(job, feed)
     feed.deliver(first, rate(2, "u", "b", 1.0, at=2, received=26), rate(3, "u", "b", 1.0, at=2, received=26.1))
     feed.deliver(rate(4, "v", "a", 2.0, at=900))
-    with stopped_while_writing("daily/changes", 2):
+    with stopped_while_writing("daily/changes", 1):
         catch_up(job, feed)
-    feed.deliver(first)
     catch_up(job, feed)
+    thirty_days_behind = rate(5, "v", "a", 1.0, at=180)
+    for _ in range(2):
+        feed.deliver(first, thirty_days_behind)
+        catch_up(job, feed)
     assert rows_of(job.daily.read()) == [
         (hour(0).date(), 2, pytest.approx(math.sqrt(5)), 1.0),
+        (hour(180).date(), 1, 1.0, 1.0),
         (hour(900).date(), 1, 0.0, 0.0),
     ]
     assert rows_of(job.late.read(), "event_id") == [(3,)]
