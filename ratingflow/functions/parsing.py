@@ -6,6 +6,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType, Va
 
 _DECIMAL_NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "line_hash"
 
 
 def split_fields(line: Column, schema: StructType) -> Column:
@@ -27,12 +28,15 @@ def profile_fields(line: Column, schema: StructType) -> Column:
 
     A field of another type is null. Text fields come as variants, for ``json_text``: read as strings they
     would also accept numbers and objects. The line is parsed as the first of two array elements, because
-    on its own the parser would overlook anything after the closing brace.
+    on its own the parser would overlook anything after the closing brace. The second element holds the line's
+    own hash, so a line cannot supply it and close the array early.
     """
     fields = [StructField(f.name, VariantType()) if f.dataType == StringType() else f for f in schema]
-    wrapped = F.concat(F.lit("["), line, F.lit(",{}]"))
-    parsed = F.array(F.from_json(wrapped, ArrayType(StructType(fields)), _STANDARD_JSON))
-    return F.get(F.flatten(F.filter(parsed, lambda elements: F.size(elements) == 2)), 0)
+    seal = F.xxhash64(line)
+    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
+    parsed = F.array(F.from_json(wrapped, ArrayType(StructType(fields).add(_SEAL, "long")), _STANDARD_JSON))
+    sealed = F.filter(parsed, lambda elements: (F.size(elements) == 2) & (F.get(elements, 1)[_SEAL] == seal))
+    return F.get(F.transform(sealed, lambda elements: elements[0].dropFields(_SEAL)), 0)
 
 
 def json_text(value: Column) -> Column:

@@ -45,6 +45,7 @@ def test_profile_lines(spark):
 
     good = line()
     not_objects = ["", "null", "7", f"[{good}]", good[:-1], good + " x", good + "]", good + good, f"{good},{good}"]
+    not_objects += [good + closing for closing in (",{}] junk", ",null]", ',{"line_hash":0}]', ",{}")]
     not_standard = [good.replace('"', "'"), line(more=","), line(count="03"), line(mean="NaN")]
     not_means = ['"4"', '"NaN"', "1e999", "null", "[4]"]
     expected = {
