@@ -15,6 +15,11 @@ MOMENTS = ("co_raters", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
 # against the sums it was taken from is zero.
 _ZERO_COVARIANCE = 1e-13
 
+# Up to this size, products of the sums of whole and half stars are exact as doubles, and the tolerance above is
+# less than their smallest covariance. Larger products are taken as decimals.
+_SAFE_PRODUCT = 1e12
+_LARGEST_EXACT_SUM = 2.0**51
+
 
 def moment_terms(x: Column, y: Column) -> dict[str, Column]:
     """What one common rater adds to each moment."""
@@ -33,7 +38,24 @@ def pearson(min_co_raters: int) -> Column:
     variances = (n * xx - x * x) * (n * yy - y * y)
     covaries = F.abs(covariance) > _ZERO_COVARIANCE * n * F.sqrt(xx * yy)
     correlation = F.nanvl(F.try_divide(covariance, F.sqrt(variances)), F.lit(None))
-    return F.when((n >= min_co_raters) & covaries, correlation)
+    needs_decimals = (n * F.greatest(xx, yy) > _SAFE_PRODUCT) & _has_exact_sums()
+    return F.when(n >= min_co_raters, F.when(needs_decimals, _exact_correlation()).when(covaries, correlation))
+
+
+def _has_exact_sums() -> Column:
+    fractions = " + ".join(f"abs({name} % 0.25d)" for name in MOMENTS[1:])
+    return F.expr(f"{fractions} = 0 AND greatest(sum_xx, sum_yy) <= {_LARGEST_EXACT_SUM}d")
+
+
+def _exact_correlation() -> Column:
+    def determinant(*names: str) -> str:
+        a, b, c, d = (f"try_cast(try_cast(4 * {name} AS BIGINT) AS DECIMAL(18))" for name in names)
+        return f"double({a} * {b} - {c} * {d})"
+
+    covariance, x_spread, y_spread = (
+        determinant("co_raters", f"sum_{a}{b}", f"sum_{a}", f"sum_{b}") for a, b in ("xy", "xx", "yy")
+    )
+    return F.expr(f"try_divide(nullif({covariance}, 0), sqrt({x_spread} * {y_spread}))")
 
 
 def similarity_fallback(correlation: Column, default: float) -> Column:

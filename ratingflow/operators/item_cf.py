@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.functions.correlation import amplify
 from ratingflow.functions.scores import weighted_mean
-from ratingflow.operators.joins import attach_predictions, fan_out, involving, only_keys_of, spread
+from ratingflow.operators.joins import attach_predictions, fan_out, involving, only_keys_of, salted_lookup, spread
 from ratingflow.operators.matrix import CODE_COLUMNS, Codebook, RatingMatrix, assign_codes, distinct_items
 from ratingflow.operators.neighbours import Histories, Partners, find_neighbours, neighbour_candidates, weighted_rating
 from ratingflow.operators.pairs import supported_pairs
@@ -236,17 +236,25 @@ def predict_sampled_cf(
 
     def whole_and_sample() -> tuple[RatingMatrix, RatingMatrix]:
         whole = RatingMatrix.of(ratings.withColumns(uniform), *uniform, codes=codes)
-        thinned = whole.with_cells(whole.cells.where(F.col("pair_draw") * F.col("user_rows") <= history_sample))
-        raters_left = thinned.cells.join(thinned.degrees("item"), "item")
-        return whole, whole.with_cells(raters_left.where(F.col("user_draw") * F.col("degree") <= rater_sample))
+        sample = _thinned(whole.cells, "user", "item", "pair_draw", history_sample)
+        sample = _thinned(materialize(sample), "item", "user", "user_draw", rater_sample)
+        return whole, whole.with_cells(materialize(sample)).recounted()
 
     (matrix, sample), (coded, wanted) = concurrently(
         ratings.sparkSession, whole_and_sample, lambda: _encode_requests(codes, requests)
     )
+    wanted = materialize(sample.businesses.with_sizes(wanted.select("item"), "item"))
     moments = supported_pairs(sample, settings.min_co_raters, touching=wanted)
     return ItemCF.from_moments(matrix, moments, settings).predict_coded(coded)
 
 
+def _thinned(cells: DataFrame, side: str, other: str, draw: str, size: int) -> DataFrame:
+    """Keep about ``size`` cells of each id that has more. Repeated ratings are one cell, and count once."""
+    degrees = cells.where(F.col(f"{side}_rows") > size).groupBy(side, f"{side}_rows").count()
+    counted = salted_lookup(cells, materialize(degrees), side, salt_by=other, how="left")
+    return counted.where(F.isnull("count") | (F.col(draw) * F.col("count") <= size)).drop("count")
+
+
 def requested_weights(
     ratings: DataFrame, requests: DataFrame, settings: Neighbourhood = Neighbourhood()
 ) -> DataFrame:

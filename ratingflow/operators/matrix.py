@@ -40,7 +40,12 @@ class IdCodes:
     def of(cls, rows: DataFrame, key: str) -> "IdCodes":
         """Assign codes to the values of ``key``."""
         counted = rows.groupBy(F.col(key).alias("id")).agg(F.count("*").alias("rows"))
-        table = materialize(counted.orderBy("id").withColumn("code", F.monotonically_increasing_id()))
+        return cls.stored(counted.orderBy("id").withColumn("code", F.monotonically_increasing_id()))
+
+    @classmethod
+    def stored(cls, codes: DataFrame) -> "IdCodes":
+        """Write and measure a table of codes."""
+        table = materialize(codes)
         return cls(table, *table.agg(F.count("*"), F.zeroifnull(F.max("rows"))).first())
 
     def narrowed_to(self, rows: DataFrame, key: str) -> "IdCodes":
@@ -118,6 +123,19 @@ class RatingMatrix(Codebook):
         """The same codes over other cells, such as a sample or a training split."""
         return replace(self, cells=cells)
 
+    def recounted(self) -> "RatingMatrix":
+        """The same cells and codes with the row counts of just these cells, so a sample's lists count as short."""
+
+        def recount(codes: IdCodes, side: str) -> IdCodes:
+            counts = self.cells.groupBy(F.col(side).alias("code")).agg(F.count("*").alias("rows"))
+            return IdCodes.stored(codes.table.drop("rows").join(counts, "code"))
+
+        users, businesses = concurrently(
+            self.cells.sparkSession, lambda: recount(self.users, "user"), lambda: recount(self.businesses, "item")
+        )
+        cells = businesses.with_sizes(users.with_sizes(self.cells.drop("user_rows", "item_rows"), "user"), "item")
+        return RatingMatrix(users, businesses, cells)
+
     def transposed(self) -> "RatingMatrix":
         """The matrix with users in the role of businesses, to compare users instead."""
         swapped = self.cells.select("item", "item_rows", "user", "user_rows", "stars")

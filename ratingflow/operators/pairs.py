@@ -16,6 +16,9 @@ from ratingflow.operators.packing import look_up, pack, packed_limit
 from ratingflow.session import concurrently
 from ratingflow.sources.scratch import materialize
 
+# How many raters a business set aside, and how many of its raters have a long history.
+_ASIDE_COUNTS = ["aside", "long"]
+
 
 def supported_pairs(matrix: RatingMatrix, min_co_raters: int, touching: DataFrame | None = None) -> DataFrame:
     """The exact moments of every pair ``a <= b`` with at least ``min_co_raters`` common raters.
@@ -23,25 +26,29 @@ def supported_pairs(matrix: RatingMatrix, min_co_raters: int, touching: DataFram
     Histories too long to pack go through a prefix filter (Chaudhuri et al., ICDE 2006). Each business sets
     its few busiest such raters aside, fewer than ``min_co_raters``. A supported pair must still share the
     remainder among its other raters, so those set aside are looked up only for the pairs that come close
-    without them. A user who rated everything is set aside everywhere, and adds no pairs.
+    without them. Users who rated everything are set aside everywhere and add no pairs, until there are so many
+    that every pair is supported.
 
     Args:
         touching: A table of ``distinct_items``. If given, only pairs with one of them are computed.
     """
     cells = matrix.cells.where(F.col("item_rows") >= min_co_raters)
     limit = packed_limit(cells.sparkSession)
-    tiles = _tile_per_user(_mark_unwanted(cells.where(F.col("user_rows") <= limit), touching))
     if matrix.users.most_rows <= limit:
-        return _sum_tiles(tiles, min_co_raters)
-
-    long_cells = cells.where(F.col("user_rows") > limit)
-    aside = materialize(_busiest_raters(long_cells, 2 * min_co_raters // 3))
-    most_aside = aside.agg(F.max(F.size("busiest"))).first()[0] or 0
-    kept = materialize(long_cells.join(aside.drop("busiest"), "item").where(_activity() < F.col("least_busy")))
-    if not kept.isEmpty():
-        tiles = tiles.union(_tiles_of_pieces(_mark_unwanted(kept, touching), limit))
-    close = _sum_tiles(tiles, min_co_raters - most_aside)
-    return _add_busiest_raters(close, aside, long_cells).where(F.col("co_raters") >= min_co_raters)
+        return _sum_tiles(_tile_per_user(_mark_unwanted(cells, touching)), min_co_raters)
+
+    is_long = F.col("user_rows") > limit
+    aside = materialize(_busiest_raters(cells, is_long, min_co_raters))
+    sizes = aside.select("item", "item_rows", F.size("busiest").alias("aside"), "long", "least_busy")
+    marked = salted_lookup(cells, sizes, "item", salt_by="user", how="left").fillna(0, _ASIDE_COUNTS)
+    kept = _mark_unwanted(marked.where(~is_long | (_activity() < F.col("least_busy"))).drop("least_busy"), touching)
+    kept = materialize(kept)
+    tiles = _tile_per_user(kept.where(~is_long))
+    if not kept.where(is_long).isEmpty():
+        tiles = tiles.union(_tiles_of_pieces(kept.where(is_long), limit))
+    lists = aside.select("item", "busiest", "least_busy")
+    completed = _add_busiest_raters(_sum_tiles(tiles, min_co_raters), lists, cells.where(is_long))
+    return completed.where(F.col("co_raters") >= min_co_raters)
 
 
 def _mark_unwanted(cells: DataFrame, touching: DataFrame | None) -> DataFrame:
@@ -51,14 +58,15 @@ def _mark_unwanted(cells: DataFrame, touching: DataFrame | None) -> DataFrame:
     return salted_lookup(cells, wanted, "item", salt_by="user", how="left").fillna({"unwanted": True})
 
 
-def _entries() -> Column:
+def _entries(cells: DataFrame) -> Column:
     """Aggregate: ratings in pairing order, wanted businesses first and then from rarely to often rated."""
-    return F.sort_array(F.collect_list(F.struct("unwanted", "item_rows", "item", "stars"))).alias("entries")
+    counts = [name for name in _ASIDE_COUNTS if name in cells.columns]
+    return F.sort_array(F.collect_list(F.struct("unwanted", "item_rows", "item", "stars", *counts))).alias("entries")
 
 
 def _tile_per_user(cells: DataFrame) -> DataFrame:
     """A tile pairs its ``anchors`` with its ``others``. For a short history, both are the whole of it."""
-    histories = cells.groupBy("user").agg(_entries())
+    histories = cells.groupBy("user").agg(_entries(cells))
     return histories.select("user", "entries", "entries", F.lit(True)).toDF("user", "anchors", "others", "same")
 
 
@@ -66,7 +74,7 @@ def _tiles_of_pieces(cells: DataFrame, size: int) -> DataFrame:
     """Cut long histories into pieces, and make a tile of each piece with itself and with each later one."""
     last_pieces = materialize(cells.groupBy("user").agg(F.floor((F.count("*") - 1) / size).alias("last")))
     cut = cut_into_pieces(cells.join(last_pieces, "user"), ["user"], ["unwanted", "item_rows", "item"], size)
-    pieces = cut.groupBy("user", "last", "piece").agg(_entries())
+    pieces = cut.groupBy("user", "last", "piece").agg(_entries(cells))
     piece, tile = F.col("piece"), ["user", "first", "second"]
     later = F.explode(F.sequence(piece, "last"))
     anchors = pieces.select("user", piece, later, "entries").toDF(*tile, "anchors")
@@ -75,34 +83,42 @@ def _tiles_of_pieces(cells: DataFrame, size: int) -> DataFrame:
     return joined.select("user", "anchors", "others", F.col("first") == F.col("second"))
 
 
-def _sum_tiles(tiles: DataFrame, at_least: int) -> DataFrame:
-    """The moments of the pairs that ``at_least`` users' tiles hold.
+def _sum_tiles(tiles: DataFrame, min_co_raters: int) -> DataFrame:
+    """The moments of the pairs that would reach ``min_co_raters`` if all raters that could be missing were common.
 
     Each rating travels to its business with the rest of its history as one stripe (Lin and Dyer, 2010), so
     pairs are only formed where they are summed, and the many that fall short are never shuffled. The stripes
     of a much-rated business are salted, and its partial sums are added up afterwards.
     """
-    arrays = tiles.withColumns({"others": F.col("others.item"), "their_stars": F.col("others.stars")})
-    anchored = arrays.select("*", F.posexplode("anchors").alias("position", "anchor")).where("NOT anchor.unwanted")
+    arrays = {"others": F.col("others.item"), "their_stars": F.col("others.stars")}
+    counts, missing = [], F.lit(0)
+    if "aside" in tiles.schema["others"].dataType.elementType.names:
+        arrays["their_aside"] = F.col("others.aside")
+        counts = [f"anchor.{name}" for name in _ASIDE_COUNTS]
+        missing = F.least(F.greatest("aside", F.get("their_aside", "position")), "long")
+    anchors = F.posexplode("anchors").alias("position", "anchor")
+    anchored = tiles.withColumns(arrays).select("*", anchors).where("NOT anchor.unwanted")
     salts = F.ceil(F.col("anchor.item_rows") / packed_limit(tiles.sparkSession))
     start = F.when(F.col("same"), F.col("position") + 1).otherwise(1)
     stripes = anchored.select(
         "anchor.item",
         "anchor.stars",
+        *counts,
         F.when(salts > 1, 1 + F.pmod(F.xxhash64("user"), salts)).otherwise(0).alias("salt"),
-        *[F.slice(name, start, F.size(name)).alias(name) for name in ("others", "their_stars")],
+        *[F.slice(name, start, F.size(name)).alias(name) for name in arrays],
     )
-    enough = F.col("co_raters") >= at_least
+    enough = F.col("co_raters") + F.col("missing") >= min_co_raters
     return (
         spread(stripes, "item", "salt")
         .select("*", F.posexplode("others").alias("position", "other"))
-        .withColumn("other_stars", F.get("their_stars", "position"))
-        .groupBy("item", "salt", "other")
+        .withColumns({"other_stars": F.get("their_stars", "position"), "missing": missing})
+        .groupBy("item", "salt", "other", "missing")
         .agg(*moment_sums(*as_a_and_b(F.col("item") < F.col("other"), "stars")))
         .where(enough | (F.col("salt") > 0))
-        .groupBy(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"))
+        .groupBy(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"), "missing")
         .agg(*[F.sum(name).alias(name) for name in MOMENTS])
         .where(enough)
+        .drop("missing")
     )
 
 
@@ -111,13 +127,25 @@ def _activity() -> Column:
     return F.struct("user_rows", "user")
 
 
-def _busiest_raters(cells: DataFrame, count: int) -> DataFrame:
-    """Each business's ``busiest`` raters, and the ``least_busy`` of them unless the list has room left."""
-    top = top_per_group(cells, ["item"], [F.desc("user_rows"), F.desc("user")], count)
-    return top.groupBy("item").agg(
-        F.collect_list(F.struct("user", "stars")).alias("busiest"),
-        F.when(F.count("*") == count, F.min(_activity())).alias("least_busy"),
-    )
+def _busiest_raters(cells: DataFrame, is_long: Column, min_co_raters: int) -> DataFrame:
+    """The ``busiest`` raters that each business sets aside, and the ``least_busy`` of them if long ones remain.
+
+    Every rater set aside lets more pairs come close. So beyond two thirds of ``min_co_raters``, a rater is only set
+    aside if their history is longer than those of all the business's ordinary raters together.
+    """
+    by_business = "item", "item_rows"
+    totals = cells.groupBy(*by_business).agg(F.sum("user_rows").alias("work"), F.count_if(is_long).alias("long"))
+    top = top_per_group(cells.where(is_long), ["item"], [F.desc("user_rows"), F.desc("user")], min_co_raters - 1)
+    ranked = F.sort_array(F.collect_list(F.struct(_activity().alias("activity"), "stars")), asc=False)
+    candidates = top.groupBy(*by_business).agg(ranked.alias("ranked"), F.sum("user_rows").alias("top_work"))
+
+    def is_worth_it(rater: Column, place: Column) -> Column:
+        return (place < 2 * min_co_raters // 3) | (rater.activity.user_rows >= F.col("work") - F.col("top_work"))
+
+    chosen = candidates.join(totals, list(by_business)).withColumn("chosen", F.filter("ranked", is_worth_it))
+    busiest = F.transform("chosen", lambda one: F.struct(one.activity.user.alias("user"), one.stars.alias("stars")))
+    least_busy = F.when(F.size("chosen") < F.col("long"), F.element_at("chosen", -1).activity)
+    return chosen.select(*by_business, "long", busiest.alias("busiest"), least_busy.alias("least_busy"))
 
 
 def _add_busiest_raters(pairs: DataFrame, aside: DataFrame, cells: DataFrame) -> DataFrame:

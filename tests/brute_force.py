@@ -3,14 +3,23 @@
 import math
 from collections import defaultdict
 from fractions import Fraction
+from functools import cache
 
 from ratingflow.settings import Neighbourhood
 
 
+@cache
+def _millionths(stars: float) -> int:
+    scaled = Fraction(str(stars)) * 10**6
+    assert scaled.denominator == 1
+    return scaled.numerator
+
+
 class BruteForce:
     def __init__(self, ratings: list[tuple], settings: Neighbourhood = Neighbourhood()) -> None:
         self.settings = settings
         self.raters = defaultdict(dict)
+        self.correlation = cache(self._correlation)
         for user, business, stars in ratings:
             if None not in (user, business, stars) and math.isfinite(stars):
                 self.raters[business][user] = max(stars, self.raters[business].get(user, stars))
@@ -19,19 +28,23 @@ class BruteForce:
         return self.raters.get(first, {}).keys() & self.raters.get(second, {}).keys()
 
     def similarity(self, first: str, second: str) -> float:
+        return self.correlation(*sorted([first, second], key=str)) or self.settings.fallback_similarity
+
+    def _correlation(self, first: str, second: str) -> float | None:
         users = self.common(first, second)
         if len(users) < self.settings.min_co_raters:
-            return self.settings.fallback_similarity
+            return None
         x, y = (self._centred(business, users) for business in (first, second))
         covariance = sum(x[user] * y[user] for user in users)
         if covariance == 0:
-            return self.settings.fallback_similarity
+            return None
         return covariance / math.sqrt(sum(d * d for d in x.values()) * sum(d * d for d in y.values()))
 
-    def _centred(self, business: str, users: set[str]) -> dict[str, Fraction]:
-        stars = {user: Fraction(str(self.raters[business][user])) for user in users}
-        mean = sum(stars.values()) / len(users)
-        return {user: value - mean for user, value in stars.items()}
+    def _centred(self, business: str, users: set[str]) -> dict[str, int]:
+        """Deviations from the mean, scaled up to whole numbers."""
+        stars = {user: _millionths(self.raters[business][user]) for user in users}
+        total = sum(stars.values())
+        return {user: value * len(users) - total for user, value in stars.items()}
 
     def neighbours(self, user: str, business: str) -> list[tuple[str, float, float]]:
         """Id, stars and weight, best first."""

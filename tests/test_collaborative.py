@@ -9,7 +9,7 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ratingflow.functions.correlation import moment_sums, pearson
+from ratingflow.functions.correlation import moment_sums, moment_terms, pearson
 from ratingflow.operators.baselines import predict_user_mean
 from ratingflow.operators.item_cf import (
     ItemCF,
@@ -146,6 +146,21 @@ def test_a_user_who_rated_everything_is_not_paired_up(spark):
     assert rows_of(counts) == [(pytest.approx((2 * 5 + 98 * 0.125) / (2 + 98 * 0.125)), size - 100)]
 
 
+@pytest.mark.parametrize("everywhere", [7, 9])
+def test_up_to_nine_users_who_rated_everything_are_not_paired_up(spark, everywhere):
+    """Each business and its twin reach ten common raters with the help of users who rated only them."""
+    size = 60_000
+    business, rater = F.col("id") % size, F.floor(F.col("id") / size)
+    ratings = spark.range(10 * size).select(
+        F.concat_ws("-", rater, F.when(rater >= everywhere, F.floor(business / 2))).alias("user_id"),
+        F.format_string("%05d", business).alias("business_id"),
+        F.when(business % 2 == 0, rater * 0.5).otherwise(5 - rater * 0.5).alias("stars"),
+    )
+    distance = F.col("item_b").cast("int") - F.col("item_a").cast("int")
+    counts = item_similarity(RatingMatrix.of(ratings)).groupBy(distance, "co_raters", "similarity").count()
+    assert rows_of(counts) == [(0, 10, 1.0, size), (1, 10, -1.0, size // 2)]
+
+
 TENTHS = st.integers(-10, 60).map(lambda tenths: tenths / 10)
 
 
@@ -163,6 +178,19 @@ def test_pearson_equals_exact_arithmetic(spark, samples):
         assert measured == (None if exact == math.inf else pytest.approx(exact))
 
 
+def test_a_tiny_covariance_of_whole_stars_is_not_taken_for_zero(spark):
+    raters = {
+        "many": {(5, 5): 499_999, (4, 4): 500_001, (4, 5): 500_000, (5, 4): 500_000},
+        "none": dict.fromkeys([(5, 5), (4.5, 4), (4.5, 5), (5, 4)], 3**20),
+        "vast": {(10**7, 10**7 + 1): 5, (10**7 + 1, 10**7): 5},
+    }
+    points = [(name, float(x), float(y), n) for name, counts in raters.items() for (x, y), n in counts.items()]
+    sums = [F.sum(term * F.col("n")).alias(name) for name, term in moment_terms(F.col("x"), F.col("y")).items()]
+    moments = frame(spark, points, "name string, x double, y double, n long").groupBy("name").agg(*sums)
+    expected = [("many", pytest.approx(-1e-12, rel=1e-6, abs=0)), ("none", None), ("vast", -1)]
+    assert rows_of(moments.select("name", pearson(10))) == expected
+
+
 def test_scoring_stays_in_the_jvm_and_uses_only_equi_joins(spark, grid, capsys):
     model = ItemCF.fit(grid)
     model.score(model.distinct_pairs(model.matrix.encode(requests_for(spark, PAIRS)))).explain()
@@ -172,7 +200,9 @@ def test_scoring_stays_in_the_jvm_and_uses_only_equi_joins(spark, grid, capsys):
 
 
 def test_sampling_changes_nothing_when_all_lists_are_short(spark, grid):
-    assert in_request_order(predict_sampled_cf(grid, requests_for(spark, PAIRS))) == pytest.approx(PREDICTIONS)
+    repeated = grid.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100)))).drop("copy")
+    for ratings in (grid, repeated):
+        assert in_request_order(predict_sampled_cf(ratings, requests_for(spark, PAIRS))) == pytest.approx(PREDICTIONS)
 
 
 def test_sampled_similarities_predict_nearly_as_well(spark):
