@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.operators.profiles import as_entities, resolve_profiles
@@ -10,6 +10,7 @@ from ratingflow.operators.ratings import PAIR, valid_ratings
 from ratingflow.session import concurrently
 from ratingflow.settings import DEFAULT_REVIEW_COUNT, DEFAULT_STARS
 from ratingflow.sides import BUSINESS, SIDES, USER, Side
+from ratingflow.sources.folders import child
 from ratingflow.sources.outputs import Quarantine
 from ratingflow.sources.scratch import materialize
 
@@ -34,6 +35,20 @@ def side_features(profiles: DataFrame, side: Side) -> DataFrame:
     return profiles.select(side.key, count.alias(side.count_feature), mean.alias(side.mean_feature))
 
 
+def _rated_ids(ratings: DataFrame, profiles: DataFrame, side: Side) -> DataFrame:
+    counts = valid_ratings(ratings).groupBy(side.key).agg(F.count("*").alias("ratings"))
+    return counts.join(resolve_profiles(profiles, side), side.key, "left")
+
+
+def _with_a_profile(rated: DataFrame) -> DataFrame:
+    return rated.where(F.isnotnull("line_no")).drop("ratings")
+
+
+def trained_side(ratings: DataFrame, profiles: DataFrame, side: Side) -> DataFrame:
+    """``FeatureLookup.trained`` for one side, without building the other."""
+    return _with_a_profile(_rated_ids(ratings, profiles, side))
+
+
 @dataclass(frozen=True)
 class FeatureLookup:
     """The profiles of the ids seen in training.
@@ -50,21 +65,26 @@ class FeatureLookup:
     @classmethod
     def of(cls, ratings: DataFrame, users: DataFrame, businesses: DataFrame) -> "FeatureLookup":
         """Build the lookup from ratings and unresolved profile rows."""
-
-        def with_profiles(side: Side, profiles: DataFrame) -> DataFrame:
-            counts = valid_ratings(ratings).groupBy(side.key).agg(F.count("*").alias("ratings"))
-            return materialize(counts.join(resolve_profiles(profiles, side), side.key, "left"))
-
         tables = concurrently(
             ratings.sparkSession,
-            lambda: with_profiles(USER, users),
-            lambda: with_profiles(BUSINESS, businesses),
+            lambda: materialize(_rated_ids(ratings, users, USER)),
+            lambda: materialize(_rated_ids(ratings, businesses, BUSINESS)),
         )
         return cls(dict(zip(SIDES, tables)))
 
+    def save(self, folder: str) -> None:
+        """Write the tables ``user_features`` and ``business_features``, which must not exist yet."""
+        for side, table in self.rated.items():
+            table.write.parquet(child(folder, f"{side.name}_features"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "FeatureLookup":
+        """Read the tables that ``save`` wrote."""
+        return cls({side: spark.read.parquet(child(folder, f"{side.name}_features")) for side in SIDES})
+
     def trained(self, side: Side) -> DataFrame:
         """The current profile of every id of one side that has both a rating and a profile."""
-        return self.rated[side].where(F.isnotnull("line_no")).drop("ratings")
+        return _with_a_profile(self.rated[side])
 
     def trained_profiles(self) -> DataFrame:
         """``trained`` for both sides in one table."""
@@ -88,7 +108,9 @@ class FeatureLookup:
         with_profiles = self._attach(valid_ratings(ratings), "inner")
         return with_profiles.select(*PAIR, *FEATURES, F.col("stars").alias("label"))
 
-    def scoring_features(self, requests: DataFrame) -> DataFrame:
-        """Every request with its features; each side falls back to the defaults on its own."""
+    def scoring_features(self, requests: DataFrame, flag: str | None = None) -> DataFrame:
+        """Every request with its features. Each side falls back to the defaults on its own, which sets ``flag``."""
         features = [F.coalesce(name, F.lit(default)).alias(name) for name, default in FEATURE_DEFAULTS.items()]
+        if flag is not None:
+            features.append((F.isnull(USER.count_feature) | F.isnull(BUSINESS.count_feature)).alias(flag))
         return self._attach(requests, "left").select(*requests.columns, *features)

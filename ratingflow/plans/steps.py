@@ -18,7 +18,13 @@ from ratingflow.sources import delivery, outputs
 from ratingflow.sources.folders import child
 from ratingflow.sources.lines import read_lines
 from ratingflow.sources.scratch import materialize, scratch_folder
-from ratingflow.sources.tables import ratings_and_requests, read_table, training_tables, unlabelled_requests
+from ratingflow.sources.tables import (
+    ratings_and_requests,
+    read_table,
+    read_tables,
+    training_tables,
+    unlabelled_requests,
+)
 
 # From lines to rows.
 
@@ -102,12 +108,12 @@ def business_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trained_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles of the users seen in training."""
-    return features.FeatureLookup.of(*training_tables(spark, data_dir)).trained(USER)
+    return features.trained_side(*read_tables(spark, data_dir, "ratings", "user_profiles"), USER)
 
 
 def trained_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles of the businesses seen in training."""
-    return features.FeatureLookup.of(*training_tables(spark, data_dir)).trained(BUSINESS)
+    return features.trained_side(*read_tables(spark, data_dir, "ratings", "business_profiles"), BUSINESS)
 
 
 def feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
