@@ -1,6 +1,8 @@
 """Rating prediction and recommendation jobs for Apache Spark."""
 
+from ratingflow.jobs.grade import grade_predictions_job
 from ratingflow.jobs.load import load_dataset
+from ratingflow.jobs.models import ModelStore, fit_factors_job, tune_model_job
 from ratingflow.jobs.predict import fit_model_job, hybrid_job, item_cf_job, rating_model_job, user_mean_job
 from ratingflow.jobs.rating_store import RatingStore
 from ratingflow.operators.baselines import predict_user_mean
@@ -11,7 +13,7 @@ from ratingflow.operators.profile_model import ProfileModel
 from ratingflow.operators.recommend import Recommender
 from ratingflow.session import build_session
 from ratingflow.settings import Boosting, Neighbourhood
-from ratingflow.sources.delivery import FileNames, FileOptions
+from ratingflow.sources.delivery import FileNames, FileOptions, read_predictions
 from ratingflow.sources.outputs import BadInputError, Quarantine
 from ratingflow.sources.scratch import scratch_scope
 
@@ -22,13 +24,16 @@ __all__ = [
     "FileNames",
     "FileOptions",
     "ItemCF",
+    "ModelStore",
     "Neighbourhood",
     "ProfileModel",
     "Quarantine",
     "RatingStore",
     "Recommender",
     "build_session",
+    "fit_factors_job",
     "fit_model_job",
+    "grade_predictions_job",
     "hybrid_job",
     "item_cf_job",
     "load_dataset",
@@ -36,6 +41,8 @@ __all__ = [
     "predict_item_cf",
     "predict_user_mean",
     "rating_model_job",
+    "read_predictions",
     "scratch_scope",
+    "tune_model_job",
     "user_mean_job",
 ]

@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratingflow.jobs import predict
 from ratingflow.jobs.backfill import Backfill
+from ratingflow.jobs.grade import grade_predictions_job
 from ratingflow.jobs.load import load_dataset
+from ratingflow.jobs.models import ModelStore, fit_factors_job, tune_model_job
 from ratingflow.jobs.rating_store import RatingStore
 from ratingflow.operators.boosting import BoostedTrees
 from ratingflow.plans import collaborative, evaluation, files, matrix, model, recommendations, steps, streams, updates
 from ratingflow.session import build_session
-from ratingflow.settings import MODEL_SHARE, Boosting, Neighbourhood
+from ratingflow.settings import MODEL_SHARE, Boosting, Factorisation, Neighbourhood
 from ratingflow.sources.delivery import FileNames, FileOptions
 from ratingflow.sources.folders import child
 from ratingflow.sources.outputs import Quarantine, replace_table, require_safe_output
-from ratingflow.sources.tables import SCHEMAS, read_table, read_tables, table_path
+from ratingflow.sources.tables import SCHEMAS, read_table, read_tables, table_path, training_tables
 
 Settings = TypeVar("Settings")
 
@@ -62,15 +64,44 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     load_dataset(spark, args.folder, args.requests, args.output, _options(args)).show()
 
 
+def _grade(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check written predictions line by line against their request file, and measure their error."""
+    quarantine = _options(args).quarantine(args.predictions)
+    grade_predictions_job(spark, args.predictions, args.requests, quarantine, args.header).show()
+
+
+def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Choose tree depth and count on a data folder's labelled requests and save the best, for --saved-model."""
+    tables = *training_tables(spark, args.data_dir), read_table(spark, args.data_dir, "requests")
+    tune_model_job(*tables, args.output, Boosting(trees=args.trees)).show()
+
+
+def _factors(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit latent factors to a data folder's ratings and save them as tables."""
+    fit_factors_job(read_table(spark, args.data_dir, "ratings"), args.output, _read(Factorisation, args))
+
+
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit the trees on a data folder, and put them in service if they beat the store's current version."""
+    models = ModelStore(spark, args.store)
+    tables = *training_tables(spark, args.data_dir), read_table(spark, args.data_dir, "requests")
+    quarantine = Quarantine(child(args.store, "quarantine", f"decision={models.decisions.next_batch()}"), args.strict)
+    models.retrain(*tables, _read(Boosting, args), quarantine).show()
+
+
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge a data folder's rating events into a store and refresh its similarities and predictions."""
+    """Take a data folder's rating events and requests into a store, and refresh its similarities and predictions."""
     store = RatingStore(spark, args.store, _read(Neighbourhood, args))
-    if store.predictions.version() is None:
+    if store.matrix.version() is None:
         store.load_ratings(read_table(spark, args.data_dir, "ratings"))
-        store.load_requests(read_table(spark, args.data_dir, "requests"))
     quarantine = Quarantine(child(args.store, "quarantine", f"after_version={store.matrix.version()}"))
-    store.merge_events(read_table(spark, args.data_dir, "rating_events"), quarantine)
-    store.refresh_predictions()
+    store.update(*read_tables(spark, args.data_dir, "rating_events", "requests"), quarantine)
+
+
+def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a rating store that only its past versions need."""
+    for folder in RatingStore(spark, args.store).obsolete_folders():
+        print(folder)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -132,7 +163,14 @@ def build_parser() -> argparse.ArgumentParser:
         scoring.add_argument("--saved-model", help="score with the trees saved here instead of fitting")
     command("fit", _fit, "folder output", Boosting, FileOptions, FileNames)
     command("load", _load, "folder requests output", FileOptions, FileNames)
+    command("grade", _grade, "predictions requests", FileOptions)
+    tune = command("tune", _tune, "data_dir output")
+    tune.add_argument("--trees", type=int, default=Boosting().trees, help="the most to try; default: %(default)s")
+    command("factors", _factors, "data_dir output", Factorisation)
+    retrain = command("retrain", _retrain, "data_dir store", Boosting)
+    retrain.add_argument("--strict", action="store_true", help="stop at a rating without a profile")
     command("update", _update, "data_dir store", Neighbourhood)
+    command("obsolete", _obsolete, "store")
     command("backfill", _backfill, "data_dir output", Neighbourhood)
 
     query = command("query", _query, "")

@@ -17,8 +17,7 @@ from ratingflow.operators.profile_model import ProfileModel, training_rows
 from ratingflow.session import concurrently
 from ratingflow.settings import MODEL_SHARE, Boosting, Neighbourhood
 from ratingflow.sources.delivery import FileOptions, TrainingFiles, check_ratings, check_requests, read_delivery
-from ratingflow.sources.folders import exists
-from ratingflow.sources.outputs import require_safe_output, write_predictions
+from ratingflow.sources.outputs import require_new_model_path, require_safe_output, write_predictions
 from ratingflow.sources.scratch import materialize
 
 
@@ -84,8 +83,7 @@ def fit_model_job(
     spark: SparkSession, folder: str, output: str, settings: Boosting = Boosting(), options: FileOptions = FileOptions()
 ) -> DataFrame:
     """Fit the trees on a data folder and save them to the new path ``output``; return the learning curve."""
-    if exists(spark, output):
-        raise FileExistsError(f"{output} exists already, and a saved model is never replaced")
+    require_new_model_path(spark, output)
     quarantine = options.quarantine(output)
     ratings, users, businesses = TrainingFiles.read(spark, folder, options, quarantine).good_rows()
     training = training_rows(FeatureLookup.of(ratings, users, businesses), ratings, quarantine)

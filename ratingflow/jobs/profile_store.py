@@ -24,6 +24,10 @@ class ProfileStore:
         """Write each id's last valid row as the starting table, unless there is one."""
         self.profiles.create(resolve_profiles(profile_rows, self.side))
 
+    def profile_rows(self) -> DataFrame:
+        """The stored profiles in the form of an export, to train on."""
+        return self.profiles.read().withColumn("line_no", F.lit(0).cast("long"))
+
     def upsert(self, path: str, quarantine: Quarantine = Quarantine()) -> DataFrame:
         """Apply a JSON-lines delivery; nothing is deleted, and a repeated delivery writes nothing.
 

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratingflow.jobs.models import fit_factors_job
 from ratingflow.operators import baselines, graph, item_cf, similarity, user_cf
-from ratingflow.operators.factors import FactorModel
 from ratingflow.operators.matrix import RatingMatrix
 from ratingflow.operators.pairs import supported_pairs
 from ratingflow.settings import Neighbourhood
+from ratingflow.sources.folders import child
 from ratingflow.sources.outputs import replace_table
 from ratingflow.sources.scratch import scratch_folder
 from ratingflow.sources.tables import ratings_and_requests, read_table
@@ -85,6 +86,4 @@ def predict_bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save latent factors, and score every request with the saved tables."""
     ratings, requests = ratings_and_requests(spark, data_dir)
-    folder = scratch_folder(spark)
-    FactorModel.fit(ratings).save(folder)
-    return FactorModel.load(spark, folder).predict(requests)
+    return fit_factors_job(ratings, child(scratch_folder(spark), "factors")).predict(requests)

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingflow.jobs import load, predict
+from ratingflow.jobs import grade, load, predict
 from ratingflow.sources import delivery
 from ratingflow.sources.folders import child
 from ratingflow.sources.replay import RestoredFiles
@@ -68,3 +68,11 @@ def hybrid_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blend of both predictors, from a data folder to a CSV in request order."""
     files = RestoredFiles(spark, data_dir)
     return _predict(predict.hybrid_job, spark, files, files.folder)
+
+
+def grade_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check collaborative filtering's written CSV against its request file, and measure its error."""
+    files = RestoredFiles(spark, data_dir, "rating_lines", "request_lines")
+    request_file, output = files.path("request_lines"), child(files.folder, "predictions.csv")
+    predict.item_cf_job(spark, files.path("rating_lines"), request_file, output)
+    return grade.grade_predictions_job(spark, output, request_file, files.quarantine)

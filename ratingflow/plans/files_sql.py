@@ -89,3 +89,14 @@ LINE_ACCOUNTS = " UNION ALL ".join(
 ITEM_CF_BY_LINE = predicted(PARSED_REQUESTS, resolved(PARSED_RATINGS))
 
 USER_MEAN_BY_LINE = predicted_by_user_mean(PARSED_REQUESTS, resolved(PARSED_RATINGS))
+
+GRADED_PREDICTIONS = f"""
+    SELECT count(*) AS request_rows, count(*) AS prediction_rows, CAST(0 AS BIGINT) AS mismatched,
+           count(miss) AS labelled, sqrt(avg(miss * miss)) AS rmse, avg(miss) AS mae,
+           {", ".join(f"count(*) FILTER (floor(round(miss, 9)) = {stars}) AS off_{stars}" for stars in range(4))},
+           count(*) FILTER (round(miss, 9) >= 4) AS off_4
+    FROM (
+        SELECT {THIRD_FIELD_AS_NUMBER} AS stars, CASE WHEN isfinite(stars) THEN abs(prediction - stars) END AS miss
+        FROM ({ITEM_CF_BY_LINE}) JOIN ({_lines_with_ids("request_lines")}) USING (line_no)
+    )
+"""

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingflow.jobs.models import tune_model_job
 from ratingflow.operators import audit, hybrid, rich_model
-from ratingflow.operators.boosting import fit_with_learning_curve, tune_trees
-from ratingflow.operators.evaluation import labelled
+from ratingflow.operators.boosting import fit_with_learning_curve
 from ratingflow.operators.features import FEATURES, FeatureLookup, feature_vector
 from ratingflow.operators.profile_model import ProfileModel, training_rows
 from ratingflow.operators.sketches import feature_quantiles
@@ -60,12 +60,8 @@ def fit_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare tree depths and counts on the labelled requests, and save the best model."""
-    lookup, ratings = _lookup_and_ratings(spark, data_dir)
-    requests = labelled(read_table(spark, data_dir, "requests"))
-    held_out = lookup.scoring_features(requests).select(*FEATURES, F.col("stars").alias("label"))
-    best, report = tune_trees(training_rows(lookup, ratings), held_out, FEATURES)
-    best.save(child(scratch_folder(spark), "model"))
-    return report
+    requests, output = read_table(spark, data_dir, "requests"), child(scratch_folder(spark), "model")
+    return tune_model_job(*training_tables(spark, data_dir), requests, output)
 
 
 def predict_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from ratingflow.plans.files_sql import PARSED_BUSINESSES, PARSED_USERS
 from ratingflow.plans.shared_sql import (
+    MATRIX,
     MERGED_MATRIX,
     PROFILES,
     REQUESTS,
     REVIEWS,
+    VALID_EVENTS,
     both_sides,
     pairs,
     predicted,
@@ -26,6 +28,33 @@ MOVED_PREDICTIONS = f"""
     WHERE abs(o.prediction - n.prediction) > 0.000001
 """
 
+
+def _monday(instant: str) -> str:
+    return f"CAST(date_trunc('week', {utc_day(instant)}) AS DATE)"
+
+
+_REQUESTS_BY_RUN = f"""
+    SELECT request_id, user_id, business_id, {_monday("requested_at")} AS first_week,
+           coalesce(first_week, DATE '0001-01-01') AS run
+    FROM requests
+"""
+
+_MATRIX_BY_RUN = f"""
+    SELECT run, user_id, business_id, coalesce(e.stars, m.stars) AS stars
+    FROM (SELECT * FROM ({MATRIX}), (SELECT DISTINCT run FROM ({_REQUESTS_BY_RUN}))) m FULL JOIN (
+        SELECT * FROM ({VALID_EVENTS}) JOIN (SELECT DISTINCT run FROM ({_REQUESTS_BY_RUN}))
+        ON {_monday("received_at")} <= run
+        QUALIFY row_number() OVER (PARTITION BY run, user_id, business_id ORDER BY rated_at DESC, event_id DESC) = 1
+    ) e USING (run, user_id, business_id)
+    WHERE e.kind IS DISTINCT FROM 'withdraw'
+"""
+
+FIRST_AND_CURRENT_PREDICTIONS = f"""
+    SELECT request_id, f.user_id, f.business_id, first_week, f.prediction AS first_prediction, c.prediction
+    FROM ({predicted(_REQUESTS_BY_RUN, _MATRIX_BY_RUN, scope="run,")}) f
+    JOIN ({predicted(REQUESTS, MERGED_MATRIX)}) c USING (request_id)
+"""
+
 UPSERTED_PROFILES = f"""
     SELECT side, entity_id, coalesce(d.review_count, s.review_count) AS review_count,
            coalesce(d.mean_stars, s.mean_stars) AS mean_stars,

@@ -14,7 +14,7 @@ from ratingflow.session import concurrently
 from ratingflow.sides import BUSINESS, USER, Side
 from ratingflow.sources.folders import exists, matching
 from ratingflow.sources.lines import first_line, read_lines
-from ratingflow.sources.outputs import Quarantine
+from ratingflow.sources.outputs import PREDICTION_HEADER, Quarantine
 
 REQUEST_SCHEMA = StructType().add("user_id", "string").add("business_id", "string")
 RATING_SCHEMA = StructType(list(REQUEST_SCHEMA)).add("stars", "double")
@@ -146,6 +146,29 @@ def read_requests(
     return index_requests(check_requests(spark, path, quarantine, header).good_rows())
 
 
+def read_labelled_requests(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+    """The rows of ``read_requests`` with ``stars``: the line's third field if that is a finite number, else null."""
+    _require_file(spark, path)
+    is_data = ~is_header(F.col("line"), first_line(spark, path) if header else None)
+    lines = read_lines(spark, path, lambda text: parse_csv(text, RATING_SCHEMA))
+    requests = lines.where(is_data & ~_is_blank("user_id") & ~_is_blank("business_id"))
+    stars = F.when(F.isnull("reason"), F.col("stars")).alias("stars")
+    return index_requests(requests.select("line_no", *REQUEST_SCHEMA.names, stars))
+
+
+def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """Every line but the headers of a prediction file or a folder of its parts, numbered by ``request_id`` from 0.
+
+    The ``prediction`` is null if it is not a finite number. Spark's own CSV reader would take the first line of every
+    part for a header.
+    """
+    _require_file(spark, path)
+    lines = read_lines(spark, path, lambda text: parse_csv(text, RATING_SCHEMA))
+    prediction = F.when(is_finite("stars"), F.col("stars")).alias("prediction")
+    answers = lines.where(F.col("line") != PREDICTION_HEADER)
+    return index_requests(answers.select("line_no", *REQUEST_SCHEMA.names, prediction))
+
+
 def read_users(spark: SparkSession, path: str, quarantine: Quarantine = Quarantine()) -> DataFrame:
     """``review_count``, ``average_stars`` and ``line_no`` of each user's last valid line."""
     return resolve_profiles(check_profiles(spark, path, USER, quarantine).good_rows(), USER)

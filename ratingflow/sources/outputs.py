@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.functions.parsing import format_prediction
-from ratingflow.sources.folders import child, entry_names, qualified
+from ratingflow.sources.folders import child, entry_names, exists, qualified
 
 PREDICTION_HEADER = "user_id,business_id,prediction"
 
@@ -30,6 +30,12 @@ def require_safe_output(spark: SparkSession, path: str, inputs: Sequence[str] =
         raise FileExistsError(f"{path} is not an earlier output and will not be replaced: found {foreign[0]}")
 
 
+def require_new_model_path(spark: SparkSession, path: str) -> None:
+    """Refuse a path that is taken, before the work of a fit rather than after it."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists already, and a saved model is never replaced")
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of its earlier version, and return the written table."""
     require_safe_output(rows.sparkSession, path)
@@ -40,8 +46,8 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 def write_predictions(predictions: DataFrame, path: str, order: str, single_file: bool = False) -> None:
     """Write ``user_id,business_id,prediction`` as unquoted CSV sorted by ``order``, replacing earlier output.
 
-    The part files, joined in name order, are the one CSV file with its one header. ``single_file`` writes
-    just one part, from one task, and so only suits results of modest size.
+    The part files, joined in name order, are the one CSV file with its one header; ``read_predictions`` reads
+    them back. ``single_file`` writes just one part, from one task, and so only suits results of modest size.
     """
     spark = predictions.sparkSession
     require_safe_output(spark, path)

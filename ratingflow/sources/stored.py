@@ -6,25 +6,30 @@ one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratingflow.sources.folders import child, matching
+from ratingflow.sources.scratch import materialize, scratch_scope
 
+BUCKET_ROWS_SETTING = "spark.ratingflow.bucketRows"
+_DEFAULT_BUCKET_ROWS = 2_000_000
+_SNAPSHOT_LEVELS = ("table_rows", "buckets", "bucket")
 _MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class BatchTable:
     """A table that grows by numbered batches, each of which is written exactly once."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str, schema: str, split_by: Sequence[str] = ()) -> None:
+        self.spark, self.path, self.schema, self.split_by = spark, path, schema, split_by
         self.columns = StructType.fromDDL(schema).names
 
-    def _finished(self, batch: int | str = "*") -> dict[int, str]:
+    def finished(self, batch: int | str = "*") -> dict[int, str]:
         """The folder of the finished attempt at each batch."""
         markers = matching(self.spark, self.path, f"batch={batch}/attempt=*/_SUCCESS")
         folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
@@ -32,7 +37,7 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        return sorted(self._finished())
+        return sorted(self.finished())
 
     def next_batch(self) -> int:
         """The number that follows the last finished batch."""
@@ -40,37 +45,56 @@ class BatchTable:
 
     def has(self, batch: int) -> bool:
         """Whether this batch is finished."""
-        return bool(self._finished(batch))
+        return bool(self.finished(batch))
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Write a batch unless it is finished already."""
         if not self.has(batch):
             folder = child(self.path, f"batch={batch}", f"attempt={uuid.uuid4().hex}")
-            rows.select(*self.columns).write.options(**_MARK_FINISHED).parquet(folder)
+            writer = rows.select(*self.columns, *self.split_by).write.options(**_MARK_FINISHED)
+            writer.parquet(folder, partitionBy=list(self.split_by))
 
     def read(self, batches: Sequence[int] | None = None, numbered: bool = False) -> DataFrame:
         """The rows of the given batches, or of all finished ones; ``numbered`` adds their ``batch``."""
-        finished = self._finished()
+        finished = self.finished()
         folders = [finished[batch] for batch in (finished if batches is None else batches)]
         reader = self.spark.read.schema(f"{self.schema}, batch bigint, attempt string")
         rows = reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet()
         return rows.select(*self.columns, *(["batch"] if numbered else []))
 
 
+@dataclass
+class _Layout:
+    """Where the snapshots up to some version keep each bucket."""
+
+    rows: int = 0
+    buckets: int = 1
+    folders: dict[int, str] = field(default_factory=dict)
+
+
 class KeyedTable:
     """A table with one row per key that takes inserts, updates and deletes.
 
-    A version is a full snapshot or the rows changed since the version before, so an upsert writes only what
-    it changes. Every ``compact_every`` change sets are folded into a new snapshot to keep reads short.
+    A version is a snapshot or the rows changed since the version before, so an upsert writes only what it
+    changes. Snapshots are split by a hash of the columns ``bucket_by`` (by default the keys) into buckets of about
+    ``spark.ratingflow.bucketRows`` rows, and a lookup opens only the buckets of its keys. Every ``compact_every``
+    change sets are folded into the buckets that they touch. The whole table is rewritten only when it has doubled.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_every: int = 32,
+        bucket_by: Sequence[str] | None = None,
     ) -> None:
-        self.keys, self.compact_every = list(keys), compact_every
-        self._snapshots = BatchTable(spark, child(path, "snapshots"), schema)
+        self.spark, self.keys, self.compact_every = spark, list(keys), compact_every
+        self._bucket_by = [StructType.fromDDL(schema)[name] for name in bucket_by or keys]
+        self._snapshots = BatchTable(spark, child(path, "snapshots"), f"{schema}, removed boolean", _SNAPSHOT_LEVELS)
         self._changes = BatchTable(spark, child(path, "changes"), f"{schema}, removed boolean")
-        self.columns = self._snapshots.columns
+        self.columns = self._changes.columns[:-1]
 
     def version(self) -> int | None:
         """The newest version, or None if nothing was written yet."""
@@ -79,7 +103,7 @@ class KeyedTable:
     def create(self, rows: DataFrame, version: int = 0) -> None:
         """Write the starting rows. A table that exists already stays as it is."""
         if self.version() is None:
-            self._snapshots.write(rows, version)
+            self._write_whole(rows, version)
 
     def commit(self, changes: DataFrame, version: int) -> None:
         """Upsert one row per key as ``version``, unless that version exists already.
@@ -89,30 +113,30 @@ class KeyedTable:
         if "removed" not in changes.columns:
             changes = changes.withColumn("removed", F.lit(False))
         self._changes.write(changes, version)
-        _, pending = self._parts(version)
-        if len(pending) >= self.compact_every:
-            self._snapshots.write(self.read(version), version)
+        if len(self._pending(version)) >= self.compact_every:
+            self._compact(version)
 
-    def _parts(self, version: int | None) -> tuple[list[int], list[int]]:
-        """The last snapshot up to a version, if any, and the change sets that follow it."""
-        limit = float("inf") if version is None else version
-        snapshot = [number for number in self._snapshots.batches() if number <= limit][-1:]
-        start = max(snapshot, default=-1)
-        return snapshot, [number for number in self._changes.batches() if start < number <= limit]
+    def most_rows(self) -> int:
+        """At most how many rows there are, from the count kept with the snapshot and the changes since."""
+        return self._layout(None).rows + self._changes.read(self._pending(None)).count()
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version``, by default the newest."""
-        snapshot, pending = self._parts(version)
-        rows = self._snapshots.read(snapshot)
-        if not pending:
-            return rows
-        untouched = rows.join(self._changes.read(pending), self.keys, "left_anti")
-        changed = self._net_changes(pending).where(~F.col("removed"))
-        return untouched.select(*self.columns).union(changed.select(*self.columns))
-
-    def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows of the keys in ``wanted``. Few keys need a scan of the table but no shuffle."""
-        return self.read(version).join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
+        return self._read(self._layout(version).folders.values(), version)
+
+    def lookup(self, wanted: DataFrame, version: int | None = None, by: Sequence[str] | None = None) -> DataFrame:
+        """The rows that agree with one in ``wanted`` on the keys, or on ``by``, which must cover ``bucket_by``."""
+        by, layout = list(by or self.keys), self._layout(version)
+        rows = self._read(self._folders_of(wanted, layout), version)
+        return rows.join(wanted.select(*by).distinct(), by, "left_semi").select(*self.columns)
+
+    def obsolete_folders(self, oldest_needed: int) -> list[str]:
+        """The folders that no read of version ``oldest_needed`` or later opens; a retention job may remove them."""
+        snapshots = [number for number in self._snapshots.batches() if number <= oldest_needed]
+        in_use = set(self._layout(oldest_needed).folders.values())
+        buckets = [folder for folder in self._bucket_folders(oldest_needed) if folder not in in_use]
+        folded = [folder for number, folder in self._changes.finished().items() if number <= max(snapshots, default=-1)]
+        return buckets + folded
 
     def changes_since(self, version: int) -> DataFrame:
         """The last change, with ``removed``, of every key that was changed after ``version``."""
@@ -123,3 +147,75 @@ class KeyedTable:
             return self._changes.read(versions)
         last = [F.max_by(name, "batch").alias(name) for name in self._changes.columns if name not in self.keys]
         return self._changes.read(versions, numbered=True).groupBy(*self.keys).agg(*last)
+
+    def _pending(self, version: int | None) -> list[int]:
+        """The change sets up to a version that follow its last snapshot."""
+        limit = float("inf") if version is None else version
+        start = max((number for number in self._snapshots.batches() if number <= limit), default=-1)
+        return [number for number in self._changes.batches() if start < number <= limit]
+
+    def _bucket_folders(self, version: int | None) -> list[str]:
+        """The bucket folders of all snapshots up to a version, oldest first."""
+        pattern = "/".join(f"{level}=*" for level in _SNAPSHOT_LEVELS)
+        snapshots = sorted(self._snapshots.finished().items())
+        wanted = [folder for number, folder in snapshots if version is None or number <= version]
+        if wanted and matching(self.spark, wanted[-1], "part-*"):
+            raise ValueError(f"{wanted[-1]} was written without buckets; load the table anew into another folder")
+        return [bucket for folder in wanted for bucket in matching(self.spark, folder, pattern)]
+
+    def _layout(self, version: int | None) -> _Layout:
+        layout = _Layout()
+        for folder in self._bucket_folders(version):
+            rows, buckets, bucket = (int(level.partition("=")[2]) for level in folder.split("/")[-3:])
+            if buckets != layout.buckets:
+                layout = _Layout(buckets=buckets)
+            layout.rows, layout.folders[bucket] = rows, folder
+        return layout
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in self._bucket_by]), F.lit(buckets))
+
+    def _buckets_for(self, rows: int) -> int:
+        return max(1, -(-rows // int(self.spark.conf.get(BUCKET_ROWS_SETTING, str(_DEFAULT_BUCKET_ROWS)))))
+
+    def _folders_of(self, rows: DataFrame, layout: _Layout) -> Collection[str]:
+        """The folders of the buckets that these rows fall into. What is collected is one number per folder."""
+        if layout.buckets == 1:
+            return layout.folders.values()
+        touched = rows.select(self._bucket(layout.buckets)).distinct().collect()
+        return [layout.folders[bucket] for bucket, in touched if bucket in layout.folders]
+
+    def _stored(self, folders: Collection[str]) -> DataFrame:
+        stored = self.spark.read.schema(self._snapshots.schema).parquet(*folders)
+        return stored.where(~F.col("removed")).select(*self.columns)
+
+    def _read(self, folders: Collection[str], version: int | None) -> DataFrame:
+        rows, pending = self._stored(folders), self._pending(version)
+        if not pending:
+            return rows
+        untouched = rows.join(self._changes.read(pending), self.keys, "left_anti")
+        changed = self._net_changes(pending).where(~F.col("removed"))
+        return untouched.select(*self.columns).union(changed.select(*self.columns))
+
+    def _write_whole(self, rows: DataFrame, version: int) -> None:
+        with scratch_scope(self.spark):
+            rows = materialize(rows.select(*self.columns, F.lit(False).alias("removed")))
+            count = rows.count()
+            self._write_buckets(rows, count, self._buckets_for(count), version)
+
+    def _write_buckets(self, rows: DataFrame, table_rows: int, buckets: int, version: int) -> None:
+        levels = dict(zip(_SNAPSHOT_LEVELS, (F.lit(table_rows), F.lit(buckets), self._bucket(buckets))))
+        rows = rows.withColumns(levels)
+        self._snapshots.write(rows.hint("rebalance", "bucket") if buckets > 1 else rows, version)
+
+    def _compact(self, version: int) -> None:
+        layout, changes = self._layout(version), self._net_changes(self._pending(version))
+        touched = self._folders_of(changes, layout)
+        current = self._read(touched, version)
+        table_rows = layout.rows - self._stored(touched).count() + current.count()
+        if self._buckets_for(table_rows) > 2 * layout.buckets:
+            self._write_whole(self.read(version), version)
+        else:
+            # Deleted keys are written too, so that a bucket left empty still replaces its earlier folder.
+            rows = current.withColumn("removed", F.lit(False)).unionByName(changes.where("removed"))
+            self._write_buckets(rows, table_rows, layout.buckets, version)

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from ratingflow.operators.joins import TILE_ROWS_SETTING
 from ratingflow.operators.packing import PACKED_ROWS_SETTING
 from ratingflow.session import build_session
+from ratingflow.sources.stored import BUCKET_ROWS_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +32,7 @@ def cramped(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set(PACKED_ROWS_SETTING, "16")
     session.conf.set(TILE_ROWS_SETTING, "50")
+    session.conf.set(BUCKET_ROWS_SETTING, "200")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
     return session

@@ -5,9 +5,14 @@ import json
 import pytest
 
 from ratingflow.cli import main
+from ratingflow.jobs.models import ModelStore
 from ratingflow.jobs.rating_store import RatingStore
+from ratingflow.operators.boosting import BoostedTrees
+from ratingflow.operators.factors import FactorModel
+from ratingflow.settings import Boosting
+from ratingflow.sources.scratch import scratch_scope
 from tests.awkward_tables import write_tables
-from tests.support import hour, rows_of, write_lines, written_lines
+from tests.support import hour, requests_for, rows_of, write_lines, written_lines
 
 HEADER = "user_id,business_id,prediction"
 
@@ -81,4 +86,26 @@ def test_commands_on_a_folder_of_tables(spark, tmp_path):
     run("backfill", data_dir, tmp_path / "backfill")
     assert (tmp_path / "backfill" / "predictions" / "request_day=2025-03-03").is_dir()
     run("update", data_dir, tmp_path / "store")
-    assert rows_of(RatingStore(spark, str(tmp_path / "store")).predictions.read()) == [(0, "u", "b", 2.0)]
+    run("update", write_tables(tmp_path / "later", {"requests": [(1, "v", "b", None, None)]}), tmp_path / "store")
+    stored = RatingStore(spark, str(tmp_path / "store")).predictions.read().drop("first_week", "first_prediction")
+    assert rows_of(stored) == [(0, "u", "b", 2.0), (1, "v", "b", 2.5)]
+
+
+def test_fitted_models_outlive_the_run_at_the_given_path(spark, tmp_path):
+    tables = {
+        "ratings": [("u", "a", 4.0)],
+        "requests": [(0, "u", "b", 3.0, None)],
+        "user_profiles": [(1, "u", 1, 4.0, None, None, None)],
+        "business_profiles": [(1, "a", 1, 4.0, None, None, None, None)],
+    }
+    data_dir = write_tables(tmp_path / "data", tables)
+    with scratch_scope(spark):
+        run("tune", data_dir, tmp_path / "trees", "--trees", 2)
+        run("factors", data_dir, tmp_path / "factors", "--iterations", 1)
+        run("retrain", data_dir, tmp_path / "models", "--trees", 2)
+    assert BoostedTrees.load(str(tmp_path / "trees")).settings == Boosting(trees=1, depth=3)
+    serving = ModelStore(spark, str(tmp_path / "models")).in_service()
+    for model in (FactorModel.load(spark, str(tmp_path / "factors")), serving):
+        assert rows_of(model.predict(requests_for(spark, [("u", "a")])), "prediction") == [(4.0,)]
+    with pytest.raises(SystemExit):
+        run("factors", data_dir, tmp_path / "factors")

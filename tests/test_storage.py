@@ -1,5 +1,6 @@
 """Scratch space and stored tables."""
 
+import shutil
 from pathlib import Path
 from threading import Barrier
 from types import SimpleNamespace
@@ -7,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from ratingflow.session import concurrently
-from ratingflow.sources.scratch import materialize, scratch_folder, scratch_scope
+from ratingflow.sources.scratch import checkpointed, materialize, scratch_folder, scratch_scope
 from ratingflow.sources.stored import BatchTable, KeyedTable
 from tests.stops import stopped_while_writing
 from tests.support import frame, rows_of
@@ -74,3 +75,44 @@ def test_a_keyed_table_keeps_every_version_through_compaction(spark, tmp_path):
     assert [dict(rows_of(table.read(version))) for version in range(table.version() + 1)] == states
     assert rows_of(table.changes_since(1)) == [("a", 4, False), ("c", None, False)]
     assert rows_of(table.lookup(frame(spark, [("b",), ("b",), ("z",)], "key string"))) == [("b", 0)]
+
+
+def test_lookups_and_compactions_touch_only_their_buckets_and_old_folders_can_go(cramped, tmp_path):
+    def buckets_read(rows):
+        return {Path(file).parent for file in rows.inputFiles() if "bucket=" in file}
+
+    table = KeyedTable(cramped, str(tmp_path), SCHEMA, ["key"], compact_every=1)
+    state = {str(number): number for number in range(8_000)}
+    table.create(frame(cramped, state.items(), SCHEMA))
+    ten = [(str(number), number) for number in range(10)]
+    found = table.lookup(frame(cramped, ten, SCHEMA))
+    assert rows_of(found) == ten
+    assert len(buckets_read(found)) <= 10 and len(buckets_read(table.read())) == 40
+
+    [one_bucket] = tmp_path.glob("snapshots/batch=0/*/*/*/bucket=7")
+    emptied = [key for key, in rows_of(cramped.read.parquet(str(one_bucket)), "key")]
+    table.commit(frame(cramped, [*[(key, None, True) for key in emptied], ("new", -1, False)], CHANGES), 1)
+    state = {key: value for key, value in state.items() if key not in emptied} | {"new": -1}
+    assert len(list(tmp_path.glob("snapshots/batch=1/*/*/*/bucket=*"))) == 2
+    assert table.obsolete_folders(0) == [] and len(table.obsolete_folders(1)) == 3
+    for folder in table.obsolete_folders(1):
+        shutil.rmtree(tmp_path / Path(folder.removeprefix("file:")).relative_to(tmp_path))
+    assert dict(rows_of(table.read())) == state and table.most_rows() == len(state)
+
+
+def test_a_table_that_outgrows_its_buckets_is_split_anew(cramped, tmp_path):
+    table = KeyedTable(cramped, str(tmp_path), SCHEMA, ["key"], compact_every=1)
+    table.create(frame(cramped, [("0", -1)], SCHEMA))
+    rows = [(str(number), number) for number in range(900)]
+    table.commit(frame(cramped, rows, SCHEMA), 1)
+    assert len(list(tmp_path.glob("snapshots/batch=1/*/*/*/bucket=*"))) == 5
+    assert rows_of(table.lookup(frame(cramped, rows[:3], SCHEMA))) == rows[:3]
+    assert (rows_of(table.read()), rows_of(table.read(0))) == (sorted(rows), [("0", -1)])
+
+
+def test_a_checkpoint_goes_away_with_its_block(spark):
+    with checkpointed(spark.range(3)) as rows:
+        folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+        during = set(folder.glob("rdd-*"))
+        assert rows.count() == 3
+    assert len(during - set(folder.glob("rdd-*"))) == 1

@@ -16,6 +16,7 @@ from ratingflow.settings import Neighbourhood
 from ratingflow.sides import USER
 from ratingflow.sources.outputs import Quarantine
 from ratingflow.sources.scratch import materialize
+from ratingflow.sources.stored import KeyedTable
 from tests.brute_force import BruteForce
 from tests.stops import stopped_while_writing
 from tests.support import USERS, frame, hour, in_request_order, requests_for, rows_of, write_lines
@@ -64,7 +65,7 @@ def test_refreshing_after_stops_equals_a_recomputation(spark, tmp_path):
 
     store = RatingStore(spark, str(tmp_path), settings)
     store.load_ratings(frame(spark, old, "ratings"))
-    store.load_requests(requests_for(spark, pairs))
+    store.refresh_predictions(requests_for(spark, pairs))
     store.merge_events(events(spark, (1, "u0", "a", 5.0, 1), (2, "u1", "c", None, 1)))
     store.merge_events(events(spark, (3, "u2", "d", 2.0, 2)))
     before = rows_of(store.similarities())
@@ -85,8 +86,25 @@ def test_refreshing_after_stops_equals_a_recomputation(spark, tmp_path):
         RatingStore(spark, str(tmp_path)).refresh_similarities()
 
 
+def test_every_run_adds_unseen_requests_and_keeps_their_first_prediction(spark, tmp_path):
+    store = RatingStore(spark, str(tmp_path))
+    store.load_ratings(frame(spark, [("u", "a", 4.0)], "ratings"))
+    asked = [(0, "u", "b", None, None), (1, "u", "b", None, hour(170)), (2, None, "b", None, hour(0))]
+    store.update(events(spark), frame(spark, asked[:1] * 2, "requests"))
+    second_run = events(spark, (1, "u", "a", 2.0, 1)), frame(spark, asked[:2], "requests")
+    with stopped_while_writing("predictions/changes", 1):
+        store.update(*second_run)
+    assert in_request_order(store.predictions.read()) == [4.0]
+    for _ in range(2):
+        store.update(*second_run)
+    assert store.predictions.version() == 1
+    store.update(events(spark), frame(spark, asked[2:], "requests"))
+    expected = [(0, None, 4.0, 2.0), (1, hour(168).date(), 2.0, 2.0), (2, hour(0).date(), 2.5, 2.5)]
+    assert rows_of(store.predictions.read().drop("user_id", "business_id")) == expected
+
+
 @pytest.mark.parametrize(("count", "unused_way"), [(40, "_recompute"), (400, "_apply_differences")])
-def test_few_and_many_changes_give_the_same_moments_as_starting_over(cramped, monkeypatch, count, unused_way):
+def test_few_and_many_changes_give_the_same_moments_as_starting_over(cramped, tmp_path, monkeypatch, count, unused_way):
     dice = random.Random(count)
     cells = [(f"u{user:02}", f"b{business:02}") for user in range(80) for business in range(24)]
     old = {cell: dice.choice([1.0, 2.5, 4.0, 5.0]) for cell in cells if dice.random() < 0.35}
@@ -104,7 +122,11 @@ def test_few_and_many_changes_give_the_same_moments_as_starting_over(cramped, mo
     changes = frame(cramped, changes, "user_id string, business_id string, old_stars double, new_stars double")
     monkeypatch.delattr(refresh, unused_way)
     stored = moments(old)
-    result = rows_of(refresh.changed_moments(stored, table(new), changes, 10))
+    pairs = KeyedTable(cramped, str(tmp_path / "pairs"), stored.schema.toDDL(), refresh.BUSINESS_PAIR)
+    pairs.create(stored)
+    store = RatingStore(cramped, str(tmp_path))
+    store.load_ratings(table(new))
+    result = rows_of(refresh.changed_moments(pairs, store.matrix, changes, 10))
 
     before, after = set(rows_of(stored)), set(rows_of(moments(new)))
     assert {row[:-1] for row in result if not row[-1]} == after - before
