@@ -1,4 +1,4 @@
-"""Dropping boilerplate lines, such as ``Posted by <*> on <*>``, with a fixed-depth log-template tree (He et al., 2017).
+"""Dropping boilerplate such as ``Posted by <*> on <*>`` with a fixed-depth log-template tree (He et al., 2017).
 
 A line is split at white space, and tokens with a digit become the wildcard. The tree's first level is the number of
 tokens and its next levels are the leading tokens. At a leaf the rest of the line is cut into a few even fields, and
@@ -61,12 +61,10 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules(),
     is_dropped = F.col("id") > F.col("first_id") if keep_first else F.col("first_id").isNotNull()
     drops = found.where(is_dropped).groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))
 
-    is_touched, lines = F.col("dropped").isNotNull(), F.col("lines")
     marked = packed(docs, key=row_key()).join(materialize(drops), "key", "left")
-    split = marked.withColumn("lines", F.when(is_touched, F.split("row.text", "\n")))
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped"), lambda number: lines[number])
-    text = F.when(is_touched, F.array_join(kept, "\n")).otherwise(F.col("row.text"))
-    return unpacked(split, text=text, dropped_lines=F.coalesce("dropped", F.array().cast("array<int>")))
+    text, dropped = F.col("row.text"), F.col("dropped")
+    cleaned = F.when(dropped.isNull(), text).otherwise(_without_lines(text, dropped))
+    return unpacked(marked, text=cleaned, dropped_lines=F.coalesce(dropped, F.array().cast("array<int>")))
 
 
 def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -84,6 +82,15 @@ def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules())
     return shown.select(F.concat_ws(" ", *parts).alias("template"), "documents", "lines", "first_id").distinct()
 
 
+def _without_lines(text: Column, dropped: Column) -> Column:
+    def rejoin(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    # As a column of its own, the split could be inlined by a later filter and then be repeated for every line.
+    return F.transform(F.array(F.split(text, "\n")), rejoin)[0]
+
+
 def _token_lines(docs: DataFrame) -> DataFrame:
     texts = docs.select(id_or_last().alias("id"), row_key().alias("key"), F.col("text").cast("string"))
     lines = texts.select("id", "key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))

@@ -71,3 +71,9 @@ def test_variable_fields_are_generalised_and_lines_of_one_document_are_not_boile
     assert rows_of(recurring_templates(docs)) == [("Posted by <*> at <*> <*> <*>", 5, 5, 0)]
     kept = [text for _, text in rows_of(drop_template_lines(docs), "doc_id", "text")]
     assert kept == [rows[0][1], *[f"{name} says hello" for name in names[1:]], "only here again and again\n" * 9]
+
+
+def test_a_filter_on_the_result_does_not_split_a_long_text_once_per_line(spark):
+    rest = "\n" * 400_000 + "end"
+    docs = documents(spark, [*[(number, "Home") for number in range(5)], (5, "Home\n" + rest)])
+    assert rows_of(drop_template_lines(docs).where("length(text) > 4"), "doc_id", "text") == [(5, rest)]
