@@ -15,9 +15,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from ratingflow.llm.arrays import binary_column, bounds_of, flat_bytes, flat_lists, list_column, run_bounds
 from ratingflow.llm.frames import packed, unpacked, whole_text
@@ -100,7 +101,13 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The ids of each of many strings, every match of the split pattern taken separately."""
-    split = regex.compile(SPLIT_PATTERN).findall
+    # This engine agrees with tiktoken on what a letter is; Python's regex module follows a later Unicode version.
+    splitter = Split(Regex(SPLIT_PATTERN), "isolated")
+
+    def split(word: str) -> list[str]:
+        is_one_match = word.isascii() and word.removeprefix(" ").isalpha()
+        return [word] if is_one_match else [match for match, _ in splitter.pre_tokenize_str(word)]
+
     slices = (words[low : low + _SPLIT_AT_ONCE] for low in range(0, len(words), _SPLIT_AT_ONCE))
     matches = pa.concat_arrays(
         [pa.array(map(split, some.to_numpy(zero_copy_only=False)), pa.list_(pa.string())) for some in slices]

@@ -51,6 +51,14 @@ def test_cutting_into_words_and_forgetting_them_change_nothing(vocabulary, expec
     assert pa.concat_arrays(list(cache.encode(pa.array(texts)))).to_pylist() == list(map(expected_ids, texts))
 
 
+def test_every_character_splits_as_it_does_in_the_library():
+    """The only merges join an exclamation mark to the next byte, so they show whether the two share a match."""
+    probing = bpe.vocabulary_of(BYTES | {b"!" + byte: 256 + rank for byte, rank in BYTES.items()})
+    text = "".join(f"x!{chr(code)}" for code in [*range(0xD800), *range(0xE000, 0x34000)])
+    cache = words.WordCache(partial(bpe.encode_words, vocabulary=probing), batch_bytes=1 << 20)
+    assert next(cache.encode(pa.array([text])))[0].as_py() == library_encoder(probing)(text)
+
+
 def test_lower_ranks_and_then_leftmost_pairs_merge_first():
     small = bpe.vocabulary_of(BYTES | {b"bc": 256, b"aa": 257, b"ab": 258, b"aaaa": 259})
     merged = bpe.replay_merges(pa.array(["abc", "aaa", "aaaaaaa", "a", "ab"]), small).to_pylist()
