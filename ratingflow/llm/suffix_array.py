@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from ratingflow.llm.arrays import run_bounds
+from ratingflow.llm.arrays import bounds_of, run_bounds
 
 _COMPARED_AT_ONCE = 1 << 15
 
@@ -37,23 +37,31 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
     filed: list[list[np.ndarray]] = [[] for _ in range(256)]
     filed[data[-1]].append(np.array([len(data) - 1]))
 
-    def scan(suffixes: np.ndarray) -> None:
+    def scan(suffixes: np.ndarray, byte: int) -> None:
         order.append(suffixes)
         induced = suffixes[suffixes > 0] - 1
-        induced = induced[~is_smaller[induced]]
+        induced = induced[data[induced] > byte]
         induced = induced[np.argsort(data[induced], kind="stable")]
         for first, end in pairwise(run_bounds(data[induced]).tolist()):
             filed[data[induced[first]]].append(induced[first:end])
 
-    for byte in np.flatnonzero(np.bincount(run_bytes)):
-        # Within a bucket the induced suffixes come first, and a run of equal bytes files more of them as it is read.
-        while filed[byte]:
-            waiting, filed[byte] = filed[byte], []
-            scan(np.concatenate(waiting))
-        scan(direct[buckets[byte] : buckets[byte + 1]])
+    run_ending_at = np.zeros(len(data), np.int32)
+    run_ending_at[runs[1:] - 1] = np.diff(runs)
+    for byte in np.flatnonzero(np.bincount(run_bytes)).tolist():
+        # Within a bucket the induced suffixes come before the sorted ones.
+        if filed[byte]:
+            run_ends = np.concatenate(filed[byte])
+            scan(_with_their_runs(run_ends, run_ending_at[run_ends]), byte)
+        scan(direct[buckets[byte] : buckets[byte + 1]], byte)
     return np.concatenate(order)
 
 
+def _with_their_runs(run_ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """What a scan would file into its own bucket, all at once: the ends of runs, then the bytes before, and so on."""
+    steps_back = np.arange(lengths.sum()) - np.repeat(bounds_of(lengths)[:-1], lengths)
+    return (np.repeat(run_ends, lengths) - steps_back)[np.argsort(steps_back, kind="stable")]
+
+
 def adjacent_common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
     """How many bytes, up to ``depth``, each suffix in ``order`` shares with the one before it."""
     starts = prefixes(data, depth + 1)

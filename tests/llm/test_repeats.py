@@ -44,6 +44,10 @@ def test_suffixes_are_sorted_and_their_common_prefixes_right(data, depth):
     assert adjacent_common_prefixes(array, order, depth).tolist() == shared
 
 
+def test_a_long_run_of_one_byte_is_induced_at_once():
+    assert np.array_equal(sort_suffixes(np.ones(5_000_000, np.uint8), 50), np.arange(5_000_000)[::-1])
+
+
 @settings(deadline=None)
 @given(st.lists(few_bytes, min_size=1, max_size=4), st.integers(8, 51))
 def test_every_window_has_one_anchor_and_equal_windows_the_same(parts, length):
