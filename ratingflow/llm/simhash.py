@@ -6,6 +6,7 @@ equal segments, which serve as the shuffle key. Within a bucket, a pair is dropp
 overspends its budget, and only the pairs that are left get the full Hamming check.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import accumulate, combinations, islice, pairwise, repeat
@@ -25,7 +26,8 @@ from ratingflow.sources.scratch import materialize
 _BITS = 64
 _SEED = 42
 _SHINGLES_AT_ONCE = (1 << 16) - 1
-_CHANCE_BUCKET_ROWS = 64
+# Shuffling a row costs about as much as this many comparisons.
+_COMPARISONS_PER_ROW = 64
 _MOST_KEY_SEGMENTS = 5
 _TASK_ROWS = 1 << 17
 _LINKS_AT_ONCE = 1 << 20
@@ -79,8 +81,8 @@ def near_links(
 ) -> DataFrame:
     """Links (``node``, ``parent``) that connect the same distinct fingerprints as all near pairs would.
 
-    More ``key_segments`` mean more keys per fingerprint but smaller buckets. By default there are just enough to
-    keep the buckets that chance fills small, whatever the number of rows; the components are the same.
+    More ``key_segments`` mean more keys per fingerprint but smaller buckets. The default is the cheapest
+    choice for the number of rows; the components are the same for any.
     """
     if not 0 <= max_distance < _BITS // 2:
         raise ValueError(f"max_distance must be between 0 and {_BITS // 2 - 1}")
@@ -131,10 +133,11 @@ def ring_tables(max_distance: int, key_segments: int) -> dict[int, list[list[tup
 
 
 def _key_segments(fingerprints: int, max_distance: int) -> int:
-    for segments in range(1, _MOST_KEY_SEGMENTS):
-        if fingerprints <= _CHANCE_BUCKET_ROWS << _BITS * segments // (max_distance + segments):
-            return segments
-    return _MOST_KEY_SEGMENTS
+    def cost(segments: int) -> float:
+        chance_bucket = fingerprints / 2 ** (_BITS * segments / (max_distance + segments))
+        return math.comb(max_distance + segments, segments) * (_COMPARISONS_PER_ROW + chance_bucket)
+
+    return min(range(1, _MOST_KEY_SEGMENTS + 1), key=cost)
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
