@@ -53,7 +53,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = 2048, group_pieces: int = 32_768, steps_per_piece: int = 20
+    pieces: DataFrame, capacity: int = 2048, group_pieces: int = 32_768, steps_per_piece: int = 100
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, placing rows of some ``length`` into few sequences of ``capacity``.
 
