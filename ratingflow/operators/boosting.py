@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.session import concurrently, shuffle_width
@@ -160,6 +160,16 @@ class BoostedTrees:
         names = "maxIter", "maxDepth", "stepSize", "maxBins", "seed"
         return Boosting(*[self.ensemble.getOrDefault(name) for name in names])
 
+    def first(self, trees: int) -> "BoostedTrees":
+        """The model of just the first trees, which is what a fit of that many would give."""
+        whole, jvm = self.ensemble._java_obj, SparkSession.active()._jvm
+        kept = [jvm.java.util.Arrays.copyOf(values, trees) for values in (whole.trees(), whole.treeWeights())]
+        shorter = jvm.org.apache.spark.ml.regression.GBTRegressionModel(whole.uid(), *kept, whole.numFeatures())
+        whole.copyValues(shorter, jvm.org.apache.spark.ml.param.ParamMap()).set(shorter.maxIter().w(trees))
+        ensemble = GBTRegressionModel(shorter)
+        ensemble._transfer_params_from_java()
+        return BoostedTrees(PipelineModel([*self.stages.stages[:-1], ensemble]))
+
     def score(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the unclamped score to rows that have the model's features."""
         return self.stages.transform(rows).select(*rows.columns, F.col("tree_score").alias(name))
@@ -204,8 +214,8 @@ def tune_trees(
     train = LabelledCells.of(training, features, settings.bins)
     test = LabelledCells.with_bins(held_out, train.binner)
 
-    def fit(depth: int, trees: int = max(tree_counts)) -> BoostedTrees:
-        return BoostedTrees.fit(train, replace(settings, depth=depth, trees=trees))
+    def fit(depth: int) -> BoostedTrees:
+        return BoostedTrees.fit(train, replace(settings, depth=depth, trees=max(tree_counts)))
 
     models = dict(zip(depths, concurrently(spark, *[lambda depth=depth: fit(depth) for depth in depths])))
     train_rmse, held_out_rmse = {}, {}
@@ -222,5 +232,4 @@ def tune_trees(
         "max_depth int, trees int, training_rows bigint, held_out_rows bigint, "
         "train_rmse double, held_out_rmse double, is_best boolean"
     )
-    model = models[best_depth] if best_trees == max(tree_counts) else fit(best_depth, best_trees)
-    return model, small_table(spark, report, schema)
+    return models[best_depth].first(best_trees), small_table(spark, report, schema)

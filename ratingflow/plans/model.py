@@ -1,7 +1,6 @@
 """Profile features, the tree model and the hybrid."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratingflow.jobs.models import tune_model_job
 from ratingflow.operators import audit, hybrid, rich_model
