@@ -61,7 +61,8 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules(),
     is_dropped = F.col("id") > F.col("first_id") if keep_first else F.col("first_id").isNotNull()
     drops = found.where(is_dropped).groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))
 
-    marked = packed(docs, key=row_key()).join(materialize(drops), "key", "left")
+    # The drops grow with the corpus, so they are never broadcast. A hash join lets the texts stream by unsorted.
+    marked = packed(docs, key=row_key()).join(drops.hint("shuffle_hash"), "key", "left")
     text, dropped = F.col("row.text"), F.col("dropped")
     cleaned = F.when(dropped.isNull(), text).otherwise(_without_lines(text, dropped))
     return unpacked(marked, text=cleaned, dropped_lines=F.coalesce(dropped, F.array().cast("array<int>")))
