@@ -162,10 +162,14 @@ class BoostedTrees:
 
     def first(self, trees: int) -> "BoostedTrees":
         """The model of just the first trees, which is what a fit of that many would give."""
-        whole, jvm = self.ensemble._java_obj, SparkSession.active()._jvm
-        kept = [jvm.java.util.Arrays.copyOf(values, trees) for values in (whole.trees(), whole.treeWeights())]
-        shorter = jvm.org.apache.spark.ml.regression.GBTRegressionModel(whole.uid(), *kept, whole.numFeatures())
-        whole.copyValues(shorter, jvm.org.apache.spark.ml.param.ParamMap()).set(shorter.maxIter().w(trees))
+        whole, gateway = self.ensemble._java_obj, SparkSession.active().sparkContext._gateway
+        ml = gateway.jvm.org.apache.spark.ml
+        members = gateway.new_array(ml.regression.DecisionTreeRegressionModel, trees)
+        weights = gateway.new_array(gateway.jvm.double, trees)
+        for place, tree, weight in zip(range(trees), whole.trees(), whole.treeWeights()):
+            members[place], weights[place] = tree, weight
+        shorter = ml.regression.GBTRegressionModel(whole.uid(), members, weights, whole.numFeatures())
+        whole.copyValues(shorter, ml.param.ParamMap()).set(shorter.maxIter().w(trees))
         ensemble = GBTRegressionModel(shorter)
         ensemble._transfer_params_from_java()
         return BoostedTrees(PipelineModel([*self.stages.stages[:-1], ensemble]))
