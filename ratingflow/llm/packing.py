@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from ratingflow.llm.arrays import binary_column, bounds_of, flat_bytes, flat_lists, list_column, owners, slices_by_bytes
 from ratingflow.llm.bin_completion import complete_bins
 from ratingflow.llm.frames import packed, unpacked, whole_text
-from ratingflow.llm.words import STOPS, WordCache, opens_word
+from ratingflow.llm.words import MARKUP, STOPS, WordCache, opens_word
 from ratingflow.operators.joins import spread
 from ratingflow.operators.ordering import number_rows
 from ratingflow.sources.scratch import materialize
@@ -102,6 +102,7 @@ def _splits_at_words(definition: dict) -> bool:
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and all(
             token["content"].isascii()
+            and token["content"].startswith(MARKUP)
             and not set(token["content"]) & set(STOPS + " \t\r")
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition.get("added_tokens", [])

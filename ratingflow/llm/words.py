@@ -17,6 +17,8 @@ from ratingflow.llm.arrays import binary_column, flat_bytes, flat_lists, list_co
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A word also ends where one of these follows an ASCII letter.
 STOPS = ".,;:!?\n"
+# Special tokens open with this, and leave a space before them to the text on their left.
+MARKUP = "<"
 
 _REMEMBERED_WORDS = 1_000_000
 # The first UTF-8 bytes of the white space characters outside ASCII.
@@ -27,7 +29,7 @@ def _byte_set(members: Iterable[int]) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
-_IS_VISIBLE = _byte_set(byte for byte in range(0x21, 0x100) if byte not in _WIDE_SPACE_LEADS)
+_IS_VISIBLE = _byte_set(byte for byte in range(0x21, 0x100) if byte not in (*_WIDE_SPACE_LEADS, ord(MARKUP)))
 _IS_LETTER = _byte_set(string.ascii_letters.encode())
 _IS_STOP = _byte_set(STOPS.encode())
 
@@ -44,6 +46,8 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     spaces, stops = np.flatnonzero(data == ord(" ")), np.flatnonzero(_IS_STOP[data])
     is_cut[spaces] = opens_word(data, spaces)
     is_cut[stops] = _IS_LETTER[data[stops - 1]]
+    # What follows a text's last byte belongs to the next text and says nothing about it.
+    is_cut[bounds - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return binary_column(data, cuts).view(pa.string()), np.searchsorted(cuts, bounds)

@@ -6,7 +6,7 @@ from functools import partial
 import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from ratingflow.llm import bpe, words
@@ -15,6 +15,7 @@ from tests.llm.corpus import assert_passed_through, documents, prose, with_odd_r
 from tests.support import frame, rows_of
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0  　.,!'’-1éя日🙂", " ", "  ", "a", "aaa", "'s", "'ll", "the", "00"]
+FRAGMENTS += ["<|endoftext|>", "<"]
 tricky_texts = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=20)
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -51,6 +52,18 @@ def test_cutting_into_words_and_forgetting_them_change_nothing(vocabulary, expec
     assert pa.concat_arrays(list(cache.encode(pa.array(texts)))).to_pylist() == list(map(expected_ids, texts))
 
 
+@settings(deadline=None, max_examples=150)
+@given(texts=tricky_texts)
+@example(texts=["a  ", "b"])
+def test_no_cut_falls_inside_a_match(texts):
+    """Any two bytes of these texts can merge, so a cut in the wrong place shows."""
+    used = sorted({bytes([byte]) for byte in "".join(texts).encode()})
+    pairs = [left + right for left in used for right in used]
+    eager = bpe.vocabulary_of(BYTES | {pair: rank for rank, pair in enumerate(pairs, start=256)})
+    cache = words.WordCache(partial(bpe.encode_words, vocabulary=eager), batch_bytes=1 << 20)
+    assert next(cache.encode(pa.array(texts))).to_pylist() == list(map(library_encoder(eager), texts))
+
+
 def test_every_character_splits_as_it_does_in_the_library():
     """The only merges join an exclamation mark to the next byte, so they show whether the two share a match."""
     probing = bpe.vocabulary_of(BYTES | {b"!" + byte: 256 + rank for byte, rank in BYTES.items()})
