@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from ratingflow.llm import __main__ as command_line
 from ratingflow.llm import bpe, queries, queries_sql
 from ratingflow.llm.line_templates import TemplateRules
 from ratingflow.sources.scratch import materialize
@@ -19,19 +20,7 @@ from tests.llm.corpus import assert_passed_through, documents, in_order, prose,
 
 TABLES = ("documents", "embeddings", "pages")
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-QUERIES = [
-    corpus_pipeline.run,
-    queries.document_shards,
-    queries.document_languages,
-    queries.repeated_passages,
-    queries.token_round_trip,
-    queries.nearest_embeddings,
-    queries.packed_documents,
-    queries.documents_without_boilerplate,
-    queries.near_duplicate_components,
-    queries.quality_verdicts,
-    queries.archived_pages,
-]
+QUERIES = [corpus_pipeline.run, *command_line.QUERIES]
 
 
 def run_all(spark, folder) -> dict:
@@ -147,6 +136,11 @@ def test_the_pipeline_packs_fewer_tokens_of_most_documents(result, rows):
     assert test_packing.sequence_count(cleaned, 2_048) < test_packing.sequence_count(raw, 2_048)
 
 
+def test_the_command_line_writes_a_query(spark, result, folder, tmp_path):
+    command_line.main(["nearest_embeddings", str(folder), str(tmp_path / "out")])
+    assert in_order(spark.read.parquet(str(tmp_path / "out")).collect()) == in_order(result[queries.nearest_embeddings])
+
+
 def test_empty_tables_give_empty_results(spark, folder, tmp_path):
     for name in TABLES:
         pq.write_table(pq.read_schema(folder / f"{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
