@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from ratingflow.llm.arrays import eight_bytes, flat_bytes, slices_by_bytes
 from ratingflow.llm.frames import packed, unpacked, whole_text
-from ratingflow.operators.ordering import top_per_group
 from ratingflow.sources.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
 
+_BANDS_PER_DOUBLING = 64
 _BLOCK_BYTES = 1 << 21
 # Code lengths are summed as whole multiples of this, so a text's result does not depend on how it was batched.
 _BIT_UNIT = 2.0**-24
@@ -49,19 +49,17 @@ class LanguageModel:
     trees: dict[str, list[ContextLevel]]
 
 
-def fit_languages(
-    labelled: DataFrame, order: int = 3, sample_bytes: int = 16 << 20, sample_texts: int = 2_000
-) -> LanguageModel:
+def fit_languages(labelled: DataFrame, order: int = 3, sample_bytes: int = 16 << 20) -> LanguageModel:
     """Learn a context tree for every value of ``lang`` from ``text``.
 
     Training reads a sample of distinct whole texts, chosen by their hash. The languages share ``sample_bytes``
-    equally; each takes at most ``sample_texts`` texts and may overshoot its share by one. That also bounds the
-    model. Rows without a label or a letter teach nothing, and no rows give a model without languages.
+    equally, and each may overshoot its share by one text or about a hundredth. That also bounds the model.
+    Rows without a label or a letter teach nothing, and no rows give a model without languages.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be between 0 and 6")
     counts = (
-        _training_sample(labelled, sample_bytes, sample_texts)
+        _training_sample(labelled, sample_bytes)
         .groupBy("lang")
         .applyInArrow(lambda texts: _count_grams(texts, order), "lang string, gram long, count long")
         .toArrow()
@@ -103,23 +101,25 @@ def _has_letter() -> Column:
     return F.col("text").cast("string").rlike(r"\p{L}")
 
 
-def _training_sample(labelled: DataFrame, sample_bytes: int, sample_texts: int) -> DataFrame:
+def _training_sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
+    """Each language's texts with the lowest hashes. Bands on a log scale find the limit in a corpus of any size."""
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 1)
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(
-        F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw")
+        F.col("lang").cast("string"), "text", F.floor(F.log2(draw + 1.0) * _BANDS_PER_DOUBLING).alias("band")
     )
-    sizes = usable.select("lang", "draw", F.octet_length("text").alias("size")).distinct()
-    drawn = materialize(top_per_group(sizes, ["lang"], ["draw"], sample_texts))
-    languages = drawn.where("rank = 1").count()
+    distinct = usable.select("lang", "band", draw, F.octet_length("text").alias("size")).distinct()
+    bands = materialize(distinct.groupBy("lang", "band").agg(F.sum("size").alias("size")))
+    languages = bands.select("lang").distinct().count()
     if languages > MAX_LANGUAGES:
         raise ValueError(f"lang has {languages} different values; at most {MAX_LANGUAGES} can be learned")
-    earlier_bytes = F.sum("size").over(Window.partitionBy("lang").orderBy("draw")) - F.col("size")
-    last_draws = (
-        drawn.withColumn("earlier_bytes", earlier_bytes)
+    earlier_bytes = F.sum("size").over(Window.partitionBy("lang").orderBy("band")) - F.col("size")
+    last_bands = (
+        bands.withColumn("earlier_bytes", earlier_bytes)
         .where(F.col("earlier_bytes") * languages < sample_bytes)
         .groupBy("lang")
-        .agg(F.max("draw").alias("last_draw"))
+        .agg(F.max("band").alias("last_band"))
     )
-    sample = usable.join(F.broadcast(last_draws), "lang").where("draw <= last_draw")
+    sample = usable.join(F.broadcast(last_bands), "lang").where("band <= last_band")
     return sample.select("lang", whole_text().alias("text")).distinct()
 
 
@@ -138,7 +138,7 @@ def _gram_blocks(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.n
     padded = np.concatenate([np.zeros(7, np.uint8), data[~is_repeat[:-1]]])
     for low in range(0, bounds[-1], _BLOCK_BYTES):
         high = min(low + _BLOCK_BYTES, bounds[-1])
-        grams = eight_bytes(padded[low : high + 7])[: high - low].view(np.int64) & _last_bytes(order + 1)
+        grams = eight_bytes(padded[low : high + 7])[: high - low].astype(np.int64) & _last_bytes(order + 1)
         # A context never reaches into the previous text: what lies before a text's start reads as zero bytes.
         for depth in range(order):
             near_start = bounds[:-1] + depth
@@ -186,7 +186,7 @@ def _code_lengths(tree: list[ContextLevel], grams: np.ndarray) -> np.ndarray:
     return bits
 
 
-def _judge(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
+def _classify(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
     units = np.zeros((len(texts), max(len(model.trees), 1)), np.int64)
     lengths = np.zeros(len(texts), np.int64)
     for grams, bounds in _gram_blocks(texts, model.order):
@@ -211,6 +211,6 @@ def _verdict(model: LanguageModel) -> Column:
     @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from (_judge(texts, model) for texts in slices_by_bytes(batch, _BLOCK_BYTES))
+            yield from (_classify(texts, model) for texts in slices_by_bytes(batch, _BLOCK_BYTES))
 
     return identify(F.when(_has_letter(), whole_text()).otherwise(""))
