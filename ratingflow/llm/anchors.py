@@ -35,6 +35,14 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ mixed >> 32
 
 
+def hash_substrings(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """The hashes of substrings of at least eight bytes, given the ``eight_bytes`` of their text."""
+    hashes = np.zeros(len(starts), np.uint64)
+    for offset in [*range(0, length - 8, 8), length - 8]:
+        hashes = scramble(hashes ^ words[starts + offset])
+    return hashes
+
+
 def anchor_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> AnchorRuns:
     """The runs that together hold every window of every text, in order of position."""
     windows = len(data) - length + 1
@@ -59,7 +67,7 @@ def _slice_runs(data: np.ndarray, bounds: np.ndarray, length: int, low: int, hig
     anchor_bytes = length - choices + 1
     seed_bytes = anchor_bytes - choices
 
-    words = eight_bytes(data[low : high + length - 1])
+    words = eight_bytes(data[low : high + length - 1]).astype(np.uint64)
     places = np.arange(len(words))
     ranked_seeds = ((words >> 64 - 8 * seed_bytes) * _MULTIPLIER & ~_LOW_HALF) | places.view(np.uint64)
     seed = (_sliding_minimum(ranked_seeds, 2 * choices)[: high - low] & _LOW_HALF).view(np.int64)
@@ -69,9 +77,7 @@ def _slice_runs(data: np.ndarray, bounds: np.ndarray, length: int, low: int, hig
     is_new[1:] = anchor[1:] != anchor[:-1]
     is_new[bounds[slice(*np.searchsorted(bounds, [low, high]))] - low] = True
     first = np.flatnonzero(is_new)
-    chosen, key = anchor[first], np.zeros(len(first), np.uint64)
-    for offset in [*range(0, anchor_bytes - 8, 8), anchor_bytes - 8]:
-        key = scramble(key ^ words[chosen + offset])
+    key = hash_substrings(words, anchor[first], anchor_bytes)
 
     # Periodic text picks the same substring again and again; that makes one run.
     row = np.searchsorted(bounds, first + low, side="right") - 1

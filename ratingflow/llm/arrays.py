@@ -60,10 +60,23 @@ def run_bounds(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
     return changes.nonzero()[0]
 
 
+def bundle(rows: pa.Table, key: str) -> pa.Table:
+    """One row per ``key`` with the other columns as lists, which Spark shuffles far more cheaply than many rows."""
+    rows = rows.sort_by(key)
+    bounds = run_bounds(rows[key].to_numpy())
+    lists = {name: list_column(rows[name].combine_chunks(), bounds) for name in rows.column_names if name != key}
+    return pa.table({key: rows[key].take(bounds[:-1]), **lists})
+
+
+def unbundle(bundles: pa.Table, key: str) -> pa.Table:
+    """The rows inside bundles, without their ``key``."""
+    return pa.table({name: bundles[name].combine_chunks().flatten() for name in bundles.column_names if name != key})
+
+
 def eight_bytes(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from every position on as one big-endian number; bytes past the end are zero."""
+    """The eight bytes from every position on as overlapping big-endian numbers; bytes past the end are zero."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    return np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(np.uint64)
+    return np.ndarray(len(data), ">u8", padded, strides=(1,))
 
 
 def slices_by_bytes(items: pa.Array, limit: int) -> Iterator[pa.Array]:

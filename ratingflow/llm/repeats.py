@@ -7,35 +7,55 @@ One suffix array of a corpus cannot be built, and need not be: it is enough that
    anchors of one copied passage thus share a group, and the passage travels in one piece.
 3. Blocks send the passages around those anchors to their groups. Text that cannot repeat stays where it is.
 4. Each group builds a suffix array with common prefix lengths, and reports the windows that a smaller id holds.
-5. An anchor that is too frequent for one group is salted over many. Each settles what it can and passes on one
-   holder per distinct window, and those are compared by the window's bytes.
+5. A passage with too many copies for one group is cut into shorter parts, and if that is not enough, its copies are
+   salted over many groups. Each of those passes on one holder per distinct window, to be compared with the others'.
 
 Hashes only decide what travels where. Every removal rests on a comparison of bytes.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratingflow.llm.anchors import MIN_WINDOW, SLICE_BYTES, AnchorRuns, anchor_runs, scramble
-from ratingflow.llm.arrays import binary_column, bounds_of, flat_bytes, flat_lists, list_column, owners, run_bounds
-from ratingflow.llm.frames import group_count, id_or_last, row_key, text_bytes, unpacked
+from ratingflow.llm.anchors import MIN_WINDOW, SLICE_BYTES, AnchorRuns, anchor_runs, hash_substrings, scramble
+from ratingflow.llm.arrays import (
+    binary_column,
+    bounds_of,
+    bundle,
+    eight_bytes,
+    flat_bytes,
+    flat_lists,
+    list_column,
+    owners,
+    run_bounds,
+    unbundle,
+)
+from ratingflow.llm.frames import LAST_ID, group_count, id_or_last, row_key, text_bytes, unpacked
 from ratingflow.llm.suffix_array import adjacent_common_prefixes, prefixes, sort_suffixes
 from ratingflow.operators.joins import spread
 
 _GROUPS_PER_BLOCK = 8
-_STRETCH_BYTES = 1_024
+# Passages travel in parts of 2**_STRETCH_BITS stretches, or of fewer if they have many copies.
+_STRETCH_BYTES = 128
+_STRETCH_BITS = 3
 _ROW_OVERHEAD = 64
 _BLOCKS_PER_MERGE = 1_024
 
 _ANCHORS = "bucket int, block int, keys array<int>, stretches array<smallint>, uses array<int>"
 _SHARED = "block int, bucket int, keys array<int>, groups array<int>, salt_bits array<tinyint>"
 _PASSAGES = "group int, is_salted boolean, id long, block int, start long, content binary"
-_FINDINGS = "content binary, id long, block int, starts array<long>, length int"
+_FINDINGS = (
+    "meeting long, content array<binary>, id array<long>, block array<int>, "
+    "starts array<array<long>>, length array<int>"
+)
+_SPANS = "block int, start array<long>, end array<long>"
 _CUT = "n_bytes long, kept binary, removed array<struct<start: long, end: long>>"
 
 
@@ -58,7 +78,7 @@ def find_repeats(
     Returns each row without ``text`` but with ``n_bytes``, ``removed`` (its maximal runs of such bytes, as ``start``
     and ``end``) and ``kept`` (the other bytes, joined). Strings are judged on the input, and never cross documents.
     ``whole_characters`` widens the runs so that no UTF-8 character is cut. ``block_bytes`` and ``max_uses`` (of an
-    anchor in one group) bound the memory of a task and do not change the result.
+    anchor, before it is spread) bound the memory of a task and do not change the result.
 
     A null text is empty, and a text shorter than ``length`` loses nothing. A null id counts as the largest. Rows
     that share an id, repeated ones included, are all returned and do not cut each other. An empty table gives an
@@ -82,8 +102,7 @@ def find_repeats(
     passages = blocks.cogroup(shared.groupBy("block")).applyInArrow(
         lambda block, answers: _cut_passages(block, answers, plan), _PASSAGES
     )
-    findings = spread(passages, "group").groupBy("group").applyInArrow(lambda group: _search(group, length), _FINDINGS)
-    cut = blocks.cogroup(_settle(findings, plan).groupBy("block")).applyInArrow(
+    cut = blocks.cogroup(_repeated_spans(passages, plan).groupBy("block")).applyInArrow(
         lambda block, spans: _apply_spans(block, spans, whole_characters),
         StructType([rows.schema["row"], *StructType.fromDDL(_CUT)]),
     )
@@ -148,8 +167,10 @@ def _shared_anchors(bucket: pa.Table, plan: _Plan) -> pa.Table:
 
     asking = np.flatnonzero((np.diff(anchor_bounds) > 1)[anchor_of] | (uses < 0))
     earliest = order[anchor_bounds[anchor_of[asking]]]
-    groups = scramble((blocks[earliest].astype(np.int64) << 16) + stretches[earliest]) % plan.groups
-    salt_bits = np.ceil(np.log2(np.maximum(total_uses[anchor_of[asking]] / plan.max_uses, 1)))
+    halvings = np.ceil(np.log2(np.maximum(total_uses[anchor_of[asking]] / plan.max_uses, 1))).astype(np.int64)
+    part_bits, salt_bits = np.maximum(_STRETCH_BITS - halvings, 0), np.maximum(halvings - _STRETCH_BITS, 0)
+    stretch = (blocks[earliest].astype(np.int64) << 16) + stretches[earliest]
+    groups = scramble(stretch >> part_bits << part_bits) % plan.groups
     bounds = run_bounds(blocks[asking])
     return pa.table(
         {
@@ -228,19 +249,43 @@ def _search(group: pa.Table, length: int) -> pa.Table:
     )
 
 
-def _settle(findings: DataFrame, plan: _Plan) -> DataFrame:
+def _repeated_spans(passages: DataFrame, plan: _Plan) -> DataFrame:
     """All spans to remove. Undecided windows meet in a tree of merges, so that even the commonest stays spread out."""
-    is_settled = F.col("content").isNull()
-    branches = plan.blocks
-    while True:
-        branches = -(-branches // _BLOCKS_PER_MERGE)
-        branch = F.when(is_settled, F.xxhash64("block", "starts")).otherwise(F.col("block") % branches)
-        first_id = F.min("id").over(Window.partitionBy("content", branch))
-        findings = findings.withColumn("content", F.when(F.col("id") == first_id, F.col("content")))
-        if branches == 1:
-            break
-    spans = findings.where(is_settled).select("block", F.explode("starts").alias("start"), "length")
-    return spans.select("block", "start", (F.col("start") + F.col("length")).alias("end"))
+
+    def step(rows: DataFrame, key: str, find: Callable[[pa.Table], pa.Table], sources: int) -> DataFrame:
+        branches = -(-sources // _BLOCKS_PER_MERGE)
+        findings = rows.groupBy(key).applyInArrow(lambda group: _address(find(group), plan, branches), _FINDINGS)
+        return findings if branches == 1 else step(findings, "meeting", _merge, branches)
+
+    findings = step(spread(passages, "group"), "group", partial(_search, length=plan.length), plan.blocks)
+    return findings.groupBy("meeting").applyInArrow(lambda meeting: _as_spans(_merge(meeting)), _SPANS)
+
+
+def _address(findings: pa.Table, plan: _Plan, branches: int) -> pa.Table:
+    """Bundle findings so that equal windows from one branch of the blocks meet; settled runs just travel along."""
+    blocks = findings["block"].to_numpy().astype(np.int64)
+    data, bounds = flat_bytes(findings["content"].drop_null())
+    bucket = blocks.copy()
+    hashes = hash_substrings(eight_bytes(data), bounds[:-1], plan.length)
+    bucket[findings["content"].is_valid().to_numpy()] = hashes % plan.blocks
+    return bundle(findings.append_column("meeting", [bucket * branches + blocks % branches]), "meeting")
+
+
+def _merge(meeting: pa.Table) -> pa.Table:
+    """Settle every window of which this meeting has a holder with a smaller id."""
+    findings = unbundle(meeting, "meeting")
+    windows = findings["content"].combine_chunks().dictionary_encode(null_encoding="encode")
+    window, ids = windows.indices.to_numpy(), findings["id"].to_numpy()
+    first_ids = np.full(len(windows.dictionary), LAST_ID)
+    np.minimum.at(first_ids, window, ids)
+    return findings.set_column(0, "content", pc.if_else(ids == first_ids[window], findings["content"], None))
+
+
+def _as_spans(findings: pa.Table) -> pa.Table:
+    settled = findings.filter(findings["content"].is_null())
+    starts, bounds = flat_lists(settled["starts"])
+    blocks, lengths = (settled[name].to_numpy()[owners(bounds)] for name in ("block", "length"))
+    return bundle(pa.table({"block": blocks, "start": starts, "end": starts + lengths}), "block")
 
 
 def _to_character_edge(data: np.ndarray, places: np.ndarray, limits: np.ndarray, step: int) -> np.ndarray:
@@ -251,7 +296,7 @@ def _to_character_edge(data: np.ndarray, places: np.ndarray, limits: np.ndarray,
 
 
 def _apply_spans(block: pa.Table, spans: pa.Table, whole_characters: bool) -> pa.Table:
-    block, spans = _in_fixed_order(block), spans.sort_by("start")
+    block, spans = _in_fixed_order(block), unbundle(spans, "block").sort_by("start")
     data, bounds = flat_bytes(block["content"])
     starts, ends = spans["start"].to_numpy(), np.maximum.accumulate(spans["end"].to_numpy())
     row = np.searchsorted(bounds, starts, side="right") - 1

@@ -70,7 +70,7 @@ def rows():
     return with_odd_rows([*texts, *near_copies, *halves, *[texts[0]] * 30])
 
 
-@pytest.mark.parametrize(("length", "limits"), [(50, {}), (50, {"block_bytes": 20_000, "max_uses": 3}), (13, {})])
+@pytest.mark.parametrize(("length", "limits"), [(50, {}), (50, {"block_bytes": 20_000, "max_uses": 1}), (13, {})])
 def test_removal_is_exact_however_the_work_is_split(spark, rows, length, limits, monkeypatch):
     monkeypatch.setattr(repeats, "_BLOCKS_PER_MERGE", 16)
     result = repeats.find_repeats(documents(spark, rows), length, **limits).collect()
