@@ -64,7 +64,9 @@ class WordCache:
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """The ids of the texts, as consecutive list columns."""
-        return map(self._encode_batch, slices_by_bytes(texts, self._batch_bytes))
+        yield from map(self._encode_batch, slices_by_bytes(texts, self._batch_bytes))
+        # The worker process outlives the task, and would carry Arrow's freed buffers into later stages.
+        pa.default_memory_pool().release_unused()
 
     def _encode_batch(self, texts: pa.Array) -> pa.Array:
         words, text_bounds = split_words(texts)
