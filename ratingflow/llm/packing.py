@@ -21,7 +21,7 @@ from ratingflow.operators.joins import spread
 from ratingflow.operators.ordering import number_rows
 from ratingflow.sources.scratch import materialize
 
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 _WHOLE_TEXT_BYTES = 1 << 18
 _WORDS_AT_ONCE = 256
 _LEAST_STEPS = 100_000

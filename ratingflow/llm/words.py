@@ -20,7 +20,6 @@ STOPS = ".,;:!?\n"
 # Special tokens open with this, and leave a space before them to the text on their left.
 MARKUP = "<"
 
-_REMEMBERED_WORDS = 1_000_000
 # The first UTF-8 bytes of the white space characters outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -56,9 +55,12 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class WordCache:
     """Encodes texts through ``encode_words``, which is asked only for words that it has not seen lately."""
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], batch_bytes: int) -> None:
+    def __init__(
+        self, encode_words: Callable[[pa.Array], pa.Array], batch_bytes: int, remembered_bytes: int = 8 << 20
+    ) -> None:
         self._encode_words = encode_words
         self._batch_bytes = batch_bytes
+        self._remembered_bytes = remembered_bytes
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
@@ -74,12 +76,16 @@ class WordCache:
         places = self._learn(words.dictionary)
         ids, word_bounds = flat_lists(self._ids.take(places.take(words.indices)))
         # Frequent words are met early, so the oldest entries are the ones worth keeping.
-        kept = min(_REMEMBERED_WORDS, np.searchsorted(flat_bytes(self._words)[1][1:], self._batch_bytes))
+        kept = np.searchsorted(flat_bytes(self._words)[1][1:], self._remembered_bytes)
         self._words, self._ids = self._words[:kept], self._ids[:kept]
         return list_column(ids, word_bounds[text_bounds])
 
     def _learn(self, distinct: pa.Array) -> pa.Array:
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+        # Looking the known words up in the batch keeps the hash table as small as the batch.
+        in_batch = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(in_batch >= 0)
+        places = np.full(len(distinct), -1, np.int32)
+        places[in_batch[known]] = known
         new = np.flatnonzero(places < 0)
         if len(new):
             places[new] = len(self._words) + np.arange(len(new))

@@ -48,7 +48,7 @@ def test_ids_match_and_decode_to_the_text(spark, vocabulary, expected_ids):
 @settings(deadline=None, max_examples=150)
 @given(texts=tricky_texts)
 def test_cutting_into_words_and_forgetting_them_change_nothing(vocabulary, expected_ids, texts):
-    cache = words.WordCache(partial(bpe.encode_words, vocabulary=vocabulary), batch_bytes=60)
+    cache = words.WordCache(partial(bpe.encode_words, vocabulary=vocabulary), batch_bytes=60, remembered_bytes=60)
     assert pa.concat_arrays(list(cache.encode(pa.array(texts)))).to_pylist() == list(map(expected_ids, texts))
 
 
