@@ -1,12 +1,12 @@
 """Minimax contiguous sharding: cut ordered, indivisible groups so that the largest shard is as small as it can be.
 
 Spark sorts the rows and turns their sizes into running totals. The smallest feasible capacity is then found by
-binary search with a greedy check. A check needs only the group boundary next to each of its cuts, so it reads a few
-pages of boundaries and never the whole list. No Python code runs on the executors.
+binary search with a greedy check. A check needs only the group that lies across each of its cuts, and Spark looks
+those up in a table sorted by offset. What the search holds grows with the number of shards and not with the table.
+No Python code runs on the executors.
 """
 
-import math
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -14,35 +14,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.llm.frames import packed, unpacked
-from ratingflow.operators.ordering import running_totals
+from ratingflow.operators.ordering import running_totals, top_per_group
 from ratingflow.sources.scratch import materialize
 
 _Result = TypeVar("_Result")
-_CACHED_PAGES_PER_SHARD = 8
+_REMEMBERED_LOOKUPS_PER_SHARD = 8
+_GROUPS_PER_CELL = 1_024
 
 
 def assign_shards(
-    rows: DataFrame, shards: int, group: Column, size: Column, order: Column, min_page_rows: int = 256
+    rows: DataFrame, shards: int, group: Column, size: Column, order: Column, nearby_groups: int = 128
 ) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot``, the row's gapless place in its shard.
 
     Rows are laid out by ``group`` and then ``order``, and rows of one group always share a shard. A hash as
     ``group`` shuffles the corpus; a date or source keeps it in that order. Among the partitions with the smallest
-    possible largest shard, each cut is as close as it can be to an even share of what is left.
+    possible largest shard, each cut is as close as it can be to an even share of what is left. Looking up a
+    cut brings back the ``nearby_groups`` next to it, which saves later lookups and does not change the result.
 
     Null is a group like any other and comes first. A size that is null or below 1 counts as 1. Tied and repeated
     rows each get a slot of their own. With fewer groups than shards the last shards stay empty, and an empty table
     gives an empty result. Other columns pass through; ``shard`` and ``slot`` are replaced.
     """
-    if shards < 1:
-        raise ValueError("shards must be positive")
+    if shards < 1 or nearby_groups < 1:
+        raise ValueError("shards and nearby_groups must be positive")
     size = F.greatest(size.cast("long"), F.lit(1))
     stamped = materialize(packed(rows, group=group, order=order, size=size, stamp=F.monotonically_increasing_id()))
     laid_out = materialize(
         running_totals(stamped, [], ["group", "order", "stamp"], end=F.col("size"), position=F.lit(1))
     )
-    page_rows = max(min_page_rows, math.isqrt(laid_out.count() // (_CACHED_PAGES_PER_SHARD * shards)))
-    boundaries = _Boundaries(laid_out, page_rows, _CACHED_PAGES_PER_SHARD * shards)
+    boundaries = _Boundaries(laid_out, nearby_groups, _REMEMBERED_LOOKUPS_PER_SHARD * shards * nearby_groups)
     capacity = _smallest_capacity(boundaries, shards)
     cuts = boundaries.settle(lambda: _even_cuts(boundaries, shards, capacity))
 
@@ -59,49 +60,60 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 class _Boundaries:
-    """The running totals at which a group ends. They stay in Spark and are read a page at a time."""
-
-    def __init__(self, laid_out: DataFrame, page_rows: int, cached_pages: int) -> None:
-        page = F.expr(f"max(position) div {page_rows}").alias("page")
-        self._groups = materialize(
-            laid_out.groupBy("group").agg(F.max("end").alias("end"), F.sum("size").alias("size"), page).drop("group")
-        )
-        index = sorted(self._groups.groupBy("page").agg(F.max("end"), F.max("size")).collect())
-        self._page_numbers = [number for number, _, _ in index]
-        self._page_ends = [end for _, end, _ in index]
-        self._cached_pages = cached_pages
-        self._pages: dict[int, list[int]] = {}
-        self._visited: set[int] = set()
-        self.total = max(self._page_ends, default=0)
-        self.largest_group = max((size for _, _, size in index), default=1)
+    """The running totals at which groups start and end. They stay in Spark, filed under equal cells of offsets."""
+
+    def __init__(self, laid_out: DataFrame, nearby_groups: int, remembered_groups: int) -> None:
+        extent = [F.min(F.col("end") - F.col("size")).alias("start"), F.max("end").alias("end")]
+        groups = materialize(laid_out.groupBy("group").agg(*extent).drop("group"))
+        count, total, largest = groups.agg(F.count("*"), F.max("end"), F.max(F.col("end") - F.col("start"))).first()
+        self.total, self.largest_group = total or 0, largest or 1
+        self._cell_size = max(1, self.total * _GROUPS_PER_CELL // max(count, _GROUPS_PER_CELL))
+        cell = F.explode(_cells_between("start", "end", self._cell_size))
+        self._cells = materialize(groups.withColumn("cell", cell).orderBy("cell", "end"))
+        self._nearby_groups, self._remembered_groups = nearby_groups, remembered_groups
+        self._known: list[tuple[int, int]] = []
+        self._used: set[tuple[int, int]] = set()
+        self._missed: set[int] = set()
 
     def around(self, offset: int) -> tuple[int, int]:
-        """The nearest boundaries at or before and at or after ``offset``; a guess if its page is not at hand."""
+        """The nearest boundaries at or before and at or after ``offset``; a guess if its group is not at hand."""
         offset = min(max(offset, 0), self.total)
         if offset in (0, self.total):
             return offset, offset
-        place = bisect_left(self._page_ends, offset)
-        self._visited.add(self._page_numbers[place])
-        ends = self._pages.get(self._page_numbers[place])
-        if ends is None:
+        started = bisect_left(self._known, (offset,))
+        start, end = self._known[started - 1] if started else (0, 0)
+        if end < offset:
+            self._missed.add(offset)
             return offset, offset
-        passed = bisect_right(ends, offset)
-        page_start = self._page_ends[place - 1] if place else 0
-        return ends[passed - 1] if passed else page_start, ends[bisect_left(ends, offset)]
+        self._used.add((start, end))
+        return end if end == offset else start, end
 
     def settle(self, walk: Callable[[], _Result]) -> _Result:
-        """The exact result of ``walk``: it is repeated, fetching the pages it asks for, until it needs no guess."""
+        """The exact result of ``walk``: it is repeated, looking up the groups it asks for, until it needs no guess."""
         while True:
-            self._visited.clear()
+            self._used, self._missed = set(), set()
             result = walk()
-            missing = self._visited - self._pages.keys()
-            if not missing:
+            if not self._missed:
                 return result
-            if len(self._pages) > self._cached_pages:
-                self._pages = {number: ends for number, ends in self._pages.items() if number in self._visited}
-            wanted = self._groups.where(F.col("page").isin(sorted(missing)))
-            for number, end in sorted(wanted.select("page", "end").collect()):
-                self._pages.setdefault(number, []).append(end)
+            kept = self._used if len(self._known) > self._remembered_groups else self._known
+            self._known = sorted({*kept, *map(tuple, self._groups_near(sorted(self._missed)).collect())})
+
+    def _groups_near(self, offsets: list[int]) -> DataFrame:
+        """For each offset the group across it, and the nearest others of its cell. Only those cells are read."""
+        probes = self._cells.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(offsets)).alias("offset"))
+        probes = probes.withColumn("cell", _cell_before("offset", self._cell_size))
+        wanted = self._cells.where(F.col("cell").isin({(offset - 1) // self._cell_size for offset in offsets}))
+        distance = F.greatest(F.col("start") + 1 - F.col("offset"), F.col("offset") - F.col("end"))
+        near = top_per_group(wanted.join(F.broadcast(probes), "cell"), ["offset"], [distance], self._nearby_groups)
+        return near.select("start", "end")
+
+
+def _cell_before(offset: str, cell_size: int) -> Column:
+    return F.expr(f"(`{offset}` - 1) div {cell_size}")
+
+
+def _cells_between(low: str, high: str, cell_size: int) -> Column:
+    return F.sequence(F.expr(f"`{low}` div {cell_size}"), _cell_before(high, cell_size))
 
 
 def _smallest_capacity(boundaries: _Boundaries, shards: int) -> int:
@@ -142,7 +154,7 @@ def _cut_at(laid_out: DataFrame, cuts: list[int], capacity: int) -> DataFrame:
         .select(F.posexplode(limits).alias("shard", "limits"))
         .select("shard", "limits.*")
         .where("low < high")
-        .withColumn("cell", F.explode(F.expr(f"sequence(low div {capacity}, (high - 1) div {capacity})")))
+        .withColumn("cell", F.explode(_cells_between("low", "high", capacity)))
     )
-    in_cell = laid_out.withColumn("cell", F.expr(f"(`end` - 1) div {capacity}"))
+    in_cell = laid_out.withColumn("cell", _cell_before("end", capacity))
     return in_cell.join(F.broadcast(cells), "cell").where(F.col("end").between(F.col("low") + 1, F.col("high")))

@@ -22,6 +22,13 @@ def smallest_largest_shard(sizes: list[int], shards: int) -> int:
     return best[-1]
 
 
+def shards_needed(sizes: list[int], capacity: int) -> float:
+    needed, room = 0, 0
+    for size in sizes:
+        needed, room = (needed, room - size) if size <= room else (needed + 1, capacity - size)
+    return needed if max(sizes) <= capacity else float("inf")
+
+
 def shard(spark, rows, shards):
     return assign_shards(documents(spark, rows, SCHEMA), shards, F.col("name"), F.col("size"), F.col("doc_id"), 8)
 
@@ -48,6 +55,27 @@ def test_largest_shard_is_minimal_and_groups_stay_whole_and_in_order(spark, hot_
     assert_passed_through(result, "shard")
 
 
+@pytest.mark.parametrize("huge_size", [1_000, 10**7])
+def test_the_search_sees_only_the_groups_next_to_its_cuts(spark, monkeypatch, huge_size):
+    size = F.when(F.col("id") == 7_000, huge_size).otherwise(F.pmod(F.xxhash64("id"), F.lit(900)) + 1)
+    rows = spark.range(50_000).withColumn("size", size)
+    fetched, collect = [], type(rows).collect
+
+    def counted(frame):
+        found = collect(frame)
+        fetched.append(len(found))
+        return found
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(rows), "collect", counted)
+        sharded = assign_shards(rows, 5, F.col("id"), F.col("size"), F.col("id"), nearby_groups=16)
+    assert max(fetched) <= 2 * 5 * 16 and sum(fetched) < 1_000
+
+    sizes = [row.size for row in rows.collect()]
+    largest = max(load for _, load in sharded.groupBy("shard").sum("size").collect())
+    assert shards_needed(sizes, largest) <= 5 < shards_needed(sizes, largest - 1)
+
+
 def test_few_huge_groups_take_the_first_shards_and_are_written_in_slot_order(spark, tmp_path):
     write_shards(shard(spark, [(3, 1, 2**40), (2, 1, 1), (1, 2, 9)], 5), str(tmp_path / "shards"))
     written = {
