@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingflow.sources.scratch import materialize
+
 LAST_ID = 2**63 - 1
 _HOT_KEYS = 1_000
 
@@ -22,16 +24,23 @@ def id_or_last(name: str = "doc_id") -> Column:
     return F.coalesce(F.col(name).cast("long"), F.lit(LAST_ID))
 
 
-def row_key() -> Column:
-    """A hash that tells documents apart even if their ids are null or shared."""
-    return F.xxhash64(id_or_last(), text_bytes())
-
-
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
     """Put the caller's columns into one struct ``row``, so that no name can clash with the working columns."""
     return rows.select(F.struct("*").alias("row"), *[column.alias(name) for name, column in working.items()])
 
 
+def keyed(rows: DataFrame, id_name: str = "doc_id") -> DataFrame:
+    """The ``packed`` rows with their ``id`` and a ``key`` that is the same in every pass and that no other row has.
+
+    Joins on that key have no hot group, however often a row is repeated. Unique ids serve as keys; otherwise the
+    rows are numbered, and stored so that the numbers last.
+    """
+    identified = packed(rows, id=id_or_last(id_name))
+    if rows.groupBy(id_or_last(id_name).alias("id")).count().where("count > 1").isEmpty():
+        return identified.withColumn("key", F.col("id"))
+    return materialize(identified.withColumn("key", F.monotonically_increasing_id()))
+
+
 def unpacked(rows: DataFrame, *copied: str, **computed: Column) -> DataFrame:
     """The columns inside ``row`` followed by the results. A result replaces a column of the same name in place."""
     results = {name: F.col(name) for name in copied} | computed

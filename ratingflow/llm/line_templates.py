@@ -15,7 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.llm.frames import id_or_last, lookup, packed, row_key, unpacked
+from ratingflow.llm.frames import keyed, lookup, unpacked
 from ratingflow.sources.scratch import materialize
 
 WILDCARD = "<*>"
@@ -56,13 +56,14 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules(),
     id, repeated ones included, count as one document, and a null id counts as the largest. An empty table stays
     empty. Other columns pass through; ``dropped_lines`` is replaced.
     """
-    members = _template_members(docs, rules)
+    rows = keyed(docs)
+    members = _template_members(rows, rules)
     found = lookup(members.drop("fields"), materialize(_recurring(members, rules)), "template", "lines")
     is_dropped = F.col("id") > F.col("first_id") if keep_first else F.col("first_id").isNotNull()
     drops = found.where(is_dropped).groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))
 
     # The drops grow with the corpus, so they are never broadcast. A hash join lets the texts stream by unsorted.
-    marked = packed(docs, key=row_key()).join(drops.hint("shuffle_hash"), "key", "left")
+    marked = rows.join(drops.hint("shuffle_hash"), "key", "left")
     text, dropped = F.col("row.text"), F.col("dropped")
     cleaned = F.when(dropped.isNull(), text).otherwise(_without_lines(text, dropped))
     return unpacked(marked, text=cleaned, dropped_lines=F.coalesce(dropped, F.array().cast("array<int>")))
@@ -73,13 +74,14 @@ def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules())
     fields = [F.col("fields")[field] for field in range(rules.fields)]
     varies = F.array(*[F.min(field) != F.max(field) for field in fields]).alias("varies")
     example = F.min(F.struct("key", "line_no")).alias("example")
-    templates = _recurring(_template_members(docs, rules), rules, varies, example).select("*", "example.*")
+    rows = keyed(docs.select("doc_id", "text"))
+    templates = _recurring(_template_members(rows, rules), rules, varies, example).select("*", "example.*")
 
     parts = [F.slice("tokens", 1, rules.leading_tokens)]
     for field in range(rules.fields):
         tokens = _field_tokens(field, rules)
         parts.append(F.when(F.col("varies")[field], F.array_repeat(F.lit(WILDCARD), F.size(tokens))).otherwise(tokens))
-    shown = _token_lines(docs).join(materialize(templates), ["key", "line_no"])
+    shown = _token_lines(rows).join(materialize(templates), ["key", "line_no"])
     return shown.select(F.concat_ws(" ", *parts).alias("template"), "documents", "lines", "first_id").distinct()
 
 
@@ -92,8 +94,8 @@ def _without_lines(text: Column, dropped: Column) -> Column:
     return F.transform(F.array(F.split(text, "\n")), rejoin)[0]
 
 
-def _token_lines(docs: DataFrame) -> DataFrame:
-    texts = docs.select(id_or_last().alias("id"), row_key().alias("key"), F.col("text").cast("string"))
+def _token_lines(rows: DataFrame) -> DataFrame:
+    texts = rows.select("id", "key", F.col("row.text").cast("string").alias("text"))
     lines = texts.select("id", "key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     line = F.col("line")
     masked = F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)
@@ -116,12 +118,12 @@ def _field_tokens(field: int, rules: TemplateRules) -> Column:
     return F.slice("tokens", _field_start(field, count, rules) + 1, _field_size(field, count, rules))
 
 
-def _template_members(docs: DataFrame, rules: TemplateRules) -> DataFrame:
+def _template_members(rows: DataFrame, rules: TemplateRules) -> DataFrame:
     """One row per line and ``template`` that it fits. Lines in a leaf too small for any template get no further."""
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, rules.leading_tokens)).alias("leaf")
     fields = F.array(*[F.hash(_field_tokens(field, rules)) for field in range(rules.fields)]).alias("fields")
     count = F.size("tokens").alias("count")
-    lines = materialize(_token_lines(docs).select("id", "key", "line_no", count, leaf, fields))
+    lines = materialize(_token_lines(rows).select("id", "key", "line_no", count, leaf, fields))
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("leaf_lines"))
     busy = materialize(leaves.where(F.col("leaf_lines") >= rules.min_documents))
 

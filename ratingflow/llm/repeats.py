@@ -37,7 +37,7 @@ from ratingflow.llm.arrays import (
     run_bounds,
     unbundle,
 )
-from ratingflow.llm.frames import LAST_ID, group_count, id_or_last, row_key, text_bytes, unpacked
+from ratingflow.llm.frames import LAST_ID, group_count, keyed, text_bytes, unpacked
 from ratingflow.llm.suffix_array import adjacent_common_prefixes, prefixes, sort_suffixes
 from ratingflow.operators.joins import spread
 
@@ -88,12 +88,13 @@ def find_repeats(
         raise ValueError(f"length must be at least {MIN_WINDOW}")
     corpus_bytes = docs.agg(F.sum(F.length(text_bytes()).cast("long") + _ROW_OVERHEAD)).first()[0] or 0
     plan = _Plan(length, group_count(docs, corpus_bytes, block_bytes), max_uses)
-    rows = docs.select(
-        F.struct("*").dropFields("text").alias("row"),
-        id_or_last().alias("id"),
-        row_key().alias("key"),
-        text_bytes().alias("content"),
-    ).withColumn("block", F.pmod("key", F.lit(plan.blocks)).cast("int"))
+    rows = keyed(docs).withColumns(
+        {
+            "row": F.col("row").dropFields("text"),
+            "content": text_bytes("row.text"),
+            "block": F.pmod(F.xxhash64("key"), F.lit(plan.blocks)).cast("int"),
+        }
+    )
     # The three passes over the texts read one and the same shuffle.
     blocks = spread(rows, "block").groupBy("block")
 

@@ -14,12 +14,12 @@ from itertools import accumulate, combinations, islice, pairwise, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.llm.arrays import owners, run_bounds
 from ratingflow.llm.components import LINKS, component_roots, star_links, unite
-from ratingflow.llm.frames import LAST_ID, group_count, id_or_last, lookup, packed, row_key, text_bytes, unpacked
+from ratingflow.llm.frames import LAST_ID, group_count, id_or_last, keyed, lookup, packed, text_bytes, unpacked
 from ratingflow.operators.joins import spread
 from ratingflow.sources.scratch import materialize
 
@@ -61,7 +61,8 @@ def near_duplicates(
     and is linked by its text alone. A null id links like any other but names no component, so a component of only
     such rows has a null ``component_id``. An empty table stays empty. Other columns are ignored.
     """
-    rows = _fingerprints(docs, shingle_words)
+    numbered = packed(docs.select("doc_id", "text"), id=id_or_last(), key=F.monotonically_increasing_id())
+    rows = _fingerprints(numbered, shingle_words)
     labelled = lookup(rows, _fingerprint_components(rows, max_distance, tile_rows), "fingerprint", "copies")
     return labelled.select("doc_id", "fingerprint", F.nullif("first.id", F.lit(LAST_ID)).alias("component_id"))
 
@@ -70,10 +71,10 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_rows: int = 4_096
 ) -> DataFrame:
     """One unchanged row of each component of ``near_duplicates``: that with the smallest id, ties by text hash."""
-    firsts = _fingerprint_components(_fingerprints(docs, shingle_words), max_distance, tile_rows).where("is_first")
-    kept = packed(docs, key=row_key()).join(firsts.select("first.key").hint("merge"), "key", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return unpacked(kept.withColumn("copy", copy).where("copy = 1"))
+    rows = keyed(docs)
+    firsts = _fingerprint_components(_fingerprints(rows, shingle_words), max_distance, tile_rows).where("is_first")
+    # The keys grow with the corpus, so they are never broadcast. A hash join lets the texts stream by unsorted.
+    return unpacked(rows.join(firsts.select("first.key").hint("shuffle_hash"), "key", "left_semi"))
 
 
 def near_links(
@@ -151,9 +152,11 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return np.packbits(2 * ones > len(hashes)).view(np.int64).item()
 
 
-def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    identity = F.struct(id_or_last().alias("id"), row_key().alias("key")).alias("identity")
-    return materialize(docs.select("doc_id", identity, fingerprint(text_bytes(), shingle_words).alias("fingerprint")))
+def _fingerprints(rows: DataFrame, shingle_words: int) -> DataFrame:
+    text = text_bytes("row.text")
+    identity = F.struct("id", F.xxhash64(text).alias("text_hash"), "key").alias("identity")
+    texts = rows.select("row.doc_id", identity, text.alias("text"))
+    return materialize(texts.withColumn("fingerprint", fingerprint(F.col("text"), shingle_words)).drop("text"))
 
 
 def _fingerprint_components(rows: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ratingflow.llm.frames import group_count, id_or_last, lookup, text_bytes
+from ratingflow.llm.frames import group_count, keyed, lookup, text_bytes
 from ratingflow.llm.warc_format import (
     BUFFER_BYTES,
     RECORD_END,
@@ -166,22 +166,24 @@ def read_records(index: DataFrame, split_bytes: int = 32 << 20) -> DataFrame:
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """The pages with their payload's digest and size and, for a revisit, the ``original`` in place of the payload.
 
-    Revisits are worked out on narrow rows and joined back by id and digest, so a payload that a third of the pages
+    Revisits are worked out on narrow rows and joined back row by row, so a payload that a third of the pages
     share makes no hot key among the payloads.
     """
-    described = pages.select(
-        F.col("page_id").cast("long"),
-        id_or_last("page_id").alias("id"),
-        F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
-        text_bytes("html").alias("payload"),
+    rows = keyed(pages.select("page_id", "url", "html"), "page_id")
+    described = rows.select(
+        "id",
+        "key",
+        F.col("row.page_id").cast("long").alias("page_id"),
+        F.make_valid_utf8(F.col("row.url").cast("string")).alias("url"),
+        text_bytes("row.html").alias("payload"),
     ).withColumns({"digest": F.sha2("payload", 256), "payload_bytes": F.length("payload")})
-    large = materialize(described.where(F.col("payload_bytes") >= min_revisit_bytes).select("digest", "id", "url"))
+    is_large = F.col("payload_bytes") >= min_revisit_bytes
+    large = materialize(described.where(is_large).select("digest", "id", "key", "url"))
     original = F.min(F.struct(F.col("id").alias("page_id"), "url")).alias("original")
     repeated = materialize(large.groupBy("digest").agg(original, F.count("*").alias("copies")).where("copies > 1"))
     revisits = lookup(large.drop("url"), repeated, "digest", "copies").where("id > original.page_id")
-    originals = materialize(revisits.select("id", "digest", "original").distinct())
-    marked = described.join(originals, ["id", "digest"], "left")
-    return marked.withColumn("payload", F.when(F.col("original").isNull(), F.col("payload"))).drop("id")
+    marked = described.join(materialize(revisits.select("key", "original")), "key", "left")
+    return marked.withColumn("payload", F.when(F.col("original").isNull(), F.col("payload"))).drop("id", "key")
 
 
 def _new_folder(spark: SparkSession, folder: str) -> str:
