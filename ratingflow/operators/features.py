@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingflow.operators.joins import balanced_lookup, key_counts
 from ratingflow.operators.profiles import as_entities, resolve_profiles
 from ratingflow.operators.ratings import PAIR, valid_ratings
 from ratingflow.session import concurrently
@@ -98,9 +99,11 @@ class FeatureLookup:
         return missing.select("side", "entity_id", "ratings", F.lit("no valid profile").alias("reason"))
 
     def _attach(self, rows: DataFrame, how: str) -> DataFrame:
+        attached = rows
         for side in SIDES:
-            rows = rows.join(side_features(self.trained(side), side), side.key, how)
-        return rows
+            features = side_features(self.trained(side), side)
+            attached = balanced_lookup(attached, features, [side.key], how, key_counts(rows, side.key))
+        return attached
 
     def training_features(self, ratings: DataFrame, quarantine: Quarantine = Quarantine()) -> DataFrame:
         """Ids, features and ``label`` of every rating with both profiles, repeats included."""

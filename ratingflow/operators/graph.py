@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions.correlation import amplify
-from ratingflow.operators.joins import salted_lookup
+from ratingflow.operators.joins import balanced_lookup, key_counts, salted_lookup
 from ratingflow.operators.matrix import RatingMatrix
 from ratingflow.operators.similarity import positive_links
 from ratingflow.settings import WEIGHT_DECIMALS, Neighbourhood
@@ -35,7 +35,8 @@ def dense_core(matrix: RatingMatrix, min_degree: int = 10) -> DataFrame:
 
     core, rows = matrix.with_cells(cells), cells
     for side, name in (("user", "user_degree"), ("item", "business_degree")):
-        rows = rows.join(core.degrees(side).select(side, F.col("degree").alias(name)), side)
+        degrees = core.degrees(side).select(side, "degree")
+        rows = balanced_lookup(rows, degrees.toDF(side, name), [side], counts=degrees.toDF(side, "rows"))
     return matrix.decode(rows.select("user", "item", "stars", "user_degree", "business_degree"))
 
 
@@ -53,7 +54,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         target = F.when(theirs < own, F.col("neighbour")).otherwise(F.col("item"))
         merge = materialize(lowest.select("item", target.alias("component")))
         merges.append(merge)
-        relabelled = links.join(merge.toDF("item", "near"), "item").join(merge.toDF("neighbour", "far"), "neighbour")
+        relabelled = links
+        for end, label in (("item", "near"), ("neighbour", "far")):
+            relabelled = balanced_lookup(relabelled, merge.toDF(end, label), [end], counts=key_counts(links, end))
         links = materialize(relabelled.where("near != far").select("near", "far").distinct().toDF("item", "neighbour"))
         if links.isEmpty():
             break
@@ -75,7 +78,7 @@ def similarity_clusters(
     labelled = businesses.table.select(F.col("code").alias("item")).join(connected_components(links), "item", "left")
     members = materialize(labelled.withColumn("component", F.coalesce("component", "item")))
     clusters = members.groupBy("component").agg(F.min("item").alias("lowest"), F.count("*").alias("cluster_size"))
-    described = members.join(materialize(clusters), "component").select("item", "lowest", "cluster_size")
+    described = balanced_lookup(members, materialize(clusters), ["component"]).select("item", "lowest", "cluster_size")
     return businesses.decode(described, item="business_id", lowest="cluster_id")
 
 

@@ -1,7 +1,8 @@
 """Joins whose work stays spread out when one key is hot.
 
-Adaptive execution splits a join partition by the size of its input. That covers lookups, but not a join
-that multiplies rows: a key with ten thousand rows on each side is a small input and a huge output.
+Adaptive execution splits a join partition by the size of its input, and only if the next step does not reuse the
+partitioning. That misses a lookup followed by a grouping, and any join that multiplies rows: a key with ten thousand
+rows on each side is a small input and a huge output.
 """
 
 import math
@@ -16,6 +17,7 @@ from ratingflow.sources.scratch import materialize
 TILE_ROWS_SETTING = "spark.ratingflow.tileRows"
 _DEFAULT_TILE_ROWS = 1_000_000
 _MOST_BLOCKS = 4_096
+_MOST_HOT_KEYS = 10_000
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -101,11 +103,51 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salt_by: str, how
     return salted(rows, key, salt_by).join(for_every_salt(table, key), [key, "salt"], how).drop("salt")
 
 
+def key_counts(rows: DataFrame, *keys: str) -> DataFrame:
+    """The keys, each with its number of ``rows``."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("rows"))
+
+
+def balanced_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """Join ``rows`` to a stored table with one row per key, without gathering a hot or null key in one task.
+
+    A table below Spark's broadcast threshold needs no shuffle. Beyond it, the ten thousand most frequent keys get a
+    salt for every ``spark.ratingflow.tileRows`` rows. A row takes its salt from its partition, so equal rows part too.
+
+    Args:
+        how: ``inner`` or ``left``.
+        counts: The ``key_counts`` of ``rows``, or an estimate, if that is cheaper than reading ``rows`` twice.
+    """
+    keys = list(keys)
+    if _fits_broadcast(table):
+        return rows.join(table, keys, how)
+    counts, tile_rows = key_counts(rows, *keys) if counts is None else counts, _tile_rows(rows)
+    hottest = counts.where(F.col("rows") > tile_rows).orderBy(F.desc("rows")).limit(_MOST_HOT_KEYS)
+    needed = F.least(F.ceil(F.col("rows") / tile_rows), F.lit(_MOST_BLOCKS)).cast("int")
+    hot = F.broadcast(materialize(hottest.select(*keys, needed.alias("lookup_salts"))))
+
+    salts, partition = F.coalesce("lookup_salts", F.lit(1)), F.spark_partition_id()
+    matches_nothing = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    own_salt = F.when(matches_nothing, partition).otherwise(partition % salts)
+    asking, answering = (
+        side.join(hot, keys, "left").withColumn("lookup_salt", salt).drop("lookup_salts")
+        for side, salt in ((rows, own_salt), (table, F.explode(F.sequence(F.lit(0), salts - 1))))
+    )
+    return asking.join(answering, [*keys, "lookup_salt"], how).drop("lookup_salt")
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def attach_predictions(
     requests: DataFrame, scores: DataFrame, keys: Sequence[str], default: float, name: str = "prediction"
 ) -> DataFrame:
     """Give every request the ``score`` of its keys, or ``default`` if they have none."""
-    scored = requests.join(materialize(scores.select(*keys, F.col("score").alias(name))), list(keys), "left")
+    scored = balanced_lookup(requests, materialize(scores.select(*keys, F.col("score").alias(name))), keys, "left")
     return scored.select(*requests.columns, F.coalesce(name, F.lit(float(default))).alias(name))
 
 

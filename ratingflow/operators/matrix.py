@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.operators.joins import only_keys_of
+from ratingflow.operators.joins import balanced_lookup, key_counts, only_keys_of
 from ratingflow.operators.ratings import PAIR, valid_ratings
 from ratingflow.session import concurrently
 from ratingflow.sources.scratch import materialize
@@ -52,28 +52,38 @@ class IdCodes:
         """Just the codes of the ids in column ``key``."""
         return replace(self, table=materialize(only_keys_of(self.table, rows.select(F.col(key).alias("id")), "id")))
 
-    def encode(self, rows: DataFrame, key: str, code: str, keep_unknown: bool = False) -> DataFrame:
-        """Add the ``code`` of column ``key`` and its row count ``<code>_rows``."""
+    def encode(
+        self, rows: DataFrame, key: str, code: str, keep_unknown: bool = False, counts: DataFrame | None = None
+    ) -> DataFrame:
+        """Add the ``code`` of column ``key`` and its row count ``<code>_rows``.
+
+        The ids that are hot in the ratings are taken to be hot in ``rows``, unless their ``key_counts`` are given.
+        """
         size = f"{code}_rows"
         lookup = self.table.withColumnsRenamed({"id": key, "code": code, "rows": size})
+        counts = self._counts("id", key) if counts is None else counts
         if keep_unknown:
-            return rows.join(lookup, key, "left").fillna({code: UNKNOWN, size: 0})
-        return rows.join(lookup, key)
+            return balanced_lookup(rows, lookup, [key], "left", counts).fillna({code: UNKNOWN, size: 0})
+        return balanced_lookup(rows, lookup, [key], counts=counts)
 
     def decode(self, rows: DataFrame, **key_by_code: str) -> DataFrame:
         """Replace each named code column by its id, in the same position and under the given name."""
         columns = [key_by_code.get(column, column) for column in rows.columns]
         for code, key in key_by_code.items():
-            rows = rows.join(self.table.select(F.col("code").alias(code), F.col("id").alias(key)), code)
+            ids = self.table.select(F.col("code").alias(code), F.col("id").alias(key))
+            rows = balanced_lookup(rows, ids, [code], counts=self._counts("code", code))
         return rows.select(*columns)
 
     def with_sizes(self, rows: DataFrame, *codes: str) -> DataFrame:
         """Add the row count ``<code>_rows`` of each code column."""
         for code in codes:
             sizes = self.table.select(F.col("code").alias(code), F.col("rows").alias(f"{code}_rows"))
-            rows = rows.join(sizes, code)
+            rows = balanced_lookup(rows, sizes, [code], counts=self._counts("code", code))
         return rows
 
+    def _counts(self, column: str, name: str) -> DataFrame:
+        return self.table.select(F.col(column).alias(name), "rows")
+
 
 @dataclass(frozen=True)
 class Codebook:
@@ -84,8 +94,9 @@ class Codebook:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the codes and row counts of ``user_id`` and ``business_id``, keeping every row."""
-        with_user = self.users.encode(rows, "user_id", "user", keep_unknown=True)
-        coded = self.businesses.encode(with_user, "business_id", "item", keep_unknown=True)
+        by_user, by_business = (key_counts(rows, key) for key in PAIR)
+        with_user = self.users.encode(rows, "user_id", "user", keep_unknown=True, counts=by_user)
+        coded = self.businesses.encode(with_user, "business_id", "item", keep_unknown=True, counts=by_business)
         return coded.select(*rows.columns, *CODE_COLUMNS)
 
     def decode(self, rows: DataFrame) -> DataFrame:

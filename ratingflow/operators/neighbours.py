@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions.scores import greatest_first, rounded_for_ranking, weighted_mean
-from ratingflow.operators.joins import fan_out
+from ratingflow.operators.joins import balanced_lookup, fan_out, key_counts
 from ratingflow.operators.matrix import RatingMatrix
 from ratingflow.operators.ordering import running_totals, top_per_group
 from ratingflow.operators.packing import look_up, pack, packed_limit
@@ -75,7 +75,7 @@ class Histories:
         As an outer join this can only broadcast the stored table, never the pairs that carry the work.
         """
         is_short = F.col("user_rows").between(1, self.limit)
-        return pairs.where(is_short).join(self.packed, self.keys, "left")
+        return balanced_lookup(pairs.where(is_short), self.packed, self.keys, "left")
 
     def narrowed_to(self, users: DataFrame) -> "Histories":
         """Just the histories of these ``user`` codes."""
@@ -175,9 +175,9 @@ def _choose_in_row(
     stronger, weaker = (F.array_intersect(name, candidates) for name in ("stronger", "weaker"))
     in_order = F.concat(stronger, F.array_except(candidates, F.concat(stronger, weaker)), weaker)
     chosen = F.coalesce(in_order if ranked else F.when(F.size("history") > k, in_order), candidates)
+    asked_for = key_counts(pairs, *partners.keys)
     rows = (
-        histories.attach(pairs)
-        .join(partners.packed, partners.keys, "left")
+        balanced_lookup(histories.attach(pairs), partners.packed, partners.keys, "left", asked_for)
         .select("*", F.posexplode_outer(F.slice(chosen, 1, k)).alias("position", "neighbour"))
         .withColumn("neighbour_rank", F.col("position") + 1)
     )
