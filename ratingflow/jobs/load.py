@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingflow.operators.joins import balanced_lookup, key_counts
 from ratingflow.operators.profiles import resolve_profiles
 from ratingflow.operators.ratings import PAIR, invalid_ratings, resolve_with_conflicts
 from ratingflow.session import concurrently
@@ -48,7 +49,8 @@ def _pair_keys(rows: DataFrame, users: DataFrame, businesses: DataFrame) -> Data
     """One row per distinct pair, with the number of its lines if either side has no profile."""
     pairs = rows.groupBy(*PAIR).count()
     for side, profiles in zip(SIDES, (users, businesses)):
-        pairs = pairs.join(profiles.select(side.key, F.lit(True).alias(side.name)), side.key, "left")
+        profiled = profiles.select(side.key, F.lit(True).alias(side.name))
+        pairs = balanced_lookup(pairs, profiled, [side.key], "left", key_counts(rows, side.key))
     lacks_profile = F.isnull(USER.name) | F.isnull(BUSINESS.name)
     return pairs.select(F.when(lacks_profile, F.col("count")).otherwise(0).alias("without_profile"))
 

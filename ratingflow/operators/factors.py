@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.operators.baselines import Biases
-from ratingflow.operators.joins import salted_lookup
+from ratingflow.operators.joins import balanced_lookups, salted_lookup
 from ratingflow.operators.matrix import CODE_COLUMNS, IdCodes, RatingMatrix
 from ratingflow.session import concurrently
 from ratingflow.settings import DEFAULT_STARS, Factorisation
@@ -94,7 +94,7 @@ class FactorModel:
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """Add ``is_cold`` and ``prediction``; a request with an unknown id is cold and gets the default."""
-        joined = requests.join(self.users, "user_id", "left").join(self.businesses, "business_id", "left")
+        joined = balanced_lookups(requests, "left", user_id=self.users, business_id=self.businesses)
         score = self.score()
         prediction = F.coalesce(score, F.lit(DEFAULT_STARS))
         return joined.select(*requests.columns, score.isNull().alias("is_cold"), prediction.alias("prediction"))

@@ -61,10 +61,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         if links.isEmpty():
             break
 
-    labels = merges.pop()
+    labels, label_state = merges.pop(), LoopState()
     for merge in reversed(merges):
-        followed = merge.join(labels.toDF("component", "final"), "component", "left")
-        labels = followed.select("item", F.coalesce("final", "component").alias("component"))
+        followed = balanced_lookup(merge, labels.toDF("component", "final"), ["component"], "left")
+        labels = label_state.advance(followed.select("item", F.coalesce("final", "component").alias("component")))
     return labels
 
 
@@ -90,7 +90,7 @@ def centrality(
     weighted = materialize(positive_links(matrix, settings.min_co_raters).select("item", "neighbour", weight))
     nodes = materialize(weighted.groupBy("item").agg(F.count("*").alias("item_rows"), F.sum("weight").alias("total")))
     share = (F.col("weight") / F.col("total")).alias("share")
-    links = materialize(weighted.join(nodes, "item").select("item", "item_rows", "neighbour", share))
+    links = materialize(balanced_lookup(weighted, nodes, ["item"]).select("item", "item_rows", "neighbour", share))
 
     even = 1 / max(nodes.count(), 1)
     ranks = nodes.select("item", "item_rows", F.lit(even).alias("centrality"))

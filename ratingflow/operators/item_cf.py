@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 
 from ratingflow.functions.correlation import amplify
 from ratingflow.functions.scores import weighted_mean
-from ratingflow.operators.joins import attach_predictions, fan_out, involving, only_keys_of, salted_lookup, spread
+from ratingflow.operators.joins import (
+    attach_predictions,
+    balanced_lookup,
+    fan_out,
+    involving,
+    key_counts,
+    only_keys_of,
+    salted_lookup,
+    spread,
+)
 from ratingflow.operators.matrix import CODE_COLUMNS, Codebook, RatingMatrix, assign_codes, distinct_items
 from ratingflow.operators.neighbours import Histories, Partners, find_neighbours, neighbour_candidates, weighted_rating
 from ratingflow.operators.pairs import supported_pairs
@@ -204,15 +213,13 @@ def predict_centred_cf(
     model, coded = fit_for_requests(ratings, requests, settings)
     means = model.matrix.degrees("item").select("item", "mean_stars")
     offset = weighted_mean(F.col("stars") - F.col("mean_stars"), F.col("weight"))
-    offsets = (
-        model.neighbours(model.distinct_pairs(coded))
-        .join(means.withColumnRenamed("item", "neighbour"), "neighbour")
-        .groupBy(*model.pair_key)
-        .agg(offset.alias("score"))
-    )
+    neighbours = model.neighbours(model.distinct_pairs(coded))
+    with_means = model.matrix.businesses.look_up(neighbours, means.withColumnRenamed("item", "neighbour"), "neighbour")
+    offsets = with_means.groupBy(*model.pair_key).agg(offset.alias("score"))
     unclamped = F.coalesce("mean_stars", F.lit(DEFAULT_STARS)) + F.col("offset")
     prediction = F.greatest(F.lit(LOWEST_STARS), F.least(F.lit(HIGHEST_STARS), unclamped))
-    shifted = attach_predictions(coded, offsets, model.pair_key, 0, "offset").join(means, "item", "left")
+    shifted = attach_predictions(coded, offsets, model.pair_key, 0, "offset")
+    shifted = balanced_lookup(shifted, means, ["item"], "left", key_counts(coded, "item"))
     return shifted.select(*requests.columns, prediction.alias("prediction"))
 
 

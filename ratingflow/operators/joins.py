@@ -117,7 +117,7 @@ def balanced_lookup(
     salt for every ``spark.ratingflow.tileRows`` rows. A row takes its salt from its partition, so equal rows part too.
 
     Args:
-        how: ``inner`` or ``left``.
+        how: ``inner``, ``left`` or ``left_semi``.
         counts: The ``key_counts`` of ``rows``, or an estimate, if that is cheaper than reading ``rows`` twice.
     """
     keys = list(keys)
@@ -138,6 +138,14 @@ def balanced_lookup(
     return asking.join(answering, [*keys, "lookup_salt"], how).drop("lookup_salt")
 
 
+def balanced_lookups(rows: DataFrame, how: str, **table_by_key: DataFrame) -> DataFrame:
+    """A ``balanced_lookup`` for each named key column. Its hot keys are counted before any of the joins."""
+    found = rows
+    for key, table in table_by_key.items():
+        found = balanced_lookup(found, table, [key], how, key_counts(rows, key))
+    return found
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
@@ -153,12 +161,11 @@ def attach_predictions(
 
 def only_keys_of(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """The rows whose keys occur in ``wanted``. If those are few, ``rows`` is scanned but not shuffled."""
-    return rows.join(materialize(wanted.select(*keys).distinct()), list(keys), "left_semi").select(*rows.columns)
+    return balanced_lookup(rows, materialize(wanted.select(*keys).distinct()), keys, "left_semi").select(*rows.columns)
 
 
 def involving(rows: DataFrame, **ids_by_column: DataFrame) -> DataFrame:
-    """The rows in which at least one named column holds an id from its one-column table of distinct ids."""
-    marked = rows
-    for column, ids in ids_by_column.items():
-        marked = marked.join(ids.toDF(column).withColumn(f"{column}_found", F.lit(True)), column, "left")
+    """The rows in which at least one named column holds an id from its stored one-column table of distinct ids."""
+    marks = {name: ids.toDF(name).withColumn(f"{name}_found", F.lit(True)) for name, ids in ids_by_column.items()}
+    marked = balanced_lookups(rows, "left", **marks)
     return marked.where(F.coalesce(*[f"{column}_found" for column in ids_by_column])).select(*rows.columns)

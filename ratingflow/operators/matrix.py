@@ -71,16 +71,20 @@ class IdCodes:
         columns = [key_by_code.get(column, column) for column in rows.columns]
         for code, key in key_by_code.items():
             ids = self.table.select(F.col("code").alias(code), F.col("id").alias(key))
-            rows = balanced_lookup(rows, ids, [code], counts=self._counts("code", code))
+            rows = self.look_up(rows, ids, code)
         return rows.select(*columns)
 
     def with_sizes(self, rows: DataFrame, *codes: str) -> DataFrame:
         """Add the row count ``<code>_rows`` of each code column."""
         for code in codes:
             sizes = self.table.select(F.col("code").alias(code), F.col("rows").alias(f"{code}_rows"))
-            rows = balanced_lookup(rows, sizes, [code], counts=self._counts("code", code))
+            rows = self.look_up(rows, sizes, code)
         return rows
 
+    def look_up(self, rows: DataFrame, table: DataFrame, code: str, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to a stored table with one row per ``code``, salting the ids that are hot in the ratings."""
+        return balanced_lookup(rows, table, [code], how, self._counts("code", code))
+
     def _counts(self, column: str, name: str) -> DataFrame:
         return self.table.select(F.col(column).alias(name), "rows")
 

@@ -25,7 +25,7 @@ def overlapping_businesses(matrix: RatingMatrix, min_jaccard: float = 0.5, min_r
         raise ValueError("min_jaccard must be above 0 and at most 1")
     witnesses = math.ceil(min_jaccard * min_raters / 2)
     degree = F.col("degree")
-    sized = matrix.cells.join(matrix.degrees("item").where(degree >= min_raters), "item")
+    sized = matrix.businesses.look_up(matrix.cells, matrix.degrees("item").where(degree >= min_raters), "item")
     ranked = running_totals(
         sized.select("item", "user_rows", "user", "degree"), ["item"], ["user_rows", "user"], position=F.lit(1)
     )

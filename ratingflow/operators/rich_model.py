@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ratingflow.functions.times import utc_day
 from ratingflow.operators.boosting import BoostedTrees, LabelledCells
 from ratingflow.operators.features import FEATURE_DEFAULTS
+from ratingflow.operators.joins import balanced_lookup, balanced_lookups
 from ratingflow.operators.profiles import normalised_categories, normalised_label, resolve_profiles
 from ratingflow.operators.ratings import rated_ids, valid_ratings
 from ratingflow.session import concurrently
@@ -41,10 +42,10 @@ def predict_rich_model(
         lambda: materialize(_business_features(ratings, businesses)),
     )
     features = [F.coalesce(name, F.lit(default)).alias(name) for name, default in RICH_DEFAULTS.items()]
-    labelled = valid_ratings(ratings).join(by_user, "user_id").join(by_business, "business_id")
+    labelled = balanced_lookups(valid_ratings(ratings), "inner", user_id=by_user, business_id=by_business)
     training = materialize(labelled.select(*features, F.col("stars").alias("label")))
     model = BoostedTrees.fit(LabelledCells.unfolded(training, list(RICH_DEFAULTS), settings.bins), settings)
-    scoring = requests.join(by_user, "user_id", "left").join(by_business, "business_id", "left")
+    scoring = balanced_lookups(requests, "left", user_id=by_user, business_id=by_business)
     return model.score(scoring.select(*requests.columns, *features)).drop(*RICH_DEFAULTS)
 
 
@@ -86,4 +87,5 @@ def _group_effect(members: DataFrame, name: str) -> DataFrame:
     excess = F.col("total") - ratings * F.col(BUSINESS.mean)
     groups = members.groupBy("group").agg(F.sum(excess).alias("all_excess"), F.sum(ratings).alias("all_ratings"))
     effect = (F.col("all_excess") - excess) / (F.col("all_ratings") - ratings + _EFFECT_DAMPING)
-    return members.join(materialize(groups), "group").groupBy("business_id").agg(F.avg(effect).alias(name))
+    with_totals = balanced_lookup(members, materialize(groups), ["group"])
+    return with_totals.groupBy("business_id").agg(F.avg(effect).alias(name))

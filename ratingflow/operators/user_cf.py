@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.functions.correlation import amplify
 from ratingflow.functions.scores import weighted_mean
-from ratingflow.operators.joins import fan_out
+from ratingflow.operators.joins import balanced_lookup, fan_out, key_counts
 from ratingflow.operators.matrix import RatingMatrix, distinct_items
 from ratingflow.operators.neighbours import top_neighbours
 from ratingflow.operators.similarity import positive_links
@@ -29,7 +29,8 @@ def predict_user_cf(
     scores = neighbours.groupBy(*_PAIR).agg(
         weighted_mean(F.col("stars"), F.col("weight")).alias("score"), F.count("*").alias("neighbours")
     )
-    scored = coded.join(materialize(scores), _PAIR, "left").join(matrix.degrees("item"), "item", "left")
+    scored = balanced_lookup(coded, materialize(scores), _PAIR, "left")
+    scored = balanced_lookup(scored, matrix.degrees("item"), ["item"], "left", key_counts(coded, "item"))
     return scored.select(
         *requests.columns,
         F.coalesce("score", "mean_stars", F.lit(settings.cold_start_stars)).alias("prediction"),
@@ -46,7 +47,8 @@ def _peers_who_rated(matrix: RatingMatrix, coded_requests: DataFrame, settings:
     raters = matrix.cells.select("item", F.col("user").alias("neighbour"), "stars")
 
     pairs = coded_requests.select(*_PAIR, "item_rows").distinct()
-    counted = pairs.join(materialize(peers.groupBy("user").count()), "user")
+    peer_counts = materialize(peers.groupBy("user").count())
+    counted = balanced_lookup(pairs, peer_counts, ["user"], counts=key_counts(coded_requests, "user"))
     routed = materialize(counted.select(*_PAIR, (F.col("count") <= F.col("item_rows")).alias("few_peers")))
     via_peers = fan_out(routed.where("few_peers"), peers, ["user"]).join(raters, ["item", "neighbour"])
     via_raters = fan_out(routed.where("NOT few_peers"), raters, ["item"]).join(peers, ["user", "neighbour"])
