@@ -124,10 +124,13 @@ class KeyedTable:
         """The table as of ``version``, by default the newest."""
         return self._read(self._layout(version).folders.values(), version)
 
+    def read_around(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """A part of the table that has all rows agreeing with one in ``wanted`` on the columns ``bucket_by``."""
+        return self._read(self._folders_of(wanted, self._layout(version)), version)
+
     def lookup(self, wanted: DataFrame, version: int | None = None, by: Sequence[str] | None = None) -> DataFrame:
         """The rows that agree with one in ``wanted`` on the keys, or on ``by``, which must cover ``bucket_by``."""
-        by, layout = list(by or self.keys), self._layout(version)
-        rows = self._read(self._folders_of(wanted, layout), version)
+        by, rows = list(by or self.keys), self.read_around(wanted, version)
         return rows.join(wanted.select(*by).distinct(), by, "left_semi").select(*self.columns)
 
     def obsolete_folders(self, oldest_needed: int) -> list[str]:

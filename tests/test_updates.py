@@ -69,9 +69,10 @@ def test_refreshing_after_stops_equals_a_recomputation(spark, tmp_path):
     store.merge_events(events(spark, (1, "u0", "a", 5.0, 1), (2, "u1", "c", None, 1)))
     store.merge_events(events(spark, (3, "u2", "d", 2.0, 2)))
     before = rows_of(store.similarities())
-    with stopped_while_writing("similarities/changes", 2):
-        store.refresh_predictions()
-    assert rows_of(store.similarities()) == before
+    for table in ("raters", "similarities"):
+        with stopped_while_writing(f"{table}/changes", 2):
+            store.refresh_predictions()
+        assert rows_of(store.similarities()) == before
     store.refresh_predictions()
     store.refresh_predictions()
 
@@ -126,7 +127,8 @@ def test_few_and_many_changes_give_the_same_moments_as_starting_over(cramped, tm
     pairs.create(stored)
     store = RatingStore(cramped, str(tmp_path))
     store.load_ratings(table(new))
-    result = rows_of(refresh.changed_moments(pairs, store.matrix, changes, 10))
+    store.raters.create(table(new))
+    result = rows_of(refresh.changed_moments(pairs, store.matrix, store.raters, changes, 10))
 
     before, after = set(rows_of(stored)), set(rows_of(moments(new)))
     assert {row[:-1] for row in result if not row[-1]} == after - before
@@ -135,6 +137,32 @@ def test_few_and_many_changes_give_the_same_moments_as_starting_over(cramped, tm
     assert lost and gained
 
 
+def test_one_new_rating_opens_only_the_buckets_of_its_user_and_businesses(cramped, tmp_path, monkeypatch):
+    dice, settings = random.Random(7), Neighbourhood(min_co_raters=3)
+    towns = [(f"u{n // 4}", f"b{n // 16}-{n % 4}", float(dice.randint(1, 5))) for n in range(3_200)]
+    old = [*towns, ("p", "x", 1.0), ("p", "y", 2.0), ("q", "x", 3.0), ("q", "y", 3.0), ("r", "x", 5.0), ("s", "y", 4.0)]
+    store = RatingStore(cramped, str(tmp_path), settings)
+    store.load_ratings(frame(cramped, old, "ratings"))
+    store.refresh_similarities()
+
+    opened, read_folders = set(), KeyedTable._stored
+
+    def note_and_read(table, folders):
+        opened.update(folders)
+        return read_folders(table, folders)
+
+    monkeypatch.setattr(KeyedTable, "_stored", note_and_read)
+    store.update(events(cramped, (1, "r", "y", 5.0, 1)), requests_for(cramped, [("s", "x"), ("r", "x")]))
+    for table in ("matrix", "raters"):
+        assert len(list(tmp_path.glob(f"{table}/snapshots/*/*/*/*/bucket=*"))) == 17
+        assert sum(f"/{table}/snapshots/" in folder for folder in opened) in (1, 2)
+
+    truth = BruteForce([*old, ("r", "y", 5.0)], settings)
+    newly_supported = store.similarities().where("item_a = 'x' AND item_b = 'y'")
+    assert rows_of(newly_supported, "co_raters", "similarity") == [(3, pytest.approx(truth.similarity("x", "y")))]
+    assert in_request_order(store.predictions.read()) == pytest.approx([truth.predict(user, "x") for user in "sr"])
+
+
 def test_upserting_the_same_delivery_again_changes_nothing(spark, tmp_path):
     store = ProfileStore(spark, str(tmp_path), USER)
     store.load(frame(spark, [(1, "old", 1, 1.0), (2, "same", 2, 2.0), (3, "other", 3, 3.0)], USERS))
