@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.llm.arrays import owners, run_bounds
 from ratingflow.llm.components import LINKS, component_roots, star_links, unite
-from ratingflow.llm.frames import LAST_ID, group_count, id_or_last, keyed, lookup, packed, text_bytes, unpacked
+from ratingflow.llm.frames import group_count, id_or_last, keyed, lookup, packed, text_bytes, unpacked
 from ratingflow.operators.joins import spread
 from ratingflow.sources.scratch import materialize
 
@@ -64,7 +64,7 @@ def near_duplicates(
     numbered = packed(docs.select("doc_id", "text"), id=id_or_last(), key=F.monotonically_increasing_id())
     rows = _fingerprints(numbered, shingle_words)
     labelled = lookup(rows, _fingerprint_components(rows, max_distance, tile_rows), "fingerprint", "copies")
-    return labelled.select("doc_id", "fingerprint", F.nullif("first.id", F.lit(LAST_ID)).alias("component_id"))
+    return labelled.select("doc_id", "fingerprint", F.expr("if(first.lacks_id, null, first.id)").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -153,8 +153,8 @@ def _simhash(text: bytes, shingle_words: int) -> int:
 
 
 def _fingerprints(rows: DataFrame, shingle_words: int) -> DataFrame:
-    text = text_bytes("row.text")
-    identity = F.struct("id", F.xxhash64(text).alias("text_hash"), "key").alias("identity")
+    text, lacks_id = text_bytes("row.text"), F.isnull("row.doc_id").alias("lacks_id")
+    identity = F.struct("id", lacks_id, F.xxhash64(text).alias("text_hash"), "key").alias("identity")
     texts = rows.select("row.doc_id", identity, text.alias("text"))
     return materialize(texts.withColumn("fingerprint", fingerprint(F.col("text"), shingle_words)).drop("text"))
 

@@ -110,3 +110,12 @@ def test_a_lookup_answers_hot_and_cold_keys_and_spreads_the_hot_one(spark, monke
     result = frames.lookup(rows, table, "key", "weight").withColumn("task", F.spark_partition_id()).collect()
     assert [row.weight for row in sorted(result)] == [None, 1, 1, None] + [796] * 796
     assert np.bincount([row.task for row in result]).max() < 200
+
+
+def test_the_largest_possible_id_names_its_component_and_a_null_id_does_not(spark):
+    largest = 2**63 - 1
+    rows = [(None, "one two"), (largest, "One two"), (None, "ONE TWO"), (None, "something else")]
+    found = simhash.near_duplicates(documents(spark, rows)).select("doc_id", "component_id")
+    assert in_order(found.collect()) == [(None, None), (None, largest), (None, largest), (largest, largest)]
+    kept = simhash.drop_near_duplicates(documents(spark, rows)).select("doc_id", "text")
+    assert in_order(kept.collect()) == [rows[3], rows[1]]
