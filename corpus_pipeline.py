@@ -6,7 +6,8 @@ leaves only white space; a text that it does not touch, null or empty ones inclu
 repeated rows and further columns are treated as each operator describes, and no documents give no rows.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 from ratingflow.llm import language, line_templates, repeats, simhash
 from ratingflow.llm.frames import unpacked
 from ratingflow.llm.queries import read_corpus_table, sequence_plan
+from ratingflow.llm.stages import files_digest, funnel, run_stages
+from ratingflow.session import build_session
 from ratingflow.sources.folders import child
-from ratingflow.sources.scratch import scratch_folder, scratch_scope
+from ratingflow.sources.scratch import scratch_folder
+from ratingflow.sources.tables import table_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,12 +58,27 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to the checkpoint folder and read again."""
-    rows, folder = read_corpus_table(spark, sf_dir), scratch_folder(spark)
-    for name, stage in STAGES:
-        with scratch_scope(spark):
-            stage(spark, rows, sf_dir).write.parquet(child(folder, name))
-        rows = spark.read.parquet(child(folder, name))
-    return rows
+    *_, placed = run_stages(STAGES, read_corpus_table(spark, sf_dir), sf_dir, scratch_folder(spark)).values()
+    return placed
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """The ``documents`` and every stage's table, which stays in ``folder``.
+
+    A run on the same files goes on after the last finished stage, and one on changed files starts anew beside it.
+    Take another folder after changing a stage or the tokenizer.
+    """
+    docs, digest = read_corpus_table(spark, sf_dir), files_digest(spark, table_path(sf_dir, "documents"))
+    return {"documents": docs, **run_stages(STAGES, docs, sf_dir, child(folder, f"corpus-{digest}"))}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and show how much each stage kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet")
+    parser.add_argument("output", help="the folder that keeps every stage's table")
+    args = parser.parse_args(argv)
+    funnel(run_resumably(build_session(), args.data_dir, args.output)).show(truncate=False)
 
 
 def _edit_texts(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -71,3 +90,7 @@ def _edit_texts(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> Data
     if "n_chars" not in docs.columns:
         return unpacked(kept, "text")
     return unpacked(kept, "text", n_chars=F.when(is_untouched, F.col("row.n_chars")).otherwise(F.length("text")))
+
+
+if __name__ == "__main__":
+    main()
