@@ -38,7 +38,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
     give repeated pieces and an empty table gives none. Other columns are ignored.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    by_words = _splits_at_words(json.loads(definition))
+    by_words = splits_at_words(json.loads(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = None
@@ -90,7 +90,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", joined, *described)
 
 
-def _splits_at_words(definition: dict) -> bool:
+def splits_at_words(definition: dict) -> bool:
     """Whether this is plain byte-level BPE, in which the tokens of a word do not depend on its neighbours."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
@@ -121,7 +121,7 @@ def _encoder(definition: str, by_words: bool) -> Callable[[pa.Array], Iterator[p
     vocabulary = tokenizer.get_vocab()
     token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
     token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-    return WordCache(partial(_encode_words, tokenizer=tokenizer, token_bytes=token_bytes), _BATCH_BYTES).encode
+    return WordCache(partial(encode_joined, tokenizer=tokenizer, token_bytes=token_bytes), _BATCH_BYTES).encode
 
 
 def _encode_texts(texts: pa.Array, tokenizer: Tokenizer) -> Iterator[pa.Array]:
@@ -130,7 +130,7 @@ def _encode_texts(texts: pa.Array, tokenizer: Tokenizer) -> Iterator[pa.Array]:
         yield pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
 
-def _encode_words(words: pa.Array, tokenizer: Tokenizer, token_bytes: np.ndarray) -> pa.Array:
+def encode_joined(words: pa.Array, tokenizer: Tokenizer, token_bytes: np.ndarray) -> pa.Array:
     """Encode words strung together, which is several times faster, and part them again by their length in bytes."""
     data, bounds = flat_bytes(words)
     is_joinable = opens_word(data, bounds[:-1]) & (np.diff(bounds) > 1)

@@ -56,9 +56,13 @@ class WordCache:
     """Encodes texts through ``encode_words``, which is asked only for words that it has not seen lately."""
 
     def __init__(
-        self, encode_words: Callable[[pa.Array], pa.Array], batch_bytes: int, remembered_bytes: int = 8 << 20
+        self,
+        encode_words: Callable[[pa.Array], pa.Array],
+        batch_bytes: int,
+        remembered_bytes: int = 8 << 20,
+        split: Callable[[pa.Array], tuple[pa.Array, np.ndarray]] = split_words,
     ) -> None:
-        self._encode_words = encode_words
+        self._encode_words, self._split = encode_words, split
         self._batch_bytes = batch_bytes
         self._remembered_bytes = remembered_bytes
         self._words = pa.array([], pa.string())
@@ -71,7 +75,7 @@ class WordCache:
         pa.default_memory_pool().release_unused()
 
     def _encode_batch(self, texts: pa.Array) -> pa.Array:
-        words, text_bounds = split_words(texts)
+        words, text_bounds = self._split(texts)
         words = words.dictionary_encode()
         places = self._learn(words.dictionary)
         ids, word_bounds = flat_lists(self._ids.take(places.take(words.indices)))
