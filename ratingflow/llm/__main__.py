@@ -17,6 +17,9 @@ QUERIES = [
     queries.near_duplicate_components,
     queries.quality_verdicts,
     queries.archived_pages,
+    queries.tokenizer_alignment,
+    queries.phrase_collocations,
+    queries.page_texts,
 ]
 
 

@@ -5,10 +5,24 @@ Tokenizer files are looked up in the folder that the environment variable ``TOKE
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.llm import bpe, language, line_templates, packing, quality, repeats, search, sharding, simhash, warc
+from ratingflow.llm import (
+    alignment,
+    bpe,
+    collocations,
+    extraction,
+    language,
+    line_templates,
+    packing,
+    quality,
+    repeats,
+    search,
+    sharding,
+    simhash,
+    warc,
+)
 from ratingflow.llm.frames import text_bytes
 from ratingflow.sources.folders import child
 from ratingflow.sources.scratch import scratch_folder
@@ -20,6 +34,7 @@ EMBEDDING_SCALE = 1_024
 QUERY_EVERY = 100
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -125,3 +140,27 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     written = warc.write_archives(read_corpus_table(spark, data_dir, "pages"), child(folder, "whole"))
     records = warc.read_records(warc.read_index(warc.normalise(written, child(folder, "seekable"))))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's byte-level BPE and SentencePiece tokens line up, with a digest of the aligned ids."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    files = tokenizer_file(TOKENIZER_FILE), tokenizer_file(PIECE_MODEL_FILE)
+    aligned = alignment.align_tokenizers(read_corpus_table(spark, data_dir), *files, store_groups_as=digest)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words."""
+    return collocations.top_collocations(collocations.mine_phrases(read_corpus_table(spark, data_dir)))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a model fitted to the pages' own words in layouts whose parts are known."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    model = extraction.fit_content_model(extraction.practice_pages(pages))
+    extracted = extraction.extract_main_text(pages, model)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -30,3 +30,51 @@ SELECT page_id, payload_bytes, payload_digest, if(is_revisit, 'revisit', 'respon
        if(is_revisit, first_id, NULL) AS refers_to
 FROM compared
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH lowered AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+),
+pieces AS (
+    SELECT lang, regexp_extract_all(unnest(regexp_split_to_array(text, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM lowered
+),
+runs AS (
+    SELECT lang, unnest(list_transform(words, lambda word, start: words[start:start + 3])) AS run FROM pieces
+),
+counts AS (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest(list_transform(run, lambda word, size: run[1:size])) AS words FROM runs)
+    GROUP BY ALL
+),
+totals AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang),
+candidates AS (SELECT lang, words, f AS a FROM counts WHERE len(words) > 1 AND f >= 30),
+parts AS (
+    SELECT lang, a AS outer_count, len(words) AS outer_size,
+           unnest([words[1:2], words[2:3], words[3:4], words[1:3], words[2:4]]) AS words
+    FROM candidates
+),
+cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k
+    FROM candidates
+    WHERE NOT EXISTS (
+        FROM parts
+        WHERE parts.lang = candidates.lang AND parts.words = candidates.words
+          AND outer_size > len(candidates.words) AND 100 * outer_count::HUGEINT >= 80 * a::HUGEINT
+    )
+),
+scored AS (
+    SELECT cuts.lang, array_to_string(cuts.words, ' ') AS phrase, a, head.f AS l, tail.f AS r,
+           (2000000 * a::HUGEINT // (head.f + tail.f))::BIGINT AS score
+    FROM cuts
+    JOIN counts AS head ON head.lang = cuts.lang AND head.words = cuts.words[1:k]
+    JOIN counts AS tail ON tail.lang = cuts.lang AND tail.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang)
+QUALIFY rank <= 2000
+"""
