@@ -90,7 +90,7 @@ def practice_pages(pages: DataFrame, count: int = 1_600, source_pages: int = 64)
 
 
 def fit_content_model(
-    labelled: DataFrame, sample_pages: int = 1_600, trees: int = 30, depth: int = 7, step: float = 0.4
+    labelled: DataFrame, sample_pages: int = 1_600, trees: int = 20, depth: int = 7, step: float = 0.5
 ) -> ContentModel:
     """Fit the trees to pages (``html``) whose main ``text`` is known: at most ``sample_pages``, chosen by hash.
 

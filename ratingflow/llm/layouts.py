@@ -33,6 +33,10 @@ class _Page:
 
     def html(self) -> str:
         dice = self._dice
+        if self._chance(0.08):
+            fragment = dice.choice(["{} ", "<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "<h1>{}</h1>"])
+            blocks = self._repeated(1, 2, lambda: fragment.format(self._main(5, is_prose=self._chance(0.5))))
+            return self._box("content", blocks, "article") if self._chance(0.3) else blocks
         if self._chance(0.05):
             return self._article(is_boxed=self._chance(0.4))
         # Only a page whose parts announce themselves can show that it has no article.
