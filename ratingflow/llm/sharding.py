@@ -4,10 +4,14 @@ Spark sorts the rows and turns their sizes into running totals. The smallest fea
 binary search with a greedy check. A check needs only the group that lies across each of its cuts, and Spark looks
 those up in a table sorted by offset. What the search holds grows with the number of shards and not with the table.
 No Python code runs on the executors.
+
+A group that is larger than the capacity gets a shard to itself, which nothing can make smaller. The search then runs
+over the stretches on all sides of such groups at once, so one hot group does not set the size of the other shards.
 """
 
 from bisect import bisect_left
 from collections.abc import Callable
+from itertools import pairwise
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
@@ -28,13 +32,15 @@ def assign_shards(
     """Add ``shard`` (from 0) and ``slot``, the row's gapless place in its shard.
 
     Rows are laid out by ``group`` and then ``order``, and rows of one group always share a shard. A hash as
-    ``group`` shuffles the corpus; a date or source keeps it in that order. Among the partitions with the smallest
-    possible largest shard, each cut is as close as it can be to an even share of what is left. Looking up a
+    ``group`` shuffles the corpus; a date or source keeps it in that order. The largest shard is as small as it can
+    be, and so is the largest of those that hold several groups. Within that limit, each cut is as close as it can be
+    to an even share of its stretch; only a short stretch beside an oversized group gives a small shard. Looking up a
     cut brings back the ``nearby_groups`` next to it, which saves later lookups and does not change the result.
 
     Null is a group like any other and comes first. A size that is null or below 1 counts as 1. Tied and repeated
-    rows each get a slot of their own. With fewer groups than shards the last shards stay empty, and an empty table
-    gives an empty result. Other columns pass through; ``shard`` and ``slot`` are replaced.
+    rows each get a slot of their own. Only with fewer groups than shards do the last shards stay empty, and an empty
+    table gives an empty result. A very long text is just a large row. Other columns pass through; ``shard`` and
+    ``slot`` are replaced.
     """
     if shards < 1 or nearby_groups < 1:
         raise ValueError("shards and nearby_groups must be positive")
@@ -43,38 +49,50 @@ def assign_shards(
     laid_out = materialize(
         running_totals(stamped, [], ["group", "order", "stamp"], end=F.col("size"), position=F.lit(1))
     )
-    boundaries = _Boundaries(laid_out, nearby_groups, _REMEMBERED_LOOKUPS_PER_SHARD * shards * nearby_groups)
-    capacity = _smallest_capacity(boundaries, shards)
-    cuts = boundaries.settle(lambda: _even_cuts(boundaries, shards, capacity))
-
-    sharded = _cut_at(laid_out, cuts, capacity)
+    boundaries = _Boundaries(laid_out, shards, nearby_groups)
+    sharded = _cut_at(laid_out, _balanced_cuts(boundaries, shards, _smallest_capacity(boundaries, shards)))
     firsts = sharded.groupBy("shard").agg(F.min("position").alias("first_position"))
     slot = F.col("position") - F.col("first_position")
     return unpacked(sharded.join(F.broadcast(firsts), "shard"), "shard", slot=slot)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new Parquet folder ``shard=N`` per shard, whose files in name order hold its rows in slot order."""
+    """Write a new Parquet folder ``shard=N`` per shard, whose files in name order hold its rows in slot order.
+
+    All columns are written as they are, nulls included. A shard without rows gets no folder.
+    """
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 
 
 class _Boundaries:
-    """The running totals at which groups start and end. They stay in Spark, filed under equal cells of offsets."""
+    """The running totals at which groups start and end. They stay in Spark, filed under equal cells of offsets.
 
-    def __init__(self, laid_out: DataFrame, nearby_groups: int, remembered_groups: int) -> None:
+    Attributes:
+        total: The size of all rows.
+        largest: In order, the start and end of as many of the largest groups as there are shards.
+    """
+
+    def __init__(self, laid_out: DataFrame, shards: int, nearby_groups: int) -> None:
         extent = [F.min(F.col("end") - F.col("size")).alias("start"), F.max("end").alias("end")]
         groups = materialize(laid_out.groupBy("group").agg(*extent).drop("group"))
-        count, total, largest = groups.agg(F.count("*"), F.max("end"), F.max(F.col("end") - F.col("start"))).first()
-        self.total, self.largest_group = total or 0, largest or 1
+        count, self.total = groups.agg(F.count("*"), F.zeroifnull(F.max("end"))).first()
+        self.largest = sorted(map(tuple, groups.orderBy(F.col("start") - F.col("end"), "start").take(shards)))
         self._cell_size = max(1, self.total * _GROUPS_PER_CELL // max(count, _GROUPS_PER_CELL))
         cell = F.explode(_cells_between("start", "end", self._cell_size))
         self._cells = materialize(groups.withColumn("cell", cell).orderBy("cell", "end"))
-        self._nearby_groups, self._remembered_groups = nearby_groups, remembered_groups
-        self._known: list[tuple[int, int]] = []
+        self._nearby_groups = nearby_groups
+        self._remembered_groups = _REMEMBERED_LOOKUPS_PER_SHARD * shards * nearby_groups
+        self._known = self.largest
         self._used: set[tuple[int, int]] = set()
         self._missed: set[int] = set()
 
+    def stretches(self, capacity: int) -> tuple[list[tuple[int, int]], int]:
+        """The stretches that the groups larger than ``capacity`` leave between them, and the number of those groups."""
+        oversized = [(start, end) for start, end in self.largest if end - start > capacity]
+        gaps = ((low, high) for (_, low), (high, _) in pairwise([(0, 0), *oversized, (self.total, self.total)]))
+        return [(low, high) for low, high in gaps if low < high], len(oversized)
+
     def around(self, offset: int) -> tuple[int, int]:
         """The nearest boundaries at or before and at or after ``offset``; a guess if its group is not at hand."""
         offset = min(max(offset, 0), self.total)
@@ -96,7 +114,7 @@ class _Boundaries:
             if not self._missed:
                 return result
             kept = self._used if len(self._known) > self._remembered_groups else self._known
-            self._known = sorted({*kept, *map(tuple, self._groups_near(sorted(self._missed)).collect())})
+            self._known = sorted({*self.largest, *kept, *map(tuple, self._groups_near(sorted(self._missed)).collect())})
 
     def _groups_near(self, offsets: list[int]) -> DataFrame:
         """For each offset the group across it, and the nearest others of its cell. Only those cells are read."""
@@ -116,45 +134,78 @@ def _cells_between(low: str, high: str, cell_size: int) -> Column:
     return F.sequence(F.expr(f"`{low}` div {cell_size}"), _cell_before(high, cell_size))
 
 
+def _shards_needed(boundaries: _Boundaries, low: int, high: int, capacity: int) -> int:
+    """The greedy check: fill each shard as far as it goes, and give a group that fits in none its own."""
+    needed = 0
+    while low < high:
+        before, after = boundaries.around(min(low + capacity, high))
+        low, needed = before if before > low else after, needed + 1
+    return needed
+
+
 def _smallest_capacity(boundaries: _Boundaries, shards: int) -> int:
-    def reach(capacity: int) -> int:
-        filled = 0
-        for _ in range(shards):
-            filled = boundaries.around(filled + capacity)[0]
-        return filled
+    def fits_if_groups_could_be_cut(capacity: int) -> bool:
+        stretches, oversized = boundaries.stretches(capacity)
+        return oversized + sum(-((low - high) // capacity) for low, high in stretches) <= shards
 
     def is_feasible(capacity: int) -> bool:
-        return boundaries.settle(lambda: reach(capacity)) == boundaries.total
+        return boundaries.settle(lambda: _shards_needed(boundaries, 0, boundaries.total, capacity)) <= shards
+
+    least = 1 + bisect_left(range(1, boundaries.total), True, key=fits_if_groups_could_be_cut)
+    # Keeping groups whole wastes less than one group per shard.
+    waste = max((end - start for start, end in boundaries.largest if end - start <= least), default=0)
+    return least + bisect_left(range(least, least + waste), True, key=is_feasible)
+
+
+def _balanced_cuts(boundaries: _Boundaries, shards: int, capacity: int) -> list[int]:
+    """``shards + 1`` boundaries. Shards that the capacity leaves to spare go to the stretches with the fullest ones."""
+    stretches, oversized = boundaries.stretches(capacity)
+    shares = boundaries.settle(lambda: {ends: _shards_needed(boundaries, *ends, capacity) for ends in stretches})
+    for _ in range(shards - oversized - sum(shares.values()) if shares else 0):
+        shares[max(shares, key=lambda ends: (ends[1] - ends[0]) / shares[ends])] += 1
+
+    def cut_stretches() -> set[int]:
+        return {cut for ends, share in shares.items() for cut in _even_cuts(boundaries, *ends, share, capacity)}
+
+    def middle_of_largest() -> int | None:
+        for low, high in sorted(pairwise(sorted(cuts)), key=lambda ends: ends[0] - ends[1]):
+            if inside := [cut for cut in boundaries.around((low + high) // 2) if low < cut < high]:
+                return min(inside, key=lambda cut: abs(2 * cut - low - high))
+        return None
 
-    even_share = -(-boundaries.total // shards)
-    candidates = range(max(even_share, boundaries.largest_group), even_share + boundaries.largest_group + 1)
-    return candidates[bisect_left(candidates, True, key=is_feasible)]
+    edges = (edge for start, end in boundaries.largest if end - start > capacity for edge in (start, end))
+    cuts = {0, *edges, *boundaries.settle(cut_stretches)}
+    # A stretch of a few large groups cannot always use its share.
+    while len(cuts) <= shards and (cut := boundaries.settle(middle_of_largest)) is not None:
+        cuts.add(cut)
+    return sorted(cuts) + [boundaries.total] * (shards + 1 - len(cuts))
 
 
-def _even_cuts(boundaries: _Boundaries, shards: int, capacity: int) -> list[int]:
-    """``shards + 1`` boundaries at most ``capacity`` apart. Filling each shard greedily would starve the last ones."""
-    earliest = [boundaries.total]
+def _even_cuts(boundaries: _Boundaries, low: int, high: int, shards: int, capacity: int) -> list[int]:
+    """Boundaries of a stretch, at most ``capacity`` apart. Filling each shard greedily would starve the last ones."""
+    earliest = [high]
     for _ in range(shards - 1):
-        earliest.append(boundaries.around(earliest[-1] - capacity)[1])
-    cuts = [0]
+        earliest.append(boundaries.around(max(earliest[-1] - capacity, low))[1])
+    cuts = [low]
     for left in range(shards, 0, -1):
         start = cuts[-1]
-        ideal = start - (start - boundaries.total) // left
+        ideal = start - (start - high) // left
         fitting = [cut for cut in boundaries.around(ideal) if start < cut <= start + capacity]
         nearest = min(fitting, key=lambda cut: abs(cut - ideal), default=start)
         cuts.append(max(nearest, earliest[left - 1]))
     return cuts
 
 
-def _cut_at(laid_out: DataFrame, cuts: list[int], capacity: int) -> DataFrame:
-    """Add ``shard``. A shard touches at most two cells of one capacity each, which makes this a small equi-join."""
+def _cut_at(laid_out: DataFrame, cuts: list[int]) -> DataFrame:
+    """Add ``shard``. With as many equal cells of offsets as there are shards, this is a small equi-join."""
+    cell_size = cuts[-1] // len(cuts) + 1
     limits = F.arrays_zip(F.lit(cuts[:-1]).alias("low"), F.lit(cuts[1:]).alias("high"))
     cells = (
         laid_out.sparkSession.range(1)
         .select(F.posexplode(limits).alias("shard", "limits"))
         .select("shard", "limits.*")
         .where("low < high")
-        .withColumn("cell", F.explode(_cells_between("low", "high", capacity)))
+        .withColumn("cell", F.explode(_cells_between("low", "high", cell_size)))
     )
-    in_cell = laid_out.withColumn("cell", _cell_before("end", capacity))
+    in_cell = laid_out.withColumn("cell", _cell_before("end", cell_size))
     return in_cell.join(F.broadcast(cells), "cell").where(F.col("end").between(F.col("low") + 1, F.col("high")))

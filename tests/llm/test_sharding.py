@@ -2,12 +2,15 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, combinations, pairwise
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ratingflow.llm import sharding
 from ratingflow.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import assert_passed_through, documents, in_order
 
@@ -76,6 +79,43 @@ def test_the_search_sees_only_the_groups_next_to_its_cuts(spark, monkeypatch, hu
     assert shards_needed(sizes, largest) <= 5 < shards_needed(sizes, largest - 1)
 
 
+def loads_of(sharded) -> list[int]:
+    return [load for _, load in sorted(sharded.groupBy("shard").sum("size").collect())]
+
+
+@pytest.mark.parametrize("hot_place", [0, 1_000, 1_800, 1_999])
+def test_a_group_with_a_third_of_the_bytes_leaves_the_other_shards_near_equal(spark, hot_place):
+    size = F.when(F.col("id") == hot_place, 50_000).otherwise(F.pmod(F.xxhash64("id"), F.lit(99)) + 1)
+    rows = spark.range(2_000).withColumn("size", size)
+    *others, largest = sorted(loads_of(assign_shards(rows, 40, F.col("id"), F.col("size"), F.col("id"))))
+    assert (len(others), largest) == (39, 50_000)
+    assert 0.9 * sum(others) / 39 <= others[0] <= others[-1] <= 1.1 * sum(others) / 39
+
+
+class KnownBoundaries(sharding._Boundaries):
+    """The boundaries of a list of sizes, all at hand."""
+
+    def __init__(self, sizes: list[int], shards: int) -> None:
+        self._known, self.total = list(pairwise([0, *accumulate(sizes)])), sum(sizes)
+        self.largest = sorted(sorted(self._known, key=lambda ends: ends[0] - ends[1])[:shards])
+
+
+@settings(deadline=None, max_examples=1_000)
+@given(st.lists(st.integers(1, 6) | st.integers(1, 60), min_size=1, max_size=10), st.integers(1, 8))
+def test_no_partition_has_a_smaller_largest_shard_or_smaller_shards_of_several_groups(sizes, shards):
+    boundaries, ends = KnownBoundaries(sizes, shards), [0, *accumulate(sizes)]
+    cuts = sharding._balanced_cuts(boundaries, shards, sharding._smallest_capacity(boundaries, shards))
+
+    def largest(inner_cuts) -> tuple[int, int]:
+        parts = list(pairwise([0, *inner_cuts, ends[-1]]))
+        shared = [part for part in parts if part not in pairwise(ends)]
+        return tuple(max((high - low for low, high in some), default=0) for some in (parts, shared))
+
+    used = min(shards, len(sizes))
+    assert len(cuts) == shards + 1 and len(set(cuts)) == used + 1 and set(cuts) <= set(ends)
+    assert largest(cuts[1:-1]) == min(map(largest, combinations(ends[1:-1], used - 1)))
+
+
 def test_few_huge_groups_take_the_first_shards_and_are_written_in_slot_order(spark, tmp_path):
     write_shards(shard(spark, [(3, 1, 2**40), (2, 1, 1), (1, 2, 9)], 5), str(tmp_path / "shards"))
     written = {
