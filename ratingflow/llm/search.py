@@ -3,6 +3,8 @@
 A vector's dimensions are its terms. Each shard keeps a posting array per term and reads it in windows of ascending
 ids. A query's weakest terms, whose bounds together cannot beat its current k-th score, are non-essential: only the
 other postings are traversed, and the non-essential ones are probed for a candidate while it can still win.
+
+Vectors so long that their bounds could overflow 64 bits are searched in the same way, but apart and in Python's integers.
 """
 
 import numpy as np
@@ -10,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from ratingflow.functions.validity import is_finite
 from ratingflow.llm.arrays import flat_lists
 from ratingflow.llm.frames import group_count
 from ratingflow.operators.joins import spread
@@ -17,18 +20,25 @@ from ratingflow.operators.ordering import top_per_group
 from ratingflow.sources.scratch import materialize
 
 # No inner product of vectors with squared lengths below this, nor such a product plus a bound, overflows 64 bits.
-MAX_SQUARED_LENGTH = 2**61
-_BEYOND_ANY_SCORE = 2 * MAX_SQUARED_LENGTH
+_SAFE_SQUARED_LENGTH = 2**61
+_BEYOND_SAFE_SCORES = 2 * _SAFE_SQUARED_LENGTH
+_BEYOND_ALL_SCORES = 2**2_100
+_LONG = np.iinfo(np.int64)
 _FIRST_WINDOW = 64
 _LARGEST_WINDOW = 1_024
 _QUERIES_AT_ONCE = 128
 
 
 def quantize(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of every component; null if the vector is null or has a null, non-finite or huge one."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    is_usable = F.forall(scaled, lambda x: F.abs(x) < float(MAX_SQUARED_LENGTH))
-    return F.when(is_usable, F.transform(scaled, lambda x: F.floor(x)))
+    """``floor(scale * x)`` of every component, as doubles; null if the vector has a null or non-finite one."""
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        # From this size on a double has no fraction, and may not fit the long that ``floor`` returns.
+        floored = F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double")).when(is_finite(scaled), scaled)
+        return floored.otherwise(F.raise_error(f"a component is too large to be multiplied by {scale}"))
+
+    return F.when(F.forall(vector, is_finite), F.transform(vector, whole))
 
 
 def top_k(
@@ -41,13 +51,14 @@ def top_k(
 ) -> DataFrame:
     """Each query's ``k`` highest inner products, as ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
-    Both tables have ``vec_id`` and an integer ``vector``; other columns are ignored. Every block of ``query_rows``
-    queries visits every shard of ``shard_rows`` vectors, so neither side is broadcast and a task's memory is bounded.
+    Both tables have ``vec_id`` and a ``vector`` of whole numbers, as integers or doubles; other columns are ignored.
+    Every block of ``query_rows`` queries visits every shard of ``shard_rows`` vectors, so neither side is broadcast
+    and a task's memory is bounded.
 
     Ties go to the smaller ``vec_id``, and a query with fewer than ``k`` candidates gets them all. A row takes no
-    part if its id or vector is null, if a component is null, or if its squared length reaches 2**61. Missing
-    trailing components count as 0. Of rows that share an id, the one with the greatest vector stands for it. An
-    empty table on either side gives an empty result.
+    part if its id or vector is null, or if a component is null or not finite. Missing trailing components count as 0.
+    Of rows that share an id, the one with the greatest vector stands for it. An empty table on either side gives an
+    empty result. Components may have any size; the job fails only if a score that it has to return passes 64 bits.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -64,11 +75,14 @@ def top_k(
         tiled(queries, "block", blocks, "shard", shards)
         .cogroup(tiled(vectors, "shard", shards, "block", blocks))
         .applyInArrow(
-            lambda block, shard: _search_shard(block, shard, k, skip_own_id), "query_id long, vec_id long, score long"
+            lambda block, shard: _search_shard(block, shard, k, skip_own_id),
+            "query_id long, vec_id long, score long, overflow tinyint",
         )
     )
-    merged = top_per_group(best_of_shards, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return merged.select("query_id", "rank", "vec_id", "score")
+    merged = top_per_group(best_of_shards, ["query_id"], [F.desc("overflow"), F.desc("score"), "vec_id"], k)
+    problem = F.format_string("the score of query %d and vector %d does not fit in 64 bits", "query_id", "vec_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(problem))
+    return merged.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def competitive_scores(
@@ -81,14 +95,16 @@ def competitive_scores(
     """
     bounds = np.maximum(weights * postings.max(axis=1), weights * postings.min(axis=1)).clip(min=0)
     weakest_first = np.argsort(bounds, axis=1)
-    ascending = np.pad(np.take_along_axis(bounds, weakest_first, axis=1), [(0, 0), (1, 0)])
+    ascending = np.insert(np.take_along_axis(bounds, weakest_first, axis=1), 0, 0, axis=1)
     # reach[q, n] is the most that the n weakest terms of query q can add to a score.
-    fits = ascending.cumsum(axis=1, dtype=float) < _BEYOND_ANY_SCORE
-    reach = np.where(fits, ascending.cumsum(axis=1), _BEYOND_ANY_SCORE).clip(max=_BEYOND_ANY_SCORE)
+    reach = ascending.cumsum(axis=1)
+    if reach.dtype != object:
+        fits = ascending.cumsum(axis=1, dtype=float) < _BEYOND_SAFE_SCORES
+        reach = np.where(fits, reach, _BEYOND_SAFE_SCORES).clip(max=_BEYOND_SAFE_SCORES)
     non_essential = (reach[:, 1:] <= thresholds[:, None]).sum(axis=1)
     is_essential = np.argsort(weakest_first, axis=1) >= non_essential[:, None]
 
-    partial = np.zeros((len(weights), postings.shape[1]), np.int64)
+    partial = np.zeros((len(weights), postings.shape[1]), weights.dtype)
     for term, posting in enumerate(postings):
         readers = np.flatnonzero(is_essential[:, term] & (weights[:, term] != 0))
         partial[readers] += np.outer(weights[readers, term], posting)
@@ -107,9 +123,9 @@ def competitive_scores(
 
 
 def _searchable(rows: DataFrame) -> DataFrame:
-    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = typed.where(F.col("vec_id").isNotNull() & (squared_length < float(MAX_SQUARED_LENGTH)))
+    component = "double" if rows.select("vector").dtypes[0][1] in ("array<float>", "array<double>") else "long"
+    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast(f"array<{component}>"))
+    usable = typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: is_finite(x.cast("double"))))
     return materialize(usable.groupBy("vec_id").agg(F.max("vector").alias("vector")))
 
 
@@ -118,7 +134,7 @@ def _by_term(vectors: pa.ChunkedArray) -> np.ndarray:
     values, bounds = flat_lists(vectors)
     lengths = np.diff(bounds)
     is_given = np.arange(lengths.max(initial=0)) < lengths[:, None]
-    weights = np.zeros(is_given.shape, np.int64)
+    weights = np.zeros(is_given.shape, values.dtype)
     weights[is_given] = values
     return weights.T
 
@@ -130,8 +146,34 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -
     terms = min(len(weights), len(postings))
     weights, postings = weights[:terms].T, postings[:terms]
 
-    scores = np.full((len(query_ids), min(k, len(ids))), -_BEYOND_ANY_SCORE)
-    found = np.zeros_like(scores)
+    is_long_query, is_long = _is_long(weights.T), _is_long(postings)
+    parts = [
+        (~is_long_query, ~is_long, lambda numbers: numbers.astype(np.int64)),
+        (~is_long_query, is_long, _unbounded),
+        (is_long_query, np.ones(len(ids), bool), _unbounded),
+    ]
+    return pa.concat_tables(
+        _search(query_ids[asking], convert(weights[asking]), ids[offered], convert(postings[:, offered]), k, skip_own_id)
+        for asking, offered, convert in parts
+        if convert is not _unbounded or (asking.any() and offered.any())
+    )
+
+
+def _is_long(by_term: np.ndarray) -> np.ndarray:
+    return np.square(by_term.clip(-(2**31), 2**31), dtype=float).sum(axis=0) >= _SAFE_SQUARED_LENGTH
+
+
+def _unbounded(numbers: np.ndarray) -> np.ndarray:
+    return np.frompyfunc(int, 1, 1)(numbers)
+
+
+def _search(
+    query_ids: np.ndarray, weights: np.ndarray, ids: np.ndarray, postings: np.ndarray, k: int, skip_own_id: bool
+) -> pa.Table:
+    """Each query's best ``k``. A score beyond 64 bits is clipped, and its ``overflow`` says on which side."""
+    nothing = -_BEYOND_ALL_SCORES if weights.dtype == object else -_BEYOND_SAFE_SCORES
+    scores = np.full((len(query_ids), min(k, len(ids))), nothing, weights.dtype)
+    found = np.zeros(scores.shape, np.int64)
     low, width = 0, _FIRST_WINDOW
     while low < len(ids):
         window = np.ascontiguousarray(postings[:, low : low + width])
@@ -143,8 +185,11 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -
             _admit(scores, found, query[is_allowed], candidate[is_allowed], score[is_allowed])
         low, width = low + width, min(2 * width, _LARGEST_WINDOW)
 
-    query, rank = np.nonzero(scores != -_BEYOND_ANY_SCORE)
-    return pa.table({"query_id": query_ids[query], "vec_id": found[query, rank], "score": scores[query, rank]})
+    query, rank = np.nonzero(scores != nothing)
+    clipped = scores[query, rank].clip(_LONG.min, _LONG.max)
+    overflow = np.sign(scores[query, rank] - clipped).astype(np.int8)
+    columns = [query_ids[query], found[query, rank], clipped.astype(np.int64), overflow]
+    return pa.table(columns, names=["query_id", "vec_id", "score", "overflow"])
 
 
 def _admit(scores: np.ndarray, found: np.ndarray, query: np.ndarray, candidate: np.ndarray, score: np.ndarray) -> None:

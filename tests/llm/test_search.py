@@ -43,7 +43,8 @@ def test_lists_are_exact_with_ties_hot_vectors_and_odd_rows(spark, skip_own_id,
     vectors = {vec_id: [rng.randint(-3, 3) * 2**term for term in range(6)] for vec_id in range(2_000)}
     vectors |= {vec_id: vectors[0] for vec_id in range(0, 2_000, 3)}
     vectors |= {-100: [], -200: [0] * 6, -300: [5], -400: [1] * 9, -500: [10**9, -(10**9)], -600: [-(10**9), 10**9]}
-    unusable = [(None, [9] * 6), (5_000, None), (5_100, [1, None]), (5_200, [2**40])]
+    vectors |= {5_200: [0, 0, 2**31], 5_201: [0, 0, 0, 2**50], 5_202: [0, 0, 0, -(2**50), 2**50]}
+    unusable = [(None, [9] * 6), (5_000, None), (5_100, [1, None])]
     rows = documents(spark, [*vectors.items(), *unusable, (100, vectors[100]), (200, [-9])], SCHEMA)
     queries = {vec_id: vector for vec_id, vector in vectors.items() if vec_id % 100 == 0}
     result = top_k(rows.where("vec_id % 100 = 0"), rows, 10, skip_own_id, **limits)
@@ -55,8 +56,16 @@ def test_a_query_with_few_candidates_gets_them_all(spark):
     assert rows_of(top_k(rows.where("vec_id = 1"), rows)) == [(1, 1, 3, 3), (1, 2, 2, -2)]
 
 
+def test_huge_components_count_exactly_and_only_a_returned_overflow_fails(spark):
+    vectors = {1: [2.0**200, 2.0**200, 1.0], 2: [3.0, -3.0, 7.0], 3: [0.0, 0.0, 2.0**62], 4: [-1.0], 5: [float("nan")]}
+    rows = frame(spark, vectors.items(), "vec_id bigint, vector array<double>")
+    assert rows_of(top_k(rows.where("vec_id = 1"), rows, k=2)) == [(1, 1, 3, 2**62), (1, 2, 2, 7)]
+    with pytest.raises(Exception, match="query 1 and vector 4 does not fit in 64 bits"):
+        top_k(rows.where("vec_id = 1"), rows, k=3).collect()
+
+
 def test_quantizing_rounds_down_and_voids_unusable_vectors(spark):
-    vectors = [[0.5, -0.0001, 0.0], [], None, [1.0, None], [float("nan")], [float("-inf")], [3e38]]
+    vectors = [[0.5, -0.0001, 0.0], [], None, [1.0, None], [float("nan")], [float("-inf")], [2.0**127]]
     rows = frame(spark, enumerate(vectors), "n int, embedding array<float>")
     result = rows.orderBy("n").select(quantize(F.col("embedding"), 1_024)).collect()
-    assert [vector for vector, in result] == [[512, -1, 0], [], None, None, None, None, None]
+    assert [vector for vector, in result] == [[512, -1, 0], [], None, None, None, None, [2**137]]
