@@ -2,7 +2,8 @@
 
 A line is split at white space, and tokens with a digit become the wildcard. The tree's first level is the number of
 tokens and its next levels are the leading tokens. At a leaf the rest of the line is cut into a few even fields, and
-lines that differ in only some of those fields share a template, in which the differing fields are variable.
+lines that differ in only some of those fields share a template, in which the differing fields are variable. What stays
+fixed must hold enough of the line's words: wildcards and punctuation alone say nothing about where a line came from.
 
 Single-machine log parsers compare a line with the templates that its leaf has seen so far. Here a line names all the
 templates that it could belong to, and Spark counts them. The result then depends neither on the order of the lines
@@ -20,6 +21,7 @@ from ratingflow.sources.scratch import materialize
 
 WILDCARD = "<*>"
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+_TOKEN_WITHOUT_LETTER = r"(?<!\S)[^\s\p{L}]++(?!\S)"
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,8 @@ class TemplateRules:
         fields: Parts that the other tokens are cut into.
         variable_fields: How many of those parts may vary within a template.
         min_fixed_tokens: Tokens that must remain outside the variable parts, or else the whole line has to match.
+        min_fixed_words: How many of those must be words, which are tokens with a letter and no digit.
+        min_word_share: The least share of all the line's words that they must be.
     """
 
     min_documents: int = 5
@@ -39,6 +43,8 @@ class TemplateRules:
     fields: int = 4
     variable_fields: int = 2
     min_fixed_tokens: int = 4
+    min_fixed_words: int = 3
+    min_word_share: float = 0.4
 
     def __post_init__(self) -> None:
         if self.min_documents < 2 or self.leading_tokens < 0 or not 0 <= self.variable_fields < self.fields:
@@ -54,7 +60,8 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules(),
 
     Every row is returned: a null text stays null, and one that loses all its lines becomes empty. Rows that share an
     id, repeated ones included, count as one document, and a null id counts as the largest. An empty table stays
-    empty. Other columns pass through; ``dropped_lines`` is replaced.
+    empty. A very long text is split whole, in about 30 times its size of heap. Other columns pass through;
+    ``dropped_lines`` is replaced.
     """
     rows = keyed(docs)
     members = _template_members(rows, rules)
@@ -70,7 +77,11 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules(),
 
 
 def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """The boilerplate of a corpus: each ``template`` as text, with its ``documents``, ``lines`` and ``first_id``."""
+    """The boilerplate of a corpus: each ``template`` as text, with its ``documents``, ``lines`` and ``first_id``.
+
+    Rows are read as by ``drop_template_lines``: null and blank texts have no lines, rows that share an id are one
+    document, and other columns are ignored. Without any recurring template the result is empty.
+    """
     fields = [F.col("fields")[field] for field in range(rules.fields)]
     varies = F.array(*[F.min(field) != F.max(field) for field in fields]).alias("varies")
     example = F.min(F.struct("key", "line_no")).alias("example")
@@ -101,7 +112,8 @@ def _token_lines(rows: DataFrame) -> DataFrame:
     masked = F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)
     compared = F.when(~line.rlike("[0-9]"), line).when(masked.rlike(r"\p{L}"), masked).otherwise(line)
     tokens = F.regexp_extract_all(compared, F.lit(r"\S+"), 0).alias("tokens")
-    return lines.where(line.rlike(r"\S")).select("id", "key", "line_no", tokens)
+    only_words = (~line.rlike(f"[0-9]|{_TOKEN_WITHOUT_LETTER}")).alias("only_words")
+    return lines.where(line.rlike(r"\S")).select("id", "key", "line_no", tokens, only_words)
 
 
 def _field_start(field: int, count: Column, rules: TemplateRules) -> Column:
@@ -118,21 +130,36 @@ def _field_tokens(field: int, rules: TemplateRules) -> Column:
     return F.slice("tokens", _field_start(field, count, rules) + 1, _field_size(field, count, rules))
 
 
+def _other_tokens(rules: TemplateRules) -> Column:
+    """How many tokens of each field, and then of the leading ones, are not words; null if the line has none such."""
+    parts = [*(_field_tokens(field, rules) for field in range(rules.fields)), F.slice("tokens", 1, rules.leading_tokens)]
+    counts = [F.regexp_count(F.array_join(part, " "), F.lit(_TOKEN_WITHOUT_LETTER)) for part in parts]
+    return F.when(~F.col("only_words"), F.array(*counts))
+
+
+def _may_vary(variable: tuple[int, ...], rules: TemplateRules) -> Column:
+    """The test at a leaf: whether enough of a line is left without these fields to tell its template."""
+    count, others = F.col("count"), [F.zeroifnull(F.col("others")[part]) for part in range(rules.fields + 1)]
+    fixed_tokens = count - sum(_field_size(field, count, rules) for field in variable)
+    fixed_words = fixed_tokens - sum(other for part, other in enumerate(others) if part not in variable)
+    needed_words = F.greatest(F.lit(rules.min_fixed_words), (count - sum(others)) * rules.min_word_share)
+    return (fixed_tokens >= rules.min_fixed_tokens) & (fixed_words >= needed_words)
+
+
 def _template_members(rows: DataFrame, rules: TemplateRules) -> DataFrame:
     """One row per line and ``template`` that it fits. Lines in a leaf too small for any template get no further."""
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, rules.leading_tokens)).alias("leaf")
     fields = F.array(*[F.hash(_field_tokens(field, rules)) for field in range(rules.fields)]).alias("fields")
-    count = F.size("tokens").alias("count")
-    lines = materialize(_token_lines(rows).select("id", "key", "line_no", count, leaf, fields))
+    count, others = F.size("tokens").alias("count"), _other_tokens(rules).alias("others")
+    lines = materialize(_token_lines(rows).select("id", "key", "line_no", count, others, leaf, fields))
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("leaf_lines"))
     busy = materialize(leaves.where(F.col("leaf_lines") >= rules.min_documents))
 
     templates = []
     for variant, variable in enumerate(combinations(range(rules.fields), rules.variable_fields)):
-        fixed_tokens = F.col("count") - sum(_field_size(field, F.col("count"), rules) for field in variable)
         fixed = [F.col("fields")[field] for field in range(rules.fields) if field not in variable]
         general, literal = F.xxhash64("leaf", F.lit(variant), *fixed), F.xxhash64("leaf", F.lit(-1), "fields")
-        templates.append(F.when(fixed_tokens >= rules.min_fixed_tokens, general).otherwise(literal))
+        templates.append(F.when(_may_vary(variable, rules), general).otherwise(literal))
     template = F.explode(F.array_distinct(F.array(*templates))).alias("template")
     candidates = materialize(lookup(lines, busy, "leaf", "leaf_lines").where(F.col("leaf_lines").isNotNull()))
     return candidates.select("id", "key", "line_no", "fields", template)

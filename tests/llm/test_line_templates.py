@@ -21,7 +21,10 @@ def templates_of(line: str, rules: TemplateRules) -> set[tuple]:
     found = set()
     for variable in combinations(range(rules.fields), rules.variable_fields) if tokens else []:
         fixed = head + [t for f in range(rules.fields) if f not in variable for t in rest[edges[f] : edges[f + 1]]]
-        found.add((len(tokens), variable, *fixed) if len(fixed) >= rules.min_fixed_tokens else tuple(tokens))
+        fixed_words, words = (sum(any(map(str.isalpha, token)) for token in some) for some in (fixed, tokens))
+        is_telling = fixed_words >= max(rules.min_fixed_words, rules.min_word_share * words)
+        is_general = len(fixed) >= rules.min_fixed_tokens and is_telling
+        found.add((len(tokens), variable, *fixed) if is_general else tuple(tokens))
     return found
 
 
@@ -54,6 +57,7 @@ def test_dropped_lines_match_a_plain_count_of_templates(spark, rules, keep_first
         lambda: f"Signed in as {prose(rng, 1)} from {prose(rng, 1)} today",
         lambda: " ".join(rng.choices(["of", "the", "a"], k=rng.randint(1, 7))),
         lambda: f"{rng.randrange(3)} | {rng.randrange(9)}",
+        lambda: " ".join(rng.choices(["on", "7", "|"], k=rng.randint(5, 9))),
         lambda: prose(rng, 12),
         lambda: " " * rng.randrange(2),
     ]
@@ -73,6 +77,18 @@ def test_variable_fields_are_generalised_and_lines_of_one_document_are_not_boile
     assert kept == [rows[0][1], *[f"{name} says hello" for name in names[1:]], "only here again and again\n" * 9]
 
 
+def test_lines_that_share_only_numbers_or_punctuation_stay_and_true_boilerplate_goes(spark):
+    news = ["disk failed", "invoice paid", "river flooded", "cat found", "train late", "prices rose"]
+    own = [
+        [f"2025 0{n} 1{n} 4{n}7 {words}", f"| {n} | {n} | {words} |", f"INFO main {n} {n} {n} {n} {words}"]
+        for n, words in enumerate(news)
+    ]
+    shared = [[f"Page {n} of 9", f"Posted by {words.split()[0]} at 1{n}:30"] for n, words in enumerate(news)]
+    docs = documents(spark, [(n, "\n".join(own[n] + shared[n])) for n in range(len(news))])
+    kept = [text.split("\n") for _, text in rows_of(drop_template_lines(docs), "doc_id", "text")]
+    assert kept == [own[0] + shared[0], *own[1:]]
+
+
 def test_a_filter_on_the_result_does_not_split_a_long_text_once_per_line(spark):
     rest = "\n" * 400_000 + "end"
     docs = documents(spark, [*[(number, "Home") for number in range(5)], (5, "Home\n" + rest)])
