@@ -2,10 +2,14 @@
 
 Each language has a tree of byte contexts. A text belongs to the language whose tree codes it in the fewest bits,
 with escape method C, exclusions, and statistics that stay frozen while scoring.
+
+A text in a language that was never learned still has a best tree, but needs more bits under it than that language's
+own texts do. How many those need is measured on training texts that are held back from the tree in turn.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +17,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingflow.llm.arrays import eight_bytes, flat_bytes, slices_by_bytes
+from ratingflow.llm.arrays import eight_bytes, flat_bytes, owners, slices_by_bytes
 from ratingflow.llm.frames import packed, unpacked, whole_text
 from ratingflow.sources.scratch import materialize
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1_000
 
 _BANDS_PER_DOUBLING = 64
 _BLOCK_BYTES = 1 << 21
 # Code lengths are summed as whole multiples of this, so a text's result does not depend on how it was batched.
 _BIT_UNIT = 2.0**-24
+_FOLDS = 4
+_USUAL_SHARE, _KEPT_SHARE = 0.9, 0.995
+_DEVIATIONS = 4
 _BLANK = ord(" ")
 _LETTERS_ONLY = np.array([byte if byte > 127 or chr(byte).isalpha() else _BLANK for byte in range(256)], np.uint8)
 
@@ -41,34 +47,45 @@ class ContextLevel:
     escape_bits: np.ndarray
 
 
+class BitLimit(NamedTuple):
+    """A text of ``n`` bytes in a language needs at most ``rate * n + allowance * sqrt(n)`` bits."""
+
+    rate: float
+    allowance: float
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, the levels of its context tree from the empty context to ``order`` bytes."""
+    """Per language, the levels of its context tree from the empty context to ``order`` bytes, and its limit."""
 
     order: int
     trees: dict[str, list[ContextLevel]]
+    limits: dict[str, BitLimit]
 
 
-def fit_languages(labelled: DataFrame, order: int = 3, sample_bytes: int = 16 << 20) -> LanguageModel:
-    """Learn a context tree for every value of ``lang`` from ``text``.
+def fit_languages(
+    labelled: DataFrame, order: int = 3, sample_bytes: int = 16 << 20, margin: float = 0.35, max_languages: int = 1_000
+) -> LanguageModel:
+    """Learn a context tree and a ``BitLimit`` for every value of ``lang`` from ``text``.
+
+    A limit's rate lies ``margin`` above what nine in ten held-back texts need. Its allowance, which matters for short
+    texts, covers chance and all but one in 200 of them. A language with a single text gets eight bits a byte.
 
     Training reads a sample of distinct whole texts, chosen by their hash. The languages share ``sample_bytes``
     equally, and each may overshoot its share by one text or about a hundredth. That also bounds the model.
-    Rows without a label or a letter teach nothing, and no rows give a model without languages.
+    Rows without a label or a letter teach nothing, and no rows give a model without languages. More than
+    ``max_languages`` labels raise an error, since the model travels to every task and each gets less of the sample.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be between 0 and 6")
-    counts = (
-        _training_sample(labelled, sample_bytes)
-        .groupBy("lang")
-        .applyInArrow(lambda texts: _count_grams(texts, order), "lang string, gram long, count long")
-        .toArrow()
-    )
-    trees = {}
-    for language in sorted(counts["lang"].unique().to_pylist()):
-        own = counts.filter(pc.equal(counts["lang"], language))
-        trees[language] = _grow_tree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
-    return LanguageModel(order, trees)
+    sample = _training_sample(labelled, sample_bytes, max_languages).groupBy("lang")
+    schema = "lang string, grams array<long>, counts array<long>, rate double, allowance double"
+    learned = sample.applyInArrow(lambda texts: _learn(texts, order, margin), schema).toArrow().sort_by("lang")
+    trees, limits = {}, {}
+    for language, grams, counts, rate, allowance in zip(*learned.columns):
+        trees[language.as_py()] = _grow_tree(grams.values.to_numpy(), counts.values.to_numpy(), order)
+        limits[language.as_py()] = BitLimit(rate.as_py(), allowance.as_py())
+    return LanguageModel(order, trees, limits)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -77,31 +94,29 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The whole text is scored, in lower case and with each run of ASCII non-letters as one blank. A text that is
     null or has no letter, or any text under a model without languages, gets ``und``, score 0 and null bits. Ties go
     to the language that sorts first. Each row is judged alone, so repeats agree and an empty table stays empty.
-    Other columns pass through; the three named ones are replaced.
+    A very long text takes about 10 times its size of memory. Other columns pass through; the three named ones are replaced.
     """
     judged = packed(docs, verdict=_verdict(model)).select("row", "verdict.*")
     return unpacked(judged, "lang_pred", "score", "bits_per_byte")
 
 
-def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.65, max_bits_per_byte: float = 8.0
-) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
     """The rows, unchanged, whose text is clearly in one of the model's languages.
 
     A text is rejected if it has no letter, if no language reaches ``min_score``, or if even the best one needs more
-    than ``max_bits_per_byte``, as for an unknown script. A model without languages applies only the first rule.
+    bits than its limit, as for an unknown language. A model without languages applies only the first rule.
     """
     if not model.trees:
         return docs.where(_has_letter())
     verdict = _verdict(model)
-    return docs.where((verdict["score"] >= min_score) & (verdict["bits_per_byte"] <= max_bits_per_byte))
+    return docs.where((verdict["score"] >= min_score) & verdict["is_familiar"])
 
 
 def _has_letter() -> Column:
     return F.col("text").cast("string").rlike(r"\p{L}")
 
 
-def _training_sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
+def _training_sample(labelled: DataFrame, sample_bytes: int, max_languages: int) -> DataFrame:
     """Each language's texts with the lowest hashes. Bands on a log scale find the limit in a corpus of any size."""
     draw = F.shiftrightunsigned(F.xxhash64("text"), 1)
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(
@@ -110,8 +125,8 @@ def _training_sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
     distinct = usable.select("lang", "band", draw, F.octet_length("text").alias("size")).distinct()
     bands = materialize(distinct.groupBy("lang", "band").agg(F.sum("size").alias("size")))
     languages = bands.select("lang").distinct().count()
-    if languages > MAX_LANGUAGES:
-        raise ValueError(f"lang has {languages} different values; at most {MAX_LANGUAGES} can be learned")
+    if languages > max_languages:
+        raise ValueError(f"lang has {languages} different values; raise max_languages to learn over {max_languages}")
     earlier_bytes = F.sum("size").over(Window.partitionBy("lang").orderBy("band")) - F.col("size")
     last_bands = (
         bands.withColumn("earlier_bytes", earlier_bytes)
@@ -146,10 +161,42 @@ def _gram_blocks(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.n
         yield grams, np.clip(bounds, low, high) - low
 
 
-def _count_grams(texts: pa.Table, order: int) -> pa.Table:
-    counted = [np.unique(grams, return_counts=True) for grams, _ in _gram_blocks(texts["text"], order)]
-    grams, counts = map(np.concatenate, zip(*counted))
-    return pa.table({"lang": pa.repeat(texts["lang"][0], len(grams)), "gram": grams, "count": counts})
+def _learn(sample: pa.Table, order: int, margin: float) -> pa.Table:
+    """One language's counted grams and its limit."""
+    texts = sample["text"].combine_chunks().sort()
+    folds = [texts[fold::_FOLDS] for fold in range(min(_FOLDS, len(texts)))]
+    counted = [_count_grams(fold, order) for fold in folds]
+    limit = BitLimit(8.0, 0.0)
+    if len(folds) > 1:
+        others = (np.hstack(counted[:fold] + counted[fold + 1 :]) for fold in range(len(folds)))
+        measured = [_measure(fold, _grow_tree(*counts, order), order) for fold, counts in zip(folds, others)]
+        limit = _fit_limit(*np.hstack(measured), margin)
+    grams, counts = np.hstack(counted)
+    grams, gram_of = np.unique(grams, return_inverse=True)
+    columns = [sample["lang"][:1], [grams], [np.bincount(gram_of, counts).astype(np.int64)], *zip(limit)]
+    return pa.table(columns, names=["lang", "grams", "counts", *BitLimit._fields])
+
+
+def _count_grams(texts: pa.Array, order: int) -> np.ndarray:
+    return np.hstack([np.unique(grams, return_counts=True) for grams, _ in _gram_blocks(texts, order)])
+
+
+def _measure(texts: pa.Array, tree: list[ContextLevel], order: int) -> np.ndarray:
+    """Three rows: every text's scored bytes, the sum of their bits, and the sum of the squares of those."""
+    sums = np.zeros((3, len(texts)))
+    for grams, bounds in _gram_blocks(texts, order):
+        coded = pa.array(grams).dictionary_encode()
+        bits = _code_lengths(tree, coded.dictionary.to_numpy())[coded.indices.to_numpy()]
+        sums += [np.bincount(owners(bounds), bits**power, len(texts)) for power in range(3)]
+    return sums
+
+
+def _fit_limit(lengths: np.ndarray, bits: np.ndarray, squares: np.ndarray, margin: float) -> BitLimit:
+    rate = (1 + margin) * np.quantile(bits / lengths, _USUAL_SHARE, method="lower")
+    byte_deviation = np.sqrt(max(squares.sum() / lengths.sum() - (bits.sum() / lengths.sum()) ** 2, 0))
+    # Rounding the quantile down keeps one wrongly labelled text from setting the limit.
+    excess = np.quantile((bits - rate * lengths) / np.sqrt(lengths), _KEPT_SHARE, method="lower")
+    return BitLimit(float(rate), float(max(excess, _DEVIATIONS * byte_deviation)))
 
 
 def _grow_tree(longest_grams: np.ndarray, longest_counts: np.ndarray, order: int) -> list[ContextLevel]:
@@ -204,11 +251,13 @@ def _classify(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
     names = pa.array([*model.trees, UNDETERMINED]).take(np.where(unknown, len(model.trees), bits.argmin(axis=1)))
     scores = np.where(unknown, 0.0, 1 / np.exp2(fewest[:, None] - bits).sum(axis=1))
     rates = pa.array(fewest / np.maximum(lengths, 1), mask=unknown)
-    return pa.StructArray.from_arrays([names, scores, rates], ["lang_pred", "score", "bits_per_byte"])
+    rate, allowance = np.array(list(model.limits.values()) or [(0, 0)])[bits.argmin(axis=1)].T
+    columns = [names, scores, rates, ~unknown & (fewest <= rate * lengths + allowance * np.sqrt(lengths))]
+    return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte", "is_familiar"])
 
 
 def _verdict(model: LanguageModel) -> Column:
-    @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
+    @F.arrow_udf("lang_pred string, score double, bits_per_byte double, is_familiar boolean")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from (_classify(texts, model) for texts in slices_by_bytes(batch, _BLOCK_BYTES))

@@ -9,6 +9,7 @@ import pytest
 
 from ratingflow.llm import language
 from tests.llm.corpus import assert_passed_through, documents, prose, with_odd_rows
+from tests.support import frame
 
 SCHEMA = "doc_id bigint, text string, lang string"
 ALPHABETS = {"aa": "aeioulmnrs", "bb": "aeiouktpzä", "cc": "aeybdgfhvé"}
@@ -84,6 +85,23 @@ def test_unseen_texts_are_identified_and_foreign_ones_rejected(spark, model):
     assert sorted((row.doc_id, row.text, row.lang_pred) for row in result) == sorted(clean)
 
 
+def test_languages_that_were_never_learned_go_and_held_back_known_texts_stay(spark, data_root):
+    foreign = [
+        "Il porto ha riaperto lunedì, tre settimane dopo che la tempesta aveva strappato due dei suoi moli.",
+        "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt ut labore.",
+    ]
+    docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet")).select("doc_id", "text", "lang")
+    strangers = frame(spark, [(-1, text, "es") for text in foreign], SCHEMA)
+    held_back, fitted = docs.where("doc_id % 2 = 0"), language.fit_languages(docs.where("doc_id % 2 = 1"))
+    kept = [row.doc_id for row in language.keep_identified(held_back.union(strangers), fitted).collect()]
+    assert -1 not in kept and len(kept) >= 0.99 * held_back.count()
+
+
+def test_more_labels_than_allowed_are_an_error(spark, labelled):
+    with pytest.raises(ValueError, match="max_languages"):
+        language.fit_languages(documents(spark, labelled, SCHEMA), max_languages=2)
+
+
 def test_the_sample_is_bounded_and_ties_go_to_the_first_language(spark, labelled):
     twins = documents(spark, [(n, text, lang) for n, text, _ in labelled for lang in ("yy", "xx")], SCHEMA)
     small = language.fit_languages(twins, sample_bytes=2)
