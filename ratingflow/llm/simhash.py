@@ -4,26 +4,35 @@ Cut a fingerprint into a ring of m segments. If two fingerprints differ in at mo
 point from which every chain of n consecutive segments differs in at most n * d / m bits. Such a chain begins with
 equal segments, which serve as the shuffle key. Within a bucket, a pair is dropped as soon as a longer chain
 overspends its budget, and only the pairs that are left get the full Hamming check.
+
+Pages made from one template fill a bucket with fingerprints that are all alike. Since only components are wanted, two
+fingerprints that are known to be connected are never compared. A crowded bucket is first linked within tiles, and the
+links of all tiles are contracted. If a few fingerprints are left outside its largest component, just those visit all
+its tiles. If many are, the bucket is cut again by the pigeonhole rule, on the bits in which its members differ.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate, combinations, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.llm.arrays import owners, run_bounds
 from ratingflow.llm.components import LINKS, component_roots, star_links, unite
 from ratingflow.llm.frames import group_count, id_or_last, keyed, lookup, packed, text_bytes, unpacked
-from ratingflow.operators.joins import spread
+from ratingflow.session import shuffle_width
 from ratingflow.sources.scratch import materialize
 
 _BITS = 64
+_SINGLE_BITS = (np.int64(1) << np.arange(_BITS)).tolist()
 _SEED = 42
 _SHINGLES_AT_ONCE = (1 << 16) - 1
 # Shuffling a row costs about as much as this many comparisons.
@@ -31,6 +40,10 @@ _COMPARISONS_PER_ROW = 64
 _MOST_KEY_SEGMENTS = 5
 _TASK_ROWS = 1 << 17
 _LINKS_AT_ONCE = 1 << 20
+# A row first meets only so many others, since the links found on the way can spare it most of the rest.
+_FIRST_PARTNERS = (16, 64, 256)
+# A tile of a crowded bucket is only a trial: it ends after those, or once this share of its components is left.
+_LEAST_SHRINKING = 0.9
 
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:
@@ -50,12 +63,13 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_rows: int = 4_096
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_rows: int = 1_024
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``: the smallest id that a chain of links leads to.
 
     Documents link if their fingerprints differ in at most ``max_distance`` bits. Equal fingerprints are searched
-    once, and buckets larger than ``tile_rows`` are compared in tiles; no link is lost either way.
+    once, and a bucket larger than ``tile_rows`` counts as crowded; no link is lost either way. A very long text is
+    hashed whole, in about 12 times its size of memory.
 
     Texts that are null or have no word share the fingerprint zero. Every row is returned, repeated ones included,
     and is linked by its text alone. A null id links like any other but names no component, so a component of only
@@ -68,9 +82,13 @@ def near_duplicates(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_rows: int = 4_096
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_rows: int = 1_024
 ) -> DataFrame:
-    """One unchanged row of each component of ``near_duplicates``: that with the smallest id, ties by text hash."""
+    """One unchanged row of each component of ``near_duplicates``: that with the smallest id, ties by text hash.
+
+    So one of all the texts that are null or have no word stays, and one of any repeated rows. A null id counts as the
+    largest. An empty table stays empty, and all columns pass through.
+    """
     rows = keyed(docs)
     firsts = _fingerprint_components(_fingerprints(rows, shingle_words), max_distance, tile_rows).where("is_first")
     # The keys grow with the corpus, so they are never broadcast. A hash join lets the texts stream by unsorted.
@@ -78,12 +96,16 @@ def drop_near_duplicates(
 
 
 def near_links(
-    fingerprints: DataFrame, max_distance: int, tile_rows: int = 4_096, key_segments: int | None = None
+    fingerprints: DataFrame,
+    max_distance: int,
+    tile_rows: int = 1_024,
+    key_segments: int | None = None,
+    comparisons: Accumulator | None = None,
 ) -> DataFrame:
     """Links (``node``, ``parent``) that connect the same distinct fingerprints as all near pairs would.
 
     More ``key_segments`` mean more keys per fingerprint but smaller buckets. The default is the cheapest
-    choice for the number of rows; the components are the same for any.
+    choice for the number of rows; the components are the same for any. ``comparisons`` counts the pairs looked at.
     """
     if not 0 <= max_distance < _BITS // 2:
         raise ValueError(f"max_distance must be between 0 and {_BITS // 2 - 1}")
@@ -92,27 +114,94 @@ def near_links(
     masks = np.array(list(tables), np.uint64).view(np.int64).tolist()
     keys = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in masks])
     entries = fingerprints.select("fingerprint", F.posexplode(keys).alias("table", "bits")).select(
-        "fingerprint", "table", F.xxhash64("table", "bits").alias("bucket")
-    )
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
-    crowded = materialize(sizes.where("tiles > 1"))
-    tile_pairs = crowded.agg(F.sum(F.col("tiles") * F.col("tiles"))).first()[0] or 0
-
-    tiles = F.coalesce("tiles", F.lit(1))
-    own, other = F.pmod(F.xxhash64("fingerprint"), tiles), F.col("other")
-    cells = lookup(entries, crowded, "bucket", "tiles").withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    cells = cells.select(
-        "fingerprint",
-        "table",
-        F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("cell"),
-        F.signum(own - other).cast("byte").alias("side"),
-    )
-    groups = group_count(fingerprints, count + tile_pairs * tile_rows, _TASK_ROWS)
-    grouped = spread(cells.withColumn("group", F.pmod("cell", F.lit(groups))), "table", "group")
-    chains = list(tables.values())
-    return grouped.groupBy("table", "group").applyInArrow(
-        lambda group: _link_group(group, chains[group["table"][0].as_py()], max_distance), LINKS
+        "fingerprint", "table", F.xxhash64("table", "bits").alias("bucket"), F.col("fingerprint").alias("root")
     )
+    return _Search(list(tables.values()), max_distance, tile_rows, comparisons).links(entries, count)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """Links entries: a ``fingerprint`` in a ``bucket`` of a ``table``, with the ``root`` it is known to be linked to."""
+
+    chains: list[list[list[tuple[int, int]]]]
+    max_distance: int
+    tile_rows: int
+    comparisons: Accumulator | None
+
+    def links(self, entries: DataFrame, table_rows: int) -> DataFrame:
+        """Enough links to connect all near pairs that share a bucket. No table has more than ``table_rows`` entries."""
+        known: list[DataFrame] = []
+        tiles = F.ceil(F.col("size") / self.tile_rows)
+        own_tile = F.pmod(F.xxhash64("fingerprint", "bucket"), tiles)
+        while True:
+            crowded = materialize(entries.groupBy("bucket").agg(F.count("*").alias("size")).where(tiles > 1))
+            if crowded.isEmpty():
+                return reduce(DataFrame.union, known, self._link_tiles(entries, F.lit(0), table_rows))
+            sized = materialize(lookup(entries, crowded, "bucket", "size"))
+            tried = self._link_tiles(sized, own_tile, table_rows, is_trial=F.col("size").isNotNull())
+            roots = component_roots(reduce(DataFrame.union, known, tried))
+            members = self._still_apart(sized.where(tiles > 1).drop("size"), roots)
+
+            are_all_near, are_few = F.bit_count("varying") <= self.max_distance, 4 * F.col("outsiders") <= self.tile_rows
+            is_visited, is_cut = ~are_all_near & are_few, ~are_all_near & ~are_few
+            visited_rows, table_rows = members.agg(F.count_if(is_visited), F.count_if(is_cut)).first()
+            is_outside = F.col("root") != F.col("main")
+            joined = members.where(are_all_near & is_outside).select(F.greatest("root", "main"), F.least("root", "main"))
+            known = [roots, joined]
+            if visited_rows:
+                visits = F.when(is_outside, F.sequence(F.lit(0), tiles - 1)).otherwise(F.array(own_tile))
+                known.append(self._link_tiles(members.where(is_visited), F.explode(visits), visited_rows))
+            if not table_rows:
+                return reduce(DataFrame.union, known)
+            entries = self._cut_again(members.where(is_cut))
+
+    def _link_tiles(
+        self, entries: DataFrame, tile: Column, table_rows: int, is_trial: Column | bool = False
+    ) -> DataFrame:
+        groups = group_count(entries, table_rows, _TASK_ROWS)
+        cells = entries.withColumn("tile", tile).withColumn("cell", F.xxhash64("bucket", "tile"))
+        labels = F.lit(is_trial).alias("is_trial"), F.pmod("cell", F.lit(groups)).alias("group")
+        cells = cells.select("fingerprint", "root", "table", "cell", *labels)
+        grouped = cells.repartition(max(groups, shuffle_width(entries.sparkSession)), "table", "group")
+        chains, max_distance, comparisons = self.chains, self.max_distance, self.comparisons
+        return grouped.groupBy("table", "group").applyInArrow(
+            lambda group: _link_group(group, chains[group["table"][0].as_py()], max_distance, comparisons), LINKS
+        )
+
+    def _still_apart(self, entries: DataFrame, roots: DataFrame) -> DataFrame:
+        """The entries of the buckets that hold several components, with each bucket's figures.
+
+        Those are its ``size``, its ``main`` root, its ``outsiders``, its ``varying`` bits, and those dealt to ``masks``.
+        """
+        relabelled = entries.drop("root").join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+        members = materialize(relabelled.withColumn("root", F.coalesce("root", "fingerprint")))
+        parts = members.groupBy("bucket", "root").agg(
+            F.count("*").alias("rows"), F.bit_or("fingerprint").alias("any"), F.bit_and("fingerprint").alias("all")
+        )
+        buckets = parts.groupBy("bucket").agg(
+            F.sum("rows").alias("size"),
+            F.max_by("root", F.struct("rows", "root")).alias("main"),
+            (F.sum("rows") - F.max("rows")).alias("outsiders"),
+            F.bit_or("any").bitwiseXOR(F.bit_and("all")).alias("varying"),
+        )
+        apart = materialize(buckets.where("outsiders > 0").withColumn("masks", self._dealt(F.col("varying"))))
+        return materialize(lookup(members, apart, "bucket", "size").where(F.col("size").isNotNull()))
+
+    def _dealt(self, bits: Column) -> Column:
+        """The set bits dealt in turn to one more mask than a near pair can differ in."""
+        hands = self.max_distance + 1
+        single = F.array_remove(F.array(*[bits.bitwiseAND(F.lit(bit)) for bit in _SINGLE_BITS]), 0)
+
+        def mask(hand: Column) -> Column:
+            own = F.filter(single, lambda _, place: place % hands == hand)
+            return F.aggregate(own, F.lit(0).cast("long"), lambda so_far, bit: so_far.bitwiseOR(bit))
+
+        return F.transform(F.lit(list(range(hands))), mask)
+
+    def _cut_again(self, members: DataFrame) -> DataFrame:
+        masked = members.withColumn("mask", F.explode("masks"))
+        bucket = F.xxhash64("bucket", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        return masked.select("fingerprint", "table", bucket.alias("bucket"), "root")
 
 
 def ring_tables(max_distance: int, key_segments: int) -> dict[int, list[list[tuple[int, int]]]]:
@@ -174,34 +263,55 @@ def _fingerprint_components(rows: DataFrame, max_distance: int, tile_rows: int)
     return materialize(labelled.select("fingerprint", "copies", first.alias("first"), is_first))
 
 
-def _candidates(cell: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of every cell, a diagonal at a time: within one tile (side 0), or across two (sides -1 and 1)."""
-    cells, sides = run_bounds(cell), run_bounds(cell, side)
-    left, ends = np.arange(len(cell)), cells[1:][owners(cells)]
-    right = np.where(side == 0, left + 1, sides[1:][owners(sides)])
+def _candidates(cell: np.ndarray, root: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs with different roots in every cell of sorted rows, a diagonal at a time."""
+    cells, components = run_bounds(cell), run_bounds(cell, root)
+    left, right, ends = np.arange(len(cell)), components[1:][owners(components)], cells[1:][owners(cells)]
     while (has_partner := right < ends).any():
         left, right, ends = left[has_partner], right[has_partner], ends[has_partner]
         yield left, right
         right = right + 1
 
 
-def _link_group(group: pa.Table, chains: list[list[tuple[int, int]]], max_distance: int) -> pa.Table:
-    group = group.sort_by([("cell", "ascending"), ("side", "ascending")])
-    nodes, node_at = np.unique(group["fingerprint"].to_numpy(), return_inverse=True)
-    bits = nodes[node_at].view(np.uint64)
-    roots = np.arange(len(nodes))
-    pending, waiting = [np.empty((2, 0), np.int64)], 0
-    for left, right in _candidates(group["cell"].to_numpy(), group["side"].to_numpy()):
-        difference = bits[left] ^ bits[right]
-        for chain in chains:
-            alive = np.arange(len(difference))
-            for mask, budget in chain:
-                alive = alive[np.bitwise_count(difference[alive] & np.uint64(mask)) <= budget]
-            near = alive[np.bitwise_count(difference[alive]) <= max_distance]
-            pending.append(node_at[np.stack([left[near], right[near]])])
-            waiting += len(near)
-        if waiting > _LINKS_AT_ONCE:
-            unite(roots, *np.hstack(pending))
-            pending, waiting = pending[:1], 0
-    unite(roots, *np.hstack(pending))
+def _near(difference: np.ndarray, chain: list[tuple[int, int]], max_distance: int) -> np.ndarray:
+    alive = np.arange(len(difference))
+    for mask, budget in chain:
+        alive = alive[np.bitwise_count(difference[alive] & np.uint64(mask)) <= budget]
+    return alive[np.bitwise_count(difference[alive]) <= max_distance]
+
+
+def _link_group(
+    group: pa.Table, chains: list[list[tuple[int, int]]], max_distance: int, comparisons: Accumulator | None
+) -> pa.Table:
+    nodes, places = np.unique([group["fingerprint"].to_numpy(), group["root"].to_numpy()], return_inverse=True)
+    node_at, known_root = places.reshape(2, -1)
+    roots, cell, is_trial = np.arange(len(nodes)), group["cell"].to_numpy(), group["is_trial"].to_numpy()
+    unite(roots, node_at, known_root)
+    for partners in (*_FIRST_PARTNERS, len(group)):
+        order = np.lexsort((node_at, roots[node_at], cell))
+        node_at, cell, is_trial = node_at[order], cell[order], is_trial[order]
+        bits, bounds = nodes[node_at].view(np.uint64), run_bounds(cell)
+        components = _distinct_counts(roots[node_at], bounds)
+        pending, waiting = [np.empty((2, 0), np.int64)], 0
+        for left, right in islice(_candidates(cell, roots[node_at]), partners):
+            if comparisons is not None:
+                comparisons.add(len(left))
+            difference = bits[left] ^ bits[right]
+            for chain in chains:
+                near = _near(difference, chain, max_distance)
+                pending.append(node_at[np.stack([left[near], right[near]])])
+                waiting += len(near)
+            if waiting > _LINKS_AT_ONCE:
+                unite(roots, *np.hstack(pending))
+                pending, waiting = pending[:1], 0
+        unite(roots, *np.hstack(pending))
+        has_shrunk = _distinct_counts(roots[node_at], bounds) <= _LEAST_SHRINKING * components
+        tries_again = has_shrunk[owners(bounds)] & (partners < _FIRST_PARTNERS[-1])
+        goes_on = (np.diff(bounds) > partners + 1)[owners(bounds)] & (tries_again | ~is_trial)
+        node_at, cell, is_trial = node_at[goes_on], cell[goes_on], is_trial[goes_on]
     return star_links(nodes, roots)
+
+
+def _distinct_counts(places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    ordered = np.sort(owners(bounds).astype(np.int64) << 32 | places)
+    return np.diff(np.searchsorted(run_bounds(ordered), bounds))

@@ -1,6 +1,8 @@
 """SimHash components against comparing every pair of fingerprints."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ratingflow.llm import frames, simhash
-from ratingflow.llm.components import LINKS, component_roots
+from ratingflow.llm.components import LINKS, component_roots, unite
 from tests.llm.corpus import assert_passed_through, documents, in_order, prose, with_odd_rows
 from tests.support import frame, rows_of
 
@@ -93,6 +95,43 @@ def test_tiles_and_longer_keys_lose_no_link(spark, distance, tile_rows, key_segm
     assert smallest_reachable(values, links) == smallest_reachable(values, near_pairs(values, distance))
 
 
+def cluster(size: int, flipped: int, bits=range(64)) -> np.ndarray:
+    """Distinct fingerprints that each differ from one centre in ``flipped`` of the given bits."""
+    rng, members = random.Random(flipped), set()
+    while len(members) < size:
+        members.add(0x9E3779B97F4A7C15 ^ sum(1 << bit for bit in rng.sample(bits, flipped)))
+    return np.sort(np.array(list(members), np.uint64).view(np.int64))
+
+
+def comparisons_to_link(spark, values: np.ndarray, tile_rows: int) -> int:
+    """How many pairs are looked at, after checking that the links give the components of all near pairs."""
+    counter, (found, expected) = spark.sparkContext.accumulator(0), np.tile(np.arange(len(values)), (2, 1))
+    table = frame(spark, zip(values.tolist()), "fingerprint long")
+    links = simhash.near_links(table, 4, tile_rows, comparisons=counter).toArrow()
+    unite(found, *(np.searchsorted(values, column.to_numpy()) for column in links.columns))
+    for low in range(0, len(values), 500):
+        left, right = np.nonzero(np.bitwise_count((values[low : low + 500, None] ^ values).view(np.uint64)) <= 4)
+        unite(expected, left + low, right)
+    assert found.tolist() == expected.tolist()
+    return counter.value
+
+
+def with_sparse_halo(size: int) -> np.ndarray:
+    fifth = size // 5
+    return np.sort(np.concatenate([cluster(fifth, 3), cluster(2 * fifth, 6), cluster(2 * fifth, 8, range(20, 64))]))
+
+
+@pytest.mark.parametrize("members", [partial(cluster, flipped=4), with_sparse_halo], ids=["dense", "with a halo"])
+def test_doubling_a_cluster_at_most_triples_the_comparisons_and_loses_no_link(spark, members):
+    with ThreadPoolExecutor(2) as pool:
+        small, large = pool.map(lambda size: comparisons_to_link(spark, members(size), 512), (15_000, 30_000))
+    assert large <= 3 * small
+
+
+def test_a_crowded_bucket_whose_members_are_all_near_is_one_component(spark):
+    comparisons_to_link(spark, np.arange(16), 2)
+
+
 def test_chains_and_hubs_contract_across_many_tasks(spark):
     nodes = random.Random(13).sample(range(-500, 500), 120)
     links = [*zip(nodes[:30], nodes[1:30]), *[(nodes[30], node) for node in nodes[31:110]], (nodes[111], nodes[112])]
