@@ -35,7 +35,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
     file of the tokenizers library, which has to exist only where the application starts.
 
     A null or empty text gives the one token ``end_id``. Every row is cut alone, whatever its id, so repeated rows
-    give repeated pieces and an empty table gives none. Other columns are ignored.
+    give repeated pieces and an empty table gives none. A very long text is tokenized whole, in about 15 times its size
+    of memory. Other columns are ignored.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     by_words = splits_at_words(json.loads(definition))
@@ -78,11 +79,16 @@ def pack_pieces(
             "serial long, sequence_id long, offset long",
         )
     )
-    return unpacked(stored.join(places, "serial", "left"), "sequence_id", "offset")
+    # A hash join lets the pieces, which may carry their ids, stream by unsorted.
+    return unpacked(stored.join(places.hint("shuffle_hash"), "serial", "left"), "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids`` end to end, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """One row per ``sequence_id``: its ``ids`` end to end, and the ``doc_ids`` and ``lengths`` of its pieces.
+
+    Pieces without a sequence are left out, null and shared ids are listed as they are, and other columns are ignored.
+    An empty table stays empty.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids")
     sequences = placed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id").agg(parts)

@@ -99,15 +99,16 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
 
 
-def sequence_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of these documents lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
-    pieces = packing.cut_into_pieces(docs, tokenizer_file(TOKENIZER_FILE))
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def sequence_plan(docs: DataFrame, keep_ids: bool = True) -> DataFrame:
+    """Where each piece of these documents lies in sequences of 2,048 tokens, with its ids and their checksum."""
+    pieces = packing.cut_into_pieces(docs, tokenizer_file(TOKENIZER_FILE)).withColumn("ids_crc32", F.crc32("ids"))
+    placed = packing.pack_pieces(pieces if keep_ids else pieces.drop("ids"))
+    return placed.select(*sorted(placed.columns, key=lambda name: name == "ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into as few sequences of 2,048 tokens as bin completion finds."""
-    return sequence_plan(read_corpus_table(spark, data_dir))
+    return sequence_plan(read_corpus_table(spark, data_dir), keep_ids=False)
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

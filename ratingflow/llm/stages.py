@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,27 +13,34 @@ from ratingflow.sources.scratch import scratch_scope
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def written_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> DataFrame:
+    """The finished table in ``folder``. If there is none, ``write`` is first given the path to write it to.
+
+    Every attempt writes to a place of its own, so what a stop left half written is never read, and nothing is removed
+    or overwritten.
+    """
+    if finished := matching(spark, folder, "attempt-*/_SUCCESS"):
+        return spark.read.parquet(finished[0].removesuffix("/_SUCCESS"))
+    table = child(folder, f"attempt-{uuid.uuid4().hex}")
+    with scratch_scope(spark):
+        write(table)
+    return spark.read.parquet(table)
+
+
 def run_stages(
     stages: Sequence[tuple[str, Stage]], docs: DataFrame, data_dir: str, folder: str
 ) -> dict[str, DataFrame]:
-    """Each stage's table, written to ``folder`` and read again as the input of the next.
-
-    A stage that has a finished table there is not run again. Every attempt writes to a place of its own, so what a
-    stop left half written is never read, and nothing is removed or overwritten.
-    """
+    """Each stage's table, written to ``folder`` unless it is there already, and read as the input of the next."""
     spark, tables = docs.sparkSession, {}
     for name, stage in stages:
-        finished = matching(spark, child(folder, name), "attempt-*/_SUCCESS")
-        if finished:
-            table = finished[0].removesuffix("/_SUCCESS")
-        else:
-            table = child(folder, name, f"attempt-{uuid.uuid4().hex}")
-            with scratch_scope(spark):
-                stage(spark, docs, data_dir).write.parquet(table)
-        docs = tables[name] = spark.read.parquet(table)
+        docs = tables[name] = written_once(spark, child(folder, name), partial(_write_stage, stage, docs, data_dir))
     return tables
 
 
+def _write_stage(stage: Stage, docs: DataFrame, data_dir: str, path: str) -> None:
+    stage(docs.sparkSession, docs, data_dir).write.parquet(path)
+
+
 def files_digest(spark: SparkSession, path: str) -> str:
     """Sixteen hex digits that change with the names, sizes and times of the files at ``path``. No file is opened."""
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
