@@ -8,14 +8,15 @@ repeated rows and further columns are treated as each operator describes, and no
 
 import argparse
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.llm import language, line_templates, repeats, simhash
+from ratingflow.llm import language, line_templates, packing, repeats, sharding, simhash
 from ratingflow.llm.frames import unpacked
-from ratingflow.llm.queries import read_corpus_table, sequence_plan
-from ratingflow.llm.stages import files_digest, funnel, run_stages
+from ratingflow.llm.queries import SHARDS, read_corpus_table, sequence_plan
+from ratingflow.llm.stages import files_digest, funnel, run_stages, written_once
 from ratingflow.session import build_session
 from ratingflow.sources.folders import child
 from ratingflow.sources.scratch import scratch_folder
@@ -43,7 +44,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence of 2,048 tokens."""
+    """Tokenize the documents and give each piece, with its ids, a place in a sequence of 2,048 tokens."""
     return sequence_plan(docs)
 
 
@@ -62,23 +63,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return placed
 
 
-def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
-    """The ``documents`` and every stage's table, which stays in ``folder``.
+def run_resumably(spark: SparkSession, sf_dir: str, folder: str, shards: int = SHARDS) -> dict[str, DataFrame]:
+    """The ``documents``, every stage's table and the training ``sequences``, if there are any; all stay in ``folder``.
+
+    The sequences lie in shuffled order in ``shards`` folders of near-equal size.
 
     A run on the same files goes on after the last finished stage, and one on changed files starts anew beside it.
     Take another folder after changing a stage or the tokenizer.
     """
     docs, digest = read_corpus_table(spark, sf_dir), files_digest(spark, table_path(sf_dir, "documents"))
-    return {"documents": docs, **run_stages(STAGES, docs, sf_dir, child(folder, f"corpus-{digest}"))}
+    folder = child(folder, f"corpus-{digest}")
+    tables = {"documents": docs, **run_stages(STAGES, docs, sf_dir, folder)}
+    placed = tables.get("best_fit_packing")
+    if placed is not None and not placed.isEmpty():
+        write = partial(_write_sequences, placed, shards)
+        tables["sequences"] = written_once(spark, child(folder, f"sequences-in-{shards}-shards"), write)
+    return tables
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run or resume the pipeline, and show how much each stage kept."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir", help="the folder with documents.parquet")
-    parser.add_argument("output", help="the folder that keeps every stage's table")
+    parser.add_argument("output", help="the folder that keeps every stage's table and the sequences")
+    parser.add_argument("--shards", type=int, default=SHARDS, help="folders of sequences; default: %(default)s")
     args = parser.parse_args(argv)
-    funnel(run_resumably(build_session(), args.data_dir, args.output)).show(truncate=False)
+    funnel(run_resumably(build_session(), args.data_dir, args.output, args.shards)).show(truncate=False)
+
+
+def _write_sequences(placed: DataFrame, shards: int, path: str) -> None:
+    sequences, number = packing.assemble_sequences(placed), F.col("sequence_id")
+    sharding.write_shards(sharding.assign_shards(sequences, shards, F.xxhash64(number), F.length("ids"), number), path)
 
 
 def _edit_texts(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
