@@ -26,7 +26,7 @@ TRICKY = [
     "tabs\t and \tspaces \n mixed \r\n x",
     "a sign ▁ that stands for a space",
     "special <s> </s> <unk> <0x41> <|endoftext|> tokens",
-    "wide   spaces 　 here   and ﻿ marks",
+    "wide   spaces \u3000 here   and \ufeff marks",
     " " * 40 + "x" + " " * 17 + "y",
     "ends with a space ",
     "z",

@@ -47,7 +47,7 @@ def ranked(phrases, limit):
 
 
 def corpus(rng):
-    parts = ["a", "B", "é", "É", "🙂", "￿", "of the", "New York City Hall", "rock and roll", "x x x", "so\tfar"]
+    parts = ["a", "B", "é", "É", "🙂", "\uffff", "of the", "New York City Hall", "rock and roll", "x x x", "so\tfar"]
     gaps = [" "] * 12 + ["  ", "\t", ".", ", ", "\n", "\r\n", "\x0b", "!?", " "]
     texts = ["".join(rng.choice(parts) + rng.choice(gaps) for _ in range(rng.randint(1, 60))) for _ in range(120)]
     rows = with_odd_rows([*texts, *["the hot text"] * 60])

@@ -1,21 +1,37 @@
 """The ready-made queries and the pipeline, on the smallest data set and on empty tables."""
 
 import hashlib
+import html
+import math
 import random
+import re
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ratingflow.llm import __main__ as command_line
 from ratingflow.llm import bpe, queries, queries_sql
 from ratingflow.llm.line_templates import TemplateRules
 from ratingflow.sources.scratch import materialize
-from tests.llm import test_bpe, test_line_templates, test_packing, test_quality, test_repeats, test_simhash
+from tests.llm import (
+    test_alignment,
+    test_bpe,
+    test_collocations,
+    test_line_templates,
+    test_packing,
+    test_quality,
+    test_repeats,
+    test_search,
+    test_simhash,
+)
 from tests.llm.corpus import assert_passed_through, documents, in_order, prose, with_odd_rows
 
 TABLES = ("documents", "embeddings", "pages")
@@ -57,8 +73,9 @@ def rows(table):
     [
         (queries.nearest_embeddings, queries_sql.NEAREST_EMBEDDINGS),
         (queries.archived_pages, queries_sql.ARCHIVED_PAGES),
+        (queries.phrase_collocations, queries_sql.PHRASE_COLLOCATIONS),
     ],
-    ids=["embeddings", "pages"],
+    ids=["embeddings", "pages", "phrases"],
 )
 def test_query_matches_its_sql(result, folder, query, sql):
     with duckdb.connect() as database:
@@ -130,6 +147,95 @@ def test_quality_verdicts_follow_the_measurements_and_the_labels(result, rows, f
     assert sum(hits) >= 0.95 * len(hits)
 
 
+def test_the_alignment_matches_the_libraries(result, rows):
+    expected = [(*row[:-1], row[-1] and sha256(row[-1].encode())) for row in test_alignment.brute_force(rows)[0]]
+    assert in_order(result[queries.tokenizer_alignment]) == expected
+
+
+def test_collocations_match_brute_force(result, table):
+    phrases = test_collocations.brute_force(zip(table["doc_id"], table["text"], table["lang"]))
+    assert in_order(result[queries.phrase_collocations]) == test_collocations.ranked(phrases, 2_000)
+
+
+def test_page_texts_are_the_articles(result, folder):
+    def article(page: dict) -> tuple:
+        inner = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
+        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
+        return page["page_id"], page["url"], text, len(text)
+
+    pages = pq.read_table(folder / "pages.parquet").to_pylist()
+    assert in_order(result[queries.page_texts]) == in_order(map(article, pages))
+
+
+def test_embeddings_with_a_huge_component_take_part_as_candidate_and_as_query(spark, folder, tmp_path):
+    embeddings = pq.read_table(folder / "embeddings.parquet")
+    rows = embeddings.to_pylist()
+    for remainder, component in ((0, 3), (7, 5)):
+        next(row for row in rows if row["vec_id"] % 100 == remainder)["embedding"][component] = 1.5e6
+    pq.write_table(pa.Table.from_pylist(rows, embeddings.schema), tmp_path / "embeddings.parquet")
+    vectors = {row["vec_id"]: [math.floor(1_024 * x) for x in row["embedding"]] for row in rows}
+    asking = {vec_id: vector for vec_id, vector in vectors.items() if vec_id % 100 == 0}
+    found = queries.nearest_embeddings(spark, str(tmp_path)).collect()
+    assert in_order(found) == test_search.brute_force(asking, vectors, 10, skip_own_id=True)
+
+
+def test_archived_pages_with_many_copies_match_plain_python(spark, folder, tmp_path):
+    pages = pq.read_table(folder / "pages.parquet").sort_by("page_id")
+    contents = pages["html"].to_pylist()
+    contents = [[contents[5], text, text, "<p>short", text, contents[5]][n % 6] for n, text in enumerate(contents)]
+    pq.write_table(pages.drop_columns("html").append_column("html", [contents]), tmp_path / "pages.parquet")
+    expected, firsts = [], {}
+    for page_id, payload in zip(pages["page_id"].to_pylist(), map(str.encode, contents)):
+        first = firsts.setdefault(payload, page_id)
+        record = ("revisit", first) if len(payload) >= 100 and first != page_id else ("response", None)
+        expected.append((page_id, len(payload), sha256(payload), *record))
+    assert in_order(queries.archived_pages(spark, str(tmp_path)).collect()) == expected
+
+
+def test_a_text_of_several_megabytes_is_read_to_its_end_by_every_query(spark, folder, table, tmp_path):
+    rng, words = random.Random(20), " ".join(table["text"]).split()[:20_000]
+    text = "\n".join(" ".join(rng.choices(words, k=100)) for _ in range(5_000)) + "\nvery last words" * 40
+    size, ending = len(text.encode()), text[-2_000:]
+    docs = {"doc_id": [1, 2], "text": [text, ending], "lang": ["en"] * 2}
+    pq.write_table(pa.table(docs), tmp_path / "documents.parquet")
+    page = f"<article><h1>Title</h1><p>{html.escape(text)}</p></article>"
+    pq.write_table(pa.table({"page_id": [1], "url": ["/"], "html": [page]}), tmp_path / "pages.parquet")
+    pq.write_table(pq.read_schema(folder / "embeddings.parquet").empty_table(), tmp_path / "embeddings.parquet")
+    found = {query: sorted(rows) for query, rows in run_all(spark, tmp_path).items()}
+
+    assert size > 3_000_000
+    assert found[queries.document_shards][0].size == size + 16
+    assert {row.lang_pred for row in found[queries.document_languages]} == {"en"}
+    assert [row.n_removed for row in found[queries.repeated_passages]] == [0, len(ending.encode())]
+    assert found[queries.token_round_trip][0].decoded_sha256 == sha256(text.encode())
+    assert found[queries.documents_without_boilerplate][0].text == text
+    assert found[queries.near_duplicate_components][0].fingerprint == f"{test_simhash.plain_fingerprint(text):016x}"
+    assert found[queries.quality_verdicts][0].n_words == len(text.split())
+    assert found[queries.archived_pages][0].payload_digest == sha256(page.encode())
+    assert found[queries.tokenizer_alignment][0][1:3] == test_alignment.align_one(text)[:2]
+    assert ("very last words", 80) in {(row.phrase, row.a) for row in found[queries.phrase_collocations]}
+    assert found[queries.page_texts][0].text == " ".join(["Title", *text.split()])
+    tokens = len(Tokenizer.from_file(test_alignment.BYTE_LEVEL).encode(text).ids) + 1
+    for query in (queries.packed_documents, corpus_pipeline.run):
+        assert sum(row.length for row in found[query] if row.doc_id == 1) == tokens
+
+
+def test_the_written_sequences_decode_to_the_cleaned_texts(spark, folder, tmp_path):
+    corpus_pipeline.main([str(folder), str(tmp_path), "--shards", "3"])
+    tables = corpus_pipeline.run_resumably(spark, str(folder), str(tmp_path), shards=3)
+    sequences = {row.sequence_id: row for row in tables["sequences"].collect()}
+    assert len(list(tmp_path.glob("*/sequences-*/*/shard=*"))) == 3
+    assert all(len(row.ids) == 4 * sum(row.lengths) <= 4 * 2_048 for row in sequences.values())
+
+    ids = {}
+    for piece in sorted(tables["best_fit_packing"].drop("ids").collect()):
+        sequence = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")
+        ids.setdefault(piece.doc_id, []).extend(sequence[piece.offset : piece.offset + piece.length].tolist())
+    decode = Tokenizer.from_file(queries.tokenizer_file(queries.TOKENIZER_FILE)).decode
+    cleaned = dict(tables["suffix_array_dedup"].select("doc_id", "text").collect())
+    assert {doc_id: decode(tokens[:-1]) for doc_id, tokens in ids.items()} == cleaned
+
+
 def test_the_pipeline_packs_fewer_tokens_of_most_documents(result, rows):
     cleaned, raw = result[corpus_pipeline.run], result[queries.packed_documents]
     assert 0.7 * len(rows) < len({row.doc_id for row in cleaned}) < len(rows)
