@@ -13,7 +13,7 @@ MOMENTS = ("co_raters", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
 
 # Stars such as 3.7 have no exact binary form and leave noise in the sums. A covariance this small
 # against the sums it was taken from is zero.
-_ZERO_COVARIANCE = 1e-13
+ZERO_COVARIANCE = 1e-13
 
 # Up to this size, products of the sums of whole and half stars are exact as doubles, and the tolerance above is
 # less than their smallest covariance. Larger products are taken as decimals.
@@ -36,7 +36,7 @@ def pearson(min_co_raters: int) -> Column:
     n, x, y, xx, yy, xy = map(F.col, MOMENTS)
     covariance = n * xy - x * y
     variances = (n * xx - x * x) * (n * yy - y * y)
-    covaries = F.abs(covariance) > _ZERO_COVARIANCE * n * F.sqrt(xx * yy)
+    covaries = F.abs(covariance) > ZERO_COVARIANCE * n * F.sqrt(xx * yy)
     correlation = F.nanvl(F.try_divide(covariance, F.sqrt(variances)), F.lit(None))
     needs_decimals = (n * F.greatest(xx, yy) > _SAFE_PRODUCT) & _has_exact_sums()
     return F.when(n >= min_co_raters, F.when(needs_decimals, _exact_correlation()).when(covaries, correlation))

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions.correlation import amplify, moment_sums, pearson, similarity_fallback
+from ratingflow.functions.slack import SLACK, fresh_slack, is_plain
+from ratingflow.operators.exact import settle
 from ratingflow.operators.matrix import RatingMatrix
 from ratingflow.operators.ordering import cut_into_pieces
 from ratingflow.operators.pairs import co_ratings, supported_pairs
@@ -15,6 +17,35 @@ from ratingflow.settings import Neighbourhood
 from ratingflow.sources.scratch import materialize
 
 
+def measured_pairs(matrix: RatingMatrix, min_co_raters: int, touching: DataFrame | None = None) -> DataFrame:
+    """The ``supported_pairs`` with their slack and their ``correlation``, which is right for any finite stars."""
+    return with_correlation(matrix, supported_pairs(matrix, min_co_raters, touching), min_co_raters)
+
+
+def with_correlation(matrix: RatingMatrix, moments: DataFrame, min_co_raters: int) -> DataFrame:
+    """Add the slack and the ``correlation`` to moments that were summed over this matrix.
+
+    Only a pair with a business that got other than plain stars can have any slack, or need a recount.
+    """
+    rounded = matrix.cells.where(~is_plain(F.col("stars")))
+    if rounded.isEmpty():
+        return moments.withColumns({**dict.fromkeys(SLACK, F.lit(0.0)), "correlation": pearson(min_co_raters)})
+    businesses = materialize(rounded.select("item", F.lit(True).alias("is_rounded")).distinct())
+    for side in "ab":
+        moments = matrix.businesses.look_up(moments, businesses.toDF(side, f"{side}_is_rounded"), side, "left")
+
+    def common_ratings(pairs: DataFrame) -> DataFrame:
+        return co_ratings(matrix, pairs).withColumnsRenamed({"stars_a": "x", "stars_b": "y"})
+
+    bounded = materialize(moments.withColumns(fresh_slack(F.col("a_is_rounded") | F.col("b_is_rounded"))))
+    return settle(bounded, ["a", "b"], min_co_raters, common_ratings)
+
+
+def _correlation(moments: DataFrame, min_co_raters: int) -> Column:
+    """The ``correlation`` that these moments came with, or else the one that their sums give."""
+    return F.col("correlation") if "correlation" in moments.columns else pearson(min_co_raters)
+
+
 def pair_moments(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     """The moments of the given distinct pairs; ``co_raters`` is 0 for one without common raters."""
     pairs = materialize(pairs.select("a", "b"))
@@ -45,7 +76,7 @@ def centre_ratings(matrix: RatingMatrix, moments: DataFrame) -> DataFrame:
 def with_weights(moments: DataFrame, settings: Neighbourhood) -> DataFrame:
     """Add each pair's ``correlation`` or null, its ``similarity`` with the fallback, and its ``weight``."""
     return (
-        moments.withColumn("correlation", pearson(settings.min_co_raters))
+        moments.withColumn("correlation", _correlation(moments, settings.min_co_raters))
         .withColumn("similarity", similarity_fallback(F.col("correlation"), settings.fallback_similarity))
         .withColumn("weight", amplify(F.col("similarity"), settings.rho))
     )
@@ -53,7 +84,7 @@ def with_weights(moments: DataFrame, settings: Neighbourhood) -> DataFrame:
 
 def correlated(moments: DataFrame, min_co_raters: int) -> DataFrame:
     """Only the pairs with a measured correlation, which is added as ``similarity``."""
-    return moments.withColumn("similarity", pearson(min_co_raters)).where(F.isnotnull("similarity"))
+    return moments.withColumn("similarity", _correlation(moments, min_co_raters)).where(F.isnotnull("similarity"))
 
 
 def both_ways(pairs: DataFrame, *values: Column | str) -> DataFrame:
@@ -65,7 +96,7 @@ def both_ways(pairs: DataFrame, *values: Column | str) -> DataFrame:
 
 def positive_links(matrix: RatingMatrix, min_co_raters: int, touching: DataFrame | None = None) -> DataFrame:
     """Both ways, the pairs of different businesses that correlate positively: ``co_raters``, ``similarity``."""
-    pairs = correlated(supported_pairs(matrix, min_co_raters, touching), min_co_raters)
+    pairs = correlated(measured_pairs(matrix, min_co_raters, touching), min_co_raters)
     return both_ways(pairs.where("a != b AND similarity > 0"), "co_raters", "similarity")
 
 
@@ -84,6 +115,6 @@ def item_similarity(
     matrix: RatingMatrix, settings: Neighbourhood = Neighbourhood(), touching: DataFrame | None = None
 ) -> DataFrame:
     """The similarity table, by business id: every supported pair with its means, similarity and weight."""
-    pairs = with_weights(co_rated_means(supported_pairs(matrix, settings.min_co_raters, touching)), settings)
+    pairs = with_weights(co_rated_means(measured_pairs(matrix, settings.min_co_raters, touching)), settings)
     columns = "a", "b", "co_raters", "mean_a", "mean_b", "similarity", "weight"
     return with_pair_ids(matrix, pairs.select(*columns))

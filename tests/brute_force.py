@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from decimal import Decimal
 from fractions import Fraction
 from functools import cache
 
@@ -9,10 +10,8 @@ from ratingflow.settings import Neighbourhood
 
 
 @cache
-def _millionths(stars: float) -> int:
-    scaled = Fraction(str(stars)) * 10**6
-    assert scaled.denominator == 1
-    return scaled.numerator
+def _as_written(stars: float) -> tuple[int, int]:
+    return Fraction(str(stars)).as_integer_ratio()
 
 
 class BruteForce:
@@ -28,7 +27,8 @@ class BruteForce:
         return self.raters.get(first, {}).keys() & self.raters.get(second, {}).keys()
 
     def similarity(self, first: str, second: str) -> float:
-        return self.correlation(*sorted([first, second], key=str)) or self.settings.fallback_similarity
+        correlation = self.correlation(*sorted([first, second], key=str))
+        return self.settings.fallback_similarity if correlation is None else correlation
 
     def _correlation(self, first: str, second: str) -> float | None:
         users = self.common(first, second)
@@ -38,11 +38,13 @@ class BruteForce:
         covariance = sum(x[user] * y[user] for user in users)
         if covariance == 0:
             return None
-        return covariance / math.sqrt(sum(d * d for d in x.values()) * sum(d * d for d in y.values()))
+        return float(covariance / Decimal(sum(d * d for d in x.values()) * sum(d * d for d in y.values())).sqrt())
 
     def _centred(self, business: str, users: set[str]) -> dict[str, int]:
         """Deviations from the mean, scaled up to whole numbers."""
-        stars = {user: _millionths(self.raters[business][user]) for user in users}
+        ratios = {user: _as_written(self.raters[business][user]) for user in users}
+        scale = math.lcm(*(below for _, below in ratios.values()))
+        stars = {user: above * scale // below for user, (above, below) in ratios.items()}
         total = sum(stars.values())
         return {user: value * len(users) - total for user, value in stars.items()}
 
