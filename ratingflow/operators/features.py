@@ -1,6 +1,7 @@
 """The four profile features that the tree model learns from."""
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,13 @@ def trained_side(ratings: DataFrame, profiles: DataFrame, side: Side) -> DataFra
     return _with_a_profile(_rated_ids(ratings, profiles, side))
 
 
+class FeatureSource(Protocol):
+    """Whatever knows the features of requests: a ``FeatureLookup`` or a published model."""
+
+    def scoring_features(self, requests: DataFrame) -> DataFrame:
+        """Every request with its features."""
+
+
 @dataclass(frozen=True)
 class FeatureLookup:
     """The profiles of the ids seen in training.

@@ -6,6 +6,7 @@ alike the two are rated by everyone else.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,6 @@ from ratingflow.operators.joins import (
     attach_predictions,
     balanced_lookup,
     fan_out,
-    involving,
     key_counts,
     only_keys_of,
     salted_lookup,
@@ -24,12 +24,13 @@ from ratingflow.operators.joins import (
 )
 from ratingflow.operators.matrix import CODE_COLUMNS, Codebook, RatingMatrix, assign_codes, distinct_items
 from ratingflow.operators.neighbours import Histories, Partners, find_neighbours, neighbour_candidates, weighted_rating
-from ratingflow.operators.pairs import supported_pairs
 from ratingflow.operators.ratings import project_pairs, valid_ratings
 from ratingflow.operators.similarity import (
     both_ways,
     correlated,
+    measured_pairs,
     pair_moments,
+    with_correlation,
     with_pair_codes,
     with_pair_ids,
     with_weights,
@@ -37,6 +38,7 @@ from ratingflow.operators.similarity import (
 from ratingflow.session import concurrently
 from ratingflow.settings import DEFAULT_STARS, Neighbourhood
 from ratingflow.sources.scratch import materialize
+from ratingflow.sources.similarities import as_links
 
 LOWEST_STARS, HIGHEST_STARS = 1.0, 5.0
 
@@ -49,6 +51,26 @@ def fallback_weight(settings: Neighbourhood) -> Column:
     return amplify(F.lit(settings.fallback_similarity), settings.rho)
 
 
+class Predictor(Protocol):
+    """Whatever scores batches of requests: a fitted ``ItemCF``, a published one, or a rating store."""
+
+    def predict(self, requests: DataFrame, name: str = "prediction") -> DataFrame:
+        """Add a prediction to every row that has the columns ``user_id`` and ``business_id``."""
+
+
+def _distinct_pairs(coded_requests: DataFrame, key: Sequence[str]) -> DataFrame:
+    return spread(coded_requests.select(*key, "user_rows").distinct(), *key)
+
+
+def predict_coded(
+    coded_requests: DataFrame, histories: Histories, partners: Partners, settings: Neighbourhood, name: str
+) -> DataFrame:
+    """Swap the code columns of stored requests for their prediction from these histories and partners."""
+    key = [*histories.keys, "item"]
+    scores = weighted_rating(find_neighbours(_distinct_pairs(coded_requests, key), histories, partners, settings.k), key)
+    return attach_predictions(coded_requests, scores, key, settings.cold_start_stars, name).drop(*CODE_COLUMNS)
+
+
 @dataclass(frozen=True)
 class ItemCF:
     """A rating matrix and its similarities: fit once, score any number of batches."""
@@ -62,7 +84,7 @@ class ItemCF:
     def fit(cls, ratings: DataFrame, settings: Neighbourhood = Neighbourhood()) -> "ItemCF":
         """Measure the similarities of all businesses."""
         matrix = RatingMatrix.of(ratings)
-        return cls.from_moments(matrix, supported_pairs(matrix, settings.min_co_raters), settings)
+        return cls.from_moments(matrix, measured_pairs(matrix, settings.min_co_raters), settings)
 
     @classmethod
     def from_similarities(
@@ -104,7 +126,7 @@ class ItemCF:
 
     def distinct_pairs(self, coded_requests: DataFrame) -> DataFrame:
         """Each requested pair once, however often it is asked for."""
-        return spread(coded_requests.select(*self.pair_key, "user_rows").distinct(), *self.pair_key)
+        return _distinct_pairs(coded_requests, self.pair_key)
 
     def neighbours(self, pairs: DataFrame, ranked: bool = False) -> DataFrame:
         """The neighbours of distinct coded pairs, with their ``stars`` and ``weight``."""
@@ -116,9 +138,7 @@ class ItemCF:
 
     def predict_coded(self, coded_requests: DataFrame, name: str = "prediction") -> DataFrame:
         """Swap the code columns of requests for their prediction."""
-        scores = self.score(self.distinct_pairs(coded_requests))
-        default = self.settings.cold_start_stars
-        return attach_predictions(coded_requests, scores, self.pair_key, default, name).drop(*CODE_COLUMNS)
+        return predict_coded(coded_requests, self.histories, self.partners, self.settings, name)
 
     def predict(self, requests: DataFrame, name: str = "prediction") -> DataFrame:
         """Add a prediction to every row that has the columns ``user_id`` and ``business_id``."""
@@ -152,7 +172,7 @@ def measure_for_requests(
     matrix, (coded, wanted) = concurrently(
         ratings.sparkSession, lambda: RatingMatrix.of(ratings, codes=codes), lambda: _encode_requests(codes, requests)
     )
-    return matrix, supported_pairs(matrix, min_co_raters, touching=wanted), coded
+    return matrix, measured_pairs(matrix, min_co_raters, touching=wanted), coded
 
 
 def fit_for_requests(
@@ -182,12 +202,38 @@ def predict_from_similarities(
     name: str = "prediction",
 ) -> DataFrame:
     """Like ``predict_item_cf``, from a stored similarity table and the requesting users' ratings alone."""
-    histories = materialize(only_keys_of(valid_ratings(ratings), requests, "user_id"))
-    # A requested business needs a code even if none of these users rated it.
-    codes = assign_codes(histories.union(project_pairs(requests).withColumn("stars", F.lit(DEFAULT_STARS))))
-    requested = materialize(requests.select("business_id").distinct())
-    needed = involving(similarities, item_a=requested, item_b=requested)
-    return ItemCF.from_similarities(RatingMatrix.of(histories, codes=codes), needed, settings).predict(requests, name)
+    supported = similarities.where(F.col("co_raters") >= settings.min_co_raters)
+    return predict_from_links(ratings, as_links(supported), requests, settings, name)
+
+
+def predict_from_links(
+    ratings: DataFrame, links: DataFrame, requests: DataFrame, settings: Neighbourhood, name: str
+) -> DataFrame:
+    """Score requests from the ``similarity`` of each ``business_id`` to each ``neighbour_id``.
+
+    Only the ratings of the requesting users, and the links that start at a requested business, have to be there.
+    """
+    spark = requests.sparkSession
+
+    def code_histories() -> tuple[DataFrame, Codebook]:
+        rated = materialize(only_keys_of(valid_ratings(ratings), requests, "user_id"))
+        # A requested business needs a code even if none of these users rated it.
+        return rated, assign_codes(rated.union(project_pairs(requests).withColumn("stars", F.lit(DEFAULT_STARS))))
+
+    def lay_out_partners() -> Partners:
+        coded = codes.businesses.encode(needed, "business_id", "item")
+        coded = codes.businesses.encode(coded, "neighbour_id", "neighbour")
+        weight = amplify(F.col("similarity"), settings.rho).alias("weight")
+        return Partners.of(coded.select("item", "neighbour", weight), fallback_weight(settings))
+
+    (rated, codes), needed = concurrently(spark, code_histories, lambda: only_keys_of(links, requests, "business_id"))
+    prepared = concurrently(
+        spark,
+        lambda: materialize(codes.encode(requests)),
+        lambda: Histories.of(RatingMatrix.of(rated, codes=codes)),
+        lay_out_partners,
+    )
+    return predict_coded(*prepared, settings, name)
 
 
 def explain_item_cf(
@@ -251,7 +297,7 @@ def predict_sampled_cf(
         ratings.sparkSession, whole_and_sample, lambda: _encode_requests(codes, requests)
     )
     wanted = materialize(sample.businesses.with_sizes(wanted.select("item"), "item"))
-    moments = supported_pairs(sample, settings.min_co_raters, touching=wanted)
+    moments = measured_pairs(sample, settings.min_co_raters, touching=wanted)
     return ItemCF.from_moments(matrix, moments, settings).predict_coded(coded)
 
 
@@ -272,7 +318,7 @@ def requested_weights(
 
     candidates = neighbour_candidates(coded.where(is_rated).select("user", "item"), matrix)
     needed = candidates.select(*_in_order("item", "neighbour")).toDF("a", "b").distinct()
-    rated = with_pair_ids(matrix, pair_moments(matrix, needed))
+    rated = with_pair_ids(matrix, with_correlation(matrix, pair_moments(matrix, needed), settings.min_co_raters))
 
     # A business without ratings has no code of its own and no common raters with any other.
     candidates = neighbour_candidates(coded.where(~is_rated).select("user", "business_id"), matrix)

@@ -161,11 +161,7 @@ def attach_predictions(
 
 def only_keys_of(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """The rows whose keys occur in ``wanted``. If those are few, ``rows`` is scanned but not shuffled."""
-    return balanced_lookup(rows, materialize(wanted.select(*keys).distinct()), keys, "left_semi").select(*rows.columns)
-
-
-def involving(rows: DataFrame, **ids_by_column: DataFrame) -> DataFrame:
-    """The rows in which at least one named column holds an id from its stored one-column table of distinct ids."""
-    marks = {name: ids.toDF(name).withColumn(f"{name}_found", F.lit(True)) for name, ids in ids_by_column.items()}
-    marked = balanced_lookups(rows, "left", **marks)
-    return marked.where(F.coalesce(*[f"{column}_found" for column in ids_by_column])).select(*rows.columns)
+    wanted = wanted.select(*keys)
+    # Stored, the keys have a known size, and Spark can see whether to broadcast them.
+    known = wanted.distinct() if _fits_broadcast(wanted) else materialize(wanted.distinct())
+    return balanced_lookup(rows, known, keys, "left_semi").select(*rows.columns)

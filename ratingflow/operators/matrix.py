@@ -45,7 +45,11 @@ class IdCodes:
     @classmethod
     def stored(cls, codes: DataFrame) -> "IdCodes":
         """Write and measure a table of codes."""
-        table = materialize(codes)
+        return cls.measured(materialize(codes))
+
+    @classmethod
+    def measured(cls, table: DataFrame) -> "IdCodes":
+        """Measure a table of codes that is stored already."""
         return cls(table, *table.agg(F.count("*"), F.zeroifnull(F.max("rows"))).first())
 
     def narrowed_to(self, rows: DataFrame, key: str) -> "IdCodes":

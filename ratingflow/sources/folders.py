@@ -37,6 +37,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    system, location = hadoop_path(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def entry_names(spark: SparkSession, path: str) -> list[str]:
     """The names inside a folder; a file gives its own name, and a missing path gives none."""
     system, location = hadoop_path(spark, path)

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratingflow.sources.folders import child, matching
+from ratingflow.sources.folders import child, matching, size_in_bytes
 from ratingflow.sources.scratch import materialize, scratch_scope
 
 BUCKET_ROWS_SETTING = "spark.ratingflow.bucketRows"
 _DEFAULT_BUCKET_ROWS = 2_000_000
+_MOST_PENDING_SHARE = 1 / 8
 _SNAPSHOT_LEVELS = ("table_rows", "buckets", "bucket")
 _MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -77,8 +78,9 @@ class KeyedTable:
 
     A version is a snapshot or the rows changed since the version before, so an upsert writes only what it
     changes. Snapshots are split by a hash of the columns ``bucket_by`` (by default the keys) into buckets of about
-    ``spark.ratingflow.bucketRows`` rows, and a lookup opens only the buckets of its keys. Every ``compact_every``
-    change sets are folded into the buckets that they touch. The whole table is rewritten only when it has doubled.
+    ``spark.ratingflow.bucketRows`` rows, and a lookup opens only the buckets of its keys. Change sets are folded into
+    the buckets that they touch once there are ``compact_every`` of them, or once they hold more than a bucket and an
+    eighth of the table, since every lookup reads them all. The whole table is rewritten only when it has doubled.
     """
 
     def __init__(
@@ -95,15 +97,16 @@ class KeyedTable:
         self._snapshots = BatchTable(spark, child(path, "snapshots"), f"{schema}, removed boolean", _SNAPSHOT_LEVELS)
         self._changes = BatchTable(spark, child(path, "changes"), f"{schema}, removed boolean")
         self.columns = self._changes.columns[:-1]
+        self._listed_buckets: dict[str, list[str]] = {}
 
     def version(self) -> int | None:
         """The newest version, or None if nothing was written yet."""
         return max(self._snapshots.batches() + self._changes.batches(), default=None)
 
-    def create(self, rows: DataFrame, version: int = 0) -> None:
-        """Write the starting rows. A table that exists already stays as it is."""
+    def create(self, rows: DataFrame, version: int = 0, most_rows: int | None = None) -> None:
+        """Write the starting rows, unless the table exists. Without ``most_rows`` they are stored first, to be counted."""
         if self.version() is None:
-            self._write_whole(rows, version)
+            self._write_whole(rows, version, most_rows)
 
     def commit(self, changes: DataFrame, version: int) -> None:
         """Upsert one row per key as ``version``, unless that version exists already.
@@ -113,7 +116,8 @@ class KeyedTable:
         if "removed" not in changes.columns:
             changes = changes.withColumn("removed", F.lit(False))
         self._changes.write(changes, version)
-        if len(self._pending(version)) >= self.compact_every:
+        pending = self._pending(version)
+        if len(pending) >= self.compact_every or self._is_bulky(pending):
             self._compact(version)
 
     def most_rows(self) -> int:
@@ -157,14 +161,25 @@ class KeyedTable:
         start = max((number for number in self._snapshots.batches() if number <= limit), default=-1)
         return [number for number in self._changes.batches() if start < number <= limit]
 
+    def _is_bulky(self, pending: list[int]) -> bool:
+        # A row with a key of its own takes a byte at least, which spares small change sets the count.
+        folders = self._changes.finished()
+        if self._buckets_for(sum(size_in_bytes(self.spark, folders[number]) for number in pending)) == 1:
+            return False
+        rows = self._changes.read(pending).count()
+        return self._buckets_for(rows) > 1 and rows > _MOST_PENDING_SHARE * self._layout(None).rows
+
     def _bucket_folders(self, version: int | None) -> list[str]:
         """The bucket folders of all snapshots up to a version, oldest first."""
         pattern = "/".join(f"{level}=*" for level in _SNAPSHOT_LEVELS)
         snapshots = sorted(self._snapshots.finished().items())
         wanted = [folder for number, folder in snapshots if version is None or number <= version]
-        if wanted and matching(self.spark, wanted[-1], "part-*"):
-            raise ValueError(f"{wanted[-1]} was written without buckets; load the table anew into another folder")
-        return [bucket for folder in wanted for bucket in matching(self.spark, folder, pattern)]
+        # A finished snapshot never changes, so it is listed once.
+        for folder in set(wanted) - self._listed_buckets.keys():
+            if matching(self.spark, folder, "part-*"):
+                raise ValueError(f"{folder} was written without buckets; load the table anew into another folder")
+            self._listed_buckets[folder] = matching(self.spark, folder, pattern)
+        return [bucket for folder in wanted for bucket in self._listed_buckets[folder]]
 
     def _layout(self, version: int | None) -> _Layout:
         layout = _Layout()
@@ -200,11 +215,13 @@ class KeyedTable:
         changed = self._net_changes(pending).where(~F.col("removed"))
         return untouched.select(*self.columns).union(changed.select(*self.columns))
 
-    def _write_whole(self, rows: DataFrame, version: int) -> None:
+    def _write_whole(self, rows: DataFrame, version: int, most_rows: int | None) -> None:
         with scratch_scope(self.spark):
-            rows = materialize(rows.select(*self.columns, F.lit(False).alias("removed")))
-            count = rows.count()
-            self._write_buckets(rows, count, self._buckets_for(count), version)
+            rows = rows.select(*self.columns, F.lit(False).alias("removed"))
+            if most_rows is None:
+                rows = materialize(rows)
+                most_rows = rows.count()
+            self._write_buckets(rows, most_rows, self._buckets_for(most_rows), version)
 
     def _write_buckets(self, rows: DataFrame, table_rows: int, buckets: int, version: int) -> None:
         levels = dict(zip(_SNAPSHOT_LEVELS, (F.lit(table_rows), F.lit(buckets), self._bucket(buckets))))
@@ -217,7 +234,7 @@ class KeyedTable:
         current = self._read(touched, version)
         table_rows = layout.rows - self._stored(touched).count() + current.count()
         if self._buckets_for(table_rows) > 2 * layout.buckets:
-            self._write_whole(self.read(version), version)
+            self._write_whole(self.read(version), version, table_rows)
         else:
             # Deleted keys are written too, so that a bucket left empty still replaces its earlier folder.
             rows = current.withColumn("removed", F.lit(False)).unionByName(changes.where("removed"))

@@ -256,3 +256,45 @@ class SpelledOut:
             known = [review for review in self.reviews if asked_at and review[3] < asked_at]
             users, items = ([review[2] for review in known if review[side] == pair[side]] for side in (0, 1))
             yield request, len(users), mean_or_default(users), len(items), mean_or_default(items)
+
+    def _after_events(self, last_week: date = date.max) -> BruteForce:
+        matrix = {(user, item): stars for user, item, stars in self.cells}
+        matrix |= {(u, b): stars for _, _, u, b, stars, at in sorted(self.events) if monday(at) <= last_week}
+        return BruteForce([(*pair, stars) for pair, stars in matrix.items()])
+
+    def stream_item_similarity(self) -> Iterator[tuple]:
+        new = self._after_events()
+        for pair in combinations_with_replacement(sorted(new.raters), 2):
+            if len(new.common(*pair)) >= 10:
+                yield *pair, len(new.common(*pair)), new.similarity(*pair), new.similarity(*pair) ** 3
+
+    def refresh_similarity(self) -> Iterator[tuple]:
+        models = self.cf, self._after_events()
+        for pair in combinations_with_replacement(sorted(self.raters | models[1].raters), 2):
+            (old_count, old), (new_count, new) = ((len(m.common(*pair)), m.similarity(*pair)) for m in models)
+            if max(old_count, new_count) >= 10 and (old_count != new_count or abs(old - new) > 1e-6):
+                yield *pair, old_count, new_count, old, new
+
+    def refresh_predictions(self) -> Iterator[tuple]:
+        models = self.cf, self._after_events()
+        for request, *pair in self.requests:
+            old, new = (model.predict(*pair) for model in models)
+            if abs(old - new) > 1e-6:
+                yield request, *pair, old, new
+
+    def weekly_update_job(self) -> Iterator[tuple]:
+        now = self._after_events()
+        for week, requests in grouped(self.tables["requests"], lambda row: row[4] and monday(row[4])).items():
+            then = self._after_events(week or date.min)
+            yield from ((*row[:3], week, then.predict(*row[1:3]), now.predict(*row[1:3])) for row in requests)
+
+    def split_dataset_job(self) -> Iterator[tuple]:
+        kept = sorted(cell for cell in self.cells if all(name and not {*name} & {*",\r\n"} for name in cell[:2]))
+        users, items = (self._valid_profiles(side) for side in ("user", "business"))
+        folds = {(u, b): zlib.crc32(f"{u},{b}".encode()) % 5 for u, b, _ in kept if u in users and b in items}
+        trained, numbers = {user for (user, _), fold in folds.items() if fold}, iter(range(len(kept)))
+        for user, item, stars in kept:
+            if folds.get((user, item)) == 0 and user in trained:
+                yield user, item, stars, "held_out", next(numbers)
+            else:
+                yield user, item, stars, "training" if (user, item) in folds else "no_profile", None

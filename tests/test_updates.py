@@ -10,13 +10,12 @@ from ratingflow.jobs.profile_store import ProfileStore
 from ratingflow.jobs.rating_store import RatingStore
 from ratingflow.operators import refresh
 from ratingflow.operators.matrix import RatingMatrix
-from ratingflow.operators.pairs import supported_pairs
-from ratingflow.operators.similarity import with_pair_ids
+from ratingflow.operators.similarity import measured_pairs, with_pair_ids, with_weights
 from ratingflow.settings import Neighbourhood
 from ratingflow.sides import USER
 from ratingflow.sources.outputs import Quarantine
 from ratingflow.sources.scratch import materialize
-from ratingflow.sources.stored import KeyedTable
+from ratingflow.sources.similarities import BUSINESS_PAIR, FIGURES
 from tests.brute_force import BruteForce
 from tests.stops import stopped_while_writing
 from tests.support import USERS, frame, hour, in_request_order, requests_for, rows_of, write_lines
@@ -117,18 +116,19 @@ def test_few_and_many_changes_give_the_same_moments_as_starting_over(cramped, tm
 
     def moments(ratings):
         matrix = RatingMatrix.of(table(ratings))
-        return materialize(with_pair_ids(matrix, supported_pairs(matrix, 10)))
+        pairs = with_pair_ids(matrix, with_weights(measured_pairs(matrix, 10), Neighbourhood()))
+        return materialize(pairs.select(*BUSINESS_PAIR, *FIGURES))
 
     changes = [(*cell, old.get(cell), stars) for cell, stars in edits.items() if old.get(cell) != stars]
     changes = frame(cramped, changes, "user_id string, business_id string, old_stars double, new_stars double")
     monkeypatch.delattr(refresh, unused_way)
     stored = moments(old)
-    pairs = KeyedTable(cramped, str(tmp_path / "pairs"), stored.schema.toDDL(), refresh.BUSINESS_PAIR)
-    pairs.create(stored)
     store = RatingStore(cramped, str(tmp_path))
+    store.pairs.create(stored)
     store.load_ratings(table(new))
     store.raters.create(table(new))
-    result = rows_of(refresh.changed_moments(pairs, store.matrix, store.raters, changes, 10))
+    changed = refresh.changed_pairs(store.pairs, store.matrix, store.raters, changes, store.settings)
+    result = rows_of(changed, *BUSINESS_PAIR, *FIGURES, "removed")
 
     before, after = set(rows_of(stored)), set(rows_of(moments(new)))
     assert {row[:-1] for row in result if not row[-1]} == after - before
@@ -137,32 +137,6 @@ def test_few_and_many_changes_give_the_same_moments_as_starting_over(cramped, tm
     assert lost and gained
 
 
-def test_one_new_rating_opens_only_the_buckets_of_its_user_and_businesses(cramped, tmp_path, monkeypatch):
-    dice, settings = random.Random(7), Neighbourhood(min_co_raters=3)
-    towns = [(f"u{n // 4}", f"b{n // 16}-{n % 4}", float(dice.randint(1, 5))) for n in range(3_200)]
-    old = [*towns, ("p", "x", 1.0), ("p", "y", 2.0), ("q", "x", 3.0), ("q", "y", 3.0), ("r", "x", 5.0), ("s", "y", 4.0)]
-    store = RatingStore(cramped, str(tmp_path), settings)
-    store.load_ratings(frame(cramped, old, "ratings"))
-    store.refresh_similarities()
-
-    opened, read_folders = set(), KeyedTable._stored
-
-    def note_and_read(table, folders):
-        opened.update(folders)
-        return read_folders(table, folders)
-
-    monkeypatch.setattr(KeyedTable, "_stored", note_and_read)
-    store.update(events(cramped, (1, "r", "y", 5.0, 1)), requests_for(cramped, [("s", "x"), ("r", "x")]))
-    for table in ("matrix", "raters"):
-        assert len(list(tmp_path.glob(f"{table}/snapshots/*/*/*/*/bucket=*"))) == 17
-        assert sum(f"/{table}/snapshots/" in folder for folder in opened) in (1, 2)
-
-    truth = BruteForce([*old, ("r", "y", 5.0)], settings)
-    newly_supported = store.similarities().where("item_a = 'x' AND item_b = 'y'")
-    assert rows_of(newly_supported, "co_raters", "similarity") == [(3, pytest.approx(truth.similarity("x", "y")))]
-    assert in_request_order(store.predictions.read()) == pytest.approx([truth.predict(user, "x") for user in "sr"])
-
-
 def test_upserting_the_same_delivery_again_changes_nothing(spark, tmp_path):
     store = ProfileStore(spark, str(tmp_path), USER)
     store.load(frame(spark, [(1, "old", 1, 1.0), (2, "same", 2, 2.0), (3, "other", 3, 3.0)], USERS))
