@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratingflow.jobs.publish import PublishedModel, publish_model
 from ratingflow.operators.item_cf import ItemCF
 from ratingflow.operators.profile_model import ProfileModel
 from ratingflow.session import concurrently
@@ -29,6 +30,10 @@ def _fitted(spark: SparkSession, data_dir: str) -> ItemCF:
     return ItemCF.fit(read_table(spark, data_dir, "ratings"))
 
 
+def _published(spark: SparkSession, data_dir: str) -> PublishedModel:
+    return publish_model(scratch_folder(spark), _fitted(spark, data_dir))
+
+
 def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating matrix, kept current as CSV files arrive."""
     job = RatingIngest(spark, scratch_folder(spark))
@@ -61,32 +66,31 @@ def stream_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_cf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests scored by collaborative filtering as they arrive."""
-    job = CollaborativeScoring(spark, scratch_folder(spark), _fitted(spark, data_dir))
+    job = CollaborativeScoring(spark, scratch_folder(spark), _published(spark, data_dir))
     _replay(job, data_dir, "requests")
     return job.predictions.read()
 
 
 def stream_score_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests scored by the saved tree model and collaborative filtering as they arrive."""
-    collaborative, model = concurrently(
+    fitted = concurrently(
         spark, lambda: _fitted(spark, data_dir), lambda: ProfileModel.of(*training_tables(spark, data_dir))
     )
-    folder = scratch_folder(spark)
-    model.trees.save(child(folder, "model"))
-    job = HybridScoring(spark, folder, collaborative, model.lookup, child(folder, "model"))
+    published = publish_model(scratch_folder(spark), *fitted)
+    job = HybridScoring(spark, scratch_folder(spark), published, published, published.trees_path)
     _replay(job, data_dir, "requests")
     return job.predictions.read()
 
 
 def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collaborative filtering's daily error against the ratings that come in."""
-    job = ErrorMonitor(spark, scratch_folder(spark), _fitted(spark, data_dir))
+    job = ErrorMonitor(spark, scratch_folder(spark), _published(spark, data_dir))
     _replay(job, data_dir, "rating_events")
     return job.daily.read()
 
 
 def stream_request_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prediction matched with the ratings that its user gives that business within a week."""
-    job = RequestFeedback(spark, scratch_folder(spark), _fitted(spark, data_dir))
+    job = RequestFeedback(spark, scratch_folder(spark), _published(spark, data_dir))
     _replay(job, data_dir, "requests", "rating_events")
     return job.feedback.read()

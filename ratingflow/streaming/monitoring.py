@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, micros_between, utc_day
 from ratingflow.operators.events import is_late, reviews
-from ratingflow.operators.item_cf import ItemCF
+from ratingflow.operators.item_cf import Predictor
 from ratingflow.operators.joins import fan_out
 from ratingflow.operators.ratings import PAIR
 from ratingflow.sources.folders import child
@@ -20,7 +20,7 @@ class ErrorMonitor(StreamJob):
     Every review counts once, in whatever order and however often it is delivered.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, model: ItemCF) -> None:
+    def __init__(self, spark: SparkSession, folder: str, model: Predictor) -> None:
         super().__init__(spark, folder)
         self.model = model
         self.reviews = ReviewLedger(spark, child(folder, "reviews"))
@@ -55,7 +55,7 @@ class RequestFeedback(StreamJob):
     watermarked state, so no match is lost however far one stream runs ahead of the other.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, model: ItemCF, hours: int = 168) -> None:
+    def __init__(self, spark: SparkSession, folder: str, model: Predictor, hours: int = 168) -> None:
         super().__init__(spark, folder)
         self.model, self.window = model, hours * MICROS_PER_HOUR
         self.reviews = ReviewLedger(spark, child(folder, "reviews"))

@@ -1,13 +1,15 @@
-"""Scoring requests as they arrive, with models that stay fixed."""
+"""Scoring requests as they arrive.
+
+Give these jobs a ``PublishedModel``: a batch then reads only its own part of the model, and a restart needs no refit.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ratingflow.operators.boosting import BoostedTrees
-from ratingflow.operators.features import FeatureLookup
-from ratingflow.operators.hybrid import add_model_and_blend
-from ratingflow.operators.item_cf import ItemCF
-from ratingflow.operators.profile_model import ProfileModel
+from ratingflow.operators.features import FeatureSource
+from ratingflow.operators.hybrid import with_blend
+from ratingflow.operators.item_cf import Predictor
 from ratingflow.operators.ratings import PAIR
 from ratingflow.settings import MODEL_SHARE
 from ratingflow.sources.folders import child
@@ -20,7 +22,7 @@ class CollaborativeScoring(StreamJob):
 
     score_columns = "prediction double"
 
-    def __init__(self, spark: SparkSession, folder: str, model: ItemCF) -> None:
+    def __init__(self, spark: SparkSession, folder: str, model: Predictor) -> None:
         super().__init__(spark, folder)
         self.model = model
         schema = f"request_id bigint, user_id string, business_id string, {self.score_columns}"
@@ -47,18 +49,19 @@ class HybridScoring(CollaborativeScoring):
         self,
         spark: SparkSession,
         folder: str,
-        model: ItemCF,
-        lookup: FeatureLookup,
+        model: Predictor,
+        lookup: FeatureSource,
         trees_path: str,
         alpha: float = MODEL_SHARE,
     ) -> None:
         super().__init__(spark, folder, model)
         self.lookup, self.trees_path, self.alpha = lookup, trees_path, alpha
-        self.profile_model: ProfileModel | None = None
+        self.trees: BoostedTrees | None = None
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        self.profile_model = ProfileModel(self.lookup, BoostedTrees.load(self.trees_path))
+        self.trees = BoostedTrees.load(self.trees_path)
         return super().start(*streams, every=every)
 
     def score(self, requests: DataFrame) -> DataFrame:
-        return add_model_and_blend(self.model.predict(requests, "cf_score"), self.profile_model, self.alpha)
+        with_features = self.lookup.scoring_features(self.model.predict(requests, "cf_score"))
+        return with_blend(self.trees.score(with_features, "model_score"), self.alpha)
