@@ -4,7 +4,9 @@ from ratingflow.jobs.grade import grade_predictions_job
 from ratingflow.jobs.load import load_dataset
 from ratingflow.jobs.models import ModelStore, fit_factors_job, tune_model_job
 from ratingflow.jobs.predict import fit_model_job, hybrid_job, item_cf_job, rating_model_job, user_mean_job
+from ratingflow.jobs.publish import PublishedModel, publish_model
 from ratingflow.jobs.rating_store import RatingStore
+from ratingflow.jobs.split import split_dataset_job
 from ratingflow.operators.baselines import predict_user_mean
 from ratingflow.operators.boosting import BoostedTrees
 from ratingflow.operators.hybrid import predict_hybrid
@@ -27,6 +29,7 @@ __all__ = [
     "ModelStore",
     "Neighbourhood",
     "ProfileModel",
+    "PublishedModel",
     "Quarantine",
     "RatingStore",
     "Recommender",
@@ -40,9 +43,11 @@ __all__ = [
     "predict_hybrid",
     "predict_item_cf",
     "predict_user_mean",
+    "publish_model",
     "rating_model_job",
     "read_predictions",
     "scratch_scope",
+    "split_dataset_job",
     "tune_model_job",
     "user_mean_job",
 ]

@@ -13,8 +13,12 @@ from ratingflow.jobs.backfill import Backfill
 from ratingflow.jobs.grade import grade_predictions_job
 from ratingflow.jobs.load import load_dataset
 from ratingflow.jobs.models import ModelStore, fit_factors_job, tune_model_job
+from ratingflow.jobs.publish import PublishedModel, publish_model
 from ratingflow.jobs.rating_store import RatingStore
+from ratingflow.jobs.split import split_dataset_job
 from ratingflow.operators.boosting import BoostedTrees
+from ratingflow.operators.item_cf import ItemCF
+from ratingflow.operators.profile_model import ProfileModel
 from ratingflow.plans import collaborative, evaluation, files, matrix, model, recommendations, steps, streams, updates
 from ratingflow.session import build_session
 from ratingflow.settings import MODEL_SHARE, Boosting, Factorisation, Neighbourhood
@@ -22,6 +26,7 @@ from ratingflow.sources.delivery import FileNames, FileOptions
 from ratingflow.sources.folders import child
 from ratingflow.sources.outputs import Quarantine, replace_table, require_safe_output
 from ratingflow.sources.tables import SCHEMAS, read_table, read_tables, table_path, training_tables
+from ratingflow.streaming.scoring import CollaborativeScoring, HybridScoring
 
 Settings = TypeVar("Settings")
 
@@ -64,6 +69,12 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     load_dataset(spark, args.folder, args.requests, args.output, _options(args)).show()
 
 
+def _split(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a data folder's ratings and profiles as a delivered folder and a file of held-out requests."""
+    assigned = split_dataset_job(*training_tables(spark, args.data_dir), args.folder, args.requests, _options(args))
+    assigned.groupBy("assigned_to").count().show()
+
+
 def _grade(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check written predictions line by line against their request file, and measure their error."""
     quarantine = _options(args).quarantine(args.predictions)
@@ -98,6 +109,23 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     store.update(*read_tables(spark, args.data_dir, "rating_events", "requests"), quarantine)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit collaborative filtering on a data folder and publish it, with saved trees if given, for serving."""
+    fitted = ItemCF.fit(read_table(spark, args.data_dir, "ratings"), _read(Neighbourhood, args))
+    trees = ProfileModel.of(*training_tables(spark, args.data_dir), _trees(args)) if args.saved_model else None
+    print(f"release {publish_model(args.models, fitted, trees).release}")
+
+
+def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score the Parquet requests that arrive in a folder with the newest published model, going on from the last run."""
+    published = PublishedModel(spark, args.models)
+    if published.trees_path is None:
+        job = CollaborativeScoring(spark, args.output, published)
+    else:
+        job = HybridScoring(spark, args.output, published, published, published.trees_path)
+    job.start(spark.readStream.schema(SCHEMAS["requests"]).parquet(args.inbox), every=args.every).awaitTermination()
+
+
 def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders of a rating store that only its past versions need."""
     for folder in RatingStore(spark, args.store).obsolete_folders():
@@ -163,6 +191,7 @@ def build_parser() -> argparse.ArgumentParser:
         scoring.add_argument("--saved-model", help="score with the trees saved here instead of fitting")
     command("fit", _fit, "folder output", Boosting, FileOptions, FileNames)
     command("load", _load, "folder requests output", FileOptions, FileNames)
+    command("split", _split, "data_dir folder requests", FileOptions, FileNames)
     command("grade", _grade, "predictions requests", FileOptions)
     tune = command("tune", _tune, "data_dir output")
     tune.add_argument("--trees", type=int, default=Boosting().trees, help="the most to try; default: %(default)s")
@@ -170,6 +199,10 @@ def build_parser() -> argparse.ArgumentParser:
     retrain = command("retrain", _retrain, "data_dir store", Boosting)
     retrain.add_argument("--strict", action="store_true", help="stop at a rating without a profile")
     command("update", _update, "data_dir store", Neighbourhood)
+    publish = command("publish", _publish, "data_dir models", Neighbourhood)
+    publish.add_argument("--saved-model", help="publish the trees saved here too, to serve the hybrid")
+    serve = command("serve", _serve, "models inbox output")
+    serve.add_argument("--every", help="keep running, with a batch per interval such as '1 minute'")
     command("obsolete", _obsolete, "store")
     command("backfill", _backfill, "data_dir output", Neighbourhood)
 

@@ -14,6 +14,7 @@ from ratingflow.plans.shared_sql import (
     predicted_by_user_mean,
     resolved,
     utc_day,
+    with_folds,
 )
 
 _RMSE = "sqrt(avg(pow(prediction - stars, 2)))"
@@ -79,22 +80,10 @@ NEIGHBOURHOOD_ERRORS = " UNION ALL ".join(
     for least, rho, k in product((5, 10, 20), (1, 2, 3), (20, 50, 100))
 )
 
-# DuckDB has no CRC-32, so this shifts the bits of the UTF-8 text through the register one at a time.
-_FOLDS = f"""
-    SELECT user_id, business_id, stars, CAST(xor(list_reduce(
-        [4294967295] || flatten([
-            [(CAST('0x' || digits[i:i + 1] AS BIGINT) >> shift) & 1 FOR shift IN range(8)]
-            FOR i IN range(1, length(digits), 2)
-        ]),
-        lambda crc, next_bit: xor(crc >> 1, 3988292384 * xor(crc & 1, next_bit))
-    ), 4294967295) % 5 AS INTEGER) AS fold
-    FROM (SELECT *, hex(user_id || ',' || business_id) AS digits FROM ({MATRIX}))
-"""
-
 _OTHER_FOLDS = "SELECT user_id, business_id, stars, range AS fold FROM folds, range(5) WHERE range <> folds.fold"
 
 FOLD_ERRORS = f"""
-    WITH folds AS MATERIALIZED ({_FOLDS})
+    WITH folds AS MATERIALIZED ({with_folds(MATRIX)})
     SELECT fold, count(*) AS held_out, {_ERRORS}
     FROM ({predicted("FROM folds", _OTHER_FOLDS, scope="fold,")}) GROUP BY fold
 """

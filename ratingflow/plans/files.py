@@ -1,13 +1,15 @@
-"""The file readers and whole jobs, run on the archived lines of a data folder."""
+"""The file readers and whole jobs, run on the tables and archived lines of a data folder."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingflow.jobs import grade, load, predict
+from ratingflow.jobs import grade, load, predict, split
 from ratingflow.sources import delivery
 from ratingflow.sources.folders import child
 from ratingflow.sources.replay import RestoredFiles
+from ratingflow.sources.scratch import scratch_folder
+from ratingflow.sources.tables import training_tables
 
 
 def _read(reader: Callable[..., DataFrame], spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -76,3 +78,10 @@ def grade_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     request_file, output = files.path("request_lines"), child(files.folder, "predictions.csv")
     predict.item_cf_job(spark, files.path("rating_lines"), request_file, output)
     return grade.grade_predictions_job(spark, output, request_file, files.quarantine)
+
+
+def split_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the rating and profile tables as a data folder and a held-out request file; where each rating went."""
+    output = scratch_folder(spark)
+    paths = child(output, "delivery"), child(output, "held_out.csv")
+    return split.split_dataset_job(*training_tables(spark, data_dir), *paths)

@@ -1,6 +1,14 @@
 """Plain SQL for the file readers and the collaborative jobs."""
 
-from ratingflow.plans.shared_sql import predicted, predicted_by_user_mean, resolved
+from ratingflow.plans.shared_sql import (
+    BUSINESS_PROFILES,
+    MATRIX,
+    USER_PROFILES,
+    predicted,
+    predicted_by_user_mean,
+    resolved,
+    with_folds,
+)
 
 
 def _is_header(table: str) -> str:
@@ -100,3 +108,26 @@ GRADED_PREDICTIONS = f"""
         FROM ({ITEM_CF_BY_LINE}) JOIN ({_lines_with_ids("request_lines")}) USING (line_no)
     )
 """
+
+_WRITABLE_RATINGS = rf"""
+    FROM ({MATRIX}) WHERE regexp_full_match(user_id, '[^,\r\n]+') AND regexp_full_match(business_id, '[^,\r\n]+')
+"""
+
+SPLIT_RATINGS = f"""
+    WITH marked AS (
+        SELECT *, user_id IN (SELECT user_id FROM ({USER_PROFILES}))
+                  AND business_id IN (SELECT business_id FROM ({BUSINESS_PROFILES})) AS has_profiles
+        FROM ({with_folds(_WRITABLE_RATINGS)})
+    ), assigned AS (
+        SELECT user_id, business_id, stars, CASE
+            WHEN NOT has_profiles THEN 'no_profile'
+            WHEN fold = 0 AND bool_or(has_profiles AND fold > 0) OVER (PARTITION BY user_id) THEN 'held_out'
+            ELSE 'training'
+        END AS assigned_to
+        FROM marked
+    )
+    SELECT *, CASE WHEN assigned_to = 'held_out'
+        THEN row_number() OVER (PARTITION BY assigned_to ORDER BY user_id, business_id) - 1
+    END AS request_id
+    FROM assigned
+"""

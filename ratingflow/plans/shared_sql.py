@@ -58,6 +58,20 @@ def by_entity(rows: str) -> str:
     """
 
 
+def with_folds(ratings: str) -> str:
+    """Each rating with one of five folds. DuckDB has no CRC-32, so the bits pass through the register one by one."""
+    return f"""
+        SELECT user_id, business_id, stars, CAST(xor(list_reduce(
+            [4294967295] || flatten([
+                [(CAST('0x' || digits[i:i + 1] AS BIGINT) >> shift) & 1 FOR shift IN range(8)]
+                FOR i IN range(1, length(digits), 2)
+            ]),
+            lambda crc, next_bit: xor(crc >> 1, 3988292384 * xor(crc & 1, next_bit))
+        ), 4294967295) % 5 AS INTEGER) AS fold
+        FROM (SELECT *, hex(user_id || ',' || business_id) AS digits FROM ({ratings}))
+    """
+
+
 def utc_day(instant: str) -> str:
     """The UTC date of a timestamp."""
     return f"CAST(make_timestamp(epoch_us({instant})) AS DATE)"

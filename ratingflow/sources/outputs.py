@@ -4,7 +4,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.functions.parsing import format_prediction
@@ -49,14 +49,31 @@ def write_predictions(predictions: DataFrame, path: str, order: str, single_file
     The part files, joined in name order, are the one CSV file with its one header; ``read_predictions`` reads
     them back. ``single_file`` writes just one part, from one task, and so only suits results of modest size.
     """
-    spark = predictions.sparkSession
-    require_safe_output(spark, path)
     line = format_prediction(F.col("user_id"), F.col("business_id"), F.col("prediction"))
-    lines = predictions.select(order, line.alias("line"))
-    lines = lines.union(spark.range(1, numPartitions=1).select(F.lit(None), F.lit(PREDICTION_HEADER)))
-    header_first = F.asc_nulls_first(order)
-    ordered = lines.repartition(1).sortWithinPartitions(header_first) if single_file else lines.orderBy(header_first)
-    ordered.select("line").write.mode("overwrite").text(path)
+    write_lines(predictions, line, path, PREDICTION_HEADER, [order], single_file)
+
+
+def write_lines(
+    rows: DataFrame,
+    line: Column,
+    path: str,
+    header: str | None = None,
+    order: Sequence[str] = (),
+    single_file: bool = False,
+) -> None:
+    """Write a ``line`` per row as the parts of one text file, after its ``header`` and replacing earlier output."""
+    spark = rows.sparkSession
+    require_safe_output(spark, path)
+    lines = rows.select(F.lit(True).alias("is_data"), *order, line.alias("line"))
+    if header is not None:
+        first = spark.range(1, numPartitions=1).select(F.lit(False).alias("is_data"), F.lit(header).alias("line"))
+        lines = first.unionByName(lines, allowMissingColumns=True)
+    if single_file:
+        lines = lines.repartition(1).sortWithinPartitions("is_data", *order)
+    elif order:
+        # The header's keys are null, which sorts first.
+        lines = lines.orderBy(*order)
+    lines.select("line").write.mode("overwrite").text(path)
 
 
 @dataclass(frozen=True)
