@@ -77,7 +77,7 @@ def align_tokenizers(
 
     ``groups`` takes about five times the bytes of the text; ``store_groups_as`` can shrink it, to a digest for
     example, before it is written. ``block_bytes`` of text are aligned at a time, which does not change the result. A
-    longer text is aligned whole, in about 100 times its size of memory. The two files have to exist only where the
+    longer text is aligned whole, in about 30 times its size of memory. The two files have to exist only where the
     application starts.
 
     A text has no tokens, and so zeros and empty ``groups``, if it is null, empty or not UTF-8, or if either

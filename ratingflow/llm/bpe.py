@@ -73,8 +73,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
     """Add ``ids``, the tokens of the whole ``text``; with ``round_trip`` also ``decoded``, the bytes of those ids.
 
     There are no special tokens. A null or empty text has no ids. Each row is encoded alone, so repeats agree and an
-    empty table stays empty; of overlapping equal pairs the leftmost merges first. Other columns pass through, and the
-    named ones are replaced.
+    empty table stays empty; of overlapping equal pairs the leftmost merges first. A very long text takes about 12
+    times its size of memory. Other columns pass through, and the named ones are replaced.
     """
     fields = {"ids": "array<int>", **({"decoded": "binary"} if round_trip else {})}
 

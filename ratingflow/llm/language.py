@@ -94,7 +94,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The whole text is scored, in lower case and with each run of ASCII non-letters as one blank. A text that is
     null or has no letter, or any text under a model without languages, gets ``und``, score 0 and null bits. Ties go
     to the language that sorts first. Each row is judged alone, so repeats agree and an empty table stays empty.
-    A very long text takes about 10 times its size of memory. Other columns pass through; the three named ones are replaced.
+    A very long text takes about 20 times its size of memory. Other columns pass through; the three named ones are
+    replaced.
     """
     judged = packed(docs, verdict=_verdict(model)).select("row", "verdict.*")
     return unpacked(judged, "lang_pred", "score", "bits_per_byte")

@@ -60,7 +60,7 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules(),
 
     Every row is returned: a null text stays null, and one that loses all its lines becomes empty. Rows that share an
     id, repeated ones included, count as one document, and a null id counts as the largest. An empty table stays
-    empty. A very long text is split whole, in about 30 times its size of heap. Other columns pass through;
+    empty. A very long text is split whole, so its tokens must fit the heap. Other columns pass through;
     ``dropped_lines`` is replaced.
     """
     rows = keyed(docs)
@@ -132,7 +132,8 @@ def _field_tokens(field: int, rules: TemplateRules) -> Column:
 
 def _other_tokens(rules: TemplateRules) -> Column:
     """How many tokens of each field, and then of the leading ones, are not words; null if the line has none such."""
-    parts = [*(_field_tokens(field, rules) for field in range(rules.fields)), F.slice("tokens", 1, rules.leading_tokens)]
+    leading = F.slice("tokens", 1, rules.leading_tokens)
+    parts = [*(_field_tokens(field, rules) for field in range(rules.fields)), leading]
     counts = [F.regexp_count(F.array_join(part, " "), F.lit(_TOKEN_WITHOUT_LETTER)) for part in parts]
     return F.when(~F.col("only_words"), F.array(*counts))
 

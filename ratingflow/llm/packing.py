@@ -35,7 +35,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
     file of the tokenizers library, which has to exist only where the application starts.
 
     A null or empty text gives the one token ``end_id``. Every row is cut alone, whatever its id, so repeated rows
-    give repeated pieces and an empty table gives none. A very long text is tokenized whole, in about 15 times its size
+    give repeated pieces and an empty table gives none. A very long text is tokenized whole, in about 12 times its size
     of memory. Other columns are ignored.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")

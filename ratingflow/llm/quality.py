@@ -73,8 +73,8 @@ def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
     ``n_repeat_words`` the words inside any three-word window that occurs twice.
 
     A null or empty text measures zero throughout and fails only ``few_words``. Every row gets an entry of its own,
-    whatever its id, and an empty table gives an empty ledger. A measurement exactly at a limit passes. Other columns
-    are ignored.
+    whatever its id, and an empty table gives an empty ledger. A measurement exactly at a limit passes. A very long
+    text is measured within its row, so its words and windows must fit the heap. Other columns are ignored.
     """
     text, words, lines, spaced = (F.col(name) for name in ("text", "words", "lines", "spaced"))
     split = docs.select("doc_id", whole_text().alias("text")).select(

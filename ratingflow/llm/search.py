@@ -4,9 +4,11 @@ A vector's dimensions are its terms. Each shard keeps a posting array per term a
 ids. A query's weakest terms, whose bounds together cannot beat its current k-th score, are non-essential: only the
 other postings are traversed, and the non-essential ones are probed for a candidate while it can still win.
 
-Vectors so long that their bounds could overflow 64 bits are searched in the same way, but apart and in Python's integers.
+Vectors so long that their bounds could overflow 64 bits are searched in the same way, but in Python's integers.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -147,16 +149,14 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -
     weights, postings = weights[:terms].T, postings[:terms]
 
     is_long_query, is_long = _is_long(weights.T), _is_long(postings)
-    parts = [
-        (~is_long_query, ~is_long, lambda numbers: numbers.astype(np.int64)),
-        (~is_long_query, is_long, _unbounded),
-        (is_long_query, np.ones(len(ids), bool), _unbounded),
-    ]
-    return pa.concat_tables(
-        _search(query_ids[asking], convert(weights[asking]), ids[offered], convert(postings[:, offered]), k, skip_own_id)
-        for asking, offered, convert in parts
-        if convert is not _unbounded or (asking.any() and offered.any())
-    )
+
+    def search(asking: np.ndarray, offered: np.ndarray, as_numbers: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+        queries = query_ids[asking], as_numbers(weights[asking])
+        return _search(*queries, ids[offered], as_numbers(postings[:, offered]), k, skip_own_id)
+
+    outliers = (~is_long_query, is_long), (is_long_query, np.ones(len(ids), bool))
+    exact = [search(asking, offered, _unbounded) for asking, offered in outliers if asking.any() and offered.any()]
+    return pa.concat_tables([search(~is_long_query, ~is_long, lambda numbers: numbers.astype(np.int64)), *exact])
 
 
 def _is_long(by_term: np.ndarray) -> np.ndarray:

@@ -121,7 +121,7 @@ def near_links(
 
 @dataclass(frozen=True)
 class _Search:
-    """Links entries: a ``fingerprint`` in a ``bucket`` of a ``table``, with the ``root`` it is known to be linked to."""
+    """Links entries: a ``fingerprint`` in a ``bucket`` of a ``table``, and a ``root`` known to be linked to it."""
 
     chains: list[list[list[tuple[int, int]]]]
     max_distance: int
@@ -142,12 +142,13 @@ class _Search:
             roots = component_roots(reduce(DataFrame.union, known, tried))
             members = self._still_apart(sized.where(tiles > 1).drop("size"), roots)
 
-            are_all_near, are_few = F.bit_count("varying") <= self.max_distance, 4 * F.col("outsiders") <= self.tile_rows
+            are_all_near = F.bit_count("varying") <= self.max_distance
+            are_few = 4 * F.col("outsiders") <= self.tile_rows
             is_visited, is_cut = ~are_all_near & are_few, ~are_all_near & ~are_few
             visited_rows, table_rows = members.agg(F.count_if(is_visited), F.count_if(is_cut)).first()
             is_outside = F.col("root") != F.col("main")
-            joined = members.where(are_all_near & is_outside).select(F.greatest("root", "main"), F.least("root", "main"))
-            known = [roots, joined]
+            to_main = F.greatest("root", "main"), F.least("root", "main")
+            known = [roots, members.where(are_all_near & is_outside).select(*to_main)]
             if visited_rows:
                 visits = F.when(is_outside, F.sequence(F.lit(0), tiles - 1)).otherwise(F.array(own_tile))
                 known.append(self._link_tiles(members.where(is_visited), F.explode(visits), visited_rows))
@@ -171,7 +172,7 @@ class _Search:
     def _still_apart(self, entries: DataFrame, roots: DataFrame) -> DataFrame:
         """The entries of the buckets that hold several components, with each bucket's figures.
 
-        Those are its ``size``, its ``main`` root, its ``outsiders``, its ``varying`` bits, and those dealt to ``masks``.
+        Those are its ``size``, ``main`` root, ``outsiders`` and ``varying`` bits, and those bits dealt to ``masks``.
         """
         relabelled = entries.drop("root").join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
         members = materialize(relabelled.withColumn("root", F.coalesce("root", "fingerprint")))

@@ -87,7 +87,8 @@ def write_archives(
 
     Null html is an empty payload, and a null or empty url is written as ``about:blank``; what a URI cannot hold is
     percent-encoded. A null id counts as the largest. Rows that tie for the smallest id, repeated ones included, are
-    all responses. An empty table gives no archive. Other columns are ignored.
+    all responses. A very long page is one record, of which a task holds a few copies. An empty table gives no
+    archive. Other columns are ignored.
     """
     folder = _new_folder(pages.sparkSession, folder)
 
@@ -129,7 +130,11 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_index(normalised: DataFrame) -> DataFrame:
-    """The sidecar indexes: ``path``, ``offset``, ``length``, ``record_type``, ``record_id`` and ``url`` per record."""
+    """The sidecar indexes: ``path``, ``offset``, ``length``, ``record_type``, ``record_id`` and ``url`` per record.
+
+    An archive without records, or no archive, gives no rows, and one listed twice gives its rows twice. Columns other
+    than ``path`` are ignored.
+    """
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for archive in _rows(batches):
