@@ -68,6 +68,8 @@ _MARKUP = re.compile(
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?", re.IGNORECASE) for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Such a name describes the page or its topic, and not the element that carries it.
+_MODIFIER = re.compile(r"(?<![^\s_-])(?:has|no|with|without|tag|category)[-_]\S*", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -87,7 +89,7 @@ class Node(NamedTuple):
 
 @dataclass
 class Forest:
-    """The trees of many pages in document order. Node ``n`` spans the nodes up to ``ends[n]``; roots are own parents."""
+    """The trees of many pages in document order. Node ``n`` reaches up to ``ends[n]``; a root is its own parent."""
 
     nodes: list[Node] = field(default_factory=list)
     ends: list[int] = field(default_factory=list)
@@ -170,7 +172,8 @@ class _TreeBuilder:
         if tag in _VOID or tag in _RAW_TEXT_END or (tag in _NEVER_SHOWN and attributes.endswith("/")):
             return
         hints, is_hidden = _describe(tag, attributes)
-        is_hidden, is_link = is_hidden or outer.is_hidden, outer.is_link or (tag == "a" and "href" in attributes.lower())
+        is_hidden = is_hidden or outer.is_hidden
+        is_link = outer.is_link or (tag == "a" and "href" in attributes.lower())
         self._places.setdefault(tag, []).append(len(self._stack))
         if kind and not is_hidden:
             block = self._forest.add(Node(outer.block, kind, hints, nodes[outer.block].depth + 1))
@@ -225,5 +228,5 @@ def _describe(tag: str, attributes: str) -> tuple[int, bool]:
         return _HINT_OF_WORD.get(tag, 0), tag in _NEVER_SHOWN
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join([tag, *(values.get(name, "") for name in ("class", "id", "role", "itemprop", "aria-label"))])
-    hints = sum({_HINT_OF_WORD.get(word.lower(), 0) for word in _NAME_PART.findall(names)})
+    hints = sum({_HINT_OF_WORD.get(word.lower(), 0) for word in _NAME_PART.findall(_MODIFIER.sub("", names))})
     return hints, tag in _NEVER_SHOWN or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))

@@ -13,6 +13,7 @@ from ratingflow.llm.dom import HINT_WORDS
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 _NEUTRAL_NAMES = "wrap wrapper container inner row col box block grid page site layout item area".split()
 _CONTENT_NAMES = HINT_WORDS["content"].split()
+_SIGNATURES = ["<div>{}</div>", "<p><b>{}</b></p>", "<b>{}</b>", '<a href="/">{}</a>', "<h4>{}</h4>", ""]
 _FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit".split()
 
 _Part = Callable[[], str]
@@ -30,6 +31,7 @@ class _Page:
         self._words, self._dice, self._serial = words, dice, 0
         self._semantic, self._named = dice.choice([(0.95, 0.9), (0.9, 0.5), (0.4, 0.9), (0, 0.95), (0, 0.6), (0, 0)])
         self._paragraph_words = dice.choice([8, 20, 40, 40, 70, 120])
+        self._markup = dice.choice([0.1, 0.25, 0.25, 0.75])
 
     def html(self) -> str:
         dice = self._dice
@@ -54,7 +56,7 @@ class _Page:
         bottom = self._mixed((0.85, self._footer), (0.15, self._notice), (0.1, self._form))
         body = self._wrapped(top + middle + bottom)
         if self._chance(0.12):
-            wrapper = dice.choice(["form", f'div class="{dice.choice(["has", "no"])}-{self._name("sidebar")}"'])
+            wrapper = dice.choice(["form", 'div class="sidebar-right"'])
             body = f"<{wrapper}>{body}</{wrapper.split()[0]}>"
         return f"<!doctype html><html><head><title>{self._phrase(5)}</title></head><body>{body}</body></html>"
 
@@ -158,7 +160,7 @@ class _Page:
         dice, size = self._dice, self._dice.choice([12, 25, 60])
         tag, around = dice.choice([("div", "{}"), ("div", "{}"), ("li", "<ol>{}</ol>"), ("article", "{}")])
         tag = "div" if tag == "article" and not self._semantic else tag
-        signature = dice.choice(["<div>{}</div>", "<p><b>{}</b></p>", "<b>{}</b>", '<a href="/">{}</a>', "<h4>{}</h4>", ""])
+        signature = dice.choice(_SIGNATURES)
         words = dice.choice(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>", '<div class="text"><p>{}</p></div>'])
         name = ' class="comment"' if self._chance(self._named * 0.7) else ""
 
@@ -172,7 +174,7 @@ class _Page:
         """A block of the main text, now and then with a link or other inline markup."""
         self.main_blocks.append(self._text(size, is_prose))
         words = escape(self.main_blocks[-1]).split(" ")
-        while self._chance(0.25):
+        while self._chance(self._markup):
             first = self._dice.randrange(len(words))
             opening = self._dice.choice(['a href="/"', 'a href="/"', "b", "em", "span"])
             marked = slice(first, first + self._dice.randint(1, 5))
@@ -189,6 +191,8 @@ class _Page:
             lambda: paragraph.format(self._main(size)): 70,
             lambda: paragraph.format(self._main(3)): 5,
             lambda: "<h{0}>{1}</h{0}>".format(self._dice.randint(2, 3), self._main(4, False)): 7,
+            lambda: f'<h2 class="section-header">{self._main(4, False)}</h2>': self._named,
+            lambda: f'<p class="{self._name("advert")}">{self._sentence(10)}</p>': self._named,
             lambda: f"<ul>{self._repeated(2, 5, lambda: f'<li>{self._main(size / 5, False)}</li>')}</ul>": 4,
             lambda: f"<blockquote><p>{self._main(size / 2)}</p></blockquote>": 2,
             lambda: f"<pre>{self._main(size / 2, False)}</pre>": 1,

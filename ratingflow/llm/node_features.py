@@ -40,9 +40,9 @@ class _Trees:
         self.controls = self.below(self.own.controls)
         self.has_content_hint = self.own.hints & _CONTENT > 0
         has_other_hint = self.own.hints > _CONTENT
-        # A class such as "has-sidebar", or a form, can sit on the element that holds the whole page.
-        holds_story = (self.titles > 0) & (self.runs > 4) & (self.page_share > 0.5)
-        self.is_wrapper = has_other_hint & (holds_story | (self.chars == self.chars[self.root]) & (self.titles > 0))
+        # A class such as "sidebar-right", or a form, can sit on the article or on an element around it.
+        holds_story = (self.runs > 4) & (self.page_share > 0.5) | (self.chars == self.chars[self.root])
+        self.is_wrapper = has_other_hint & (self.titles > 0) & (holds_story | (self.articles > 0))
         self.margin = self.nearest(has_other_hint & ~self.is_wrapper)
         self.in_margin = self.margin != self.root
 
