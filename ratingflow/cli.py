@@ -117,7 +117,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Score the Parquet requests that arrive in a folder with the newest published model, going on from the last run."""
+    """Score the Parquet requests that arrive in a folder with the newest published model; a rerun resumes."""
     published = PublishedModel(spark, args.models)
     if published.trees_path is None:
         job = CollaborativeScoring(spark, args.output, published)

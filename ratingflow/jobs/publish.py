@@ -112,7 +112,7 @@ def _releases(spark: SparkSession, folder: str) -> BatchTable:
 
 def _open_tables(spark: SparkSession, folder: str, schemas: dict[str, str]) -> dict[str, KeyedTable]:
     """Each table is filed by its first column, an id. None takes changes, so an id may have many rows."""
-    return {name: KeyedTable(spark, child(folder, name), schema, schema.split()[:1]) for name, schema in schemas.items()}
+    return {name: KeyedTable(spark, child(folder, name), ddl, ddl.split()[:1]) for name, ddl in schemas.items()}
 
 
 def _collaborative_tables(model: ItemCF) -> dict[str, DataFrame]:

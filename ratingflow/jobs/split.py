@@ -97,7 +97,8 @@ def _unwritable() -> Column:
 
 
 def _current_profiles(profiles: DataFrame, side: Side) -> DataFrame:
-    return materialize(resolve_profiles(profiles.where(F.col(side.key) != ""), side).select(*profile_schema(side).names))
+    current = resolve_profiles(profiles.where(F.col(side.key) != ""), side)
+    return materialize(current.select(*profile_schema(side).names))
 
 
 def _missing_profiles(marked: DataFrame) -> DataFrame:

@@ -67,7 +67,8 @@ def predict_coded(
 ) -> DataFrame:
     """Swap the code columns of stored requests for their prediction from these histories and partners."""
     key = [*histories.keys, "item"]
-    scores = weighted_rating(find_neighbours(_distinct_pairs(coded_requests, key), histories, partners, settings.k), key)
+    neighbours = find_neighbours(_distinct_pairs(coded_requests, key), histories, partners, settings.k)
+    scores = weighted_rating(neighbours, key)
     return attach_predictions(coded_requests, scores, key, settings.cold_start_stars, name).drop(*CODE_COLUMNS)
 
 

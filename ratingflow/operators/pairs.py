@@ -47,7 +47,7 @@ def supported_pairs(matrix: RatingMatrix, min_co_raters: int, touching: DataFram
     if not kept.where(is_long).isEmpty():
         tiles = tiles.union(_tiles_of_pieces(kept.where(is_long), limit))
     lists = aside.select("item", "busiest", "least_busy")
-    completed = _add_busiest_raters(_sum_tiles(tiles, min_co_raters), lists, cells.where(is_long))
+    completed = _add_busiest_raters(matrix.with_cells(cells.where(is_long)), _sum_tiles(tiles, min_co_raters), lists)
     return completed.where(F.col("co_raters") >= min_co_raters)
 
 
@@ -148,17 +148,18 @@ def _busiest_raters(cells: DataFrame, is_long: Column, min_co_raters: int) -> Da
     return chosen.select(*by_business, "long", busiest.alias("busiest"), least_busy.alias("least_busy"))
 
 
-def _add_busiest_raters(pairs: DataFrame, aside: DataFrame, cells: DataFrame) -> DataFrame:
+def _add_busiest_raters(long_histories: RatingMatrix, pairs: DataFrame, aside: DataFrame) -> DataFrame:
     """Complete the moments with the common raters that either business set aside.
 
     One list covers both: that of the business whose list reaches further down the order of users.
     """
     for side in "ab":
-        pairs = pairs.join(aside.toDF(side, f"busiest_{side}", f"least_busy_{side}"), side, "left")
+        lists = aside.toDF(side, f"busiest_{side}", f"least_busy_{side}")
+        pairs = long_histories.businesses.look_up(pairs, lists, side, "left")
     from_a = F.isnull("least_busy_a") | (F.col("least_busy_a") <= F.col("least_busy_b"))
     listed = F.inline_outer(either(from_a, "busiest_a", "busiest_b"))
     probes = pairs.select("a", "b", *MOMENTS, either(from_a, "b", "a").alias("other"), listed)
-    found = probes.join(_as_other(cells, "stars"), ["user", "other"], "left")
+    found = probes.join(_as_other(long_histories.cells, "stars"), ["user", "other"], "left")
     terms = moment_terms(*as_a_and_b(F.col("other") == F.col("b"), "stars"))
     totals = [
         (F.max(name) + F.sum(F.when(F.isnotnull("other_stars"), term).otherwise(0))).alias(name)

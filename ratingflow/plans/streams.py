@@ -6,7 +6,6 @@ from ratingflow.jobs.publish import PublishedModel, publish_model
 from ratingflow.operators.item_cf import ItemCF
 from ratingflow.operators.profile_model import ProfileModel
 from ratingflow.session import concurrently
-from ratingflow.sources.folders import child
 from ratingflow.sources.replay import ReplayedFeed
 from ratingflow.sources.scratch import scratch_folder
 from ratingflow.sources.tables import read_table, read_tables, training_tables

@@ -22,6 +22,29 @@ MOVED_SIMILARITIES = f"""
       AND (old_co_raters <> new_co_raters OR abs(old_similarity - new_similarity) > 0.000001)
 """
 
+PREDICTIONS_AFTER_EVENTS = predicted(REQUESTS, MERGED_MATRIX)
+
+STALE_PREDICTIONS = f"""
+    WITH changed AS (
+        SELECT user_id, count(*) AS ratings
+        FROM ({MATRIX}) o FULL JOIN ({MERGED_MATRIX}) n USING (user_id, business_id)
+        WHERE o.stars IS DISTINCT FROM n.stars GROUP BY user_id
+    ), links AS (
+        SELECT DISTINCT unnest([item_a, item_b]) AS business_id, unnest([item_b, item_a]) AS neighbour_id
+        FROM ({MOVED_SIMILARITIES}) WHERE abs(old_similarity - new_similarity) > 0.000001
+    ), moved AS (
+        SELECT request_id, count(*) AS neighbours
+        FROM ({REQUESTS})
+        JOIN (SELECT user_id, business_id AS neighbour_id FROM ({MERGED_MATRIX})) USING (user_id)
+        JOIN links USING (business_id, neighbour_id)
+        GROUP BY request_id
+    )
+    SELECT request_id, user_id, business_id,
+           coalesce(ratings, 0) AS changed_ratings, coalesce(neighbours, 0) AS moved_neighbours
+    FROM ({REQUESTS}) LEFT JOIN changed USING (user_id) LEFT JOIN moved USING (request_id)
+    WHERE changed_ratings + moved_neighbours > 0
+"""
+
 MOVED_PREDICTIONS = f"""
     SELECT request_id, o.user_id, o.business_id, o.prediction AS old_prediction, n.prediction AS new_prediction
     FROM ({predicted(REQUESTS)}) o JOIN ({predicted(REQUESTS, MERGED_MATRIX)}) n USING (request_id)

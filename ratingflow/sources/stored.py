@@ -104,7 +104,7 @@ class KeyedTable:
         return max(self._snapshots.batches() + self._changes.batches(), default=None)
 
     def create(self, rows: DataFrame, version: int = 0, most_rows: int | None = None) -> None:
-        """Write the starting rows, unless the table exists. Without ``most_rows`` they are stored first, to be counted."""
+        """Write the starting rows, unless the table exists. Giving ``most_rows`` saves a pass to count them."""
         if self.version() is None:
             self._write_whole(rows, version, most_rows)
 

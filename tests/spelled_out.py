@@ -282,6 +282,15 @@ class SpelledOut:
             if abs(old - new) > 1e-6:
                 yield request, *pair, old, new
 
+    def stale_predictions(self) -> Iterator[tuple]:
+        old, new = self.cf, self._after_events()
+        for request, user, item in self.requests:
+            then, now = ({b: raters[user] for b, raters in m.raters.items() if user in raters} for m in (old, new))
+            changed = sum(then.get(other) != now.get(other) for other in then | now)
+            moved = sum(abs(old.similarity(item, other) - new.similarity(item, other)) > 1e-6 for other in now)
+            if changed or moved:
+                yield request, user, item, changed, moved
+
     def weekly_update_job(self) -> Iterator[tuple]:
         now = self._after_events()
         for week, requests in grouped(self.tables["requests"], lambda row: row[4] and monday(row[4])).items():

@@ -59,6 +59,8 @@ def test_similarities_by_hand_and_their_reuse(spark, grid):
     # None of these users rated A.
     reused = predict_from_similarities(grid, table, requests_for(spark, PAIRS[:4]))
     assert in_request_order(reused) == pytest.approx(PREDICTIONS[:4])
+    refitted = ItemCF.from_similarities(RatingMatrix.of(grid), table).predict(requests_for(spark, PAIRS[:4]))
+    assert in_request_order(refitted) == pytest.approx(PREDICTIONS[:4])
 
 
 def test_codes_rise_with_the_ids_across_partitions(spark):

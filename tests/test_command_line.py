@@ -109,3 +109,12 @@ def test_fitted_models_outlive_the_run_at_the_given_path(spark, tmp_path):
         assert rows_of(model.predict(requests_for(spark, [("u", "a")])), "prediction") == [(4.0,)]
     with pytest.raises(SystemExit):
         run("factors", data_dir, tmp_path / "factors")
+
+    run("publish", data_dir, tmp_path / "published", "--saved-model", tmp_path / "trees")
+    spark.read.parquet(f"{data_dir}/requests.parquet").write.parquet(str(tmp_path / "inbox"))
+    for _ in range(2):
+        run("serve", tmp_path / "published", tmp_path / "inbox", tmp_path / "served")
+    served = spark.read.parquet(str(tmp_path / "served" / "predictions"))
+    assert rows_of(served, "request_id", "model_score", "cf_score") == [(0, 4.0, 4.0)]
+    run("split", data_dir, tmp_path / "delivery", tmp_path / "held_out.csv", "--single-file")
+    assert written_lines(tmp_path / "delivery" / "train.csv") == ["user_id,business_id,stars", "u,a,4.0"]

@@ -106,7 +106,8 @@ def test_a_moved_link_of_a_much_requested_business_spares_its_other_requests(cra
     store.merge_events(events(cramped, (1, "u0", "b0-3", 0.5, 1)))
     store.refresh_similarities()
     stale = store.index.stale_requests(0, store.matrix, store.raters, store.pairs, SETTINGS)
-    assert {asked[number] for number, in stale.collect()} == {pair for pair in asked if pair[0] in "u0 u1 u2 u3".split()}
+    of_the_town = {pair for pair in asked if pair[0] in ("u0", "u1", "u2", "u3")}
+    assert {asked[number] for number, in stale.collect()} == of_the_town
     store.refresh_predictions()
     limits = {"matrix": 4, "raters": 1, "filed_similarities": 5, "by_user": 4, "by_business": 4, "demand": 5}
     assert_opened_at_most(opened, **limits, predictions=8)
@@ -158,7 +159,8 @@ def test_a_release_counts_only_when_it_is_whole_and_earlier_ones_stay(spark, tmp
         return publish_model(str(tmp_path), ItemCF.fit(frame(spark, [("u", "a", stars)], "ratings")))
 
     def served(release: int | None = None) -> list[float]:
-        return in_request_order(PublishedModel(spark, str(tmp_path), release).predict(requests_for(spark, [("u", "b")])))
+        model = PublishedModel(spark, str(tmp_path), release)
+        return in_request_order(model.predict(requests_for(spark, [("u", "b")])))
 
     with pytest.raises(FileNotFoundError):
         served()
