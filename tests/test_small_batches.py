@@ -92,7 +92,8 @@ def test_ten_requests_open_only_their_own_buckets_of_a_store(cramped, store, rat
 def test_one_new_rating_opens_only_the_buckets_of_its_user_and_businesses(cramped, store, ratings, asked, opened):
     added = frame(cramped, [(len(asked), "r", "x", None, None)], "requests")
     store.update(events(cramped, (1, "r", "y", 5.0, 1)), added)
-    limits = {"matrix": 2, "raters": 2, "filed_similarities": 2, "by_user": 1, "by_business": 2, "demand": 2}
+    # The users are r and s. The businesses are x, y and the null one of r's other request.
+    limits = {"matrix": 2, "raters": 2, "filed_similarities": 3, "by_user": 1, "by_business": 2, "demand": 2}
     assert_opened_at_most(opened, **limits, predictions=3)
 
     new = [*ratings, ("r", "y", 5.0)]
