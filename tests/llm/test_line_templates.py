@@ -1,4 +1,4 @@
-"""Line templates against hand-made cases and a plain dictionary of templates."""
+"""Line templates against hand-made cases and a plain dictionary of templates. All lines are made up."""
 
 import random
 import re
