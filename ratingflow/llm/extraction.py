@@ -4,70 +4,28 @@ The model gives every node the log odds that it is, or holds, main text. Judged
 pass while the thread around it fails. So a page keeps the set of nodes with the highest total among the sets in
 which every kept node's parent is kept too.
 
-Spark ML fits the trees on the nodes of a bounded number of labelled pages. Scoring needs a page's nodes together, so
-the fitted trees travel to the tasks that parse the pages, and no node is ever shuffled.
+The trees are fitted on a bounded sample of labelled pages. Scoring needs a page's nodes together, so the fitted
+trees travel to the tasks that parse the pages, and no node is ever shuffled.
 """
 
-import json
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.llm.arrays import bounds_of, list_column, slices_by_bytes
+from ratingflow.llm.arrays import bounds_of, flat_lists, list_column, slices_by_bytes
+from ratingflow.llm.boosted_trees import BoostedTrees
 from ratingflow.llm.dom import Forest, parse_pages
 from ratingflow.llm.frames import packed, unpacked, whole_text
 from ratingflow.llm.layouts import compose_page
 from ratingflow.llm.node_features import node_features
-from ratingflow.sources.folders import child
-from ratingflow.sources.scratch import checkpointed, materialize, scratch_folder
+from ratingflow.sources.scratch import materialize
 
 _BYTES_AT_ONCE = 1 << 20
-_TRAINING_NODES_PER_TASK = 25_000
-
-
-@dataclass(frozen=True)
-class ContentModel:
-    """Boosted trees as lists over all their nodes. A row goes ``left`` if its ``feature`` is at most ``threshold``.
-
-    A leaf leads to itself and adds its ``value`` to the log odds. A model without trees keeps all visible text.
-    """
-
-    roots: list[int]
-    feature: list[int]
-    threshold: list[float]
-    left: list[int]
-    right: list[int]
-    value: list[float]
-
-    def log_odds(self, features: np.ndarray) -> np.ndarray:
-        """The score of every row of a matrix of nodes by features."""
-        if not self.roots:
-            return np.ones(len(features))
-        feature, threshold, value = map(np.array, (self.feature, self.threshold, self.value))
-        children, rows = np.array([self.left, self.right]), np.arange(len(features))
-        scores = np.zeros(len(features))
-        for root in self.roots:
-            at, previous = np.full(len(features), root), None
-            while not np.array_equal(at, previous):
-                previous, at = at, children[(features[rows, feature[at]] > threshold[at]).view(np.int8), at]
-            scores += value[at]
-        return scores
-
-    def to_json(self) -> str:
-        """The model as text, to keep it for later runs."""
-        return json.dumps(asdict(self))
-
-    @classmethod
-    def from_json(cls, text: str) -> "ContentModel":
-        """The model that ``to_json`` described."""
-        return cls(**json.loads(text))
+_KEEP_EVERYTHING = BoostedTrees(features=[[]], thresholds=[[]], leaves=[[1.0]])
 
 
 def practice_pages(pages: DataFrame, count: int = 1_600, source_pages: int = 64) -> DataFrame:
@@ -90,12 +48,18 @@ def practice_pages(pages: DataFrame, count: int = 1_600, source_pages: int = 64)
 
 
 def fit_content_model(
-    labelled: DataFrame, sample_pages: int = 1_600, trees: int = 20, depth: int = 7, step: float = 0.5
-) -> ContentModel:
+    labelled: DataFrame,
+    sample_pages: int = 1_600,
+    sample_nodes: int = 250_000,
+    trees: int = 40,
+    depth: int = 6,
+    step: float = 0.4,
+) -> BoostedTrees:
     """Fit the trees to pages (``html``) whose main ``text`` is known: at most ``sample_pages``, chosen by hash.
 
-    A run of text counts as main if it is the next part of ``text``, and an element if it holds such a run. A null
-    page has no nodes, and a null text is a page without main text. No nodes at all give a model without trees.
+    Of their nodes about ``sample_nodes`` at most are used. A run of text counts as main if it is the next part of
+    ``text``, and an element if it holds such a run. A null text is a page without main text, and no pages at all give
+    a model that keeps all visible text.
     """
     spark = labelled.sparkSession
     pages = labelled.select(whole_text("html").alias("html"), whole_text().alias("text"))
@@ -108,22 +72,20 @@ def fit_content_model(
                 forest = parse_pages(html.to_pylist())
                 features = _feature_matrix(forest)
                 rows = list_column(features.ravel(), np.arange(len(features) + 1) * features.shape[1])
-                yield pa.record_batch([rows, label_nodes(forest, texts).astype(float)], names=["values", "label"])
+                yield pa.record_batch([rows, label_nodes(forest, texts)], names=["values", "label"])
+
+    def fit(nodes: pa.Table) -> pa.Table:
+        rows = flat_lists(nodes["values"])[0].reshape(len(nodes), -1)
+        return pa.table({"model": [BoostedTrees.fit(rows, nodes["label"].to_numpy(), trees, depth, step).to_json()]})
 
-    nodes = materialize(sample.mapInArrow(describe, "values array<float>, label double"))
-    if (size := nodes.count()) == 0:
-        return ContentModel([], [], [], [], [], [])
-    # Spark ML draws its split candidates partition by partition, so the layout is fixed to make the fit repeatable.
-    laid_out = nodes.repartition(-(-size // _TRAINING_NODES_PER_TASK), F.hash("values")).sortWithinPartitions("values")
-    classifier = GBTClassifier(
-        maxIter=trees, maxDepth=depth, stepSize=step, minInstancesPerNode=10, featureSubsetStrategy="0.4", seed=42
-    )
-    with checkpointed(laid_out.select(array_to_vector("values").alias("features"), "label")) as vectors:
-        return _as_lists(spark, classifier.fit(vectors))
+    nodes = materialize(sample.mapInArrow(describe, "values array<float>, label boolean"))
+    thinned = nodes.where(F.pmod(F.xxhash64("values"), F.lit(max(nodes.count(), 1))) < sample_nodes)
+    fitted = thinned.groupBy().applyInArrow(fit, "model string").collect()
+    return BoostedTrees.from_json(fitted[0].model) if fitted else _KEEP_EVERYTHING
 
 
-def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
-    """Add ``blocks``, the runs of main text of every whole ``html`` in page order, and ``text``, those joined by spaces.
+def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
+    """Add ``blocks``, the runs of main text of every whole ``html`` in order, and ``text``, those joined by spaces.
 
     Character references are decoded, and white space within a block becomes one space. Scripts, styles, comments and
     hidden elements are never text. Damaged markup is read as a browser roughly would, at any depth of nesting. A page
@@ -144,7 +106,7 @@ def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
     return unpacked(extracted, "blocks", text=F.array_join("blocks", " "))
 
 
-def main_blocks(pages: list[str], model: ContentModel) -> list[list[str]]:
+def main_blocks(pages: list[str], model: BoostedTrees) -> list[list[str]]:
     """The runs of text that each of these pages keeps."""
     forest = parse_pages(pages)
     kept = decode([node.parent for node in forest.nodes], model.log_odds(_feature_matrix(forest)).tolist())
@@ -182,19 +144,3 @@ def label_nodes(forest: Forest, main_texts: Iterator[str]) -> np.ndarray:
 
 def _feature_matrix(forest: Forest) -> np.ndarray:
     return np.stack(list(node_features(forest).values()), axis=1)
-
-
-def _as_lists(spark: SparkSession, fitted: GBTClassificationModel) -> ContentModel:
-    """Read the nodes of a fitted ensemble from its saved form. Spark's margin is half the log odds."""
-    folder = child(scratch_folder(spark), "trees")
-    fitted.save(folder)
-    nodes = sorted(spark.read.parquet(child(folder, "data")).select("treeID", "nodeData.*").collect())
-    place, weights = {(node.treeID, node.id): number for number, node in enumerate(nodes)}, fitted.treeWeights
-    return ContentModel(
-        roots=[place[tree, 0] for tree in range(len(weights))],
-        feature=[max(node.split.featureIndex, 0) for node in nodes],
-        threshold=[(node.split.leftCategoriesOrThreshold or [0.0])[0] for node in nodes],
-        left=[place.get((node.treeID, node.leftChild), number) for number, node in enumerate(nodes)],
-        right=[place.get((node.treeID, node.rightChild), number) for number, node in enumerate(nodes)],
-        value=[2 * weights[node.treeID] * node.prediction for node in nodes],
-    )

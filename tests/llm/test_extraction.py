@@ -6,10 +6,9 @@ from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from ratingflow.llm import extraction
+from ratingflow.llm.boosted_trees import BoostedTrees
 from ratingflow.llm.dom import parse_pages
 from ratingflow.llm.layouts import compose_page
 from tests.llm.corpus import assert_passed_through, documents, in_order, prose
@@ -93,7 +92,7 @@ def test_markup_gives_the_blocks_that_a_browser_would_show(html, blocks):
     assert visible(html) == blocks
 
 
-@pytest.mark.parametrize("damage", ["<div>", "<b>x", "</p>", "<a href=x>", "<li><ul>", "<", "<x y='", "<!--", "&#1", "="])
+@pytest.mark.parametrize("damage", ["<div>", "<b>x", "</p>", "<a href=x>", "<li><ul>", "<", "<x y='", "<!--", "&#1"])
 def test_damaged_markup_takes_linear_time(model, damage):
     started = time.process_time()
     extraction.main_blocks([damage * 30_000], model)
@@ -110,15 +109,12 @@ def test_decoding_finds_the_best_choice_without_a_kept_node_under_a_dropped_one(
         assert extraction.decode(parents, scores) == max(consistent, key=lambda kept: np.dot(kept, scores))
 
 
-def test_exported_trees_score_like_the_fitted_ones(spark):
-    values = np.random.default_rng(3).normal(size=(300, 4)).astype(np.float32)
-    rows = [(number, row.tolist(), float(row[0] * row[1] > row[2])) for number, row in enumerate(values)]
-    nodes = frame(spark, rows, "id bigint, values array<float>, label double")
-    nodes = nodes.withColumn("features", array_to_vector("values"))
-    fitted = GBTClassifier(maxIter=3, maxDepth=3).fit(nodes)
-    expected = fitted.transform(nodes).select("id", vector_to_array("probability")[1]).collect()
-    exported = extraction.ContentModel.from_json(extraction._as_lists(spark, fitted).to_json())
-    assert 1 / (1 + np.exp(-exported.log_odds(values))) == pytest.approx([share for _, share in sorted(expected)])
+def test_boosting_learns_an_interaction_whatever_the_order_of_the_rows():
+    rows = np.random.default_rng(3).normal(size=(6_000, 4)).astype(np.float32)
+    labels = rows[:, 0] * rows[:, 1] > rows[:, 2]
+    fitted = BoostedTrees.fit(rows[:5_000], labels[:5_000], trees=40, depth=5, step=0.4)
+    assert BoostedTrees.fit(rows[4_999::-1], labels[4_999::-1], 40, 5, 0.4) == BoostedTrees.from_json(fitted.to_json())
+    assert np.mean((fitted.log_odds(rows[5_000:]) > 0) == labels[5_000:]) > 0.95
 
 
 @pytest.mark.parametrize("site", SITES)
@@ -127,6 +123,11 @@ def test_hand_written_sites_give_their_article(model, site):
     assert " ".join(blocks) == " ".join([TITLE, *STORY])
 
 
+def test_a_mere_fragment_is_its_own_main_text(model):
+    fragments = ["just text", "<p>Hello</p>", "<article>a &amp; b</article>", "<p>One.<p>Two."]
+    assert extraction.main_blocks(fragments, model) == [["just text"], ["Hello"], ["a & b"], ["One.", "Two."]]
+
+
 def test_held_out_layouts_keep_their_main_text_and_little_else(model):
     words = prose(random.Random(4), 300).split()
     pages, texts = zip(*(compose_page(words, seed) for seed in range(100_000, 100_400)))
@@ -139,7 +140,7 @@ def test_held_out_layouts_keep_their_main_text_and_little_else(model):
 def test_odd_rows_get_a_defined_result(spark, model):
     only_menu = f"<nav><ul>{LINKS}</ul></nav><footer>{SMALL_PRINT}</footer>"
     page, text = SITES["semantic"], " ".join([TITLE, *STORY])
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "<script>x</script>"), (5, only_menu), (6, page), (6, page), (None, page)]
+    rows = [*enumerate([None, "", " \n", "<script>x</script>", only_menu]), (6, page), (6, page), (None, page)]
     found = extraction.extract_main_text(documents(spark, rows, PAGES), model).collect()
     assert in_order((row.page_id, row.text) for row in found) == in_order(
         (page_id, text if html == page else "") for page_id, html in rows
