@@ -20,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,8 +38,8 @@ from ratingflow.llm.arrays import (
     unbundle,
 )
 from ratingflow.llm.frames import LAST_ID, group_count, keyed, text_bytes, unpacked
+from ratingflow.llm.parcels import PARCELS, Route, thaw_all
 from ratingflow.llm.suffix_array import adjacent_common_prefixes, prefixes, sort_suffixes
-from ratingflow.operators.joins import spread
 
 _GROUPS_PER_BLOCK = 8
 # Passages travel in parts of 2**_STRETCH_BITS stretches, or of fewer if they have many copies.
@@ -47,9 +47,8 @@ _STRETCH_BYTES = 128
 _STRETCH_BITS = 3
 _ROW_OVERHEAD = 64
 _BLOCKS_PER_MERGE = 1_024
+_FAN_OUT = 256
 
-_ANCHORS = "bucket int, block int, keys array<int>, stretches array<smallint>, uses array<int>"
-_SHARED = "block int, bucket int, keys array<int>, groups array<int>, salt_bits array<tinyint>"
 _PASSAGES = "group int, is_salted boolean, id long, block int, start long, content binary"
 _FINDINGS = (
     "meeting long, content array<binary>, id array<long>, block array<int>, "
@@ -64,6 +63,7 @@ class _Plan:
     length: int
     blocks: int
     max_uses: int
+    route: Route
 
     @property
     def groups(self) -> int:
@@ -78,7 +78,8 @@ def find_repeats(
     Returns each row without ``text`` but with ``n_bytes``, ``removed`` (its maximal runs of such bytes, as ``start``
     and ``end``) and ``kept`` (the other bytes, joined). Strings are judged on the input, and never cross documents.
     ``whole_characters`` widens the runs so that no UTF-8 character is cut. ``block_bytes`` and ``max_uses`` (of an
-    anchor, before it is spread) bound the memory of a task and do not change the result.
+    anchor, before it is spread) size the tasks and do not change the result. A text is never cut between blocks, so a
+    longer one takes about 12 times its own size of memory.
 
     A null text is empty, and a text shorter than ``length`` loses nothing. A null id counts as the largest. Rows
     that share an id, repeated ones included, are all returned and do not cut each other. An empty table gives an
@@ -87,23 +88,25 @@ def find_repeats(
     if length < MIN_WINDOW:
         raise ValueError(f"length must be at least {MIN_WINDOW}")
     corpus_bytes = docs.agg(F.sum(F.length(text_bytes()).cast("long") + _ROW_OVERHEAD)).first()[0] or 0
-    plan = _Plan(length, group_count(docs, corpus_bytes, block_bytes), max_uses)
+    block_count = group_count(docs, corpus_bytes, block_bytes)
+    plan = _Plan(length, block_count, max_uses, Route(block_count, _FAN_OUT, rising=("block", "key")))
     rows = keyed(docs).withColumns(
         {
             "row": F.col("row").dropFields("text"),
             "content": text_bytes("row.text"),
-            "block": F.pmod(F.xxhash64("key"), F.lit(plan.blocks)).cast("int"),
+            "address": F.pmod(F.xxhash64("key"), F.lit(plan.blocks)),
         }
     )
     # The three passes over the texts read one and the same shuffle.
-    blocks = spread(rows, "block").groupBy("block")
+    blocks = plan.route.meet(rows)
 
-    anchors = blocks.applyInArrow(lambda block: _list_anchors(block, plan), _ANCHORS)
-    shared = anchors.groupBy("bucket").applyInArrow(lambda bucket: _shared_anchors(bucket, plan), _SHARED)
-    passages = blocks.cogroup(shared.groupBy("block")).applyInArrow(
+    anchors = blocks.applyInArrow(lambda block: _list_anchors(block, plan), PARCELS)
+    shared = plan.route.deliver(anchors).applyInArrow(lambda parcels: _shared_anchors(parcels, plan), PARCELS)
+    passages = blocks.cogroup(plan.route.deliver(shared)).applyInArrow(
         lambda block, answers: _cut_passages(block, answers, plan), _PASSAGES
     )
-    cut = blocks.cogroup(_repeated_spans(passages, plan).groupBy("block")).applyInArrow(
+    spans = _repeated_spans(passages, plan).select(F.col("block").cast("long").alias("address"), "start", "end")
+    cut = blocks.cogroup(plan.route.meet(spans)).applyInArrow(
         lambda block, spans: _apply_spans(block, spans, whole_characters),
         StructType([rows.schema["row"], *StructType.fromDDL(_CUT)]),
     )
@@ -140,25 +143,20 @@ def _list_anchors(block: pa.Table, plan: _Plan) -> pa.Table:
     uses = np.add.reduceat((end - first) // plan.length + 1, heads).astype(np.int32)
     uses[np.minimum.reduceat(ids, heads) != np.maximum.reduceat(ids, heads)] *= -1
     stretches = (np.minimum.reduceat(first, heads) // _STRETCH_BYTES).astype(np.int16)
-    buckets = (key[heads] >> 32).astype(np.int32)
-    bounds = run_bounds(buckets)
-    return pa.table(
-        {
-            "bucket": buckets[bounds[:-1]],
-            "block": pa.repeat(block["block"][0], len(bounds) - 1),
-            "keys": list_column(key[heads].astype(np.int32), bounds),
-            "stretches": list_column(stretches, bounds),
-            "uses": list_column(uses, bounds),
-        }
-    )
+    anchors = {
+        "bucket": key[heads] >> 32,
+        "block": pa.repeat(block["address"][0], len(heads)),
+        "key": key[heads].astype(np.int32),
+        "stretch": stretches,
+        "uses": uses,
+    }
+    return plan.route.send(pa.table(anchors), block["address"][0].as_py())
 
 
-def _shared_anchors(bucket: pa.Table, plan: _Plan) -> pa.Table:
+def _shared_anchors(parcels: pa.Table, plan: _Plan) -> pa.Table:
     """Tell each block which of its anchors another document has too, and where their passages go."""
-    bucket = bucket.sort_by("block")
-    keys, bounds = flat_lists(bucket["keys"])
-    stretches, uses = flat_lists(bucket["stretches"])[0], flat_lists(bucket["uses"])[0]
-    blocks = bucket["block"].to_numpy()[owners(bounds)]
+    bucket, anchors = parcels["address"][0].as_py(), thaw_all(parcels["parcel"]).sort_by("block")
+    _, blocks, keys, stretches, uses = (column.to_numpy() for column in anchors.columns)
 
     order = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys))) & 0xFFFFFFFF
     anchor_bounds = run_bounds(keys[order])
@@ -172,32 +170,29 @@ def _shared_anchors(bucket: pa.Table, plan: _Plan) -> pa.Table:
     part_bits, salt_bits = np.maximum(_STRETCH_BITS - halvings, 0), np.maximum(halvings - _STRETCH_BITS, 0)
     stretch = (blocks[earliest].astype(np.int64) << 16) + stretches[earliest]
     groups = scramble(stretch >> part_bits << part_bits) % plan.groups
-    bounds = run_bounds(blocks[asking])
-    return pa.table(
-        {
-            "block": blocks[asking[bounds[:-1]]],
-            "bucket": pa.repeat(bucket["bucket"][0], len(bounds) - 1),
-            "keys": list_column(keys[asking], bounds),
-            "groups": list_column(groups.astype(np.int32), bounds),
-            "salt_bits": list_column(salt_bits.astype(np.int8), bounds),
-        }
-    )
+    answers = {
+        "bucket": blocks[asking],
+        "key": bucket << 32 | keys[asking].view(np.uint32).astype(np.int64),
+        "group": groups.astype(np.int32),
+        "salt_bits": salt_bits.astype(np.int8),
+    }
+    return plan.route.send(pa.table(answers), bucket)
 
 
 def _cut_passages(block: pa.Table, answers: pa.Table, plan: _Plan) -> pa.Table:
     """The stretches of text whose windows have a shared anchor, as long as consecutive ones go the same way."""
-    block, answers = _in_fixed_order(block), answers.sort_by("bucket")
+    block = _in_fixed_order(block)
     data, runs = _block_runs(block, plan)
-    low_halves, bounds = flat_lists(answers["keys"])
-    buckets = answers["bucket"].to_numpy().astype(np.int64)[owners(bounds)]
-    shared_keys = np.append(buckets << 32 | low_halves.view(np.uint32), plan.blocks << 32)
+    shared = thaw_all(answers["parcel"]).sort_by("key").columns if len(answers) else [pa.array([], pa.int64())] * 4
+    _, shared_keys, groups, salt_bits = (column.to_numpy() for column in shared)
+    shared_keys = np.append(shared_keys, plan.blocks << 32)
     answer = np.searchsorted(shared_keys, runs.key)
     is_shared = shared_keys[answer] == runs.key
     first, end, row, answer = (column[is_shared] for column in (runs.first, runs.end, runs.row, answer))
 
-    salts = 1 << flat_lists(answers["salt_bits"])[0][answer].astype(np.int64)
+    salts = 1 << salt_bits[answer].astype(np.int64)
     salt = scramble(block["key"].to_numpy()[row] + first // SLICE_BYTES + row).view(np.int64) % salts
-    group = ((flat_lists(answers["groups"])[0][answer] + salt) % plan.groups).astype(np.int32)
+    group = ((groups[answer] + salt) % plan.groups).astype(np.int32)
     gaps_passed = np.cumsum(first != np.roll(end, 1))
     bounds = run_bounds(group, salts > 1, gaps_passed, first // SLICE_BYTES)
     heads = bounds[:-1]
@@ -207,7 +202,7 @@ def _cut_passages(block: pa.Table, answers: pa.Table, plan: _Plan) -> pa.Table:
             "group": group[heads],
             "is_salted": salts[heads] > 1,
             "id": block["id"].take(row[heads]),
-            "block": pa.repeat(block["block"][0], len(heads)),
+            "block": pa.repeat(block["address"][0].cast(pa.int32()), len(heads)),
             "start": first[heads],
             "content": pa.array([content[low:high] for low, high in zip(first[heads], ends)], pa.binary()),
         }
@@ -253,13 +248,16 @@ def _search(group: pa.Table, length: int) -> pa.Table:
 def _repeated_spans(passages: DataFrame, plan: _Plan) -> DataFrame:
     """All spans to remove. Undecided windows meet in a tree of merges, so that even the commonest stays spread out."""
 
+    def grouped(rows: DataFrame, key: str) -> GroupedData:
+        return rows.repartition(plan.blocks, key).groupBy(key)
+
     def step(rows: DataFrame, key: str, find: Callable[[pa.Table], pa.Table], sources: int) -> DataFrame:
         branches = -(-sources // _BLOCKS_PER_MERGE)
-        findings = rows.groupBy(key).applyInArrow(lambda group: _address(find(group), plan, branches), _FINDINGS)
+        findings = grouped(rows, key).applyInArrow(lambda group: _address(find(group), plan, branches), _FINDINGS)
         return findings if branches == 1 else step(findings, "meeting", _merge, branches)
 
-    findings = step(spread(passages, "group"), "group", partial(_search, length=plan.length), plan.blocks)
-    return findings.groupBy("meeting").applyInArrow(lambda meeting: _as_spans(_merge(meeting)), _SPANS)
+    findings = step(passages, "group", partial(_search, length=plan.length), plan.blocks)
+    return grouped(findings, "meeting").applyInArrow(lambda meeting: _as_spans(_merge(meeting)), _SPANS)
 
 
 def _address(findings: pa.Table, plan: _Plan, branches: int) -> pa.Table:
@@ -297,7 +295,7 @@ def _to_character_edge(data: np.ndarray, places: np.ndarray, limits: np.ndarray,
 
 
 def _apply_spans(block: pa.Table, spans: pa.Table, whole_characters: bool) -> pa.Table:
-    block, spans = _in_fixed_order(block), unbundle(spans, "block").sort_by("start")
+    block, spans = _in_fixed_order(block), unbundle(spans, "address").sort_by("start")
     data, bounds = flat_bytes(block["content"])
     starts, ends = spans["start"].to_numpy(), np.maximum.accumulate(spans["end"].to_numpy())
     row = np.searchsorted(bounds, starts, side="right") - 1
