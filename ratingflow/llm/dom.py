@@ -84,6 +84,7 @@ class Node(NamedTuple):
     chars: int = 0
     link_chars: int = 0
     inline_tags: int = 0
+    echoes_title: bool = False
     controls: int = 0
 
 
@@ -128,7 +129,7 @@ class _TreeBuilder:
         self._forest, self._stack = forest, [_Open("", root, True, False, False, 0)]
         self._places: dict[str, list[int]] = {"": [0]}
         self._run: list[tuple[str, _Open]] = []
-        self._inline_tags = 0
+        self._inline_tags, self._title = 0, ""
 
     def read(self, html: str) -> None:
         position = 0
@@ -144,6 +145,8 @@ class _TreeBuilder:
             self._start(tag, attributes)
             if tag in _RAW_TEXT_END and not attributes.endswith("/"):
                 end = _RAW_TEXT_END[tag].search(html, position)
+                if end and tag == "title" and not self._title:
+                    self._title = " ".join(_decoded(html[position : end.start()]).split())
                 position = end.end() if end else len(html)
         self._text(html[position:])
         self._close_from(0)
@@ -214,7 +217,9 @@ class _TreeBuilder:
             hints = max((hints for hints, chars in hinted.items() if 2 * chars > len(text)), default=0)
             block = self._stack[-1].block
             depth = self._forest.nodes[block].depth + 1
-            self._forest.add(Node(block, 0, hints, depth, len(text), min(link_chars, len(text)), inline_tags), text)
+            echoes_title = 2 * len(text) > len(self._title) and text in self._title
+            sizes = len(text), min(link_chars, len(text)), inline_tags
+            self._forest.add(Node(block, 0, hints, depth, *sizes, echoes_title), text)
 
 
 def _decoded(text: str) -> str:

@@ -28,9 +28,10 @@ def compose_page(words: Sequence[str], seed: int) -> tuple[str, str]:
 class _Page:
     def __init__(self, words: Sequence[str], dice: random.Random) -> None:
         self.main_blocks: list[str] = []
-        self._words, self._dice, self._serial = words, dice, 0
+        self._words, self._dice, self._serial, self._headline = words, dice, 0, ""
         self._semantic, self._named = dice.choice([(0.95, 0.9), (0.9, 0.5), (0.4, 0.9), (0, 0.95), (0, 0.6), (0, 0)])
         self._paragraph_words = dice.choice([8, 20, 40, 40, 70, 120])
+        self._aside_words = dice.choice([15, 30, 30, 70])
         self._markup = dice.choice([0.1, 0.25, 0.25, 0.75])
 
     def html(self) -> str:
@@ -58,7 +59,8 @@ class _Page:
         if self._chance(0.12):
             wrapper = dice.choice(["form", 'div class="sidebar-right"'])
             body = f"<{wrapper}>{body}</{wrapper.split()[0]}>"
-        return f"<!doctype html><html><head><title>{self._phrase(5)}</title></head><body>{body}</body></html>"
+        title = f"{self._headline} | {self._phrase(1)}" if self._chance(0.65) else self._phrase(5)
+        return f"<!doctype html><html><head><title>{title}</title></head><body>{body}</body></html>"
 
     def _chance(self, probability: float) -> bool:
         return self._dice.random() < probability
@@ -131,7 +133,8 @@ class _Page:
         return self._box("footer", self._wrapped(self._some(0.5, self._menu) + lines))
 
     def _notice(self) -> str:
-        return self._box("notice", self._wrapped(self._blurb(28) + self._some(0.6, lambda: "<button>OK</button>")))
+        button = self._some(0.6, lambda: "<button>OK</button>")
+        return self._box("notice", self._wrapped(self._blurb(self._aside_words) + button))
 
     def _advert(self, surely_named: bool = False) -> str:
         inner = self._link(7) if self._chance(0.3) else self._blurb(self._dice.choice([6, 12, 30]))
@@ -151,7 +154,8 @@ class _Page:
 
     def _sidebar(self) -> str:
         def about() -> str:
-            return f"<div>{self._some(0.7, self._heading)}{self._repeated(1, 2, lambda: self._blurb(30))}</div>"
+            blurbs = self._repeated(1, 2, lambda: self._blurb(self._aside_words))
+            return f"<div>{self._some(0.7, self._heading)}{blurbs}</div>"
 
         widgets = self._mixed((0.7, self._teasers), (0.5, about), (0.3, self._advert), (0.2, self._form))
         return self._box("sidebar", widgets or about())
@@ -163,12 +167,15 @@ class _Page:
         signature = dice.choice(_SIGNATURES)
         words = dice.choice(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>", '<div class="text"><p>{}</p></div>'])
         name = ' class="comment"' if self._chance(self._named * 0.7) else ""
+        # Comments without boxes of their own look like more of the article, unless their thread is named.
+        are_loose = tag == "div" and self._chance(0.3 * self._named)
+        each = "{}" if are_loose else f"<{tag}{name}>{{}}</{tag}>"
 
         def comment() -> str:
-            return f"<{tag}{name}>{signature.format(self._phrase(2))}{words.format(self._sentence(size))}</{tag}>"
+            return each.format(signature.format(self._phrase(2)) + words.format(self._sentence(size)))
 
         thread = self._some(0.7, self._heading) + around.format(self._repeated(1, 9, comment))
-        return self._box("comment", thread + self._some(0.3, self._form), "section", surely_named)
+        return self._box("comment", thread + self._some(0.3, self._form), "section", surely_named or are_loose)
 
     def _main(self, size: float, is_prose: bool = True) -> str:
         """A block of the main text, now and then with a link or other inline markup."""
@@ -206,8 +213,9 @@ class _Page:
 
     def _article(self, is_boxed: bool = True) -> str:
         dice = self._dice
-        level = dice.choice([1] * 8 + [2, 0])
+        level = dice.choice([1] * 7 + [2, 2, 0])
         head = f"<h{level}>{self._main(7, False)}</h{level}>" if level else ""
+        self._headline = escape(self.main_blocks[-1]) if level else ""
         head += self._some(0.3 * self._named, lambda: self._box("meta", self._phrase(4), surely_named=True))
         head = self._box("header", head) if self._chance(0.2) else head
 
@@ -219,6 +227,11 @@ class _Page:
             return first + self._repeated(most // 3, most - 1, lambda: self._story_block(paragraph))
 
         section = dice.choice(["section", "div"])
+        if is_boxed and self._chance(0.15 * self._named):
+            parts = [f"<{section}>{part}</{section}>" for part in (head + blocks(), blocks())]
+            interruption = self._box(dice.choice(["advert", "header", "notice"]), self._blurb(12), "div", True)
+            whole = interruption.join(parts)
+            return self._box("content", whole, "article") if self._chance(0.6) else f"<div>{whole}</div>"
         story = self._repeated(2, 3, lambda: f"<{section}>{blocks()}</{section}>") if self._chance(0.15) else blocks()
         if not is_boxed:
             return head + story
@@ -231,4 +244,6 @@ class _Page:
         )
         if self._chance(0.08):
             return head + self._box("content", story + tail, "article")
+        if self._chance(0.35):
+            return "<{0}>{1}</{0}>".format(dice.choice(["article", "div"]), head + story + tail)
         return self._wrapped(self._box("content", head + story + tail, "article"), 0.2)

@@ -1,6 +1,6 @@
 """What the content model sees of a DOM node: its subtree's density, hints, depth, siblings and place on the page.
 
-No feature depends on the words of a text, so a model serves every language.
+No feature depends on which words a text has, so a model serves every language.
 """
 
 import numpy as np
@@ -38,6 +38,7 @@ class _Trees:
         self.page_share = _ratio(self.plain, self.plain[self.root])
         self.titles, self.articles = self.below(self.is_a("title")), self.below(self.is_a("article"))
         self.controls = self.below(self.own.controls)
+        self.echoes = self.below(self.own.echoes_title & self.is_a("title", "heading")[self.parent])
         self.has_content_hint = self.own.hints & _CONTENT > 0
         has_other_hint = self.own.hints > _CONTENT
         # A class such as "sidebar-right", or a form, can sit on the article or on an element around it.
@@ -45,6 +46,8 @@ class _Trees:
         self.is_wrapper = has_other_hint & (self.titles > 0) & (holds_story | (self.articles > 0))
         self.margin = self.nearest(has_other_hint & ~self.is_wrapper)
         self.in_margin = self.margin != self.root
+        unmarked = self.below((self.own.chars - self.own.link_chars) * ~self.in_margin)
+        self.unmarked_share = _ratio(unmarked, unmarked[self.root])
 
     def is_a(self, *kinds: str) -> np.ndarray:
         """Whether each node is of one of these kinds."""
@@ -93,9 +96,12 @@ def _subtree_features(trees: _Trees) -> dict[str, np.ndarray]:
         "sentence_share": _ratio(trees.below(trees.ends_sentence), trees.runs),
         "link_share": trees.link_share,
         "page_share": trees.page_share,
+        "unmarked_share": trees.unmarked_share,
         "controls": trees.controls,
         "titles": trees.titles,
         "articles": trees.articles,
+        "title_echoes": trees.echoes,
+        "title_echoes_elsewhere": trees.echoes[trees.root] - trees.echoes,
     }
 
 
@@ -143,9 +149,11 @@ def _sibling_features(trees: _Trees) -> dict[str, np.ndarray]:
         "unit_is_box": trees.is_a("box", "cell", "table")[unit],
         "parent_link_share": trees.link_share[parent],
         "parent_page_share": trees.page_share[parent],
+        "parent_unmarked_share": trees.unmarked_share[parent],
         "parent_mean_run": _ratio(trees.chars, trees.runs)[parent],
         "parent_controls": _ratio(trees.controls, trees.runs)[parent],
         "parent_titles": trees.titles[parent],
+        "parent_title_echoes": trees.echoes[parent],
         "previous_chars": of_neighbour(trees.chars, later, earlier),
         "next_chars": of_neighbour(trees.chars, earlier, later),
         "next_link_share": of_neighbour(trees.link_share, earlier, later),
@@ -153,7 +161,7 @@ def _sibling_features(trees: _Trees) -> dict[str, np.ndarray]:
 
 
 def _place_features(trees: _Trees) -> dict[str, np.ndarray]:
-    """Where a node stands relative to the page's main container and to the headline nearest to that."""
+    """Where a node stands relative to the page's main container and to its likeliest headline."""
     index, depth, before = trees.index, trees.own.depth, bounds_of(trees.own.chars)[:-1]
     weight = (trees.own.chars - trees.own.link_chars) * np.where(trees.in_margin, _MARGIN_DISCOUNT, 1)
     credit, ancestor = np.zeros(len(index)), index
@@ -161,8 +169,8 @@ def _place_features(trees: _Trees) -> dict[str, np.ndarray]:
         weight, ancestor = weight * (ancestor != trees.root), trees.parent[ancestor]
         credit += share * np.bincount(ancestor, weight, len(index))
     main = trees.best_of_page(credit * ~trees.is_a("paragraph", "title", "heading", "item") * (1 + 1e-6 * depth))
-    is_title = trees.is_a("title") & (trees.chars > 0)
-    title = trees.best_of_page(is_title / (1 + np.abs(index - main)))
+    is_title = trees.is_a("title") & (trees.chars > 0) | trees.is_a("heading") & (trees.echoes > 0)
+    title = trees.best_of_page(is_title * (trees.echoes + 1 / (2 + np.abs(index - main))))
 
     features = {"depth": depth, "position": _ratio(before - before[trees.root], trees.chars[trees.root])}
     for name, mark, exists in (("main", main, True), ("title", title, is_title[title])):
@@ -172,6 +180,7 @@ def _place_features(trees: _Trees) -> dict[str, np.ndarray]:
             "levels_down_from": depth - depth[meeting],
             "after": index > mark,
             "page_share_with": trees.page_share[meeting],
+            "depth_shared_with": depth[meeting],
         }
         features |= {f"{relation}_{name}": np.where(exists, values, -1) for relation, values in relative.items()}
     return features | {"credit_share": _ratio(credit, credit[main]), "main_page_share": trees.page_share[main]}
