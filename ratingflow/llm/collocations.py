@@ -27,7 +27,7 @@ from ratingflow.llm.arrays import binary_column, bounds_of, flat_bytes, owners,
 from ratingflow.llm.frames import group_count, text_bytes
 from ratingflow.llm.parcels import PARCELS, Route, arrow_schema, block_id, freeze, stacked, thaw, thaw_all
 from ratingflow.operators.joins import balanced_lookup, balanced_lookups
-from ratingflow.operators.ordering import top_per_group
+from ratingflow.operators.ordering import running_totals
 from ratingflow.sources.scratch import LoopState, materialize
 
 UNDETERMINED = "und"
@@ -79,7 +79,7 @@ def mine_phrases(
     ``score``, ``floor(2000000 * a / (l + r))``. Of cuts that tie the first counts.
 
     ``block_bytes`` and ``fan_out`` size the tasks and do not change the result. A longer text is a block of its own,
-    and takes about 25 times its size of memory. A null text is empty and a null language is ``und``. Repeated rows
+    and takes about 20 times its size of memory. A null text is empty and a null language is ``und``. Repeated rows
     count again, and an empty table gives no rows. Other columns, ids included, are ignored.
     """
     state, bucket_rows = LoopState(), max(1, block_bytes // _BYTES_PER_WORD)
@@ -107,9 +107,9 @@ def top_collocations(phrases: DataFrame, limit: int = 2_000) -> DataFrame:
 
     Higher scores come first, then more occurrences, then the phrase whose UTF-8 bytes sort first.
     """
-    standing = phrases.where(~F.col("is_nested")).drop("is_nested")
-    ranked = top_per_group(standing, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], limit)
-    return ranked.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+    standing = phrases.where(~F.col("is_nested")).withColumns({"weaker": -F.col("score"), "rarer": -F.col("a")})
+    ranked = running_totals(standing, ["lang"], ["weaker", "rarer", "phrase"], rank=F.lit(1))
+    return ranked.where(F.col("rank") <= limit).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def _count_candidates(relation: DataFrame, route: Route, min_count: int) -> DataFrame:
@@ -268,7 +268,7 @@ def _spell_phrases(frequent: DataFrame, shorter: DataFrame) -> DataFrame:
 
 
 def _scored(level: DataFrame, longer: DataFrame, nested_percent: int) -> DataFrame:
-    """Any longer phrase around a phrase is at most as frequent as the one between them, so one level decides nesting."""
+    """A phrase inside a much longer one is inside the next longer one as often, so one level decides nesting."""
 
     def exact(number: Column) -> Column:
         return number.cast("decimal(20, 0)")
