@@ -2,7 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, product
 
 import pyarrow as pa
 import pytest
@@ -65,8 +65,7 @@ def test_a_fresh_measurement_is_right_for_huge_tiny_and_fractional_stars(cramped
     assert ("h", "i", 12, 0.5) in measured
 
 
-@pytest.mark.parametrize("by_differences", [True, False])
-def test_every_update_query_equals_a_recomputation_either_way(spark, tmp_path, monkeypatch, by_differences):
+def test_every_update_query_equals_a_recomputation_either_way(spark, tmp_path, monkeypatch):
     odd = {("u00", "a"): 1e9, ("u01", "b"): 123456789.0, ("u02", "c"): 3.7, ("u03", "d"): 1e200}
     first_week = [("u00", "a", 1.0), ("u01", "b", None), ("u02", "c", 4.1), ("u03", "d", 2.0), ("u04", "e", 1e9)]
     first_week += [("u05", "c", 123456789.0), ("u06", "f", 3.7), ("u07", "f", 1e-200)]
@@ -81,10 +80,18 @@ def test_every_update_query_equals_a_recomputation_either_way(spark, tmp_path, m
     ratings = as_rows(grid("abcdefg") | odd)
     folder = write_tables(tmp_path, {"ratings": ratings, "rating_events": feed, "requests": requests})
 
-    monkeypatch.setattr(refresh, "_are_few", lambda histories, matrix: by_differences)
-    with ThreadPoolExecutor(len(UPDATE_QUERIES)) as pool:
-        results = list(pool.map(lambda query: query(spark, folder).toArrow(), UPDATE_QUERIES))
-    for query, actual in zip(UPDATE_QUERIES, results):
+    by_differences, ways_taken = spark.newSession(), set()
+
+    def choose_by_session(histories, matrix) -> bool:
+        ways_taken.add(matrix.spark is by_differences)
+        return matrix.spark is by_differences
+
+    monkeypatch.setattr(refresh, "_are_few", choose_by_session)
+    cases = list(product(UPDATE_QUERIES, [by_differences, spark]))
+    with ThreadPoolExecutor(len(cases)) as pool:
+        results = list(pool.map(lambda query, session: query(session, folder).toArrow(), *zip(*cases)))
+    assert ways_taken == {True, False}
+    for (query, _), actual in zip(cases, results):
         expected = [dict(zip(actual.column_names, row)) for row in getattr(SpelledOut(folder), query.__name__)()]
         assert expected
         assert_same_table(actual, pa.Table.from_pylist(expected, actual.schema))
