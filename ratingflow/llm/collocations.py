@@ -11,6 +11,7 @@ answer with the frequent ones among a block's own candidates; no vocabulary is b
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.llm.anchors import scramble
@@ -42,6 +43,7 @@ _IS_IN_WORD = ~np.isin(np.arange(256), list(PIECE_ENDS + WORD_ENDS))
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _BYTES_PER_WORD = 8
 _HOME_MODULUS = 1_000_000_007
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _RELATION = "block long, size long, occurrences binary"
 _WORDS = f"{_RELATION}, candidates binary, totals array<struct<lang: binary, n: long>>"
@@ -92,11 +94,12 @@ def mine_phrases(
     for words in range(1, rules.max_words + 1):
         buckets = group_count(docs, relation.agg(F.sum("size")).first()[0] or 0, bucket_rows)
         route = Route(buckets, fan_out, rising=("block", "code", "prefix"))
-        counted = materialize(_count_candidates(relation, route, rules.min_count))
+        with _shuffle_files_freed(docs.sparkSession):
+            counted = materialize(_count_candidates(relation, route, rules.min_count))
+            if words < rules.max_words:
+                relation = state.advance(_keep_frequent(relation, counted.where(F.col("phrase").isNull()), route))
         frequent = counted.where(F.col("phrase").isNotNull())
         levels.append(materialize(_spell_phrases(frequent, levels[-1]) if levels else _spell_words(frequent, totals)))
-        if words < rules.max_words:
-            relation = state.advance(_keep_frequent(relation, counted.where(F.col("phrase").isNull()), route))
 
     longer = [*levels[2:], levels[-1].limit(0)]
     return reduce(DataFrame.union, [_scored(*pair, rules.nested_percent) for pair in zip(levels[1:], longer)])
@@ -112,6 +115,17 @@ def top_collocations(phrases: DataFrame, limit: int = 2_000) -> DataFrame:
     return ranked.where(F.col("rank") <= limit).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
+@contextmanager
+def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+    """Within the block Spark frees a write's shuffle files when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _count_candidates(relation: DataFrame, route: Route, min_count: int) -> DataFrame:
     """Group-count: the frequent candidates with their new numbers, and parcels that tell the blocks about them."""
 
