@@ -11,6 +11,8 @@ is taken out again. Three numbers bound that loss for all five sums:
 By the Cauchy-Schwarz inequality these bounds survive adding two slacks, so each update just adds its own.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ SLACK = ("slack_n", "slack_x", "slack_y")
 # The moments whose terms are never negative, in the order of the slacks that they determine.
 MASSES = ("co_raters", "sum_xx", "sum_yy")
 
+# The same three sums over every term that was added or taken out, for moments that were made by subtracting.
+TURNOVER = tuple(f"{name}_turnover" for name in MASSES)
+
 # A correlation is trusted if rounding cannot have moved it by more than about this.
 TOLERANCE = 1e-10
 
@@ -42,9 +47,9 @@ def summing_slack(is_rounded: Column, additions: Column, masses: list[Column]) -
     return {name: F.when(is_rounded, share * mass).otherwise(0.0) for name, mass in zip(SLACK, masses)}
 
 
-def fresh_slack(is_rounded: Column) -> dict[str, Column]:
-    """The slack of a row of moments that was summed over its common raters just now."""
-    return summing_slack(is_rounded, F.col("co_raters"), [F.col(name) for name in MASSES])
+def fresh_slack(is_rounded: Column, masses: Sequence[str] = MASSES) -> dict[str, Column]:
+    """The slack of a row of moments that was summed just now. If terms were taken out, give its ``TURNOVER``."""
+    return summing_slack(is_rounded, F.col(masses[0]), [F.col(name) for name in masses])
 
 
 def is_in_doubt() -> Column:

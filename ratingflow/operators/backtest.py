@@ -1,15 +1,17 @@
 """Replaying the rating feed week by week, to see what a weekly refresh of the model is worth.
 
 All weeks run in one pass. Every rating gets the span of weeks in which it was current, and a pair's
-moments in a week are the sum of the co-ratings that began, less those that ended, up to that week. Weeks
-are numbered by the day count of their Monday.
+moments in a week are the sum of the co-ratings that began, less those that ended, up to that week. Where
+that difference has lost too many digits, the week's co-ratings are counted exactly. Weeks are numbered by
+the day count of their Monday.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingflow.functions.correlation import MOMENTS, moment_terms
 from ratingflow.functions.scores import rmse
+from ratingflow.functions.slack import MASSES, TURNOVER
 from ratingflow.functions.times import utc_week
 from ratingflow.operators.events import event_version, latest_events, reviews
 from ratingflow.operators.item_cf import ItemCF
@@ -17,11 +19,12 @@ from ratingflow.operators.joins import fan_out
 from ratingflow.operators.matrix import CODE_COLUMNS, RatingMatrix, distinct_items
 from ratingflow.operators.pairs import co_ratings, supported_pairs
 from ratingflow.operators.ratings import PAIR, resolve_ratings
-from ratingflow.operators.similarity import both_ways, correlated
+from ratingflow.operators.similarity import both_ways, correlated, with_correlation
 from ratingflow.settings import Neighbourhood
 from ratingflow.sources.scratch import materialize
 
 _BEFORE_THE_FEED, _FOREVER = -(2**31), 2**31 - 1
+_SUMS = (*MOMENTS, *TURNOVER)
 
 
 def weekly_backtest(
@@ -68,26 +71,56 @@ def _model_as_of(matrix: RatingMatrix, coded_requests: DataFrame, settings: Neig
     by_pair = matrix.cells.groupBy(*CODE_COLUMNS).agg(F.max("stars").alias("stars"), spans)
     ever_rated = matrix.with_cells(materialize(by_pair))
     pairs = supported_pairs(ever_rated, settings.min_co_raters, distinct_items(coded_requests))
-    begins, ends = F.greatest("x.since", "y.since"), F.least("x.until", "y.until")
-    terms = moment_terms(F.col("x.stars"), F.col("y.stars"))
-    steps = (
-        co_ratings(ever_rated, pairs.select("a", "b"), "spans")
-        .withColumn("x", F.explode("spans_a"))
-        .withColumn("y", F.explode("spans_b"))
-        .where(begins < ends)
-        .select("*", F.stack(F.lit(2), begins, F.lit(1), ends, F.lit(-1)).alias("step", "sign"))
-        .where(F.col("step") < _FOREVER)
-        .groupBy("a", "b", "step")
-        .agg(*[F.sum(F.col("sign") * term).alias(name) for name, term in terms.items()])
-    )
     wanted = coded_requests.select("as_of", "item").distinct()
     moments = (
-        fan_out(wanted, materialize(both_ways(steps, "step", *MOMENTS)), ["item"])
+        fan_out(wanted, materialize(both_ways(_steps(ever_rated, pairs), "a", "b", "step", *_SUMS)), ["item"])
         .where(F.col("step") <= F.col("as_of"))
-        .groupBy("as_of", "item", "neighbour")
-        .agg(*[F.sum(name).alias(name) for name in MOMENTS])
+        .groupBy("as_of", F.col("item").alias("requested"), "neighbour", "a", "b")
+        .agg(*[F.sum(name).alias(name) for name in _SUMS])
     )
-    links = correlated(moments, settings.min_co_raters).drop(*MOMENTS)
+
+    def ratings_then(dated_pairs: DataFrame) -> DataFrame:
+        return _common_spans(ever_rated, dated_pairs).where(_is_current())
+
+    scope = ["as_of", "requested", "neighbour"]
+    measured = with_correlation(matrix, moments, settings.min_co_raters, scope, ratings_then)
+    links = correlated(measured, settings.min_co_raters).select(*scope, "similarity")
     histories = fan_out(coded_requests.select("as_of", "user").distinct(), matrix.cells, ["user"])
-    current = histories.where((F.col("since") <= F.col("as_of")) & (F.col("as_of") < F.col("until")))
-    return ItemCF.from_links(matrix.with_cells(current), links, settings, scope=["as_of"])
+    current = matrix.with_cells(histories.where(_is_current()))
+    return ItemCF.from_links(current, links.withColumnRenamed("requested", "item"), settings, scope=["as_of"])
+
+
+def _is_current() -> Column:
+    return (F.col("since") <= F.col("as_of")) & (F.col("as_of") < F.col("until"))
+
+
+def _common_spans(ever_rated: RatingMatrix, pairs: DataFrame) -> DataFrame:
+    """The stars ``x`` and ``y`` that a user had on both businesses of a pair from week ``since`` to week ``until``."""
+    return (
+        co_ratings(ever_rated, pairs, "spans")
+        .withColumn("span_a", F.explode("spans_a"))
+        .withColumn("span_b", F.explode("spans_b"))
+        .select(
+            *pairs.columns,
+            F.col("span_a.stars").alias("x"),
+            F.col("span_b.stars").alias("y"),
+            F.greatest("span_a.since", "span_b.since").alias("since"),
+            F.least("span_a.until", "span_b.until").alias("until"),
+        )
+        .where(F.col("since") < F.col("until"))
+    )
+
+
+def _steps(ever_rated: RatingMatrix, pairs: DataFrame) -> DataFrame:
+    """What each pair's moments gain or lose in the week ``step``, and the turnover of that."""
+    terms = moment_terms(F.col("x"), F.col("y"))
+    return (
+        _common_spans(ever_rated, pairs.select("a", "b"))
+        .select("*", F.stack(F.lit(2), "since", F.lit(1), "until", F.lit(-1)).alias("step", "sign"))
+        .where(F.col("step") < _FOREVER)
+        .groupBy("a", "b", "step")
+        .agg(
+            *[F.sum(F.col("sign") * term).alias(name) for name, term in terms.items()],
+            *[F.sum(terms[mass]).alias(name) for name, mass in zip(TURNOVER, MASSES)],
+        )
+    )

@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from ratingflow.functions.correlation import MOMENTS, pearson
 from ratingflow.functions.slack import MASSES, SLACK, is_in_doubt, is_plain, summing_slack
+from ratingflow.operators.joins import balanced_lookup
+from ratingflow.sources.scratch import materialize
 
 # The task code below travels with the job, so executors do not need this library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _UNROUNDED = Context(prec=1_500)
 _ROUNDED = Context(prec=25)
 _ROWS_AT_ONCE = 1_000
+_SUMS = "sums array<string>"
 
 _Fold = Callable[[Iterable[dict]], dict]
 
@@ -52,16 +55,33 @@ def exact_moments(common_ratings: DataFrame, keys: Sequence[str]) -> DataFrame:
     Equal ratings are counted first, and the others are summed where they lie. A pair's own task then adds up at most
     one row per partition, however many raters it has.
     """
-    x, y = F.col("x"), F.col("y")
-    counted = common_ratings.groupBy(*keys, x, y).count().withColumn("is_plain", is_plain(x) & is_plain(y))
-    partial_sums = _fold_pairs(counted, keys, _sum_ratings, "sums array<string>")
     figures = "co_raters long, sums array<double>, is_rounded boolean, correlation double"
-    totals = _fold_pairs(partial_sums.repartition(*keys), keys, _correlate, figures)
+    totals = _fold_pairs(_partial_sums(_counted(common_ratings, keys), keys), keys, _correlate, figures)
     named = totals.withColumns({name: F.col("sums")[place] for place, name in enumerate(MOMENTS[1:])})
     slack = summing_slack(F.col("is_rounded"), F.lit(0), [F.col(name) for name in MASSES])
     return named.withColumns(slack).select(*keys, *MOMENTS, *SLACK, "correlation")
 
 
+def correlations_without_one(common_ratings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per pair and distinct ``x`` and ``y``, the true ``correlation`` once one rater with those stars is left out.
+
+    A pair is summed once. Unrounded sums give every term back, so each rater then costs one subtraction.
+    """
+    counted = materialize(_counted(common_ratings, keys))
+    totals = materialize(_fold_pairs(_partial_sums(counted, keys), keys, _sum_parts, _SUMS))
+    with_totals = balanced_lookup(counted, totals, keys)
+    return _fold_pairs(with_totals, [*keys, "x", "y"], _correlate_the_others, "correlation double")
+
+
+def _counted(common_ratings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    x, y = F.col("x"), F.col("y")
+    return common_ratings.groupBy(*keys, x, y).count().withColumn("is_plain", is_plain(x) & is_plain(y))
+
+
+def _partial_sums(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _fold_pairs(counted, keys, _sum_ratings, _SUMS).repartition(*keys)
+
+
 def _fold_pairs(rows: DataFrame, keys: Sequence[str], fold: _Fold, results: str) -> DataFrame:
     """One row per partition and pair. The rows of a pair stream through ``fold`` and are never held together."""
     columns = StructType([*rows.select(*keys).schema, *StructType.fromDDL(results)])
@@ -92,9 +112,19 @@ def _sum_ratings(ratings: Iterable[dict]) -> dict:
         return {"sums": [str(total) for total in _add_up(map(terms, ratings))]}
 
 
+def _sum_parts(partial_sums: Iterable[dict]) -> dict:
+    with localcontext(_UNROUNDED):
+        return {"sums": [str(total) for total in _add_up(map(Decimal, part["sums"]) for part in partial_sums)]}
+
+
+def _correlate_the_others(rating_with_totals: Iterable[dict]) -> dict:
+    (row,) = rating_with_totals
+    return {"correlation": _correlate([row, _sum_ratings([row | {"count": -1}])])["correlation"]}
+
+
 def _correlate(partial_sums: Iterable[dict]) -> dict:
     with localcontext(_UNROUNDED):
-        n, x, y, xx, yy, xy, not_plain = _add_up(map(Decimal, part["sums"]) for part in partial_sums)
+        n, x, y, xx, yy, xy, not_plain = map(Decimal, _sum_parts(partial_sums)["sums"])
         covariance, x_spread, y_spread = n * xy - x * y, n * xx - x * x, n * yy - y * y
     with localcontext(_ROUNDED):
         correlation = float(covariance / (x_spread * y_spread).sqrt()) if covariance else None

@@ -3,12 +3,16 @@
 As codes a pair of businesses is ``a`` and ``b``, with ``a <= b``; as ids it is ``item_a`` and ``item_b``.
 """
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.functions.correlation import amplify, moment_sums, pearson, similarity_fallback
-from ratingflow.functions.slack import SLACK, fresh_slack, is_plain
-from ratingflow.operators.exact import settle
+from ratingflow.functions.correlation import MOMENTS, amplify, moment_sums, moment_terms, pearson, similarity_fallback
+from ratingflow.functions.slack import MASSES, SLACK, TURNOVER, fresh_slack, is_in_doubt, is_plain
+from ratingflow.operators.exact import correlations_without_one, settle
+from ratingflow.operators.joins import balanced_lookup, only_keys_of
 from ratingflow.operators.matrix import RatingMatrix
 from ratingflow.operators.ordering import cut_into_pieces
 from ratingflow.operators.pairs import co_ratings, supported_pairs
@@ -22,23 +26,60 @@ def measured_pairs(matrix: RatingMatrix, min_co_raters: int, touching: DataFrame
     return with_correlation(matrix, supported_pairs(matrix, min_co_raters, touching), min_co_raters)
 
 
-def with_correlation(matrix: RatingMatrix, moments: DataFrame, min_co_raters: int) -> DataFrame:
-    """Add the slack and the ``correlation`` to moments that were summed over this matrix.
+def with_correlation(
+    matrix: RatingMatrix,
+    moments: DataFrame,
+    min_co_raters: int,
+    scope: Sequence[str] = (),
+    common_ratings: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Add the slack and the ``correlation`` to moments that were summed over this matrix, or over parts of it.
 
-    Only a pair with a business that got other than plain stars can have any slack, or need a recount.
+    Args:
+        moments: If they were made by subtracting, they must have the columns of their ``TURNOVER``.
+        scope: Further key columns, such as a fold, that say which part of the matrix a row of moments is about.
+        common_ratings: For a table of keys, the stars ``x`` and ``y`` of each common rater within that part.
     """
-    rounded = matrix.cells.where(~is_plain(F.col("stars")))
-    if rounded.isEmpty():
+    if _has_only_plain_stars(matrix):
         return moments.withColumns({**dict.fromkeys(SLACK, F.lit(0.0)), "correlation": pearson(min_co_raters)})
+    bounded = _with_slack(matrix, moments)
+    return settle(bounded, [*scope, "a", "b"], min_co_raters, common_ratings or partial(_common_ratings, matrix))
+
+
+def correlations_without_rater(matrix: RatingMatrix, min_co_raters: int) -> DataFrame:
+    """Per pair ``a < b`` and common ``user``, the ``correlation`` among its other raters, if those are enough."""
+    pairs = supported_pairs(matrix, min_co_raters + 1).where("a != b")
+    own, rating = moment_terms(F.col("x"), F.col("y")), ["a", "b", "x", "y"]
+    others = {name: F.col(name) - own[name] for name in MOMENTS}
+    turnover = {name: F.col(mass) + own[mass] for name, mass in zip(TURNOVER, MASSES)}
+    moments = _common_ratings(matrix, pairs).withColumns(others | turnover)
+    by_sums = "a", "b", "user", pearson(min_co_raters).alias("correlation")
+    if _has_only_plain_stars(matrix):
+        return moments.select(*by_sums)
+    bounded = _with_slack(matrix, moments)
+    settled, doubtful = bounded.where(~is_in_doubt()).select(*by_sums), bounded.where(is_in_doubt())
+    if doubtful.isEmpty():
+        return settled
+    recounted = materialize(correlations_without_one(only_keys_of(bounded, doubtful, "a", "b"), ["a", "b"]))
+    return settled.union(balanced_lookup(doubtful.select(*rating, "user"), recounted, rating).select(*settled.columns))
+
+
+def _common_ratings(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
+    return co_ratings(matrix, pairs).withColumnsRenamed({"stars_a": "x", "stars_b": "y"})
+
+
+def _has_only_plain_stars(matrix: RatingMatrix) -> bool:
+    return matrix.cells.where(~is_plain(F.col("stars"))).isEmpty()
+
+
+def _with_slack(matrix: RatingMatrix, moments: DataFrame) -> DataFrame:
+    """Store moments with their slack. Only a pair with a business that got other than plain stars has any."""
+    rounded = matrix.cells.where(~is_plain(F.col("stars")))
     businesses = materialize(rounded.select("item", F.lit(True).alias("is_rounded")).distinct())
     for side in "ab":
         moments = matrix.businesses.look_up(moments, businesses.toDF(side, f"{side}_is_rounded"), side, "left")
-
-    def common_ratings(pairs: DataFrame) -> DataFrame:
-        return co_ratings(matrix, pairs).withColumnsRenamed({"stars_a": "x", "stars_b": "y"})
-
-    bounded = materialize(moments.withColumns(fresh_slack(F.col("a_is_rounded") | F.col("b_is_rounded"))))
-    return settle(bounded, ["a", "b"], min_co_raters, common_ratings)
+    masses = TURNOVER if set(TURNOVER) <= set(moments.columns) else MASSES
+    return materialize(moments.withColumns(fresh_slack(F.col("a_is_rounded") | F.col("b_is_rounded"), masses)))
 
 
 def _correlation(moments: DataFrame, min_co_raters: int) -> Column:

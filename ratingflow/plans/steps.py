@@ -164,15 +164,21 @@ def centre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.with_pair_ids(matrix, sums.toDF("a", "b", "dot_product", "norm_a", "norm_b"))
 
 
+def _weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    (matrix, pairs), settings = _supported(spark, data_dir), Neighbourhood()
+    measured = similarity.with_correlation(matrix, pairs, settings.min_co_raters)
+    return similarity.with_pair_ids(matrix, similarity.with_weights(measured, settings))
+
+
 def similarity_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supported pair's similarity, and whether it is the fallback for want of any covariance."""
-    pairs = similarity.with_weights(supported_pairs(spark, data_dir), Neighbourhood())
+    pairs = _weighted(spark, data_dir)
     return pairs.select("item_a", "item_b", "similarity", F.isnull("correlation").alias("is_fallback"))
 
 
 def amplify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supported pair's similarity and the weight that it is amplified to."""
-    pairs = similarity.with_weights(supported_pairs(spark, data_dir), Neighbourhood())
+    pairs = _weighted(spark, data_dir)
     return pairs.select("item_a", "item_b", "similarity", "weight")
 
 

@@ -11,7 +11,7 @@ from ratingflow.jobs.rating_store import RatingStore
 from ratingflow.operators import exact, refresh
 from ratingflow.operators.matrix import RatingMatrix
 from ratingflow.operators.similarity import item_similarity
-from ratingflow.plans import streams, updates
+from ratingflow.plans import evaluation, steps, streams, updates
 from tests.awkward_tables import write_tables
 from tests.brute_force import BruteForce
 from tests.spelled_out import SpelledOut
@@ -120,3 +120,44 @@ def test_a_pair_is_recounted_only_once_its_slack_matters_and_is_then_exact_again
     assert (rate(3.7), recounted) == (touched, [])
     assert (rate(1e9), recounted) == (touched, [])
     assert (rate(1.0), recounted) == ([], touched)
+
+
+def assert_spelled_out(query, spark, folder: str) -> None:
+    actual = query(spark, folder).toArrow()
+    expected = [dict(zip(actual.column_names, row)) for row in getattr(SpelledOut(folder), query.__name__)()]
+    assert expected
+    assert_same_table(actual, pa.Table.from_pylist(expected, actual.schema))
+
+
+def test_leaving_out_a_huge_rating_gives_back_the_digits_of_the_others(spark, tmp_path):
+    odd = {("u00", "a"): 1e9, ("u01", "b"): 123456789.0, ("u02", "c"): 3.7, ("u03", "d"): 1e200}
+    constant = {(user, "e"): 3.7 for user in USERS} | {("u04", "e"): 1.1}
+    folder = write_tables(tmp_path, {"ratings": as_rows(grid("abcdef") | odd | constant)})
+    assert_spelled_out(evaluation.leave_one_out_cf, spark, folder)
+
+
+def test_every_fold_is_right_for_stars_that_differ_only_in_their_last_digits(spark, tmp_path):
+    dice, offsets = random.Random(3), {"a": 0, "b": 0, "c": 1e9, "d": 123456789, "e": 0.7}
+    ratings = [(f"u{n}", name, offsets[name] + float(dice.randint(1, 5))) for n in range(24) for name in offsets]
+    assert_spelled_out(evaluation.cross_validate_cf, spark, write_tables(tmp_path, {"ratings": ratings}))
+
+
+def test_a_corrected_rating_leaves_no_trace_in_the_later_weeks_of_a_backtest(spark, tmp_path):
+    odd = {("u00", "a"): 1e9, ("u01", "b"): 123456789.0, ("u02", "c"): 3.7, ("u03", "d"): 1e200}
+    corrections = [(*cell, None) for cell in odd]
+    weeks = [corrections, [("u09", name, 2.0) for name in "abcde"], [("u10", name, 4.1) for name in "abcde"]]
+    dated = [(*change, hour(168 * week)) for week, changes in enumerate(weeks) for change in changes]
+    feed = [
+        (number, user, business, stars, "withdraw" if stars is None else "rate", at, at)
+        for number, (user, business, stars, at) in enumerate(dated)
+    ]
+    folder = write_tables(tmp_path, {"ratings": as_rows(grid("abcde") | odd), "rating_events": feed})
+    assert_spelled_out(evaluation.weekly_backtest_cf, spark, folder)
+
+
+def test_the_single_steps_give_the_same_similarities_as_the_whole(spark, tmp_path):
+    ratings = {cell: stars + (1e9 if cell[1] == "a" else 0) for cell, stars in grid("abc").items()}
+    folder = write_tables(tmp_path, {"ratings": as_rows(ratings)})
+    expected = [(a, b, similarity) for a, b, _, similarity in true_pairs(ratings)]
+    for step in (steps.similarity_fallback, steps.amplify):
+        assert rows_of(step(spark, folder), "item_a", "item_b", "similarity") == expected
