@@ -17,13 +17,22 @@ from ratingflow.operators.joins import (
     attach_predictions,
     balanced_lookup,
     fan_out,
+    fits_one_tile,
     key_counts,
     only_keys_of,
     salted_lookup,
     spread,
+    spread_join,
 )
 from ratingflow.operators.matrix import CODE_COLUMNS, Codebook, RatingMatrix, assign_codes, distinct_items
-from ratingflow.operators.neighbours import Histories, Partners, find_neighbours, neighbour_candidates, weighted_rating
+from ratingflow.operators.neighbours import (
+    Histories,
+    Partners,
+    find_neighbours,
+    neighbour_candidates,
+    top_neighbours,
+    weighted_rating,
+)
 from ratingflow.operators.ratings import project_pairs, valid_ratings
 from ratingflow.operators.similarity import (
     both_ways,
@@ -212,26 +221,51 @@ def predict_from_links(
 ) -> DataFrame:
     """Score requests from the ``similarity`` of each ``business_id`` to each ``neighbour_id``.
 
-    Only the ratings of the requesting users, and the links that start at a requested business, have to be there.
+    Only the ratings of the requesting users, and the links that start at a requested business, have to be there. A
+    batch with no more candidates than one tile is scored by plain joins on the ids, with the same result: coding and
+    packing it would take a dozen steps, each longer than the scoring itself.
     """
-    spark = requests.sparkSession
+    rated, needed = concurrently(
+        requests.sparkSession,
+        lambda: materialize(only_keys_of(valid_ratings(ratings), requests, "user_id")),
+        lambda: only_keys_of(links, requests, "business_id"),
+    )
+    weights = needed.select("business_id", "neighbour_id", amplify(F.col("similarity"), settings.rho).alias("weight"))
+    route = _predict_by_ids if fits_one_tile(requests, rated, ["user_id"]) else _predict_by_codes
+    return route(rated, weights, requests, settings, name)
+
+
+def _predict_by_ids(
+    ratings: DataFrame, weights: DataFrame, requests: DataFrame, settings: Neighbourhood, name: str
+) -> DataFrame:
+    # Inside a struct, a null business is a key like any other.
+    item, key = F.struct("business_id").alias("item"), ["user_id", "item"]
+    keyed = requests.select("*", item)
+    histories = ratings.groupBy("user_id", F.col("business_id").alias("neighbour")).agg(F.max("stars").alias("stars"))
+    candidates = (
+        spread_join(keyed.select(*key).distinct(), histories, ["user_id"])
+        .join(weights.select(item, F.col("neighbour_id").alias("neighbour"), "weight"), ["item", "neighbour"], "left")
+        .withColumn("weight", F.coalesce("weight", fallback_weight(settings)))
+    )
+    scores = weighted_rating(top_neighbours(candidates, key, settings.k), key)
+    return attach_predictions(keyed, scores, key, settings.cold_start_stars, name).drop("item")
 
-    def code_histories() -> tuple[DataFrame, Codebook]:
-        rated = materialize(only_keys_of(valid_ratings(ratings), requests, "user_id"))
-        # A requested business needs a code even if none of these users rated it.
-        return rated, assign_codes(rated.union(project_pairs(requests).withColumn("stars", F.lit(DEFAULT_STARS))))
+
+def _predict_by_codes(
+    ratings: DataFrame, weights: DataFrame, requests: DataFrame, settings: Neighbourhood, name: str
+) -> DataFrame:
+    # A requested business needs a code even if none of these users rated it.
+    codes = assign_codes(ratings.union(project_pairs(requests).withColumn("stars", F.lit(DEFAULT_STARS))))
 
     def lay_out_partners() -> Partners:
-        coded = codes.businesses.encode(needed, "business_id", "item")
+        coded = codes.businesses.encode(weights, "business_id", "item")
         coded = codes.businesses.encode(coded, "neighbour_id", "neighbour")
-        weight = amplify(F.col("similarity"), settings.rho).alias("weight")
-        return Partners.of(coded.select("item", "neighbour", weight), fallback_weight(settings))
+        return Partners.of(coded.select("item", "neighbour", "weight"), fallback_weight(settings))
 
-    (rated, codes), needed = concurrently(spark, code_histories, lambda: only_keys_of(links, requests, "business_id"))
     prepared = concurrently(
-        spark,
+        requests.sparkSession,
         lambda: materialize(codes.encode(requests)),
-        lambda: Histories.of(RatingMatrix.of(rated, codes=codes)),
+        lambda: Histories.of(RatingMatrix.of(ratings, codes=codes)),
         lay_out_partners,
     )
     return predict_coded(*prepared, settings, name)

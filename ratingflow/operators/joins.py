@@ -52,17 +52,26 @@ def _tile_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(TILE_ROWS_SETTING, str(_DEFAULT_TILE_ROWS)))
 
 
-def _heavy_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that need more than one tile, with the number of blocks for each side."""
-    tile_rows = _tile_rows(left)
-    # Counting at least one row per side also tiles a hot key that the other side lacks.
+def fits_one_tile(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether both sides and their whole inner join are within ``spark.ratingflow.tileRows``, so no key can be hot."""
+    joined_rows = F.zeroifnull(F.sum(F.col("left").cast("double") * F.col("right")))
+    return _sizes_by_key(left, right, keys).agg(joined_rows).first()[0] <= _tile_rows(left)
+
+
+def _sizes_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Counting at least one row per side also covers a hot key that the other side lacks.
     is_left, one = F.col("is_left"), F.lit(1)
-    sizes = (
+    return (
         left.select(*keys, F.lit(True).alias("is_left"))
         .union(right.select(*keys, F.lit(False)))
         .groupBy(*keys)
         .agg(F.greatest(F.count_if(is_left), one).alias("left"), F.greatest(F.count_if(~is_left), one).alias("right"))
     )
+
+
+def _heavy_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that need more than one tile, with the number of blocks for each side."""
+    tile_rows, sizes = _tile_rows(left), _sizes_by_key(left, right, keys)
     blocks = [
         F.least(F.ceil(F.col(side) / math.sqrt(tile_rows)), F.lit(_MOST_BLOCKS)).alias(f"{side}_blocks")
         for side in ("left", "right")
@@ -159,9 +168,15 @@ def attach_predictions(
     return scored.select(*requests.columns, F.coalesce(name, F.lit(float(default))).alias(name))
 
 
+def key_filter(wanted: DataFrame, *keys: str) -> DataFrame:
+    """The right side of a semi-join on these keys. Removing repeats is worth a shuffle only if it is not broadcast."""
+    wanted = wanted.select(*keys)
+    return wanted if _fits_broadcast(wanted) else wanted.distinct()
+
+
 def only_keys_of(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """The rows whose keys occur in ``wanted``. If those are few, ``rows`` is scanned but not shuffled."""
     wanted = wanted.select(*keys)
     # Stored, the keys have a known size, and Spark can see whether to broadcast them.
-    known = wanted.distinct() if _fits_broadcast(wanted) else materialize(wanted.distinct())
+    known = wanted if _fits_broadcast(wanted) else materialize(wanted.distinct())
     return balanced_lookup(rows, known, keys, "left_semi").select(*rows.columns)

@@ -8,17 +8,21 @@ one writer at a time.
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratingflow.operators.joins import key_filter
 from ratingflow.sources.folders import child, matching, size_in_bytes
 from ratingflow.sources.scratch import materialize, scratch_scope
 
 BUCKET_ROWS_SETTING = "spark.ratingflow.bucketRows"
 _DEFAULT_BUCKET_ROWS = 2_000_000
 _MOST_PENDING_SHARE = 1 / 8
+# A finished folder never changes, so the files of the last few reads need not be listed again.
+_REMEMBERED_READS = 4
 _SNAPSHOT_LEVELS = ("table_rows", "buckets", "bucket")
 _MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -29,6 +33,7 @@ class BatchTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, split_by: Sequence[str] = ()) -> None:
         self.spark, self.path, self.schema, self.split_by = spark, path, schema, split_by
         self.columns = StructType.fromDDL(schema).names
+        self._open = lru_cache(_REMEMBERED_READS)(self._open)
 
     def finished(self, batch: int | str = "*") -> dict[int, str]:
         """The folder of the finished attempt at each batch."""
@@ -58,10 +63,13 @@ class BatchTable:
     def read(self, batches: Sequence[int] | None = None, numbered: bool = False) -> DataFrame:
         """The rows of the given batches, or of all finished ones; ``numbered`` adds their ``batch``."""
         finished = self.finished()
-        folders = [finished[batch] for batch in (finished if batches is None else batches)]
+        rows = self._open(*[finished[batch] for batch in (finished if batches is None else batches)])
+        return rows if numbered else rows.drop("batch")
+
+    def _open(self, *folders: str) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, batch bigint, attempt string")
         rows = reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet()
-        return rows.select(*self.columns, *(["batch"] if numbered else []))
+        return rows.select(*self.columns, "batch")
 
 
 @dataclass
@@ -135,7 +143,7 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, version: int | None = None, by: Sequence[str] | None = None) -> DataFrame:
         """The rows that agree with one in ``wanted`` on the keys, or on ``by``, which must cover ``bucket_by``."""
         by, rows = list(by or self.keys), self.read_around(wanted, version)
-        return rows.join(wanted.select(*by).distinct(), by, "left_semi").select(*self.columns)
+        return rows.join(key_filter(wanted, *by), by, "left_semi").select(*self.columns)
 
     def obsolete_folders(self, oldest_needed: int) -> list[str]:
         """The folders that no read of version ``oldest_needed`` or later opens; a retention job may remove them."""

@@ -9,6 +9,7 @@ import pytest
 
 from ratingflow.jobs.publish import PublishedModel, publish_model
 from ratingflow.jobs.rating_store import RatingStore
+from ratingflow.operators import item_cf, refresh
 from ratingflow.operators.item_cf import ItemCF
 from ratingflow.operators.profile_model import ProfileModel
 from ratingflow.settings import Boosting, Neighbourhood
@@ -22,6 +23,7 @@ from tests.test_updates import events
 
 SETTINGS = Neighbourhood(min_co_raters=3)
 TOWNS = 1_000
+LINKS = "business_id string, neighbour_id string, similarity double"
 
 
 @pytest.fixture(scope="module")
@@ -103,6 +105,40 @@ def test_one_new_rating_opens_only_the_buckets_of_its_user_and_businesses(crampe
     assert_current(store, new, [*asked, ("r", "x")])
 
 
+def test_a_pair_with_too_short_a_rater_list_is_not_counted(spark, tmp_path, monkeypatch):
+    ratings = [("p", "x", 1.0), ("q", "x", 3.0), ("r", "x", 5.0), ("s", "rare", 4.0), ("p", "rare", 2.0)]
+    store = RatingStore(spark, str(tmp_path), SETTINGS)
+    store.load_ratings(frame(spark, ratings, "ratings"))
+    store.refresh_similarities()
+    store.merge_events(events(spark, (1, "s", "x", 2.0, 1)))
+    with monkeypatch.context() as patch:
+        patch.delattr(refresh, "_recount")
+        store.refresh_similarities()
+    assert rows_of(store.similarities(), "item_a", "item_b", "co_raters") == [("x", "x", 4)]
+
+    store.merge_events(events(spark, (2, "q", "rare", 1.0, 2)))
+    store.refresh_similarities()
+    moves = rows_of(store.similarity_moves(1), "item_a", "item_b", "old_co_raters", "new_co_raters")
+    assert moves == [("rare", "rare", 2, 3), ("rare", "x", 2, 3)]
+
+
+@pytest.mark.parametrize(("session", "unused_way"), [("spark", "_predict_by_codes"), ("cramped", "_predict_by_ids")])
+def test_a_batch_scores_the_same_by_ids_and_by_codes(request, monkeypatch, session, unused_way):
+    spark, dice, settings = request.getfixturevalue(session), random.Random(5), Neighbourhood(min_co_raters=4, k=3)
+    names = ["a", "B", "b", "b ", "é", "\uff5e", "\U0001f600", ""]
+    ratings = [(f"u{dice.randrange(12)}", dice.choice(names), float(dice.randint(1, 5))) for _ in range(90)]
+    ratings += [("u0", None, 3.0), (None, "a", 3.0), ("u12", "a", float("nan"))]
+    truth = BruteForce(ratings, settings)
+    links = [(a, b, truth.similarity(a, b)) for a in names for b in names if len(truth.common(a, b)) > 3]
+    pairs = [(user, business) for user in [None, *(f"u{n}" for n in range(13))] for business in [*names, "new", None]]
+
+    monkeypatch.delattr(item_cf, unused_way)
+    tables = frame(spark, ratings, "ratings"), frame(spark, links, LINKS), requests_for(spark, pairs * 2)
+    scored = item_cf.predict_from_links(*tables, settings, "score")
+    assert scored.columns == ["request_id", "user_id", "business_id", "score"]
+    assert in_request_order(scored, "score") == pytest.approx([truth.predict(*pair) for pair in pairs * 2])
+
+
 def test_a_moved_link_of_a_much_requested_business_spares_its_other_requests(cramped, store, ratings, asked, opened):
     store.merge_events(events(cramped, (1, "u0", "b0-3", 0.5, 1)))
     store.refresh_similarities()
