@@ -14,6 +14,7 @@ _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sideba
 _NEUTRAL_NAMES = "wrap wrapper container inner row col box block grid page site layout item area".split()
 _CONTENT_NAMES = HINT_WORDS["content"].split()
 _SIGNATURES = ["<div>{}</div>", "<p><b>{}</b></p>", "<b>{}</b>", '<a href="/">{}</a>', "<h4>{}</h4>", ""]
+_HEADLINES = {"<h1>{}</h1>": 13, "<h2>{}</h2>": 4, "<p>{}</p>": 1, "<div>{}</div>": 1, "": 2}
 _FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit".split()
 
 _Part = Callable[[], str]
@@ -112,8 +113,8 @@ class _Page:
     def _heading(self) -> str:
         return "<h{0}>{1}</h{0}>".format(self._dice.randint(2, 4), self._phrase(2))
 
-    def _blurb(self, size: float) -> str:
-        blurb = f"{self._sentence(size)} {self._some(0.35, self._link)}"
+    def _blurb(self, size: float, start: str = "") -> str:
+        blurb = f"{start}{self._sentence(size)} {self._some(0.35, self._link)}"
         return f"<p>{blurb}</p>" if self._chance(0.5) else blurb
 
     def _menu(self) -> str:
@@ -129,7 +130,8 @@ class _Page:
         return self._box("header", self._wrapped(brand + tagline + self._mixed((0.6, self._menu), (0.2, self._form))))
 
     def _footer(self) -> str:
-        lines = self._repeated(1, 2, lambda: self._blurb(self._dice.choice([6, 12, 35])))
+        sign = self._some(0.5, lambda: "&copy; ")
+        lines = self._repeated(1, 2, lambda: self._blurb(self._dice.choice([6, 12, 35]), sign))
         return self._box("footer", self._wrapped(self._some(0.5, self._menu) + lines))
 
     def _notice(self) -> str:
@@ -211,27 +213,40 @@ class _Page:
         }
         return self._dice.choices(list(makers), list(makers.values()))[0]()
 
+    def _in_parts(self, parts: list[str], tag: str) -> str:
+        """An article in sibling boxes, which may be interrupted and need not have a box around them all."""
+        interruptions = [
+            lambda: self._box(self._dice.choice(["header", "notice"]), self._blurb(12), "div", surely_named=True),
+            lambda: self._advert(surely_named=True),
+            lambda: self._teasers(surely_named=True),
+        ]
+        between = self._some(0.7 * self._named, self._dice.choice(interruptions))
+        name = self._some(0.3 * self._named, lambda: f' class="{self._name("content")}"')
+        whole = between.join(f"<{tag}{name}>{part}</{tag}>" for part in parts)
+        return self._box("content", whole, "article") if self._chance(0.45) else whole
+
     def _article(self, is_boxed: bool = True) -> str:
         dice = self._dice
-        level = dice.choice([1] * 7 + [2, 2, 0])
-        head = f"<h{level}>{self._main(7, False)}</h{level}>" if level else ""
-        self._headline = escape(self.main_blocks[-1]) if level else ""
+        [headline] = dice.choices(list(_HEADLINES), list(_HEADLINES.values()))
+        head = headline and headline.format(self._main(7, is_prose=self._chance(0.2)))
+        self._headline = headline and escape(self.main_blocks[-1])
         head += self._some(0.3 * self._named, lambda: self._box("meta", self._phrase(4), surely_named=True))
         head = self._box("header", head) if self._chance(0.2) else head
 
         paragraph = dice.choice(["<p>{}</p>"] * 10 + ["<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>"])
         most = dice.choice([1, 3, 6, 10, 20] if self._named or self._semantic else [5, 10, 20])
 
-        def blocks() -> str:
+        def blocks(most: int = most) -> str:
             first = paragraph.format(self._main(self._paragraph_words))
-            return first + self._repeated(most // 3, most - 1, lambda: self._story_block(paragraph))
+            return first + self._repeated(most // 5, most - 1, lambda: self._story_block(paragraph))
 
         section = dice.choice(["section", "div"])
-        if is_boxed and self._chance(0.15 * self._named):
-            parts = [f"<{section}>{part}</{section}>" for part in (head + blocks(), blocks())]
-            interruption = self._box(dice.choice(["advert", "header", "notice"]), self._blurb(12), "div", True)
-            whole = interruption.join(parts)
-            return self._box("content", whole, "article") if self._chance(0.6) else f"<div>{whole}</div>"
+        if is_boxed and self._chance(0.22):
+            sizes = dice.choice([(most, most), (most, 2), (most, 2), (2, most), (3, most, 3)])
+            first, *others = map(blocks, sizes)
+            return self._in_parts([head + first, *others], section)
+        if is_boxed and self._chance(0.06 * (1 - self._semantic)):
+            return f"<table><tr><td>{head}</td></tr><tr><td>{blocks()}</td></tr></table>"
         story = self._repeated(2, 3, lambda: f"<{section}>{blocks()}</{section}>") if self._chance(0.15) else blocks()
         if not is_boxed:
             return head + story

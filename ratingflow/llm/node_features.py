@@ -10,7 +10,8 @@ from ratingflow.llm.dom import HINTS, KINDS, Forest, Node
 
 _CONTENT = 1 << HINTS.index("content")
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
-_LONG_RUN = 80
+_COPYRIGHT_SIGN = "©"
+_SHORT_RUN, _LONG_RUN = 30, 80
 # The main container of a page is the element with the most plain text in the runs this close below it.
 _CREDIT_BY_DISTANCE = (1.0, 1.0, 0.5, 0.25)
 _MARGIN_DISCOUNT = 0.02
@@ -30,15 +31,21 @@ class _Trees:
         self.own = Node(*np.array(forest.nodes, np.int64).reshape(-1, len(Node._fields)).T)
         self.index, self.end, self.parent = np.arange(len(forest.nodes)), np.array(forest.ends, int), self.own.parent
         self.is_text = self.own.kind == KINDS.index("text")
+        self.in_heading = self.is_text & self.is_a("title", "heading")[self.parent]
         self.root = self.nearest(self.parent == self.index)
         self.ends_sentence = np.array([text.endswith(_SENTENCE_ENDS) for text in forest.texts], bool)
+        self.claims_rights = np.array([_COPYRIGHT_SIGN in text for text in forest.texts], bool)
         self.chars, self.runs = self.below(self.own.chars), self.below(self.is_text)
         self.plain = self.chars - self.below(self.own.link_chars)
         self.link_share = 1 - _ratio(self.plain, self.chars)
         self.page_share = _ratio(self.plain, self.plain[self.root])
         self.titles, self.articles = self.below(self.is_a("title")), self.below(self.is_a("article"))
         self.controls = self.below(self.own.controls)
-        self.echoes = self.below(self.own.echoes_title & self.is_a("title", "heading")[self.parent])
+        # Plain text that repeats the page's title is its headline only if no heading does so.
+        in_headline = (self.own.echoes_title > 0) & self.in_heading
+        may_stand_in = (self.below(in_headline)[self.root] == 0) & (self.own.link_chars == 0)
+        self.is_echo = in_headline | (self.own.echoes_title > 0) & may_stand_in
+        self.echoes = self.below(self.is_echo)
         self.has_content_hint = self.own.hints & _CONTENT > 0
         has_other_hint = self.own.hints > _CONTENT
         # A class such as "sidebar-right", or a form, can sit on the article or on an element around it.
@@ -98,6 +105,7 @@ def _subtree_features(trees: _Trees) -> dict[str, np.ndarray]:
         "page_share": trees.page_share,
         "unmarked_share": trees.unmarked_share,
         "controls": trees.controls,
+        "copyright_share": _ratio(trees.below(trees.own.chars * trees.claims_rights), trees.chars),
         "titles": trees.titles,
         "articles": trees.articles,
         "title_echoes": trees.echoes,
@@ -120,6 +128,7 @@ def _hint_features(trees: _Trees) -> dict[str, np.ndarray]:
         "margin_articles": in_margin * trees.articles[margin],
         "content_below_margin": depth[content] - depth[margin],
         "margin_share": _ratio(trees.below(trees.own.chars * in_margin), trees.chars),
+        **{f"page_has_{name}": trees.below(hinted[name])[trees.root] > 0 for name in ("footer", "sidebar", "comment")},
         "page_articles": trees.articles[trees.root],
         "page_margins": trees.below(margin == trees.index)[trees.root] - 1,
     }
@@ -169,8 +178,9 @@ def _place_features(trees: _Trees) -> dict[str, np.ndarray]:
         weight, ancestor = weight * (ancestor != trees.root), trees.parent[ancestor]
         credit += share * np.bincount(ancestor, weight, len(index))
     main = trees.best_of_page(credit * ~trees.is_a("paragraph", "title", "heading", "item") * (1 + 1e-6 * depth))
-    is_title = trees.is_a("title") & (trees.chars > 0) | trees.is_a("heading") & (trees.echoes > 0)
-    title = trees.best_of_page(is_title * (trees.echoes + 1 / (2 + np.abs(index - main))))
+    is_headline = trees.is_a("title") & (trees.chars > 0) | trees.is_a("heading") & (trees.echoes > 0)
+    is_title = is_headline | trees.is_echo & ~trees.in_heading & ~trees.in_margin
+    title = trees.best_of_page(is_title * (trees.echoes + is_headline / 2 + 1 / (3 + np.abs(index - main))))
 
     features = {"depth": depth, "position": _ratio(before - before[trees.root], trees.chars[trees.root])}
     for name, mark, exists in (("main", main, True), ("title", title, is_title[title])):
@@ -183,4 +193,32 @@ def _place_features(trees: _Trees) -> dict[str, np.ndarray]:
             "depth_shared_with": depth[meeting],
         }
         features |= {f"{relation}_{name}": np.where(exists, values, -1) for relation, values in relative.items()}
-    return features | {"credit_share": _ratio(credit, credit[main]), "main_page_share": trees.page_share[main]}
+    features |= {"credit_share": _ratio(credit, credit[main]), "main_page_share": trees.page_share[main]}
+    return features | _branch_features(trees, main, np.where(is_title[title], title, main))
+
+
+def _branch_features(trees: _Trees, main: np.ndarray, title: np.ndarray) -> dict[str, np.ndarray]:
+    """What a node's branch is like: the largest subtree around it that does not hold the main container.
+
+    A branch in which the article goes on is bare paragraphs. Comments have a signature to every few of them, a
+    sidebar starts with a heading or has links, and a footer comes last.
+    """
+    branch = trees.nearest(trees.holds(main)[trees.parent])
+    is_run = trees.is_text & ~trees.in_margin
+    chars, is_paragraph = trees.own.chars * is_run, trees.is_a("paragraph")[trees.parent]
+    is_level = trees.own.depth == trees.own.depth[main] + 2
+    runs_before, run_nodes = bounds_of(trees.is_text), np.append(np.flatnonzero(trees.is_text), 0)
+    first_run = run_nodes[runs_before[:-1]]
+    own = {
+        "paragraph_share": _ratio(trees.below(chars * is_paragraph), trees.below(chars)),
+        "level_share": _ratio(trees.below(chars * is_paragraph * is_level), trees.below(chars)),
+        "short_run_share": _ratio(trees.below(is_run & (chars < _SHORT_RUN)), trees.below(is_run)),
+        "relative_run": _ratio(_ratio(trees.chars, trees.runs), _ratio(trees.chars, trees.runs)[main]),
+        "link_share": trees.link_share,
+        "runs": trees.runs,
+        "starts_with_heading": trees.in_heading[first_run],
+        "holds_title": trees.holds(title),
+        "copyrights": trees.below(trees.claims_rights),
+        "runs_after": runs_before[trees.end[trees.root]] - runs_before[trees.end],
+    }
+    return {f"branch_{name}": values[branch] for name, values in own.items()}

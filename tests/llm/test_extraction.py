@@ -12,6 +12,7 @@ from ratingflow.llm.boosted_trees import BoostedTrees
 from ratingflow.llm.dom import parse_pages
 from ratingflow.llm.layouts import compose_page
 from tests.llm.corpus import assert_passed_through, documents, in_order, prose
+from tests.llm.sites import TEMPLATES, set_in
 from tests.support import frame
 
 PAGES = "page_id bigint, html string"
@@ -123,6 +124,22 @@ def test_hand_written_sites_give_their_article(model, site):
     assert " ".join(blocks) == " ".join([TITLE, *STORY])
 
 
+@pytest.mark.parametrize("template", TEMPLATES)
+def test_articles_of_any_length_are_found_in_hand_written_templates(model, template):
+    rng = random.Random(5)
+    stories = [[f"{prose(rng, rng.randint(15, 90))}." for _ in range(rng.randint(3, 12))] for _ in range(60)]
+    articles = [[" ".join(block.split()) for block in (prose(rng, 7), *story)] for story in stories]
+    found = extraction.main_blocks([set_in(TEMPLATES[template], blocks, rng) for blocks in articles], model)
+    right = sum(len(block) for blocks, article in zip(found, articles) for block in blocks if block in article)
+    for pages in (found, articles):
+        assert right / sum(len(block) for blocks in pages for block in blocks) > 0.97
+
+
+def test_a_headline_that_the_first_paragraph_repeats_is_kept_twice(model):
+    blocks = [TITLE, TITLE, *STORY]
+    assert extraction.main_blocks([set_in(TEMPLATES["blog theme"], blocks, random.Random(6))], model) == [blocks]
+
+
 def test_a_mere_fragment_is_its_own_main_text(model):
     fragments = ["just text", "<p>Hello</p>", "<article>a &amp; b</article>", "<p>One.<p>Two."]
     assert extraction.main_blocks(fragments, model) == [["just text"], ["Hello"], ["a & b"], ["One.", "Two."]]
