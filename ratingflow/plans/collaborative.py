@@ -17,8 +17,7 @@ def co_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lined-up and centred ratings behind every pair of businesses with enough common raters."""
     matrix = RatingMatrix.of(read_table(spark, data_dir, "ratings"))
     pairs = supported_pairs(matrix, Neighbourhood().min_co_raters).where("a < b")
-    rows = similarity.centre_ratings(matrix, pairs)
-    return matrix.users.decode(similarity.with_pair_ids(matrix, rows), user="user_id")
+    return similarity.centre_ratings(matrix, pairs, named=True)
 
 
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from ratingflow.operators import districts
-from ratingflow.plans import recommendations
+from ratingflow.plans import collaborative, recommendations
 from ratingflow.sources.scratch import SHUFFLE_CLEANUP_SETTING, transient_shuffles
 from tests.awkward_tables import write_tables
 from tests.support import assert_same_table, run_sql
@@ -62,3 +62,9 @@ def test_overlapping_blocks_leave_shuffle_cleanup_as_it_was(spark):
         first.__exit__(None, None, None)
         assert session.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
     assert session.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+
+
+def test_co_ratings_are_never_shuffled_and_neither_is_a_rater_list_per_pair(large, town):
+    traffic = checked(collaborative.co_ratings, large, town)
+    assert traffic.most_rows() < traffic.result.num_rows / 10
+    assert 0 < traffic.most_rows("raters") < PAIRS / 4
