@@ -4,12 +4,16 @@ import random
 
 import pytest
 
+from ratingflow.jobs.rating_store import RatingStore
 from ratingflow.operators import districts
 from ratingflow.plans import collaborative, recommendations
 from ratingflow.sources.scratch import SHUFFLE_CLEANUP_SETTING, transient_shuffles
+from ratingflow.sources.stored import BatchTable
+from ratingflow.sources.tables import read_table
 from tests.awkward_tables import write_tables
 from tests.support import assert_same_table, run_sql
 from tests.test_queries_match_sql import STATEMENTS
+from tests.test_updates import events
 from tests.traffic import Traffic
 
 USERS, BUSINESSES, HISTORY = 60, 60, 45
@@ -68,3 +72,21 @@ def test_co_ratings_are_never_shuffled_and_neither_is_a_rater_list_per_pair(larg
     traffic = checked(collaborative.co_ratings, large, town)
     assert traffic.most_rows() < traffic.result.num_rows / 10
     assert 0 < traffic.most_rows("raters") < PAIRS / 4
+
+
+def test_the_steps_of_a_store_free_their_scratch_tables_and_shuffle_files(spark, town, tmp_path, monkeypatch):
+    session, cleanup, write = spark.newSession(), set(), BatchTable.write
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path / "scratch"))
+
+    def note_and_write(table, rows, batch):
+        cleanup.add(session.conf.get(SHUFFLE_CLEANUP_SETTING))
+        write(table, rows, batch)
+
+    monkeypatch.setattr(BatchTable, "write", note_and_write)
+    store = RatingStore(session, str(tmp_path / "store"))
+    store.load_ratings(read_table(session, town, "ratings"))
+    store.merge_events(events(session, (1, "u0", "b0", 0.5, 1)))
+    store.refresh_predictions(read_table(session, town, "requests"))
+    assert store.predictions.read().count() == UNRATED
+    assert cleanup == {"true"} and not list((tmp_path / "scratch").iterdir())
