@@ -6,7 +6,7 @@ import pytest
 
 from ratingflow.jobs.rating_store import RatingStore
 from ratingflow.operators import districts
-from ratingflow.plans import collaborative, recommendations
+from ratingflow.plans import collaborative, recommendations, steps
 from ratingflow.sources.scratch import SHUFFLE_CLEANUP_SETTING, transient_shuffles
 from ratingflow.sources.stored import BatchTable
 from ratingflow.sources.tables import read_table
@@ -90,3 +90,8 @@ def test_the_steps_of_a_store_free_their_scratch_tables_and_shuffle_files(spark,
     store.refresh_predictions(read_table(session, town, "requests"))
     assert store.predictions.read().count() == UNRATED
     assert cleanup == {"true"} and not list((tmp_path / "scratch").iterdir())
+
+
+def test_pairing_does_not_shuffle_an_entry_per_pair_of_ratings(large, town):
+    bytes_of_all_pairings = 16 * USERS * HISTORY * HISTORY / 2
+    assert checked(steps.supported_pairs, large, town).most_bytes() < bytes_of_all_pairings / 3
