@@ -95,3 +95,9 @@ def test_the_steps_of_a_store_free_their_scratch_tables_and_shuffle_files(spark,
 def test_pairing_does_not_shuffle_an_entry_per_pair_of_ratings(large, town):
     bytes_of_all_pairings = 16 * USERS * HISTORY * HISTORY / 2
     assert checked(steps.supported_pairs, large, town).most_bytes() < bytes_of_all_pairings / 3
+
+
+def test_requested_weights_move_neither_a_list_per_pair_nor_sums_beside_ids(large, town):
+    traffic = checked(collaborative.requested_weights, large, town)
+    assert 0 < traffic.most_rows("raters") < PAIRS / 4
+    assert traffic.most_rows("item_a", "sum_xy") == 0
