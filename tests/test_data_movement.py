@@ -6,7 +6,7 @@ import pytest
 
 from ratingflow.jobs.rating_store import RatingStore
 from ratingflow.operators import districts
-from ratingflow.plans import collaborative, recommendations, steps
+from ratingflow.plans import collaborative, evaluation, recommendations, steps
 from ratingflow.sources.scratch import SHUFFLE_CLEANUP_SETTING, transient_shuffles
 from ratingflow.sources.stored import BatchTable
 from ratingflow.sources.tables import read_table
@@ -101,3 +101,9 @@ def test_requested_weights_move_neither_a_list_per_pair_nor_sums_beside_ids(larg
     traffic = checked(collaborative.requested_weights, large, town)
     assert 0 < traffic.most_rows("raters") < PAIRS / 4
     assert traffic.most_rows("item_a", "sum_xy") == 0
+
+
+def test_leave_one_out_moves_each_weight_once(large, town):
+    traffic = checked(evaluation.leave_one_out_cf, large, town)
+    assert traffic.most_rows("weights") == 0 and traffic.most_rows("history") == USERS
+    assert 0 < traffic.most_rows("weight") <= RATINGS * HISTORY / 2
