@@ -5,13 +5,13 @@ import random
 import pytest
 
 from ratingflow.jobs.rating_store import RatingStore
-from ratingflow.operators import districts
-from ratingflow.plans import collaborative, evaluation, recommendations, steps
+from ratingflow.operators import districts, refresh
+from ratingflow.plans import collaborative, evaluation, recommendations, steps, updates
 from ratingflow.sources.scratch import SHUFFLE_CLEANUP_SETTING, transient_shuffles
 from ratingflow.sources.stored import BatchTable
 from ratingflow.sources.tables import read_table
 from tests.awkward_tables import write_tables
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, hour, run_sql
 from tests.test_queries_match_sql import STATEMENTS
 from tests.test_updates import events
 from tests.traffic import Traffic
@@ -107,3 +107,27 @@ def test_leave_one_out_moves_each_weight_once(large, town):
     traffic = checked(evaluation.leave_one_out_cf, large, town)
     assert traffic.most_rows("weights") == 0 and traffic.most_rows("history") == USERS
     assert 0 < traffic.most_rows("weight") <= RATINGS * HISTORY / 2
+
+
+@pytest.fixture(scope="module")
+def swept(spark, tmp_path_factory):
+    """Villages made up for the test, and a feed that adds, changes or withdraws 7,200 of their ratings in one week."""
+    dice = random.Random(12)
+    cells = [(f"u{user}", f"b{user // 15}-{business}") for user in range(3_000) for business in range(5)]
+    ratings = [(*cell, float(dice.randint(1, 5))) for cell in cells if dice.random() < 0.85]
+    changes = [(*cell, dice.choice([None, 1.5, 2.5, 3.5, 4.5])) for cell in dice.sample(cells, 7_200)]
+    feed = [(n, *row, "rate" if row[2] else "withdraw", hour(n / 60), hour(n / 60)) for n, row in enumerate(changes)]
+    requests = [(n, *cell, None, None) for n, cell in enumerate(cells[::20])]
+    tables = {"ratings": ratings, "rating_events": feed, "requests": requests}
+    return write_tables(tmp_path_factory.mktemp("villages"), tables)
+
+
+def assert_right_without_narrowing(query, spark, folder, monkeypatch) -> None:
+    monkeypatch.delattr(refresh, "_histories_of_changers")
+    result = query(spark, folder).toArrow()
+    assert result.num_rows > 0
+    assert_same_table(result, run_sql(STATEMENTS[query], folder))
+
+
+def test_sweeping_changes_refresh_predictions_without_a_search_for_what_they_touch(spark, swept, monkeypatch):
+    assert_right_without_narrowing(updates.refresh_predictions, spark, swept, monkeypatch)
