@@ -6,12 +6,17 @@ import pytest
 
 from ratingflow.jobs.rating_store import RatingStore
 from ratingflow.operators import districts, refresh
+from ratingflow.operators.item_cf import ItemCF
+from ratingflow.operators.profile_model import ProfileModel
+from ratingflow.operators.recommend import Recommender
 from ratingflow.plans import collaborative, evaluation, recommendations, steps, updates
+from ratingflow.settings import Boosting
 from ratingflow.sources.scratch import SHUFFLE_CLEANUP_SETTING, transient_shuffles
 from ratingflow.sources.stored import BatchTable
 from ratingflow.sources.tables import read_table
+from tests import support
 from tests.awkward_tables import write_tables
-from tests.support import assert_same_table, hour, run_sql
+from tests.support import assert_same_table, frame, hour, rows_of, run_sql
 from tests.test_queries_match_sql import STATEMENTS
 from tests.test_updates import events
 from tests.traffic import Traffic
@@ -131,3 +136,18 @@ def assert_right_without_narrowing(query, spark, folder, monkeypatch) -> None:
 
 def test_sweeping_changes_refresh_predictions_without_a_search_for_what_they_touch(spark, swept, monkeypatch):
     assert_right_without_narrowing(updates.refresh_predictions, spark, swept, monkeypatch)
+
+
+def test_reranking_looks_up_ids_only_for_the_finished_lists(large, town):
+    ratings = read_table(large, town, "ratings")
+    users = frame(large, [(n, f"u{n}", n, 1.0 + n % 5) for n in range(USERS - 5)], support.USERS)
+    businesses = frame(large, [(n, f"b{n}", n, 1.0 + n % 4) for n in range(BUSINESSES - 5)], support.BUSINESSES)
+    model = ProfileModel.of(ratings, users, businesses, Boosting(trees=1, depth=4))
+    recommender = Recommender.of(ItemCF.fit(ratings)).stored()
+    traffic = Traffic(recommender.reranked, model, 1)
+    assert traffic.most_rows("item", "user_id") == USERS
+
+    scored = rows_of(model.predict(recommender.matrix.decode(recommender.scores)))
+    blends = sorted((-round(0.9 * trees + 0.1 * cf, 9), business, user) for user, business, cf, trees in scored)
+    best = {user: (business, pytest.approx(-score)) for score, business, user in reversed(blends)}
+    assert {row["user_id"]: (row["business_id"], row["score"]) for row in traffic.result.to_pylist()} == best
