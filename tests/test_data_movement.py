@@ -7,6 +7,7 @@ import pytest
 from ratingflow.jobs.rating_store import RatingStore
 from ratingflow.operators import districts, refresh
 from ratingflow.operators.item_cf import ItemCF
+from ratingflow.operators.joins import balanced_lookup
 from ratingflow.operators.profile_model import ProfileModel
 from ratingflow.operators.recommend import Recommender
 from ratingflow.plans import collaborative, evaluation, recommendations, steps, updates
@@ -151,3 +152,17 @@ def test_reranking_looks_up_ids_only_for_the_finished_lists(large, town):
     blends = sorted((-round(0.9 * trees + 0.1 * cf, 9), business, user) for user, business, cf, trees in scored)
     best = {user: (business, pytest.approx(-score)) for score, business, user in reversed(blends)}
     assert {row["user_id"]: (row["business_id"], row["score"]) for row in traffic.result.to_pylist()} == best
+
+
+def test_a_lookup_without_hot_keys_is_one_plain_join(large):
+    rows, table = large.range(5_000).toDF("key"), large.range(100).selectExpr("id AS key", "-id AS value")
+    traffic = Traffic(balanced_lookup, rows, table, ["key"], "left")
+    assert (traffic.result.num_rows, traffic.result["value"].null_count) == (5_000, 4_900)
+    assert sorted(sorted(shuffle.columns) for shuffle in traffic.shuffles) == [["key"], ["key", "value"]]
+
+
+def test_a_hot_key_is_spotted_among_millions_of_rows(large):
+    rows = large.range(0, 4_000_000, numPartitions=8).selectExpr("if(id % 8 > 0, 0, id) AS key")
+    found = balanced_lookup(rows, large.range(100).toDF("key"), ["key"], "left")
+    sizes = [size for _, size in rows_of(found.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert sum(sizes) == 4_000_000 and max(sizes) < 3_000_000
