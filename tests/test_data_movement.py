@@ -166,3 +166,9 @@ def test_a_hot_key_is_spotted_among_millions_of_rows(large):
     found = balanced_lookup(rows, large.range(100).toDF("key"), ["key"], "left")
     sizes = [size for _, size in rows_of(found.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
     assert sum(sizes) == 4_000_000 and max(sizes) < 3_000_000
+
+
+def test_cross_validation_moves_no_list_per_pair_or_held_out_rating(large, town):
+    traffic = checked(evaluation.cross_validate_cf, large, town)
+    assert 0 < traffic.most_rows("history") < RATINGS / 2
+    assert 0 < traffic.most_rows("raters") < PAIRS / 4
