@@ -10,7 +10,7 @@ from ratingflow.operators.item_cf import ItemCF
 from ratingflow.operators.joins import balanced_lookup
 from ratingflow.operators.profile_model import ProfileModel
 from ratingflow.operators.recommend import Recommender
-from ratingflow.plans import collaborative, evaluation, recommendations, steps, updates
+from ratingflow.plans import collaborative, evaluation, recommendations, steps, streams, updates
 from ratingflow.settings import Boosting
 from ratingflow.sources.scratch import SHUFFLE_CLEANUP_SETTING, transient_shuffles
 from ratingflow.sources.stored import BatchTable
@@ -172,3 +172,7 @@ def test_cross_validation_moves_no_list_per_pair_or_held_out_rating(large, town)
     traffic = checked(evaluation.cross_validate_cf, large, town)
     assert 0 < traffic.most_rows("history") < RATINGS / 2
     assert 0 < traffic.most_rows("raters") < PAIRS / 4
+
+
+def test_sweeping_batches_of_a_stream_add_change_and_remove_the_right_pairs(spark, swept, monkeypatch):
+    assert_right_without_narrowing(streams.stream_item_similarity, spark, swept, monkeypatch)
