@@ -176,3 +176,9 @@ def test_cross_validation_moves_no_list_per_pair_or_held_out_rating(large, town)
 
 def test_sweeping_batches_of_a_stream_add_change_and_remove_the_right_pairs(spark, swept, monkeypatch):
     assert_right_without_narrowing(streams.stream_item_similarity, spark, swept, monkeypatch)
+
+
+def test_tuning_moves_candidates_once_for_all_settings(large, town):
+    traffic = checked(evaluation.tune_neighbourhood, large, town)
+    assert traffic.most_rows("history") == USERS
+    assert traffic.most_rows("item", "rho") == 0
