@@ -13,16 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.operators.baselines import Biases
-from ratingflow.operators.joins import balanced_lookups, salted_lookup
+from ratingflow.operators.joins import balanced_lookups, hashed, salted_lookup, tile_limit
 from ratingflow.operators.matrix import CODE_COLUMNS, IdCodes, RatingMatrix
-from ratingflow.session import concurrently
+from ratingflow.session import concurrently, width_for
 from ratingflow.settings import DEFAULT_STARS, Factorisation
 from ratingflow.sources.folders import child
-from ratingflow.sources.scratch import LoopState, materialize
+from ratingflow.sources.scratch import LoopState, materialize, transient_shuffles
 from ratingflow.sources.tables import small_table
 
 _USERS = "user_id string, user_bias double, user_factors array<float>"
 _BUSINESSES = "business_id string, level double, business_factors array<float>"
+_RATINGS_PER_TASK = 400_000
 
 
 def dot(first: str, second: str, size: int) -> Column:
@@ -59,9 +60,10 @@ class FactorModel:
 
         user_state, item_state = LoopState(), LoopState()
         users = _starting_factors(matrix.users, settings)
-        for _ in range(settings.iterations):
-            items = item_state.advance(_least_squares(residuals, users, "item", "user", settings))
-            users = user_state.advance(_least_squares(residuals, items, "user", "item", settings))
+        with transient_shuffles(spark):
+            for _ in range(settings.iterations):
+                items = item_state.advance(_least_squares(residuals, users, "item", matrix.businesses, settings))
+                users = user_state.advance(_least_squares(residuals, items, "user", matrix.users, settings))
 
         factors = F.col("factors").cast("array<float>")
         by_user = biases.users.join(users, "user").select("user", "user_bias", factors.alias("user_factors"))
@@ -107,9 +109,15 @@ def _starting_factors(users: IdCodes, settings: Factorisation) -> DataFrame:
     return users.table.select("code", "rows", F.array(*draws)).toDF("user", "user_rows", "factors")
 
 
-def _least_squares(residuals: DataFrame, fixed: DataFrame, side: str, other: str, settings: Factorisation) -> DataFrame:
-    """The best ``factors`` of every id of one side, given the ``fixed`` factors of the other."""
-    rank, penalty = settings.rank, settings.penalty
+def _least_squares(
+    residuals: DataFrame, fixed: DataFrame, side: str, ids: IdCodes, settings: Factorisation
+) -> DataFrame:
+    """The best ``factors`` of all ``ids`` of one side, given the ``fixed`` factors of the other.
+
+    An id's sums are several times the size of one rating's factors. So ratings move to their id and are summed there,
+    and only those of a hot id are summed where they lie.
+    """
+    rank, penalty, other = settings.rank, settings.penalty, "user" if side == "item" else "item"
     rows, columns = np.triu_indices(rank)
 
     @F.arrow_udf("array<double>")
@@ -124,6 +132,13 @@ def _least_squares(residuals: DataFrame, fixed: DataFrame, side: str, other: str
     products = [f"factors[{row}] * factors[{column}]" for row, column in zip(rows, columns)]
     products += [f"factors[{row}] * residual" for row in range(rank)]
     totals = F.expr(f"array({', '.join(f'sum({product})' for product in products)})").alias("sums")
-    by_id = salted_lookup(residuals, fixed, other, salt_by=side).groupBy(side, f"{side}_rows")
-    equations = by_id.agg(totals, F.count("*").alias("degree"))
+
+    def add_up(ratings: DataFrame) -> DataFrame:
+        return ratings.groupBy(side, f"{side}_rows").agg(totals, F.count("*").alias("degree"))
+
+    joined, limit = salted_lookup(residuals, hashed(fixed), other, salt_by=side), tile_limit(residuals)
+    is_hot, width = F.col(f"{side}_rows") > limit, width_for(residuals.sparkSession, ids.all_rows, _RATINGS_PER_TASK)
+    equations = add_up(joined.where(~is_hot).repartition(width, side))
+    if ids.most_rows > limit:
+        equations = equations.union(add_up(joined.where(is_hot)))
     return equations.select(side, f"{side}_rows", solve("sums", "degree").alias("factors"))

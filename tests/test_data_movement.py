@@ -6,12 +6,13 @@ import pytest
 
 from ratingflow.jobs.rating_store import RatingStore
 from ratingflow.operators import districts, refresh
+from ratingflow.operators.factors import FactorModel
 from ratingflow.operators.item_cf import ItemCF
 from ratingflow.operators.joins import balanced_lookup
 from ratingflow.operators.profile_model import ProfileModel
 from ratingflow.operators.recommend import Recommender
 from ratingflow.plans import collaborative, evaluation, recommendations, steps, streams, updates
-from ratingflow.settings import Boosting
+from ratingflow.settings import Boosting, Factorisation
 from ratingflow.sources.scratch import SHUFFLE_CLEANUP_SETTING, transient_shuffles
 from ratingflow.sources.stored import BatchTable
 from ratingflow.sources.tables import read_table
@@ -182,3 +183,9 @@ def test_tuning_moves_candidates_once_for_all_settings(large, town):
     traffic = checked(evaluation.tune_neighbourhood, large, town)
     assert traffic.most_rows("history") == USERS
     assert traffic.most_rows("item", "rho") == 0
+
+
+def test_fitting_factors_shuffles_no_normal_equations(large, town):
+    traffic = Traffic(lambda: FactorModel.fit(read_table(large, town, "ratings"), Factorisation(iterations=1)).users)
+    assert traffic.result.num_rows == USERS
+    assert max(shuffle.size / shuffle.rows for shuffle in traffic.shuffles if shuffle.rows) < 200
