@@ -146,7 +146,7 @@ def supported_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def common_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users who rated both businesses of each supported pair, in pieces of 1,000."""
     matrix, pairs = _supported(spark, data_dir)
-    return similarity.with_pair_ids(matrix, similarity.common_raters(matrix, pairs.where("a < b")))
+    return similarity.common_raters(matrix, pairs.where("a < b"))
 
 
 def co_rated_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,11 @@ from ratingflow.operators import districts, refresh
 from ratingflow.operators.factors import FactorModel
 from ratingflow.operators.item_cf import ItemCF
 from ratingflow.operators.joins import balanced_lookup
+from ratingflow.operators.matrix import RatingMatrix
+from ratingflow.operators.pairs import supported_pairs
 from ratingflow.operators.profile_model import ProfileModel
 from ratingflow.operators.recommend import Recommender
+from ratingflow.operators.similarity import common_raters
 from ratingflow.plans import collaborative, evaluation, recommendations, steps, streams, updates
 from ratingflow.settings import Boosting, Factorisation
 from ratingflow.sources.scratch import SHUFFLE_CLEANUP_SETTING, transient_shuffles
@@ -189,3 +192,12 @@ def test_fitting_factors_shuffles_no_normal_equations(large, town):
     traffic = Traffic(lambda: FactorModel.fit(read_table(large, town, "ratings"), Factorisation(iterations=1)).users)
     assert traffic.result.num_rows == USERS
     assert max(shuffle.size / shuffle.rows for shuffle in traffic.shuffles if shuffle.rows) < 200
+
+
+def test_only_the_common_raters_that_need_several_pieces_are_ranked(spark):
+    raters = {"x": "pqrstuv", "y": "pqrstuv", "z": "pqr"}
+    matrix = RatingMatrix.of(frame(spark, [(user, name, 3.0) for name in raters for user in raters[name]], "ratings"))
+    traffic = Traffic(common_raters, matrix, supported_pairs(matrix, 2).where("a < b"), 3)
+    assert traffic.most_rows("slice", "user") == 7
+    pieces = [(a + b, piece, "".join(users)) for a, b, piece, users in map(dict.values, traffic.result.to_pylist())]
+    assert sorted(pieces) == [("xy", 0, "pqr"), ("xy", 1, "stu"), ("xy", 2, "v"), ("xz", 0, "pqr"), ("yz", 0, "pqr")]
