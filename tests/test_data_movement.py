@@ -201,3 +201,9 @@ def test_only_the_common_raters_that_need_several_pieces_are_ranked(spark):
     assert traffic.most_rows("slice", "user") == 7
     pieces = [(a + b, piece, "".join(users)) for a, b, piece, users in map(dict.values, traffic.result.to_pylist())]
     assert sorted(pieces) == [("xy", 0, "pqr"), ("xy", 1, "stu"), ("xy", 2, "v"), ("xz", 0, "pqr"), ("yz", 0, "pqr")]
+
+
+def test_building_the_matrix_shuffles_the_ratings_twice(large, town):
+    traffic = Traffic(lambda: RatingMatrix.of(read_table(large, town, "ratings")).cells)
+    assert traffic.result.num_rows == RATINGS
+    assert [shuffle.rows for shuffle in traffic.shuffles].count(RATINGS) == 2
