@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from ratingflow.functions.scores import greatest_first
 from ratingflow.operators.factors import FactorModel, dot
-from ratingflow.operators.joins import fan_out, spread
+from ratingflow.operators.joins import fan_out, likely_keys_of, spread, without_keys_of
 from ratingflow.operators.ordering import top_per_group
 from ratingflow.operators.ratings import PAIR, valid_ratings
-from ratingflow.session import concurrently
 from ratingflow.settings import LIST_LENGTH, SCORE_DECIMALS
-from ratingflow.sources.scratch import materialize
+from ratingflow.sources.scratch import materialize, transient_shuffles
 from ratingflow.sources.tables import small_table
 
 _LISTS = "user_id string, list_rank int, business_id string, score double"
@@ -41,9 +40,7 @@ def recommend_by_factors(model: FactorModel, ratings: DataFrame, count: int = LI
     spark = ratings.sparkSession
     if model.users.isEmpty():
         return small_table(spark, [], _LISTS)
-    (users, centres), rated = concurrently(
-        spark, lambda: _cluster_users(model), lambda: materialize(valid_ratings(ratings).select(*PAIR).distinct())
-    )
+    (users, centres), rated = _cluster_users(model), valid_ratings(ratings).select(*PAIR)
     offers = materialize(
         spread(model.businesses, "business_id")
         .withColumn("length", F.sqrt(dot("business_factors", "business_factors", model.rank)))
@@ -51,20 +48,31 @@ def recommend_by_factors(model: FactorModel, ratings: DataFrame, count: int = LI
         .withColumn("appeal", F.col("level") + dot("centre", "business_factors", model.rank))
         .drop("centre")
     )
-    last_place = _scores_to_beat(model, users, offers, rated, count)
+    with transient_shuffles(spark):
+        last_place = _scores_to_beat(model, users, offers, rated, count)
     to_beat = F.coalesce("score", F.lit(-math.inf)) - _ROUNDING_SLACK
     least_appeal = F.rint((to_beat - F.col("user_bias")) / _STEP - 0.5) * _STEP
     searching = materialize(
         users.join(last_place, "user_id", "left").withColumns({"to_beat": to_beat, "least_appeal": least_appeal})
     )
 
-    in_reach = materialize(_in_reach(offers, searching).select(*_SEARCH, *model.businesses.columns))
-    candidates = fan_out(searching, in_reach, _SEARCH).where(model.score() >= F.col("to_beat"))
-    return _best_unrated(model, candidates, rated, count).select("user_id", "list_rank", "business_id", "score")
+    # A join on doubles would shuffle both sides a second time. Adding zero makes -0.0 and 0.0 the same text.
+    search = F.concat_ws(" ", *[F.col(name) + 0 for name in _SEARCH]).alias("search")
+    with transient_shuffles(spark):
+        in_reach = materialize(_in_reach(offers, searching).select(search, *model.businesses.columns))
+        candidates = fan_out(searching.select(search, "to_beat", *model.users.columns), in_reach, ["search"])
+        scored = materialize(_scored(model, candidates.where(model.score() >= F.col("to_beat"))))
+    return _best_unrated(scored, scored, rated, count).select("user_id", "list_rank", "business_id", "score")
+
+
+def _scored(model: FactorModel, candidates: DataFrame) -> DataFrame:
+    return candidates.select(*PAIR, model.score().alias("score"))
 
 
-def _best_unrated(model: FactorModel, candidates: DataFrame, rated: DataFrame, count: int) -> DataFrame:
-    unrated = candidates.select(*PAIR, model.score().alias("score")).join(rated, PAIR, "left_anti")
+def _best_unrated(scored: DataFrame, offered: DataFrame, rated: DataFrame, count: int) -> DataFrame:
+    """Only the ratings of the ``offered`` businesses matter, and only the candidates that may be among them move."""
+    seen = materialize(likely_keys_of(rated, offered, "business_id").distinct())
+    unrated = without_keys_of(scored, seen, *PAIR)
     order = [greatest_first("score", SCORE_DECIMALS), "business_id"]
     return top_per_group(unrated, ["user_id"], order, count, "list_rank")
 
@@ -78,8 +86,9 @@ def _scores_to_beat(model: FactorModel, users: DataFrame, offers: DataFrame, rat
     found, width, catalogue = [], _FAVOURITES_PER_SLOT * count, model.businesses.count()
     while True:
         favourites = top_per_group(offers, ["cluster"], [F.desc("appeal"), "business_id"], width)
-        tried = fan_out(users, materialize(favourites.select("cluster", *model.businesses.columns)), ["cluster"])
-        last_place = _best_unrated(model, tried, rated, count).where(F.col("list_rank") == count)
+        favourites = materialize(favourites.select("cluster", *model.businesses.columns))
+        tried = _scored(model, fan_out(users, favourites, ["cluster"]))
+        last_place = _best_unrated(tried, favourites, rated, count).where(F.col("list_rank") == count)
         found.append(materialize(last_place.select("user_id", "score")))
         users = materialize(users.join(found[-1], "user_id", "left_anti"))
         if width >= catalogue or users.isEmpty():

@@ -2,11 +2,14 @@
 
 import random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from ratingflow.jobs.rating_store import RatingStore
 from ratingflow.operators import sieve
+from ratingflow.operators.factor_search import recommend_by_factors
+from ratingflow.operators.factors import FactorModel
 from ratingflow.operators.joins import only_keys_of, without_keys_of
 from ratingflow.plans import streams
 from ratingflow.sources.stored import KeyedTable
@@ -82,3 +85,24 @@ def test_joins_stay_exact_however_full_the_sieve_is(large, words, monkeypatch):
     matches = [row for row in enumerate(keys) if row[1] is not None and row[1] % 3 == 0]
     assert rows_of(only_keys_of(rows, wanted, "key")) == matches
     assert rows_of(without_keys_of(rows, wanted, "key")) == [row for row in enumerate(keys) if row not in matches]
+
+
+def test_the_factor_search_shuffles_little_more_than_its_lists(large):
+    dice = np.random.default_rng(5)
+    tastes, styles = (dice.normal(0, 0.5, (100, 2)).astype("float32") for _ in range(2))
+    levels, rated = dice.normal(0, 0.1, 100), dice.random((100, 100)) < 0.1
+    tastes[:20] /= 100
+    users = [(f"u{u:02}", 3.0, tastes[u].tolist()) for u in range(100)]
+    businesses = [(f"b{b:02}", levels[b] - 0.1, styles[b].tolist()) for b in range(100)]
+    model = FactorModel(
+        frame(large, users, "user_id string, user_bias double, user_factors array<float>"),
+        frame(large, businesses, "business_id string, level double, business_factors array<float>"),
+        rank=2,
+    )
+    ratings = frame(large, [(f"u{u:02}", f"b{b:02}", 3.0) for u, b in np.argwhere(rated)], "ratings")
+    traffic = Traffic(recommend_by_factors, model, ratings)
+    assert traffic.most_rows("user_id", "score") < 1.5 * traffic.result.num_rows
+
+    scores = np.where(rated, -np.inf, levels + tastes.astype(float) @ styles.astype(float).T)
+    best = [(f"u{u:02}", rank, f"b{b:02}") for u in range(100) for rank, b in enumerate(np.argsort(-scores[u])[:10], 1)]
+    assert sorted(tuple(row.values())[:3] for row in traffic.result.to_pylist()) == best
