@@ -11,7 +11,7 @@ from ratingflow.operators import sieve
 from ratingflow.operators.factor_search import recommend_by_factors
 from ratingflow.operators.factors import FactorModel
 from ratingflow.operators.joins import only_keys_of, without_keys_of
-from ratingflow.plans import streams
+from ratingflow.plans import streams, updates
 from ratingflow.sources.stored import KeyedTable
 from ratingflow.sources.tables import read_table
 from tests.awkward_tables import write_tables
@@ -106,3 +106,9 @@ def test_the_factor_search_shuffles_little_more_than_its_lists(large):
     scores = np.where(rated, -np.inf, levels + tastes.astype(float) @ styles.astype(float).T)
     best = [(f"u{u:02}", rank, f"b{b:02}") for u in range(100) for rank, b in enumerate(np.argsort(-scores[u])[:10], 1)]
     assert sorted(tuple(row.values())[:3] for row in traffic.result.to_pylist()) == best
+
+
+def test_reporting_moved_pairs_shuffles_neither_all_pairs_nor_all_ratings(store, county):
+    traffic = Traffic(store.similarity_moves, 0)
+    assert_result_of(updates.refresh_similarity, traffic, county)
+    assert traffic.most_rows() < RATINGS / 5
