@@ -11,7 +11,7 @@ from ratingflow.operators import sieve
 from ratingflow.operators.factor_search import recommend_by_factors
 from ratingflow.operators.factors import FactorModel
 from ratingflow.operators.joins import only_keys_of, without_keys_of
-from ratingflow.plans import streams, updates
+from ratingflow.plans import recommendations, streams, updates
 from ratingflow.sources.stored import KeyedTable
 from ratingflow.sources.tables import read_table
 from tests.awkward_tables import write_tables
@@ -112,3 +112,12 @@ def test_reporting_moved_pairs_shuffles_neither_all_pairs_nor_all_ratings(store,
     traffic = Traffic(store.similarity_moves, 0)
     assert_result_of(updates.refresh_similarity, traffic, county)
     assert traffic.most_rows() < RATINGS / 5
+
+
+def test_short_histories_in_one_city_visit_few_districts(large, tmp_path):
+    dice, users = random.Random(14), 1_500
+    cells = [(f"u{user}", f"b{business}") for user in range(users) for business in dice.sample(range(50), 6)]
+    city = write_tables(tmp_path, {"ratings": [(*cell, float(dice.randint(1, 5))) for cell in cells]})
+    traffic = Traffic(recommendations.recommendation_exposure, large, city)
+    assert_result_of(recommendations.recommendation_exposure, traffic, city)
+    assert 0 < traffic.most_rows("history") < 4 * users
