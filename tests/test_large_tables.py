@@ -13,7 +13,7 @@ from ratingflow.operators.factors import FactorModel
 from ratingflow.operators.joins import only_keys_of, without_keys_of
 from ratingflow.plans import recommendations, streams, updates
 from ratingflow.sources.stored import KeyedTable
-from ratingflow.sources.tables import read_table
+from ratingflow.sources.tables import read_table, unlabelled_requests
 from tests.awkward_tables import write_tables
 from tests.support import assert_same_table, frame, hour, rows_of, run_sql
 from tests.test_queries_match_sql import STATEMENTS
@@ -121,3 +121,10 @@ def test_short_histories_in_one_city_visit_few_districts(large, tmp_path):
     traffic = Traffic(recommendations.recommendation_exposure, large, city)
     assert_result_of(recommendations.recommendation_exposure, traffic, city)
     assert 0 < traffic.most_rows("history") < 4 * users
+
+
+def test_scoring_from_a_store_picks_out_ratings_and_links_without_a_shuffle(large, store, county):
+    traffic = Traffic(store.predict, unlabelled_requests(large, county))
+    assert_result_of(updates.predict_from_store, traffic, county)
+    assert traffic.most_rows("business_id", "stars") < RATINGS / 50
+    assert traffic.most_rows("similarity") <= store.pairs.links.changes_since(0).count()
