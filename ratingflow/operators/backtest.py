@@ -19,6 +19,7 @@ from ratingflow.operators.joins import fan_out
 from ratingflow.operators.matrix import CODE_COLUMNS, RatingMatrix, distinct_items
 from ratingflow.operators.pairs import co_ratings, supported_pairs
 from ratingflow.operators.ratings import PAIR, resolve_ratings
+from ratingflow.operators.sieve import sift
 from ratingflow.operators.similarity import both_ways, correlated, with_correlation
 from ratingflow.settings import Neighbourhood
 from ratingflow.sources.scratch import materialize
@@ -52,16 +53,21 @@ def weekly_backtest(
 
 
 def _rating_spans(ratings: DataFrame, weekly_events: DataFrame) -> DataFrame:
-    """Each pair's stars from week ``since`` up to but not including week ``until``."""
-    stored = resolve_ratings(ratings).withColumn("since", F.lit(_BEFORE_THE_FEED))
+    """Each pair's stars from week ``since`` up to but not including week ``until``.
+
+    Most pairs have no event. They get their one span without being shuffled and sorted by week.
+    """
+    parts = sift(ratings, weekly_events, PAIR)
+    stored, lasting = (resolve_ratings(part).withColumn("since", F.lit(_BEFORE_THE_FEED)) for part in parts)
     changes = stored.unionByName(weekly_events, allowMissingColumns=True)
     by_week = Window.partitionBy(*PAIR).orderBy("since")
-    return changes.select(
+    spans = changes.select(
         *PAIR,
         F.max(event_version()).over(by_week)["stars"].alias("stars"),
         "since",
         F.lead("since", 1, _FOREVER).over(by_week).alias("until"),
     )
+    return spans.unionByName(lasting.withColumn("until", F.lit(_FOREVER)))
 
 
 def _model_as_of(matrix: RatingMatrix, coded_requests: DataFrame, settings: Neighbourhood) -> ItemCF:

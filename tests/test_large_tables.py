@@ -11,7 +11,7 @@ from ratingflow.operators import sieve
 from ratingflow.operators.factor_search import recommend_by_factors
 from ratingflow.operators.factors import FactorModel
 from ratingflow.operators.joins import only_keys_of, without_keys_of
-from ratingflow.plans import recommendations, streams, updates
+from ratingflow.plans import evaluation, recommendations, streams, updates
 from ratingflow.sources.stored import KeyedTable
 from ratingflow.sources.tables import read_table, unlabelled_requests
 from tests.awkward_tables import write_tables
@@ -128,3 +128,11 @@ def test_scoring_from_a_store_picks_out_ratings_and_links_without_a_shuffle(larg
     assert_result_of(updates.predict_from_store, traffic, county)
     assert traffic.most_rows("business_id", "stars") < RATINGS / 50
     assert traffic.most_rows("similarity") <= store.pairs.links.changes_since(0).count()
+
+
+def test_a_backtest_orders_by_week_only_the_ratings_that_have_events(large, county):
+    traffic = Traffic(evaluation.weekly_backtest_cf, large, county)
+    assert_result_of(evaluation.weekly_backtest_cf, traffic, county)
+    dated = [shuffle.rows for shuffle in traffic.shuffles if shuffle.columns >= {"user_id", "since"}]
+    # Coding the two ids moves every span; nothing else does.
+    assert sum(rows > RATINGS / 50 for rows in dated) == 2
