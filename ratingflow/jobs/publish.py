@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.operators.features import FeatureLookup
 from ratingflow.operators.item_cf import ItemCF, fallback_weight, predict_coded
-from ratingflow.operators.joins import only_keys_of
+from ratingflow.operators.joins import likely_keys_of, only_keys_of
 from ratingflow.operators.matrix import Codebook, IdCodes
 from ratingflow.operators.neighbours import Histories, Partners
 from ratingflow.operators.profile_model import ProfileModel
@@ -83,7 +83,9 @@ class PublishedModel:
         return FeatureLookup(dict(zip(SIDES, rated))).scoring_features(requests)
 
     def _fetch(self, table: str, requests: DataFrame) -> DataFrame:
-        return materialize(self._tables[table].lookup(requests))
+        """The rows that the requests need. A few others do no harm, and leaving them in spares a shuffle."""
+        stored = self._tables[table]
+        return materialize(likely_keys_of(stored.read_around(requests), requests, *stored.keys))
 
     def _rows_of(self, table: str, wanted: DataFrame) -> DataFrame:
         return only_keys_of(self._tables[table].read_around(wanted), wanted, *self._tables[table].keys)

@@ -6,10 +6,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from ratingflow.jobs.publish import publish_model
 from ratingflow.jobs.rating_store import RatingStore
 from ratingflow.operators import sieve
 from ratingflow.operators.factor_search import recommend_by_factors
 from ratingflow.operators.factors import FactorModel
+from ratingflow.operators.item_cf import ItemCF
 from ratingflow.operators.joins import only_keys_of, without_keys_of
 from ratingflow.plans import evaluation, recommendations, streams, updates
 from ratingflow.sources.stored import KeyedTable
@@ -136,3 +138,14 @@ def test_a_backtest_orders_by_week_only_the_ratings_that_have_events(large, coun
     dated = [shuffle.rows for shuffle in traffic.shuffles if shuffle.columns >= {"user_id", "since"}]
     # Coding the two ids moves every span; nothing else does.
     assert sum(rows > RATINGS / 50 for rows in dated) == 2
+
+
+@pytest.fixture(scope="module")
+def fitted(large, county):
+    return ItemCF.fit(read_table(large, county, "ratings"))
+
+
+def test_a_batch_fetches_published_lists_without_shuffling_them(large, fitted, county, tmp_path):
+    traffic = Traffic(publish_model(str(tmp_path), fitted).predict, unlabelled_requests(large, county))
+    assert_result_of(streams.stream_score_cf, traffic, county)
+    assert traffic.most_rows("user_id", "history") == traffic.most_rows("business_id", "weights") == 0
