@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.functions.correlation import amplify
 from ratingflow.functions.scores import weighted_mean
-from ratingflow.operators.joins import balanced_lookup, fan_out, key_counts
+from ratingflow.operators.joins import balanced_lookup, fan_out, hashed, key_counts, likely_keys_of
 from ratingflow.operators.matrix import RatingMatrix, distinct_items
 from ratingflow.operators.neighbours import top_neighbours
 from ratingflow.operators.similarity import positive_links
@@ -50,6 +50,11 @@ def _peers_who_rated(matrix: RatingMatrix, coded_requests: DataFrame, settings:
     peer_counts = materialize(peers.groupBy("user").count())
     counted = balanced_lookup(pairs, peer_counts, ["user"], counts=key_counts(coded_requests, "user"))
     routed = materialize(counted.select(*_PAIR, (F.col("count") <= F.col("item_rows")).alias("few_peers")))
-    via_peers = fan_out(routed.where("few_peers"), peers, ["user"]).join(raters, ["item", "neighbour"])
-    via_raters = fan_out(routed.where("NOT few_peers"), raters, ["item"]).join(peers, ["user", "neighbour"])
-    return via_peers.unionByName(via_raters)
+    lists = {"user": peers, "item": raters}
+
+    def intersect(asked: DataFrame, walked: str, probed: str) -> DataFrame:
+        shorter, longer = (likely_keys_of(lists[side], asked, side) for side in (walked, probed))
+        return fan_out(asked, shorter, [walked]).join(hashed(longer, lists[probed]), [probed, "neighbour"])
+
+    via_peers = intersect(routed.where("few_peers"), "user", "item")
+    return via_peers.unionByName(intersect(routed.where("NOT few_peers"), "item", "user"))

@@ -13,7 +13,7 @@ from ratingflow.operators.factor_search import recommend_by_factors
 from ratingflow.operators.factors import FactorModel
 from ratingflow.operators.item_cf import ItemCF
 from ratingflow.operators.joins import only_keys_of, without_keys_of
-from ratingflow.plans import evaluation, recommendations, streams, updates
+from ratingflow.plans import collaborative, evaluation, recommendations, streams, updates
 from ratingflow.sources.stored import KeyedTable
 from ratingflow.sources.tables import read_table, unlabelled_requests
 from tests.awkward_tables import write_tables
@@ -149,3 +149,14 @@ def test_a_batch_fetches_published_lists_without_shuffling_them(large, fitted, c
     traffic = Traffic(publish_model(str(tmp_path), fitted).predict, unlabelled_requests(large, county))
     assert_result_of(streams.stream_score_cf, traffic, county)
     assert traffic.most_rows("user_id", "history") == traffic.most_rows("business_id", "weights") == 0
+
+
+def test_only_the_peers_and_raters_that_a_request_needs_are_intersected(large, tmp_path):
+    dice = random.Random(15)
+    cells = [(f"u{user}", f"b{user // 8}-{business}") for user in range(240) for business in range(12)]
+    ratings = [(*cell, float(dice.randint(1, 5))) for cell in [*cells, ("u0", "rare")]]
+    asked = cells[::500] + [(f"u{user}", "rare") for user in range(8)]
+    clubs = write_tables(tmp_path, {"ratings": ratings, "requests": [(n, *c, None, None) for n, c in enumerate(asked)]})
+    traffic = Traffic(collaborative.predict_user_cf, large, clubs)
+    assert_result_of(collaborative.predict_user_cf, traffic, clubs)
+    assert 0 < traffic.most_rows("neighbour", "stars") < len(ratings) / 10
