@@ -23,7 +23,7 @@ from ratingflow.session import concurrently
 from ratingflow.settings import Neighbourhood
 from ratingflow.sides import SIDES
 from ratingflow.sources.folders import child
-from ratingflow.sources.scratch import materialize
+from ratingflow.sources.scratch import materialize, transient_shuffles
 from ratingflow.sources.stored import BatchTable, KeyedTable
 from ratingflow.sources.tables import small_table
 
@@ -35,12 +35,16 @@ def publish_model(folder: str, collaborative: ItemCF, profile_model: ProfileMode
     """
     spark, attempt = collaborative.matrix.cells.sparkSession, f"attempt-{uuid.uuid4().hex}"
     contents, steps = _collaborative_tables(collaborative), []
+    sizes = {"users": collaborative.matrix.users.size, "businesses": collaborative.matrix.businesses.size}
     if profile_model is not None:
         contents |= {f"{side.name}_features": profile_model.lookup.rated[side] for side in SIDES}
+        sizes |= {f"{side.name}_features": profile_model.lookup.rated[side].count() for side in SIDES}
         steps.append(partial(profile_model.trees.save, child(folder, attempt, "trees")))
     schemas = {name: ", ".join(map(" ".join, rows.dtypes)) for name, rows in contents.items()}
     tables = _open_tables(spark, child(folder, attempt), schemas)
-    concurrently(spark, *steps, *[partial(tables[name].create, rows) for name, rows in contents.items()])
+    steps += [partial(tables[name].create, rows, most_rows=sizes.get(name)) for name, rows in contents.items()]
+    with transient_shuffles(spark):
+        concurrently(spark, *steps)
 
     settings, limit = asdict(collaborative.settings), collaborative.histories.limit
     manifest = json.dumps({"attempt": attempt, "schemas": schemas, "settings": settings, "packed_rows": limit})

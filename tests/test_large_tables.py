@@ -14,6 +14,7 @@ from ratingflow.operators.factors import FactorModel
 from ratingflow.operators.item_cf import ItemCF
 from ratingflow.operators.joins import only_keys_of, without_keys_of
 from ratingflow.plans import collaborative, evaluation, recommendations, streams, updates
+from ratingflow.sources import stored
 from ratingflow.sources.stored import KeyedTable
 from ratingflow.sources.tables import read_table, unlabelled_requests
 from tests.awkward_tables import write_tables
@@ -160,3 +161,9 @@ def test_only_the_peers_and_raters_that_a_request_needs_are_intersected(large, t
     traffic = Traffic(collaborative.predict_user_cf, large, clubs)
     assert_result_of(collaborative.predict_user_cf, traffic, clubs)
     assert 0 < traffic.most_rows("neighbour", "stars") < len(ratings) / 10
+
+
+def test_publishing_writes_no_scratch_copy_of_the_lists(large, fitted, county, tmp_path, monkeypatch):
+    monkeypatch.delattr(stored, "materialize")
+    scored = publish_model(str(tmp_path), fitted).predict(unlabelled_requests(large, county))
+    assert_same_table(scored.toArrow(), run_sql(STATEMENTS[streams.stream_score_cf], county))
