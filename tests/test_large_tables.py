@@ -167,3 +167,10 @@ def test_publishing_writes_no_scratch_copy_of_the_lists(large, fitted, county, t
     monkeypatch.delattr(stored, "materialize")
     scored = publish_model(str(tmp_path), fitted).predict(unlabelled_requests(large, county))
     assert_same_table(scored.toArrow(), run_sql(STATEMENTS[streams.stream_score_cf], county))
+
+
+def test_many_requested_pairs_are_made_distinct_once_however_often_they_are_read(large, fitted, county):
+    requests = unlabelled_requests(large, county)
+    pairs = fitted.distinct_pairs(fitted.matrix.encode(requests))
+    traffic = Traffic(lambda: pairs)
+    assert traffic.result.num_rows == requests.count() - 2 and not traffic.shuffles
