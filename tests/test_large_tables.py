@@ -5,14 +5,16 @@ import random
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ratingflow.jobs.publish import publish_model
 from ratingflow.jobs.rating_store import RatingStore
-from ratingflow.operators import sieve
+from ratingflow.operators import fingerprints, sieve
 from ratingflow.operators.factor_search import recommend_by_factors
 from ratingflow.operators.factors import FactorModel
 from ratingflow.operators.item_cf import ItemCF
 from ratingflow.operators.joins import only_keys_of, without_keys_of
+from ratingflow.operators.matrix import RatingMatrix
 from ratingflow.plans import collaborative, evaluation, recommendations, streams, updates
 from ratingflow.sources import stored
 from ratingflow.sources.stored import KeyedTable
@@ -174,3 +176,24 @@ def test_many_requested_pairs_are_made_distinct_once_however_often_they_are_read
     pairs = fitted.distinct_pairs(fitted.matrix.encode(requests))
     traffic = Traffic(lambda: pairs)
     assert traffic.result.num_rows == requests.count() - 2 and not traffic.shuffles
+
+
+LONG_NAMED = [(f"u{u:099}", f"b{b:099}", 1.0 + (u + 2 * b) % 5) for u in range(30) for b in range(20)]
+
+
+def bytes_per_rating(traffic: Traffic) -> float:
+    return max(shuffle.size for shuffle in traffic.shuffles if shuffle.rows == len(LONG_NAMED)) / len(LONG_NAMED)
+
+
+def test_building_the_matrix_shuffles_no_id_per_rating(large):
+    ratings = frame(large, LONG_NAMED, "ratings")
+    assert bytes_per_rating(Traffic(lambda: RatingMatrix.of(ratings).cells)) < 64
+
+
+@pytest.mark.parametrize("fingerprint", [F.xxhash64, F.length])
+def test_the_matrix_is_right_whether_or_not_fingerprints_collide(large, fingerprint, monkeypatch):
+    monkeypatch.setattr(fingerprints, "_fingerprint", fingerprint)
+    user, business, _ = LONG_NAMED[0]
+    unused = [(user, business, 0.5), (None, business, 5.0), (user, None, 5.0), ("other", business, None)]
+    matrix = RatingMatrix.of(frame(large, LONG_NAMED + unused, "ratings"))
+    assert rows_of(matrix.decode(matrix.cells), "user_id", "business_id", "stars") == LONG_NAMED
