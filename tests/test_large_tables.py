@@ -12,13 +12,16 @@ from ratingflow.jobs.rating_store import RatingStore
 from ratingflow.operators import fingerprints, sieve
 from ratingflow.operators.factor_search import recommend_by_factors
 from ratingflow.operators.factors import FactorModel
+from ratingflow.operators.features import FeatureLookup
 from ratingflow.operators.item_cf import ItemCF
 from ratingflow.operators.joins import only_keys_of, without_keys_of
 from ratingflow.operators.matrix import RatingMatrix
+from ratingflow.operators.profile_model import training_rows
 from ratingflow.plans import collaborative, evaluation, recommendations, streams, updates
 from ratingflow.sources import stored
 from ratingflow.sources.stored import KeyedTable
 from ratingflow.sources.tables import read_table, unlabelled_requests
+from tests import support
 from tests.awkward_tables import write_tables
 from tests.support import assert_same_table, frame, hour, rows_of, run_sql
 from tests.test_queries_match_sql import STATEMENTS
@@ -197,3 +200,13 @@ def test_the_matrix_is_right_whether_or_not_fingerprints_collide(large, fingerpr
     unused = [(user, business, 0.5), (None, business, 5.0), (user, None, 5.0), ("other", business, None)]
     matrix = RatingMatrix.of(frame(large, LONG_NAMED + unused, "ratings"))
     assert rows_of(matrix.decode(matrix.cells), "user_id", "business_id", "stars") == LONG_NAMED
+
+
+def test_training_rows_get_their_features_without_an_id_per_rating(large):
+    ratings = frame(large, LONG_NAMED, "ratings")
+    users = frame(large, [(n, f"u{n:099}", n, 3.0) for n in range(1, 30)], support.USERS)
+    businesses = frame(large, [(n, f"b{n:099}", n, 4.0) for n in range(20)], support.BUSINESSES)
+    traffic = Traffic(training_rows, FeatureLookup.of(ratings, users, businesses), ratings)
+    expected = [(u, 3.0, b, 4.0, 1.0 + (u + 2 * b) % 5) for u in range(1, 30) for b in range(20)]
+    assert sorted(tuple(row.values()) for row in traffic.result.to_pylist()) == expected
+    assert bytes_per_rating(traffic) < 64
