@@ -17,6 +17,7 @@ from ratingflow.operators.item_cf import ItemCF
 from ratingflow.operators.joins import only_keys_of, without_keys_of
 from ratingflow.operators.matrix import RatingMatrix
 from ratingflow.operators.profile_model import training_rows
+from ratingflow.operators.ratings import resolve_ratings
 from ratingflow.plans import collaborative, evaluation, recommendations, streams, updates
 from ratingflow.sources import stored
 from ratingflow.sources.stored import KeyedTable
@@ -210,3 +211,11 @@ def test_training_rows_get_their_features_without_an_id_per_rating(large):
     expected = [(u, 3.0, b, 4.0, 1.0 + (u + 2 * b) % 5) for u in range(1, 30) for b in range(20)]
     assert sorted(tuple(row.values()) for row in traffic.result.to_pylist()) == expected
     assert bytes_per_rating(traffic) < 64
+
+
+def test_resolving_shuffles_the_ids_of_repeated_pairs_only(large, county):
+    ratings = read_table(large, county, "ratings")
+    traffic = Traffic(resolve_ratings, ratings)
+    highest = {(user, business): (user, business, stars) for user, business, stars in rows_of(ratings)}
+    assert sorted(tuple(row.values()) for row in traffic.result.to_pylist()) == list(highest.values())
+    assert 0 < traffic.most_rows("user_id") < RATINGS / 10
