@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratingflow.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, micros_between, utc_day
 from ratingflow.operators.events import is_late, reviews
 from ratingflow.operators.item_cf import Predictor
-from ratingflow.operators.joins import fan_out
+from ratingflow.operators.joins import fan_out, likely_keys_of
 from ratingflow.operators.ratings import PAIR
 from ratingflow.sources.folders import child
 from ratingflow.sources.scratch import materialize
@@ -96,8 +96,10 @@ class RequestFeedback(StreamJob):
         def period(instant: str) -> Column:
             return F.floor(F.unix_micros(instant) / self.window)
 
-        asked = requests.withColumn("period", F.explode(F.array(period("requested_at"), period("requested_at") + 1)))
-        nearby = fan_out(asked, answers.withColumn("period", period("rated_at")), [*PAIR, "period"])
+        answered = likely_keys_of(requests, answers, *PAIR)
+        asked = answered.withColumn("period", F.explode(F.array(period("requested_at"), period("requested_at") + 1)))
+        given = likely_keys_of(answers, requests, *PAIR).withColumn("period", period("rated_at"))
+        nearby = fan_out(asked, given, [*PAIR, "period"])
         delay = micros_between("requested_at", "rated_at")
         seconds = F.floor(delay / MICROS_PER_SECOND).alias("delay_seconds")
         return nearby.where(delay.between(0, self.window)).select("request_id", "event_id", *PAIR, "stars", seconds)

@@ -22,6 +22,8 @@ from ratingflow.plans import collaborative, evaluation, recommendations, streams
 from ratingflow.sources import stored
 from ratingflow.sources.stored import KeyedTable
 from ratingflow.sources.tables import read_table, unlabelled_requests
+from ratingflow.streaming.job import REVIEW_SCHEMA
+from ratingflow.streaming.monitoring import RequestFeedback
 from tests import support
 from tests.awkward_tables import write_tables
 from tests.support import assert_same_table, frame, hour, rows_of, run_sql
@@ -219,3 +221,12 @@ def test_resolving_shuffles_the_ids_of_repeated_pairs_only(large, county):
     highest = {(user, business): (user, business, stars) for user, business, stars in rows_of(ratings)}
     assert sorted(tuple(row.values()) for row in traffic.result.to_pylist()) == list(highest.values())
     assert 0 < traffic.most_rows("user_id") < RATINGS / 10
+
+
+def test_matching_feedback_shuffles_only_the_pairs_that_are_on_both_sides(large, fitted, tmp_path):
+    job = RequestFeedback(large, str(tmp_path), fitted)
+    requests = frame(large, [(n, f"u{n}", "b", hour(0)) for n in range(500)], job.requests.schema)
+    answers = frame(large, [(n, f"u{n}", "b", 4.0, hour(n - 328), hour(n)) for n in range(495, 995)], REVIEW_SCHEMA)
+    traffic = Traffic(job._match, requests, answers)
+    assert sorted(traffic.result["request_id"].to_pylist()) == [495, 496]
+    assert 0 < traffic.most_rows("user_id") <= 10
