@@ -230,3 +230,9 @@ def test_matching_feedback_shuffles_only_the_pairs_that_are_on_both_sides(large,
     traffic = Traffic(job._match, requests, answers)
     assert sorted(traffic.result["request_id"].to_pylist()) == [495, 496]
     assert 0 < traffic.most_rows("user_id") <= 10
+
+
+def test_only_the_neighbours_of_repeated_requests_are_joined_back(large, county):
+    traffic = Traffic(collaborative.top_neighbours, large, county)
+    assert_result_of(collaborative.top_neighbours, traffic, county)
+    assert 0 < traffic.most_rows("user", "neighbour_rank") <= 2 * HISTORY
