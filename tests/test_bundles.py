@@ -13,7 +13,7 @@ from ratingflow.operators import bundles
 from ratingflow.operators.hybrid import predict_hybrid
 from ratingflow.operators.joins import TILE_ROWS_SETTING, balanced_lookup
 from ratingflow.operators.packing import PACKED_ROWS_SETTING
-from ratingflow.plans import collaborative
+from ratingflow.plans import collaborative, steps
 from ratingflow.settings import Boosting
 from ratingflow.sources.tables import training_tables, unlabelled_requests
 from tests.awkward_tables import ODD_IDS, write_awkward_tables, write_tables
@@ -104,3 +104,10 @@ def test_the_hybrid_shuffles_neither_a_row_per_rating_nor_a_list_as_a_row(spark,
     assert_same_table(traffic.result, scores(spark).toArrow())
     assert 0 < traffic.most_rows() < RATINGS / 2
     assert traffic.most_rows("history") == traffic.most_rows("weights") == traffic.most_rows("all_item") == 0
+
+
+def test_the_blend_shuffles_neither_ratings_nor_the_ids_of_requests_row_by_row(bulky, town):
+    traffic = Traffic(steps.blend, bulky, town)
+    assert_same_table(traffic.result, run_sql(STATEMENTS[steps.blend], town))
+    assert traffic.result.num_rows == REQUESTS and 0 < traffic.most_rows() < RATINGS / 2
+    assert traffic.most_rows("request_id", "user_id") == 0
